@@ -1,0 +1,131 @@
+"""A keyed table for streams, stored as the changes of each batch.
+
+Rewriting whole days, as :class:`adtally.storage.table.Table` does, suits one run a day. A stream
+would rewrite the same days every few minutes, so here a batch writes only the rows that it adds
+and takes back. The state before any batch stays readable, which makes a replay exact.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from adtally.operators.changes import (
+    ADDED,
+    RETRACTED,
+    SIGN,
+    changes_between,
+    running_total_changes,
+    signed,
+    upsert_changes,
+)
+from adtally.operators.dedup import Precedence
+from adtally.operators.joins import with_keys
+from adtally.operators.stacking import no_rows
+from adtally.storage.folders import Folder
+
+FOLDERS_PER_SNAPSHOT = 200
+_BATCH = "batch_id"
+
+
+class ChangeLog:
+    """The table at ``path``, with one row per ``key``. Batches count from 0 and skip no number.
+
+    A batch is committed by a small note that lists the folders which then make up the table. When
+    that list grows long, the rows are written out as one snapshot and the list starts anew. Folders
+    that the last two notes don't list are no longer read and may be expired.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        folders_per_snapshot: int = FOLDERS_PER_SNAPSHOT,
+    ):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self._folders_per_snapshot = folders_per_snapshot
+        self._commits = Folder(spark, f"{path}/commits")
+
+    def read(self) -> DataFrame:
+        """The rows after the latest committed batch."""
+        for batch_id in sorted(map(int, self._commits.names()), reverse=True):
+            if self.is_committed(batch_id):
+                return self.after(batch_id)
+        raise FileNotFoundError(f"no batch has been committed at {self.path}")
+
+    def is_committed(self, batch_id: int) -> bool:
+        """Whether the batch's changes have been written completely."""
+        return self._commit(batch_id) is not None
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The rows after a committed batch."""
+        return self._rows(self._commit(batch_id)).drop(_BATCH)
+
+    def before(self, batch_id: int, like: DataFrame) -> DataFrame:
+        """The rows that a batch finds; before the first, none, with the columns of ``like``."""
+        return self.after(batch_id - 1) if batch_id else no_rows(self.spark, like.drop(SIGN).schema)
+
+    def upsert(self, batch_id: int, rows: DataFrame, precedence: Precedence) -> DataFrame:
+        """Insert new keys and replace the rows that are outranked. Returns the signed changes."""
+        return self.commit(batch_id, upsert_changes(self.before(batch_id, rows), rows, precedence))
+
+    def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame | None) -> DataFrame:
+        """Make the rows the whole content of the groups in ``scope``, or of the table without one."""
+        old = self.before(batch_id, rows)
+        if scope is not None:
+            old = with_keys(old, scope, scope.columns)
+        return self.commit(batch_id, changes_between(old, rows))
+
+    def accumulate(self, batch_id: int, deltas: DataFrame) -> DataFrame:
+        """Add one row of amounts per key to the stored totals."""
+        totals = self.before(batch_id, deltas)
+        return self.commit(batch_id, running_total_changes(totals, deltas, self.key))
+
+    def commit(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """Record a batch's signed changes, unless that was done before a stop; return them as stored."""
+        folder = f"changes/{batch_id}"
+        if not self.is_committed(batch_id):
+            self._write(batch_id, folder, changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        commit = self._commit(batch_id)
+        own = {**commit, "folders": self._signs_in(folder)}
+        sides = [signed(self._side(own, sign), sign) for sign in (ADDED, RETRACTED)]
+        return sides[0].unionByName(sides[1]).drop(_BATCH)
+
+    def _write(self, batch_id: int, folder: str, changes: DataFrame) -> None:
+        changes.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.path}/{folder}", partitionBy=SIGN
+        )
+        earlier = self._commit(batch_id - 1)["folders"] if batch_id else []
+        commit = {
+            "schema": changes.drop(SIGN).schema.jsonValue(),
+            "folders": earlier + self._signs_in(folder),
+        }
+        if len(commit["folders"]) > self._folders_per_snapshot:
+            snapshot = f"snapshots/{batch_id}/{SIGN}={ADDED}"
+            self._rows(commit).write.mode("overwrite").parquet(f"{self.path}/{snapshot}")
+            commit["folders"] = [snapshot]
+        self._commits.write_note(str(batch_id), commit)
+
+    def _commit(self, batch_id: int) -> dict | None:
+        return self._commits.read_note(str(batch_id))
+
+    def _signs_in(self, folder: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{SIGN}=")]
+
+    def _side(self, commit: dict, sign: int) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"])
+        paths = [f"{self.path}/{name}" for name in commit["folders"] if name.endswith(f"={sign}")]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _rows(self, commit: dict) -> DataFrame:
+        """The added rows that no later batch took back. Retractions are few, so Spark can usually
+        broadcast them and leave the table itself unshuffled."""
+        retractions = self._side(commit, RETRACTED).groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
+        same_key = " AND ".join(f"kept.`{name}` <=> gone.`{name}`" for name in self.key)
+        is_gone = F.expr(f"{same_key} AND kept.{_BATCH} < gone.{_BATCH}")
+        return self._side(commit, ADDED).alias("kept").join(retractions.alias("gone"), is_gone, "anti")
