@@ -12,7 +12,7 @@ from adtally.functions.clock import (
     utc_hour,
 )
 from adtally.functions.money import minus
-from adtally.models.attribution import attributed_revenue, funnel_counts
+from adtally.models.attribution import conversions, credited_totals, payments
 from adtally.models.metrics import MEASURES, measure, ratios, summed
 from adtally.models.spend import tiktok_hours_usd
 from adtally.operators.stacking import stack
@@ -104,12 +104,13 @@ def tiktok_hourly_performance(
 ) -> DataFrame:
     """The report per UTC hour for TikTok's campaigns, the only ones whose spend comes by the hour."""
     costs = tiktok_hours_usd(hours, rates, settings.currency)
+    activity = [
+        conversions(events, utc_hour("event_at_utc")),
+        payments(billing, utc_hour("created_at_utc")),
+    ]
     facts = [
         costs.select(utc_hour("stat_hour_utc").alias("period"), "campaign_id", "spend_usd"),
-        funnel_counts(
-            events, first_touches, utc_hour("event_at_utc"), utc_hour("first_install_at_utc")
-        ),
-        attributed_revenue(billing, first_touches, utc_hour("created_at_utc")),
+        credited_totals(stack(activity), first_touches, utc_hour("first_install_at_utc")),
     ]
     return (
         stack(facts)

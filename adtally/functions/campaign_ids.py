@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtally.functions.columns import ColumnOrName
-
 # The key and channel under which activity without a campaign is reported.
 ORGANIC_KEY = "(organic)"
 ORGANIC_CHANNEL = "Organic"
@@ -18,15 +16,22 @@ NOISE = {
 }
 
 
-def clean_campaign_id(raw_id: ColumnOrName) -> Column:
-    """The id without its noise; null, meaning organic, when nothing is left."""
+def clean_campaign_id(raw_id: str) -> Column:
+    """The id in this column without its noise; null, meaning organic, when nothing is left."""
     cleaned = raw_id
     for pattern in NOISE.values():
         cleaned = F.regexp_replace(cleaned, pattern, "")
-    return F.nullif(cleaned, F.lit(""))
+    # Most ids are empty or plain numbers, and are spared the patterns.
+    is_plain = (
+        f"{raw_id} >= '0' AND {raw_id} < ':' AND right({raw_id}, 1) BETWEEN '0' AND '9' "
+        f"AND NOT endswith({raw_id}, '.0')"
+    )
+    return F.when(F.expr(is_plain), F.col(raw_id)).when(
+        F.expr(f"{raw_id} != ''"), F.nullif(cleaned, F.lit(""))
+    )
 
 
-def noise_found(raw_id: ColumnOrName) -> dict[str, Column]:
+def noise_found(raw_id: str) -> dict[str, Column]:
     """For each kind of noise, whether cleaning removes some from the id."""
     found = {}
     remaining = F.coalesce(raw_id, F.lit(""))

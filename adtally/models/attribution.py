@@ -1,7 +1,7 @@
 """First-touch attribution: all that a user does is credited to the campaign of their first install.
 
 Activity is summed per user and period before it meets first touch. However many rows one user id
-has, it brings at most one per period to the join.
+has, it brings at most one per period and type to the join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +9,26 @@ from pyspark.sql import functions as F
 
 from adtally.functions.money import MONEY
 from adtally.operators.changes import added, changes_between, retracted
-from adtally.operators.dedup import keep_first
+from adtally.operators.dedup import keep_first, place_within
 from adtally.operators.joins import lookup_join, with_keys, without_keys
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import CHARGE, INSTALL, PURCHASE, REFUND, TRIAL
 
-CONVERSIONS = {"trials": TRIAL, "purchases": PURCHASE}
-COUNTS = ("installs", *CONVERSIONS)
+COUNTS = ("installs", "trials", "purchases")
 REVENUES = ("gross_revenue", "refund_amount", "net_revenue")
+_OTHER_PAYMENT = "other"
+_IS_PAYMENT = f"type IN ('{CHARGE}', '{REFUND}', '{_OTHER_PAYMENT}')"
+
+# What some records of one type add to each total. Refunds arrive as negative amounts.
+TERMS = {
+    "installs": f"if(type = '{INSTALL}', records, 0)",
+    "trials": f"if(type = '{TRIAL}', records, 0)",
+    "purchases": f"if(type = '{PURCHASE}', records, 0)",
+    "transactions": f"if({_IS_PAYMENT}, records, 0)",
+    "gross_revenue": f"CASE WHEN type = '{CHARGE}' THEN amount_usd WHEN {_IS_PAYMENT} THEN 0 END",
+    "refund_amount": f"CASE WHEN type = '{REFUND}' THEN -amount_usd WHEN {_IS_PAYMENT} THEN 0 END",
+    "net_revenue": "amount_usd",
+}
 
 
 def first_touch(events: DataFrame) -> DataFrame:
@@ -76,68 +88,90 @@ def acquisitions(first_touches: DataFrame, *more_columns: str) -> DataFrame:
     )
 
 
-def funnel_counts(
-    events: DataFrame, first_touches: DataFrame, event_period: Column, install_period: Column
+def conversions(events: DataFrame, period: Column, *more_columns: str) -> DataFrame:
+    """Trials and purchases as activity: ``user_id``, ``period``, ``type`` and ``amount_usd``."""
+    return events.where(F.col("event_type").isin(TRIAL, PURCHASE)).select(
+        "user_id",
+        period.alias("period"),
+        F.expr("event_type AS type"),
+        F.lit(None).cast(MONEY).alias("amount_usd"),
+        *more_columns,
+    )
+
+
+def payments(billing: DataFrame, period: Column, *more_columns: str) -> DataFrame:
+    """Transactions as activity. All types but charge and refund count alike, so they become one."""
+    kind = F.expr(f"if(type IN ('{CHARGE}', '{REFUND}'), type, '{_OTHER_PAYMENT}') AS type")
+    return billing.select("user_id", period.alias("period"), kind, "amount_usd", *more_columns)
+
+
+def credited_totals(
+    activity: DataFrame, first_touches: DataFrame, install_period: Column | None = None
 ) -> DataFrame:
-    """Count installs, trials and purchases per ``period`` and first-touch campaign.
+    """Sum users' activity per ``period`` and first-touch campaign, as the ``TERMS`` say.
 
-    A user installs once. Conversions count whenever they happen, even before the install, but those
-    of users without an install are dropped.
+    Activity counts whenever it happens, even before the install, but that of users without an
+    install is dropped. With an ``install_period``, each user's one install is counted too.
     """
-    conversions = (
-        events.where(F.col("event_type").isin(*CONVERSIONS.values()))
-        .groupBy("user_id", event_period.alias("period"))
-        .agg(
-            *[
-                F.count_if(F.col("event_type") == event_type).alias(name)
-                for name, event_type in CONVERSIONS.items()
-            ]
-        )
+    per_user = activity.groupBy("user_id", "period", "type").agg(
+        F.expr("count(*) AS records"), F.expr("sum(amount_usd) AS amount_usd")
     )
-    installs = first_touches.select(
-        install_period.alias("period"),
-        F.col("first_touch_campaign_id").alias("campaign_id"),
-        F.lit(1).alias("installs"),
-    )
-    credited = conversions.join(acquisitions(first_touches), "user_id")
+    touches = first_touches.withColumnRenamed("first_touch_campaign_id", "campaign_id")
+    if install_period is None:
+        entries = per_user.join(touches, "user_id")
+    else:
+        entries = _with_installs(per_user, touches.withColumn("install_period", install_period))
+    sums = [F.expr(f"sum({term}) AS {name}") for name, term in TERMS.items()]
+    return entries.groupBy("period", "campaign_id").agg(*sums)
+
+
+def _with_installs(per_user: DataFrame, touches: DataFrame) -> DataFrame:
+    """Join activity to first touch, and let one row of each user bring the install along.
+
+    A union with the installs would give the same rows, but compute first touch twice.
+    """
     return (
-        stack([installs, credited])
-        .groupBy("period", "campaign_id")
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS])
+        touches.join(per_user, "user_id", "left")
+        .withColumn("place", place_within(["user_id"], ["user_id"]))
+        .selectExpr(
+            "campaign_id",
+            f"""stack(2, period, type, records, amount_usd,
+                      install_period, if(place = 1, '{INSTALL}', NULL), 1L, NULL)
+                AS (period, type, records, amount_usd)""",
+        )
+        .where("type IS NOT NULL")
     )
 
 
-def revenue_terms() -> dict[str, Column]:
-    """What one transaction adds to each revenue measure. Refunds arrive as negative amounts."""
-    amount, kind = F.col("amount_usd"), F.col("type")
-    return {
-        "gross_revenue": F.when(kind == CHARGE, amount).otherwise(0),
-        "refund_amount": F.when(kind == REFUND, -amount).otherwise(0),
-        "net_revenue": amount,
-    }
+def daily_totals(events: DataFrame, billing: DataFrame, first_touches: DataFrame) -> DataFrame:
+    """The funnel and the revenue per reporting day and campaign, from one join with first touch."""
+    activity = [
+        conversions(events, F.to_date("event_at_local")),
+        payments(billing, F.to_date("created_at_local")),
+    ]
+    return credited_totals(stack(activity), first_touches, F.to_date("first_install_at_local"))
 
 
-def attributed_revenue(billing: DataFrame, first_touches: DataFrame, period: Column) -> DataFrame:
-    """Sum revenue per ``period`` and first-touch campaign; users without an install are dropped."""
-    per_user = billing.groupBy("user_id", period.alias("period")).agg(
-        *[F.sum(term).alias(name) for name, term in revenue_terms().items()]
-    )
-    return (
-        per_user.join(acquisitions(first_touches), "user_id")
-        .groupBy("period", "campaign_id")
-        .agg(*[F.sum(name).cast(MONEY).alias(name) for name in REVENUES])
-    )
+def funnel_of(totals: DataFrame) -> DataFrame:
+    """The counts of those daily totals that have any."""
+    counted = totals.where(f"greatest({', '.join(COUNTS)}) > 0")
+    return counted.selectExpr("period AS event_date", "campaign_id", *COUNTS)
+
+
+def revenue_of(totals: DataFrame) -> DataFrame:
+    """The revenue of those daily totals that have a transaction. A sum of only nulls is null."""
+    amounts = [f"CAST({name} AS {MONEY.simpleString()})" for name in REVENUES]
+    booked = totals.where("transactions > 0")
+    return booked.selectExpr("period AS transaction_date", "campaign_id", *amounts)
 
 
 def events_daily(events: DataFrame, first_touches: DataFrame) -> DataFrame:
-    """The funnel per reporting day and campaign; a null campaign is organic."""
-    counts = funnel_counts(
-        events, first_touches, F.to_date("event_at_local"), F.to_date("first_install_at_local")
-    )
-    return counts.withColumnRenamed("period", "event_date")
+    """Installs, trials and purchases per reporting day and campaign; a null campaign is organic."""
+    activity = conversions(events, F.to_date("event_at_local"))
+    return funnel_of(credited_totals(activity, first_touches, F.to_date("first_install_at_local")))
 
 
 def revenue_daily(billing: DataFrame, first_touches: DataFrame) -> DataFrame:
     """Revenue per reporting day and campaign. A refund is booked on its own day."""
-    revenue = attributed_revenue(billing, first_touches, F.to_date("created_at_local"))
-    return revenue.withColumnRenamed("period", "transaction_date")
+    activity = payments(billing, F.to_date("created_at_local"))
+    return revenue_of(credited_totals(activity, first_touches))

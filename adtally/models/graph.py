@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models import attribution, prep, reconciliation, report, spend
 from adtally.operators.dedup import Precedence
+from adtally.operators.stacking import shared
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources import feeds
 from adtally.sources.tables import Sources
@@ -80,7 +82,7 @@ _IN_BUILD_ORDER = (
         prep.meta_spend_clean,
         PREP,
         (feeds.META.name,),
-        layout=Layout("spend_date"),
+        layout=Layout("spend_date", split_days=False),
         precedence=prep.META_VERSIONS,
     ),
     Model(prep.google_spend_clean, PREP, (feeds.GOOGLE.name,), precedence=prep.GOOGLE_VERSIONS),
@@ -110,7 +112,7 @@ _IN_BUILD_ORDER = (
         spend.spend_daily,
         INTERMEDIATE,
         (*PLATFORM_SPEND, feeds.ACCOUNT_MAP),
-        layout=Layout("spend_date", cluster_by=("campaign_id",)),
+        layout=Layout("spend_date", cluster_by=("campaign_id",), split_days=False),
     ),
     Model(attribution.events_daily, INTERMEDIATE, ("events_clean", "first_touch")),
     Model(attribution.revenue_daily, INTERMEDIATE, ("billing_clean", "first_touch")),
@@ -122,7 +124,7 @@ _IN_BUILD_ORDER = (
         report.marketing_performance_daily,
         MART,
         ("spend_daily", "events_daily", "revenue_daily", "campaign_channel_map"),
-        layout=Layout("date", cluster_by=("campaign_id",)),
+        layout=Layout("date", cluster_by=("campaign_id",), split_days=False),
     ),
 )
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
@@ -193,5 +195,16 @@ class Models:
         """A model with the ranking columns that its stored form keeps."""
         if name not in self._composed:
             model = MODELS[name]
-            self._composed[name] = model.compute(self.pick(*model.inputs), self.settings)
+            inputs = self.report_inputs if name == REPORT else self.pick(*model.inputs)
+            self._composed[name] = model.compute(inputs, self.settings)
         return self._composed[name]
+
+    @cached_property
+    def report_inputs(self) -> list[DataFrame]:
+        """The report's four input models, composed so that one plan reads and ranks each feed once."""
+        spent = shared(self["spend_daily"].drop("data_source"))
+        totals = shared(
+            attribution.daily_totals(*self.pick("events_clean", "billing_clean", "first_touch"))
+        )
+        funnel, revenue = attribution.funnel_of(totals), attribution.revenue_of(totals)
+        return [spent, funnel, revenue, spend.campaign_channel_map(spent)]

@@ -43,9 +43,3 @@ def orphan_rows(children: DataFrame, parents: DataFrame, key: str, row_id: str)
     """The children whose key is not null and names no parent. ``row_id`` spreads a hot key."""
     keyed = children.where(F.isnotnull(key))
     return lookup_join(keyed, parents, key, "left_anti", spread_by=[row_id])
-
-
-def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that name no parent, with their number of ``children``."""
-    counted = children.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("children"))
-    return counted.join(parents, key, "left_anti")

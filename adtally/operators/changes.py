@@ -6,10 +6,10 @@ retraction carries the whole old row, whoever depends on the table can undo its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.dedup import Precedence
+from adtally.operators.dedup import Precedence, place_within
 from adtally.operators.joins import null_safe_join, with_keys, without_keys
 
 SIGN = "sign"
@@ -44,11 +44,11 @@ def upsert_changes(stored: DataFrame, incoming: DataFrame, precedence: Precedenc
     replays change nothing.
     """
     rivals = with_keys(stored, incoming, precedence.key)
-    contest = Window.partitionBy(*precedence.key).orderBy(*precedence.order(incoming.columns), SIGN)
+    place = place_within(precedence.key, [*precedence.order(incoming.columns), SIGN])
     return (
         signed(incoming, ADDED)
         .unionByName(signed(rivals, RETRACTED))
-        .withColumn("_wins", F.row_number().over(contest) == 1)
+        .withColumn("_wins", place == 1)
         .where(f"_wins = ({SIGN} = {ADDED})")
         .drop("_wins")
     )

@@ -3,20 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.columns import ColumnOrName
 
+def place_within(key: Sequence[str], order: Sequence[str]) -> Column:
+    """Each row's number within its key, from 1. ``order`` holds SQL sort terms, such as ``x DESC``."""
+    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row of each key in the given order. Null counts as a value of the key.
 
     Spark applies the limit in every task before the shuffle, so even a key that holds most of the
     rows sends only one row per task.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", place_within(key, order)).where("_place = 1").drop("_place")
 
 
 @dataclass(frozen=True)
@@ -30,10 +32,10 @@ class Precedence:
     key: tuple[str, ...]
     recency: tuple[str, ...]
 
-    def order(self, columns: Sequence[str]) -> list[Column]:
+    def order(self, columns: Sequence[str]) -> list[str]:
         """The sort order that puts a key's winner first."""
         others = [name for name in columns if name not in self.key + self.recency]
-        return [F.desc(name) for name in (*self.recency, *others)]
+        return [f"`{name}` DESC" for name in (*self.recency, *others)]
 
     def winners(self, versions: DataFrame) -> DataFrame:
         """One row per key: the version that counts."""

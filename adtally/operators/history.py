@@ -56,7 +56,7 @@ def extend_with_snapshots(
 def _one_per_day(rows: DataFrame, key: str, day: str, attributes: Sequence[str]) -> DataFrame:
     """A key's greatest attributes on each day; rows without a key or day are left out."""
     dated = rows.dropna(subset=[key, day]).select(key, *attributes, F.col(day).alias("valid_from"))
-    return keep_first(dated, [key, "valid_from"], [F.desc(name) for name in attributes])
+    return keep_first(dated, [key, "valid_from"], [f"{name} DESC" for name in attributes])
 
 
 def _join_adjacent(stretches: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Putting the rows of several DataFrames together."""
+"""Putting the rows of several DataFrames together, and using one in several places."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -18,6 +18,15 @@ def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return stack(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same rows, for several branches of one plan to use while their shuffles run only once.
+
+    Spark reuses a shuffle only if every branch needs exactly the same of it, which ends as soon as
+    each pushes down its own filters and columns. Neither gets past a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
     return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)

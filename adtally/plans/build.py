@@ -37,10 +37,11 @@ def build_from_landing(
     spark = warehouse.spark
     warehouse.source(ACCOUNT_MAP).overwrite(scan_account_map(spark, account_map_path))
     landed = Sources(lambda name: scan_feed(spark, landing_root, FEEDS_BY_NAME[name]))
-    sources = import_history(warehouse, landed)
-    stale_feeds = record_freshness(warehouse, sources, as_of)
-    built = build_models(warehouse, sources)
-    mark_models_current(warehouse)
+    with warehouse.full_build():
+        sources = import_history(warehouse, landed)
+        stale_feeds = record_freshness(warehouse, sources, as_of)
+        built = build_models(warehouse, sources)
+        mark_files_modelled(warehouse)
     failed_tests = record_data_tests(warehouse, sources.replacing(built))
     return RunResult(built[REPORT], stale_feeds + failed_tests)
 
@@ -89,7 +90,6 @@ def rebuild(
     return build_models(warehouse, sources, names)
 
 
-def mark_models_current(warehouse: Warehouse) -> None:
-    """Note that the stored models reflect every ingested file and the current settings."""
+def mark_files_modelled(warehouse: Warehouse) -> None:
+    """Note that the stored models reflect every ingested file."""
     warehouse.modelled_files().overwrite(warehouse.ingested_files().read().select("data_source"))
-    warehouse.store_settings()

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from adtally.concurrency import side_by_side
-from adtally.models.graph import CLEAN_MODEL_OF, MODELS, REPORT
-from adtally.plans.build import RunResult, build_models, mark_models_current
+from adtally.models.graph import MODELS, REPORT
+from adtally.plans.build import RunResult, build_models, mark_files_modelled
 from adtally.plans.checks import record_data_tests, record_freshness
 from adtally.plans.ingest import ingest_landing_zone
 from adtally.plans.upserts import merge_first_touch, upsert_feed
@@ -14,7 +14,7 @@ from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import EVENTS, USER_FEEDS, Feed
 from adtally.storage.scratch import Scratch
 
-USER_LEVEL_MODELS = (*[CLEAN_MODEL_OF[feed.name].name for feed in USER_FEEDS], "first_touch")
+USER_LEVEL_MODELS = ("events_clean", "billing_clean", "first_touch")
 
 
 def daily_run(warehouse: Warehouse, landing_root: str, as_of: datetime) -> RunResult:
@@ -32,14 +32,17 @@ def catch_up(warehouse: Warehouse, as_of: datetime) -> RunResult:
     """
     sources = warehouse.sources()
     stale_feeds = record_freshness(warehouse, sources, as_of)
-    merged = {}
-    if warehouse.modelled_files().exists() and warehouse.settings == warehouse.stored_settings():
+    if warehouse.is_fully_built():
         side_by_side(warehouse.spark, lambda feed: _merge_new_loads(warehouse, feed), USER_FEEDS)
-        merged = {name: MODELS[name].publish(warehouse[name]) for name in USER_LEVEL_MODELS}
-    built = build_models(warehouse, sources, [name for name in MODELS if name not in merged])
-    mark_models_current(warehouse)
-    failed_tests = record_data_tests(warehouse, sources.replacing(merged | built))
-    return RunResult(built[REPORT], stale_feeds + failed_tests)
+        mark_files_modelled(warehouse)
+        models = {name: MODELS[name].publish(warehouse[name]) for name in USER_LEVEL_MODELS}
+        models |= build_models(warehouse, sources, MODELS.keys() - models.keys())
+    else:
+        with warehouse.full_build():
+            models = build_models(warehouse, sources)
+            mark_files_modelled(warehouse)
+    failed_tests = record_data_tests(warehouse, sources.replacing(models))
+    return RunResult(models[REPORT], stale_feeds + failed_tests)
 
 
 def _merge_new_loads(warehouse: Warehouse, feed: Feed) -> None:

@@ -21,6 +21,19 @@ AUDIT_COUNTS = ("rows_before", "rows_erased", "rows_expired", "rows_after")
 LOSSES = (*COUNTS, "net_revenue")
 
 
+def erase_users(warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None) -> None:
+    """Erase from the raw history, the quarantine and the stored models.
+
+    The landing zone and the state folders of live tables are not touched.
+    """
+    erase_from_feeds(warehouse, requests, keep_since)
+    erase_from_quarantine(warehouse, requests, keep_since)
+    if warehouse.model("events_daily").exists() and warehouse.model("revenue_daily").exists():
+        erase_from_models(warehouse, warehouse.sources())
+    else:
+        rebuild(warehouse, warehouse.sources(), [feed.name for feed in USER_FEEDS])
+
+
 def erase_from_feeds(warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None) -> DataFrame:
     """Take the requested users, and all loads before ``keep_since``, out of the user-level feeds.
 
@@ -70,6 +83,22 @@ def _by_request(rows: DataFrame, feed: Feed, requests: DataFrame, how: LookupKin
     return lookup_join(rows, requests, "user_id", how, spread_by=[*feed.key, feed.occurred])
 
 
+def erase_from_quarantine(
+    warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None
+) -> None:
+    """Drop the rejected lines that name a requested user anywhere, or are past the limit."""
+    table = warehouse.quarantine()
+    if not table.exists():
+        return
+    lines = table.read()
+    if keep_since:
+        lines = lines.where(F.col("load_date") >= keep_since)
+    word = F.explode(F.split("line_text", r'[\s",:{}]+')).alias("user_id")
+    words = lines.select("line_text").distinct().select("line_text", word)
+    naming = lookup_join(words, requests, "user_id", "left_semi", spread_by=["line_text"])
+    table.overwrite(lookup_join(lines, naming, "line_text", "left_anti", spread_by=["data_source"]))
+
+
 def without_users(sources: Sources, requests: DataFrame) -> Sources:
     """The sources as they are once the requested users have been erased."""
     return sources.replacing(

@@ -105,7 +105,11 @@ def _undo_stopped_run(warehouse: Warehouse) -> None:
         files = rows.select("load_date", "file_path").distinct()
         unlisted = _not_yet_ingested(warehouse, files, spread_by="file_path")
         kept = lookup_join(rows, unlisted, "file_path", "left_anti", spread_by=rows.columns)
-        table.replace_days(kept.withColumnRenamed("file_path", "data_source"), table.days_of(unlisted))
+        kept = kept.withColumnRenamed("file_path", "data_source")
+        if table.layout.partition_by:
+            table.replace_days(kept, table.days_of(unlisted))
+        elif not unlisted.isEmpty():
+            table.overwrite(kept)
 
     tables = [warehouse.quarantine(), *[warehouse.source(feed.name) for feed in FEEDS]]
     side_by_side(warehouse.spark, drop_unlisted, [table for table in tables if table.exists()])

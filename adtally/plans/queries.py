@@ -18,7 +18,7 @@ from adtally.plans.build import build_models, rebuild
 from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import ACCOUNT_MAP, BILLING, EVENTS, GOOGLE, META, USER_FEEDS
 from adtally.sources.lines import read_line_table
-from adtally.sources.queries import read_landed
+from adtally.sources.records import read_feed_lines
 from adtally.sources.tables import Sources, read_table
 from adtally.storage.scratch import Scratch
 
@@ -83,7 +83,7 @@ def write_partitioned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.from_parquet(spark, data_dir)
     stored = build_models(Warehouse.temporary(spark), sources, clustered)
     keys = {
-        name: stored[name].select(layout.day(), *layout.cluster_by).toDF("partition_date", "key")
+        name: stored[name].selectExpr(layout.day, *layout.cluster_by).toDF("partition_date", "key")
         for name, layout in clustered.items()
     }
     return (
@@ -97,7 +97,7 @@ def billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed billing loads into the stored transactions; return these with outcomes."""
     warehouse = Warehouse.temporary(spark)
     build_models(warehouse, Sources.from_parquet(spark, data_dir), ["billing_clean"])
-    landed = read_landed(spark, data_dir, BILLING)
+    landed = read_feed_lines(read_line_table(spark, data_dir), BILLING)
     changes = upserts.upsert_feed(warehouse, BILLING, landed, Scratch(spark, "merge"))
     return upserts.with_outcome(warehouse["billing_clean"], changes, BILLING.key)
 
@@ -106,8 +106,9 @@ def meta_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed Meta exports into the stored daily spend, and return it."""
     warehouse = Warehouse.temporary(spark)
     build_models(warehouse, Sources.from_parquet(spark, data_dir), ["meta_spend_clean"])
+    landed = read_feed_lines(read_line_table(spark, data_dir), META)
     with Scratch(spark, "merge") as scratch:
-        upserts.upsert_feed(warehouse, META, read_landed(spark, data_dir, META), scratch)
+        upserts.upsert_feed(warehouse, META, landed, scratch)
     return warehouse["meta_spend_clean"]
 
 

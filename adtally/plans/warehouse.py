@@ -1,21 +1,22 @@
 """The stored tables, laid out as ``<root>/<layer>/<name>``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.graph import MODELS, RANKING_COLUMNS
-from adtally.settings import Settings
-from adtally.sources.feeds import ACCOUNT_MAP
+from adtally.settings import DEFAULTS, Settings
+from adtally.sources.feeds import ACCOUNT_MAP, FEEDS_BY_NAME, USER_FEEDS
 from adtally.sources.tables import Sources
 from adtally.storage.folders import Folder
 from adtally.storage.scratch import Scratch
 from adtally.storage.table import ONE_FOLDER, Layout, Table
 
 RAW, DICTIONARY, CHECKS = "raw", "dictionary", "checks"
-_BY_LOAD_DATE = Layout("load_date")
-_SETTINGS_NOTE = "settings.json"
+_BUILD_NOTE = "build.json"
 
 
 class Warehouse:
@@ -27,21 +28,27 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, settings: Settings | None = None):
         self.spark = spark
         self.folder = Folder(spark, root.rstrip("/"))
-        self.settings = settings or self.stored_settings()
+        last_build = self.folder.read_note(_BUILD_NOTE)
+        self.settings = settings or (Settings(**last_build["settings"]) if last_build else DEFAULTS)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
         """An empty warehouse in the shared checkpoint folder, for the life of the application."""
         return cls(spark, Scratch(spark, "warehouse").path)
 
-    def stored_settings(self) -> Settings:
-        """The settings of the last full build; the defaults before the first."""
-        return Settings(**(self.folder.read_note(_SETTINGS_NOTE) or {}))
+    def is_fully_built(self) -> bool:
+        """Whether a build of all models with the current settings has run to its end."""
+        return self.folder.read_note(_BUILD_NOTE) == self._build_note(finished=True)
 
-    def store_settings(self) -> None:
-        """Note that all stored models follow the current settings."""
-        if self.settings != self.stored_settings():
-            self.folder.write_note(_SETTINGS_NOTE, asdict(self.settings))
+    @contextmanager
+    def full_build(self) -> Iterator[None]:
+        """Enclose a build of all models, so that one that is stopped is known to be incomplete."""
+        self.folder.write_note(_BUILD_NOTE, self._build_note(finished=False))
+        yield
+        self.folder.write_note(_BUILD_NOTE, self._build_note(finished=True))
+
+    def _build_note(self, finished: bool) -> dict:
+        return {"settings": asdict(self.settings), "finished": finished}
 
     def table(self, layer: str, name: str, layout: Layout = ONE_FOLDER) -> Table:
         """Any table of the warehouse, whether or not it has been written."""
@@ -52,14 +59,19 @@ class Warehouse:
         return self.table(MODELS[name].layer, name, MODELS[name].layout)
 
     def source(self, name: str) -> Table:
-        """The raw history of a feed, or the account map."""
+        """The raw history of a feed, or the account map.
+
+        The user-level feeds are partitioned by load date, by which they are merged and expired. The
+        others are far smaller and always read whole.
+        """
         if name == ACCOUNT_MAP:
             return self.table(DICTIONARY, name)
-        return self.table(RAW, name, _BY_LOAD_DATE)
+        is_user_level = FEEDS_BY_NAME[name] in USER_FEEDS
+        return self.table(RAW, name, Layout("load_date") if is_user_level else ONE_FOLDER)
 
     def quarantine(self) -> Table:
         """The landed lines that could not be read."""
-        return self.table(RAW, "quarantine", _BY_LOAD_DATE)
+        return self.table(RAW, "quarantine")
 
     def ingested_files(self) -> Table:
         """One row per file whose records are completely in the raw history."""

@@ -1,72 +1,104 @@
-"""The data tests. Each guards against one way in which the report could be silently wrong."""
+"""The data tests. Each guards against one way in which the report could be silently wrong.
 
-from collections.abc import Callable, Collection
+All but the reconciliation ask how often values occur in a column. So one aggregation counts each
+value in every tested column, and a test is a sum over those counts.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.models.graph import ModelLookup
-from adtally.operators.assertions import (
-    null_rows,
-    orphan_keys,
-    repeated_keys,
-    require_empty,
-    unaccepted_rows,
-)
-from adtally.operators.stacking import stack_labelled
+from adtally.operators.assertions import null_rows, repeated_keys, require_empty, unaccepted_rows
+from adtally.operators.stacking import stack, stack_labelled
 from adtally.quality.gates import breaches
 from adtally.sources.feeds import ACCOUNT_MAP, AD_PLATFORMS
 
-DataTest = Callable[[ModelLookup], DataFrame]
 
+@dataclass(frozen=True)
+class ValueTest:
+    """A rule about the values of text columns.
+
+    Attributes:
+        columns: The columns that it looks at, each as ``table.column``.
+        failures: SQL for the failures that one ``value`` causes, in which ``{0}``, ``{1}`` and so
+            on are its numbers of rows in those columns.
+    """
 
-def _count(findings: DataFrame) -> DataFrame:
-    return findings.agg(F.count("*").alias("failures"))
+    columns: tuple[str, ...]
+    failures: str
 
 
-def not_null(table: str, column: str) -> DataTest:
-    """Fails once per row with a null in the column."""
-    return lambda tables: _count(null_rows(tables[table], column))
+def not_null(column: str) -> ValueTest:
+    """Fails once per row with a null."""
+    return ValueTest((column,), "if(value IS NULL, {0}, 0)")
 
 
-def unique(table: str, column: str) -> DataTest:
+def unique(column: str) -> ValueTest:
     """Fails once per non-null value that occurs more than once."""
-    return lambda tables: _count(repeated_keys(tables[table], [column]))
+    return ValueTest((column,), "if(value IS NOT NULL AND {0} > 1, 1, 0)")
 
 
-def accepted(table: str, column: str, values: Collection[str]) -> DataTest:
+def accepted(column: str, values: Collection[str]) -> ValueTest:
     """Fails once per row with another non-null value."""
-    return lambda tables: _count(unaccepted_rows(tables[table], column, values))
+    return ValueTest((column,), f"if(value NOT IN ({', '.join(map(repr, values))}), {{0}}, 0)")
 
 
-def known_in(table: str, parent: str, column: str) -> DataTest:
-    """Fails once per row whose non-null value the parent table lacks."""
-    return lambda tables: orphan_keys(tables[table], tables[parent], column).agg(
-        F.coalesce(F.sum("children"), F.lit(0)).alias("failures")
-    )
+def known_in(column: str, parent: str) -> ValueTest:
+    """Fails once per row whose non-null value the parent column lacks."""
+    return ValueTest((column, parent), "if(value IS NOT NULL AND {1} = 0, {0}, 0)")
 
 
-DATA_TESTS: dict[str, DataTest] = {
-    "first_touch_user_not_null": not_null("first_touch", "user_id"),
-    "first_touch_user_unique": unique("first_touch", "user_id"),
-    "events_user_known": known_in("events_clean", "first_touch", "user_id"),
-    "billing_user_known": known_in("billing_clean", "first_touch", "user_id"),
-    "spend_channel_not_null": not_null("spend_daily", "channel"),
-    "spend_reconciles": lambda tables: _count(breaches(tables["spend_reconciliation"])),
-    "map_account_not_null": not_null(ACCOUNT_MAP, "account_id"),
-    "map_account_unique": unique(ACCOUNT_MAP, "account_id"),
-    "map_channel_not_null": not_null(ACCOUNT_MAP, "channel"),
-    "map_platform_not_null": not_null(ACCOUNT_MAP, "platform"),
-    "map_platform_accepted": accepted(ACCOUNT_MAP, "platform", AD_PLATFORMS),
+VALUE_TESTS = {
+    "first_touch_user_not_null": not_null("first_touch.user_id"),
+    "first_touch_user_unique": unique("first_touch.user_id"),
+    "events_user_known": known_in("events_clean.user_id", "first_touch.user_id"),
+    "billing_user_known": known_in("billing_clean.user_id", "first_touch.user_id"),
+    "spend_channel_not_null": not_null("spend_daily.channel"),
+    "map_account_not_null": not_null(f"{ACCOUNT_MAP}.account_id"),
+    "map_account_unique": unique(f"{ACCOUNT_MAP}.account_id"),
+    "map_channel_not_null": not_null(f"{ACCOUNT_MAP}.channel"),
+    "map_platform_not_null": not_null(f"{ACCOUNT_MAP}.platform"),
+    "map_platform_accepted": accepted(f"{ACCOUNT_MAP}.platform", AD_PLATFORMS),
 }
+RECONCILIATION_TEST = "spend_reconciles"
+DATA_TESTS = (*VALUE_TESTS, RECONCILIATION_TEST)
 
 
-def run_data_tests(tables: ModelLookup, names: Collection[str] = tuple(DATA_TESTS)) -> DataFrame:
-    """One verdict per test. The tests form one Spark plan and share the work on their inputs."""
+def run_data_tests(tables: ModelLookup, names: Collection[str] = DATA_TESTS) -> DataFrame:
+    """One verdict per named test. Every test runs, whatever the others find."""
     if unknown := set(names) - set(DATA_TESTS):
         raise ValueError(f"no such data test: {', '.join(sorted(unknown))}")
-    counts = stack_labelled("test_name", {name: DATA_TESTS[name](tables) for name in names})
-    return counts.withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
+    counts = []
+    if value_tests := {name: test for name, test in VALUE_TESTS.items() if name in names}:
+        counts.append(_run_value_tests(tables, value_tests))
+    if RECONCILIATION_TEST in names:
+        breached = breaches(tables["spend_reconciliation"])
+        counts.append(
+            breached.selectExpr(f"'{RECONCILIATION_TEST}' AS test_name", "count(*) AS failures")
+        )
+    return stack(counts).withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
+
+
+def _run_value_tests(tables: ModelLookup, tests: dict[str, ValueTest]) -> DataFrame:
+    def values_of(column: str) -> DataFrame:
+        table, name = column.split(".")
+        return tables[table].selectExpr(f"{name} AS value")
+
+    columns = sorted({column for test in tests.values() for column in test.columns})
+    occurrences = (
+        stack_labelled("column", {column: values_of(column) for column in columns})
+        .groupBy("value")
+        .agg(*[F.expr(f"count_if(column = '{column}') AS `{column}`") for column in columns])
+    )
+    failures = {
+        name: test.failures.format(*[f"`{column}`" for column in test.columns])
+        for name, test in tests.items()
+    }
+    sums = [f"coalesce(sum({count}), 0) AS {name}" for name, count in failures.items()]
+    return occurrences.selectExpr(*sums).unpivot([], list(tests), "test_name", "failures")
 
 
 def require_passed(verdicts: DataFrame, check: str = "data tests") -> None:

@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.graph import PLATFORM_SPEND, REPORT, Models
-from adtally.models.spend import account_spend
+from adtally.models.spend import account_spend, campaign_channel_map
+from adtally.operators.stacking import shared
 from adtally.quality import freshness, gates, integrity, monitors, profiles
 from adtally.quality.data_tests import DATA_TESTS, run_data_tests
 from adtally.quality.feed_contracts import contract_violations
@@ -42,7 +43,7 @@ def freshness_sla_history(
 
 
 def data_test_suite(
-    spark: SparkSession, data_dir: str, names: Collection[str] = tuple(DATA_TESTS)
+    spark: SparkSession, data_dir: str, names: Collection[str] = DATA_TESTS
 ) -> DataFrame:
     """One verdict for each data test, or for those named."""
     return run_data_tests(Models.from_parquet(spark, data_dir), names)
@@ -116,9 +117,8 @@ def spend_grain_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_totals_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the report's totals equal those of its inputs."""
     models = Models.from_parquet(spark, data_dir)
-    return integrity.compare_totals(
-        *models.pick(REPORT, "spend_daily", "events_daily", "revenue_daily")
-    )
+    spend, funnel, revenue, _ = models.report_inputs
+    return integrity.compare_totals(models[REPORT], spend, funnel, revenue)
 
 
 def report_data_diff(
@@ -142,8 +142,8 @@ def campaign_id_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns that have gone by more than one name."""
-    models = Models.from_parquet(spark, data_dir)
-    return profiles.campaign_renames(*models.pick("spend_daily", "campaign_channel_map"))
+    spend = shared(Models.from_parquet(spark, data_dir)["spend_daily"])
+    return profiles.campaign_renames(spend, campaign_channel_map(spend))
 
 
 def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from adtally.operators.stacking import no_rows
 from adtally.sources.feeds import ACCOUNT_MAP_SCHEMA, CSV, NDJSON, Feed
-from adtally.storage.folders import Folder
+from adtally.storage.folders import Folder, listing_in_one_wave
 
 _STRICT_OPTIONS = {
     CSV: {
@@ -41,7 +41,8 @@ def scan_feed(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
     if not Folder(spark, folder).holds("load_date=*"):
         return no_rows(spark, feed.raw_schema)
     schema = StructType([field for field in feed.raw_schema if field.name != "data_source"])
-    rows = spark.read.load(folder, schema=schema, **_STRICT_OPTIONS[feed.file_format])
+    with listing_in_one_wave(spark):
+        rows = spark.read.load(folder, schema=schema, **_STRICT_OPTIONS[feed.file_format])
     return rows.select(*schema.names, scanned_path().alias("data_source"))
 
 

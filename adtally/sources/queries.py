@@ -1,38 +1,24 @@
 """Reading the newly landed files, which a data folder holds as the table ``landing_lines``."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.sources.discovery import discover_columns
-from adtally.sources.feeds import BILLING, EVENTS, Feed
+from adtally.sources.feeds import BILLING, EVENTS
 from adtally.sources.lines import read_line_table
-from adtally.sources.records import accepted_records, judge_lines, rejected_lines
+from adtally.sources.records import read_feed_lines
 from adtally.storage.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 
 def landing_events_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV events as typed raw rows, with their load and file."""
-    return read_landed(spark, data_dir, EVENTS)
+    return read_feed_lines(read_line_table(spark, data_dir), EVENTS)
 
 
 def landing_billing_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed NDJSON transactions as typed raw rows, with their load and file."""
-    return read_landed(spark, data_dir, BILLING)
+    return read_feed_lines(read_line_table(spark, data_dir), BILLING)
 
 
 def feed_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of every landed file, which make new versions and drift visible."""
     return discover_columns(read_line_table(spark, data_dir), Scratch(spark, "discovery"))
-
-
-def read_landed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's accepted records. Rejected lines are logged and shown as ``quarantine_<feed>``."""
-    judged = judge_lines(read_line_table(spark, data_dir), [feed], Scratch(spark, "landed"))
-    rejected, view = rejected_lines(judged), f"quarantine_{feed.name}"
-    rejected.createOrReplaceTempView(view)
-    if count := rejected.count():
-        log.warning("%d landed lines of %s were rejected; see the view %s", count, feed.name, view)
-    return accepted_records(judged, feed)

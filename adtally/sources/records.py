@@ -3,6 +3,7 @@
 Values bind to columns by name. Absent columns are null and further ones are ignored.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,21 @@ from adtally.sources.landing import feed_of, is_in_version_folder, load_columns
 from adtally.sources.lines import split_lines, value_named
 from adtally.storage.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 ACCEPTED, MALFORMED, MISTYPED = VERDICTS = ("accepted", "malformed", "mistyped")
 
 
+def read_feed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's accepted records. Rejected lines are logged and shown as ``quarantine_<feed>``."""
+    judged = judge_lines(lines, [feed], Scratch(lines.sparkSession, "landed"))
+    rejected, view = rejected_lines(judged), f"quarantine_{feed.name}"
+    rejected.createOrReplaceTempView(view)
+    if count := rejected.count():
+        log.warning("%d landed lines of %s were rejected; see the view %s", count, feed.name, view)
+    return accepted_records(judged, feed)
+
+
 def split_feed_lines(lines: DataFrame, feeds: Sequence[Feed], scratch: Scratch) -> DataFrame:
     """Split the lines of the feeds' declared versions, each in the format of its ``feed``."""
     path = F.col("file_path")

@@ -1,10 +1,33 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = Lock()
+
+
+@contextmanager
+def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists folders with one task per core instead of one per folder.
+
+    Starting a task costs more than listing a day's folder. A session that sets the limit keeps it.
+    """
+    with _listing_lock:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
+
 
 class Folder:
     """A folder on the file system that its path names, reached through the session's Hadoop client."""

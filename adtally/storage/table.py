@@ -9,14 +9,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from adtally.concurrency import side_by_side
 from adtally.operators.changes import with_changes
 from adtally.operators.joins import with_keys
-from adtally.storage.folders import Folder, OwnFolder
+from adtally.storage.folders import Folder, OwnFolder, listing_in_one_wave
 
 Days = Collection[date | None]
 
@@ -34,15 +34,19 @@ class Layout:
         partition_by: Date column with one folder per day; None keeps the table in one folder.
         day_of: Wall-clock column to take that date from, if it is no column of the table itself.
         cluster_by: Columns whose equal values are kept together within a day.
+        split_days: Spread a day over as many files as its size needs. Without it a day is one file,
+            which suits tables that have a row or so per campaign and day.
     """
 
     partition_by: str | None = None
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
+    split_days: bool = True
 
-    def day(self) -> Column:
-        """The day under which a row is stored."""
-        return F.to_date(self.day_of) if self.day_of else F.col(self.partition_by)
+    @property
+    def day(self) -> str:
+        """SQL for the day under which a row is stored."""
+        return f"to_date({self.day_of})" if self.day_of else self.partition_by
 
 
 ONE_FOLDER = Layout()
@@ -67,7 +71,7 @@ class Table:
         """All rows, or only those of some days, for which no other day's files are opened."""
         rows = self.read_with_day()
         if days is not None:
-            rows = rows.where(_is_among(F.col(self.layout.partition_by), days))
+            rows = rows.where(_is_among(self.layout.partition_by, days))
         return rows.drop(self.layout.partition_by) if self.layout.day_of else rows
 
     def read_with_day(self) -> DataFrame:
@@ -77,17 +81,19 @@ class Table:
         schema = StructType.fromJson(self._meta.read_note(_SCHEMA_NOTE))
         if self.layout.day_of:
             schema.add(self.layout.partition_by, DateType())
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        with listing_in_one_wave(self.spark):
+            rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if self.layout.partition_by in (None, schema.names[-1]) else rows.select(*schema.names)
 
     def read_near(self, keys: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of the days that hold any of the keys. Of other days at most the key is read."""
         day = self.layout.partition_by
         dated = keys if day in key else with_keys(self.read_with_day(), keys, key)
-        return self.read(_distinct_days(dated, F.col(day)))
+        return self.read(_distinct_days(dated, day))
 
     def days_of(self, rows: DataFrame) -> Days:
         """The days under which the rows belong."""
-        return _distinct_days(rows, self.layout.day())
+        return _distinct_days(rows, self.layout.day)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
@@ -110,7 +116,7 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make the rows of these days the whole content of these days, even if there are none."""
-        rows = rows.where(_is_among(self.layout.day(), days))
+        rows = rows.where(_is_among(self.layout.day, days))
         if not self.exists():
             self._create(rows)
         elif days:
@@ -173,26 +179,30 @@ class Table:
         side_by_side(self.spark, write_empty, set(partitions) - filled)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Arrange the rows so that a large day, or a hot key within it, is spread over many files."""
+        """Arrange the rows as the layout says."""
         day, cluster = self.layout.partition_by, self.layout.cluster_by
         if day is None:
             return rows.write
         if self.layout.day_of:
-            rows = rows.withColumn(day, self.layout.day())
-        if cluster:
-            ranges = rows.repartitionByRange(day, *cluster, F.hash(*rows.columns))
-            return ranges.sortWithinPartitions(day, *cluster).write.partitionBy(day)
-        return rows.hint("rebalance", day).write.partitionBy(day)
+            rows = rows.withColumn(day, F.expr(self.layout.day))
+        if not self.layout.split_days:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, day)
+        elif cluster:
+            # The hash lets a hot key run on through several consecutive files.
+            rows = rows.repartitionByRange(day, *cluster, F.hash(*rows.columns))
+        else:
+            rows = rows.hint("rebalance", day)
+        return rows.sortWithinPartitions(day, *cluster).write.partitionBy(day)
 
 
-def _distinct_days(rows: DataFrame, day: Column) -> Days:
+def _distinct_days(rows: DataFrame, day: str) -> Days:
     """The calendar bounds this list, whatever the number of rows."""
-    return [row[0] for row in rows.select(day).distinct().collect()]
+    return [row[0] for row in rows.selectExpr(day).distinct().collect()]
 
 
-def _is_among(day: Column, days: Days) -> Column:
-    dated = day.isin([value for value in days if value is not None])
-    return dated | day.isNull() if None in days else dated
+def _is_among(day: str, days: Days) -> str:
+    dates = ", ".join(f"DATE '{value}'" for value in days if value is not None) or "NULL"
+    return f"{day} IN ({dates})" + (f" OR {day} IS NULL" if None in days else "")
 
 
 def _partition_value(day: date | None) -> str:

@@ -1,4 +1,4 @@
-"""Attributed totals per day and campaign in a form that signed changes can be added to.
+"""Attributed totals per day and campaign, in a form that signed changes can be added to.
 
 Beside each sum the ledger counts its terms. That tells a day that nets to zero from one whose
 transactions were all taken back, and a sum of nulls from a sum of zeros.
@@ -7,75 +7,68 @@ transactions were all taken back, and a sum of nulls from a sum of zeros.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.columns import aliased
-from adtally.functions.money import MONEY
-from adtally.models.attribution import CONVERSIONS, COUNTS, REVENUES, revenue_terms
+from adtally.functions.money import or_zero
+from adtally.models import attribution
+from adtally.models.attribution import REVENUES, TERMS
 from adtally.operators.changes import SIGN
 from adtally.operators.stacking import stack
+from adtally.sources.feeds import INSTALL
 
-LEDGER_KEY = ("day", "campaign_id")
-_TERM_COUNTS = {name: f"{name}_terms" for name in REVENUES}
-_AMOUNTS = (*COUNTS, "transactions", *REVENUES, *_TERM_COUNTS.values())
+LEDGER_KEY = ("period", "campaign_id")
 
 
-def conversion_entries(events: DataFrame) -> DataFrame:
-    """What each signed trial or purchase adds to its user's day."""
-    kind = F.col("event_type")
-    counts = {name: (kind == event_type).cast("int") for name, event_type in CONVERSIONS.items()}
-    return events.where(kind.isin(*CONVERSIONS.values())).select(
-        "user_id", F.to_date("event_at_local").alias("day"), SIGN, *aliased(counts)
-    )
+def conversions(events: DataFrame) -> DataFrame:
+    """Signed events as signed daily activity."""
+    return attribution.conversions(events, F.to_date("event_at_local"), SIGN)
 
 
-def revenue_entries(billing: DataFrame) -> DataFrame:
-    """What each signed transaction adds to its user's day."""
-    terms = billing.select(
-        "user_id", F.to_date("created_at_local").alias("day"), SIGN, *aliased(revenue_terms())
-    )
-    counts = [f"int({name} IS NOT NULL) AS {count}" for name, count in _TERM_COUNTS.items()]
-    return terms.selectExpr("*", "1 AS transactions", *counts)
+def payments(billing: DataFrame) -> DataFrame:
+    """Signed transactions as signed daily activity."""
+    return attribution.payments(billing, F.to_date("created_at_local"), SIGN)
 
 
-def install_entries(first_touches: DataFrame) -> DataFrame:
-    """What each signed first touch adds to its campaign's day."""
+def installs(first_touches: DataFrame) -> DataFrame:
+    """The entry that each signed first touch makes on its campaign's day."""
     return first_touches.selectExpr(
-        "to_date(first_install_at_local) AS day",
+        "to_date(first_install_at_local) AS period",
         "first_touch_campaign_id AS campaign_id",
-        SIGN,
-        "1 AS installs",
+        f"'{INSTALL}' AS type",
+        f"{SIGN} AS records",
     )
 
 
-def credited(entries: DataFrame, first_touches: DataFrame) -> DataFrame:
-    """Users' entries under their signed first touch: a retracted one takes them off its campaign.
+def credited(activity: DataFrame, first_touches: DataFrame) -> DataFrame:
+    """The entries that signed activity makes under signed first touches.
 
-    They are summed per user and day first, so a hot user brings few rows to the join.
+    A retracted first touch takes its user's activity off the old campaign. The activity is netted
+    per user and day first, so a hot user brings few rows to the join.
     """
-    campaigns = first_touches.selectExpr("user_id", "first_touch_campaign_id AS campaign_id", SIGN)
-    return _net(entries, ("user_id", "day")).join(campaigns, "user_id")
+    amount = f"if({SIGN} > 0, amount_usd, -amount_usd)"
+    per_user = activity.groupBy("user_id", "period", "type", F.isnull("amount_usd")).agg(
+        F.expr(f"sum({SIGN}) AS records"), F.expr(f"sum({amount}) AS amount_usd")
+    )
+    return per_user.join(first_touches, "user_id").selectExpr(
+        "period",
+        "first_touch_campaign_id AS campaign_id",
+        "type",
+        f"{SIGN} * records AS records",
+        f"{amount} AS amount_usd",
+    )
 
 
 def ledger_deltas(entries: list[DataFrame]) -> DataFrame:
-    """The net effect of signed campaign entries, one row per day and campaign."""
-    return _net(stack(entries), LEDGER_KEY)
-
-
-def _net(entries: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    sums = {
-        name: F.expr(f"coalesce(sum({SIGN} * {name}), 0)").cast(MONEY if name in REVENUES else "long")
-        for name in _AMOUNTS
-        if name in entries.columns
-    }
-    return entries.groupBy(*key).agg(*aliased(sums))
-
-
-def events_daily(ledger: DataFrame) -> DataFrame:
-    """The ledger's funnel counts, as the batch model of that name states them."""
-    counted = ledger.where(F.greatest(*COUNTS) > 0)
-    return counted.selectExpr("day AS event_date", "campaign_id", *COUNTS)
+    """The net effect of the entries, one row per day and campaign."""
+    sums = []
+    for name, term in TERMS.items():
+        if name in REVENUES:
+            sums.append(or_zero(F.expr(f"sum({term})")).alias(name))
+            sums.append(F.expr(f"sum(if(({term}) IS NULL, 0, records)) AS {name}_terms"))
+        else:
+            sums.append(F.expr(f"sum({term}) AS {name}"))
+    return stack(entries).groupBy(*LEDGER_KEY).agg(*sums)
 
 
 def revenue_daily(ledger: DataFrame) -> DataFrame:
     """The ledger's revenue, as the batch model of that name states it."""
-    sums = [f"if({count} > 0, {name}, NULL) AS {name}" for name, count in _TERM_COUNTS.items()]
-    return ledger.where("transactions > 0").selectExpr("day AS transaction_date", "campaign_id", *sums)
+    sums = {name: F.expr(f"if({name}_terms > 0, {name}, NULL)") for name in REVENUES}
+    return attribution.revenue_of(ledger.withColumns(sums))
