@@ -76,16 +76,21 @@ def match_purchases(
 def subscription_chains(billing: DataFrame) -> DataFrame:
     """Trace every transaction through its originals to the first charge of its subscription."""
     links = billing.where("transaction_id IS NOT NULL")
-    status = F.when(F.isnull("root"), "cycle").when(F.col("dangling"), "broken").otherwise("complete")
+    status = F.when(F.isnull("root"), "cycle").when(
+        F.col("dangling"), "broken"
+    ).otherwise("complete")
     return trace_to_roots(links, "transaction_id", "original_transaction_id").select(
-        "transaction_id", F.col("root").alias("root_transaction_id"), "depth", status.alias("status")
+        "transaction_id",
+        F.col("root").alias("root_transaction_id"),
+        "depth",
+        status.alias("status"),
     )
 
 
 def compare_last_touch(
     events: DataFrame, billing: DataFrame, first_touches: DataFrame, campaigns: DataFrame
 ) -> DataFrame:
-    """Revenue by the channel of its user's first install and that of the latest install before it."""
+    """Revenue by the channels of its user's first install and of the latest one before it."""
 
     def tally(rows: DataFrame, *key: str) -> DataFrame:
         return rows.groupBy(*key).agg(

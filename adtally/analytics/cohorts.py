@@ -91,14 +91,48 @@ def cohort_roas(
     )
 
 
+def attribution_windows(
+    first_touches: DataFrame,
+    billing: DataFrame,
+    campaigns: DataFrame,
+    windows: Sequence[int] = (1, 7, 30, 90),
+) -> DataFrame:
+    """How much of its revenue each channel would keep if credit ended N days after the install.
+
+    The report has no such window, while the ad platforms' own figures do.
+    """
+    revenue = F.col("net_revenue")
+    per_campaign = (
+        revenue_by_age(billing, acquisitions(first_touches), "inner")
+        .withColumn("window_days", F.explode(F.lit(list(windows))))
+        .groupBy("campaign_id", "window_days")
+        .agg(
+            F.sum(revenue).alias("net_revenue"),
+            F.sum(F.when(F.expr("age BETWEEN 0 AND window_days"), revenue)).alias("kept_revenue"),
+        )
+    )
+    return (
+        with_channel(per_campaign, campaigns, "campaign_id", "channel")
+        .groupBy("channel", "window_days")
+        .agg(*[total(name).alias(name) for name in ("net_revenue", "kept_revenue")])
+        .withColumn("kept_share", ratio("kept_revenue", "net_revenue"))
+    )
+
+
 def cohort_payback(first_touches: DataFrame, billing: DataFrame, spend: DataFrame) -> DataFrame:
     """The age in days at which each campaign's weekly cohort first earned back its spend."""
     cohort = ["campaign_id", "week_start"]
-    users = acquisitions(first_touches).withColumn("week_start", period_start("install_date", "week"))
+    users = acquisitions(first_touches).withColumn(
+        "week_start", period_start("install_date", "week")
+    )
     entries = [
-        spend.select("campaign_id", period_start("spend_date", "week").alias("week_start"), "spend_usd"),
+        spend.select(
+            "campaign_id", period_start("spend_date", "week").alias("week_start"), "spend_usd"
+        ),
         users.selectExpr(*cohort, "1 AS installs"),
-        revenue_by_age(billing, users, "inner").where("age >= 0").select(*cohort, "age", "net_revenue"),
+        revenue_by_age(billing, users, "inner").where("age >= 0").select(
+            *cohort, "age", "net_revenue"
+        ),
     ]
     measures = ["spend_usd", "installs", "net_revenue"]
     # Spend and installs have no age, so they open their cohort's running totals.

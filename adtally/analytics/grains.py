@@ -19,7 +19,9 @@ from adtally.operators.stacking import stack
 from adtally.settings import Settings
 
 # The report column that gives each dimension's members; the total has just one.
-DIMENSIONS = {"campaign": "campaign_id", "channel": "channel", "platform": "platform", "total": None}
+DIMENSIONS = {
+    "campaign": "campaign_id", "channel": "channel", "platform": "platform", "total": None
+}
 
 
 def metric_rollup(
@@ -50,7 +52,9 @@ def rolling_metrics(report: DataFrame, windows: tuple[int, ...] = (7, 28)) -> Da
         F.struct(
             F.lit(days).alias("window_days"),
             *[
-                measure(name, F.sum(name).over(calendar_window(["campaign_id"], "date", 1 - days, 0)))
+                measure(
+                    name, F.sum(name).over(calendar_window(["campaign_id"], "date", 1 - days, 0))
+                )
                 for name in measures
             ],
         )
@@ -102,7 +106,7 @@ def tiktok_hourly_performance(
     first_touches: DataFrame,
     settings: Settings,
 ) -> DataFrame:
-    """The report per UTC hour for TikTok's campaigns, the only ones whose spend comes by the hour."""
+    """The report per UTC hour for TikTok's campaigns, the only ones with hourly spend."""
     costs = tiktok_hours_usd(hours, rates, settings.currency)
     activity = [
         conversions(events, utc_hour("event_at_utc")),

@@ -13,7 +13,9 @@ ACCOUNT_LABELS = ("channel", "platform")
 
 def account_map_history(snapshots: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     """The versions of every account's channel and platform, continuing ``so_far`` if given."""
-    history = extend_with_snapshots(so_far, snapshots, "account_id", "snapshot_date", ACCOUNT_LABELS)
+    history = extend_with_snapshots(
+        so_far, snapshots, "account_id", "snapshot_date", ACCOUNT_LABELS
+    )
     return history.withColumn("is_current", F.isnull("valid_to"))
 
 
@@ -43,8 +45,10 @@ def spend_by_historical_channel(account_spend: DataFrame, history: DataFrame) ->
 
 
 def with_historical_labels(report: DataFrame, history: DataFrame) -> DataFrame:
-    """The report with each campaign's labels of the day. Its first version also covers earlier days."""
-    start = F.when(F.col("version") == 1, F.expr("DATE '0001-01-01'")).otherwise(F.col("valid_from"))
+    """The report with each campaign's labels of the day. Version 1 also covers earlier days."""
+    start = F.when(
+        F.col("version") == 1, F.expr("DATE '0001-01-01'")
+    ).otherwise(F.col("valid_from"))
     labelled = asof_join(
         report,
         history,

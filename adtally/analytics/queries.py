@@ -30,7 +30,16 @@ def cohort_payback(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's installs followed through trial to purchase, by channel and device."""
     models = Models.from_parquet(spark, data_dir)
-    return cohorts.cohort_funnel(*models.pick("events_clean", "first_touch", "campaign_channel_map"))
+    return cohorts.cohort_funnel(
+        *models.pick("events_clean", "first_touch", "campaign_channel_map")
+    )
+
+
+def attribution_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each channel's revenue that falls within 1, 7, 30 and 90 days of the install."""
+    models = Models.from_parquet(spark, data_dir)
+    inputs = models.pick("first_touch", "billing_clean", "campaign_channel_map")
+    return cohorts.attribution_windows(*inputs)
 
 
 def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 
 def estimated_users() -> Column:
-    """Aggregate: the distinct users of any set of daily summaries, such as those of a date range."""
+    """Aggregate: the distinct users of any set of daily summaries, such as a date range."""
     return F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
 
 
@@ -54,7 +54,7 @@ def delivery_lag(events: DataFrame) -> DataFrame:
 
 
 def dominant_ids(raw_events: DataFrame, share: float = 0.005) -> DataFrame:
-    """The user and campaign ids that hold over ``share`` of the raw events, and none below half that.
+    """All user and campaign ids with over ``share`` of the raw events, and none below half that.
 
     Each task keeps a frequent-items summary, whose error has a fixed bound far inside that margin,
     so the events are read once and no id is shuffled.

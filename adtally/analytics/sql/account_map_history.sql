@@ -1,5 +1,6 @@
 WITH days AS (SELECT DISTINCT snapshot_date AS day FROM account_map_snapshots), listed AS (
-    SELECT DISTINCT ON (account_id, snapshot_date) *, json_array(account_id, channel, platform) AS entry
+    SELECT DISTINCT ON (account_id, snapshot_date)
+        *, json_array(account_id, channel, platform) AS entry
     FROM account_map_snapshots
     WHERE account_id IS NOT NULL
     ORDER BY channel DESC, platform DESC

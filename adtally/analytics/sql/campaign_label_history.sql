@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT DISTINCT ON (campaign_id, spend_date) *, json_array(channel, platform, campaign_name) AS label
+    SELECT DISTINCT ON (campaign_id, spend_date)
+        *, json_array(channel, platform, campaign_name) AS label
     FROM ${spend_daily}
     WHERE campaign_id IS NOT NULL AND spend_date IS NOT NULL
     ORDER BY channel DESC, platform DESC, campaign_name DESC

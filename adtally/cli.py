@@ -52,8 +52,12 @@ ARGUMENTS = {
     "--output": {"help": "new folder to write the result to, instead of showing it"},
     "--zone": {"default": DEFAULTS.zone, "help": "time zone of the reporting days"},
     "--currency": {"default": DEFAULTS.currency, "help": "currency in which the rates are quoted"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "time to judge freshness at (default: now)"},
-    "--deadline": {"type": datetime.fromisoformat, "required": True, "help": "last load time to use"},
+    "--as-of": {
+        "type": datetime.fromisoformat, "help": "time to judge freshness at (default: now)"
+    },
+    "--deadline": {
+        "type": datetime.fromisoformat, "required": True, "help": "last load time to use"
+    },
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day of the range"},
     "--end": {"type": date.fromisoformat, "required": True, "help": "last day of the range"},
     "--keep-since": {"type": date.fromisoformat, "help": "first load date to retain"},

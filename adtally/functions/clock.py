@@ -33,7 +33,7 @@ def local_date(instant: ColumnOrName, zone: str) -> Column:
 
 
 def instant_of(wall_clock: Column, zone: str) -> Column:
-    """The instant at which a clock in ``zone`` shows this ``timestamp_ntz``, or starts this date."""
+    """The instant at which it is this ``timestamp_ntz``, or the start of this date, in ``zone``."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     micros = F.timestamp_diff("MICROSECOND", epoch, wall_clock.cast("timestamp_ntz"))
     return F.to_utc_timestamp(F.timestamp_micros(micros), zone)

@@ -44,7 +44,7 @@ def first_touch_changes(
     A new install only has to be compared with the stored one. A user's other installs are looked up
     in ``events_after`` only if the stored one was taken back.
     """
-    held = with_keys(stored, _installs(event_changes), ["user_id"])
+    held = with_keys(stored, _installs(event_changes).select("user_id").distinct(), ["user_id"])
     withdrawn = _installs(retracted(event_changes))
     undecided = with_keys(held, withdrawn, ["install_event_id"])
     candidates = [

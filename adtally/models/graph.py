@@ -201,7 +201,7 @@ class Models:
 
     @cached_property
     def report_inputs(self) -> list[DataFrame]:
-        """The report's four input models, composed so that one plan reads and ranks each feed once."""
+        """The report's input models, composed so that one plan reads and ranks each feed once."""
         spent = shared(self["spend_daily"].drop("data_source"))
         totals = shared(
             attribution.daily_totals(*self.pick("events_clean", "billing_clean", "first_touch"))

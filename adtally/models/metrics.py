@@ -40,5 +40,5 @@ def ratios(names: Sequence[str] = tuple(RATIOS)) -> list[Column]:
 
 
 def change_in(name: str, old: str, new: str) -> Column:
-    """By how much a measure is greater in the struct ``new`` than in ``old``; a null struct is 0."""
+    """How much a measure grew from the struct ``old`` to ``new``; a null struct counts as 0."""
     return measure(name, measure(name, f"{new}.{name}") - measure(name, f"{old}.{name}"))

@@ -1,8 +1,4 @@
-"""Spend of all platforms in one currency, labelled by channel.
-
-No join here carries a broadcast hint: Spark broadcasts the rates and the account map as long as
-their measured size allows it, and splits a hot account's partition when it doesn't.
-"""
+"""Spend of all platforms in one currency, labelled by channel."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +6,11 @@ from pyspark.sql import functions as F
 from adtally.functions.campaign_ids import ORGANIC_CHANNEL, ORGANIC_KEY
 from adtally.functions.money import converted
 from adtally.operators.dedup import Precedence
+from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import stack, stack_labelled
 
 LABELS = ("channel", "platform", "campaign_name")
+_RATE_KEY = ("spend_date", "currency")
 _ACCOUNT_SPEND = (
     "spend_date",
     "account_id",
@@ -24,14 +22,15 @@ _ACCOUNT_SPEND = (
 
 
 def convert_spend(spend: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
-    """Add ``spend_usd``: ``spend_native`` at the rate of ``spend_date``, which is never carried over.
+    """Add ``spend_usd``: ``spend_native`` at the rate of exactly its ``spend_date``.
 
     The file of the rate, if there is one, is appended to ``data_source``.
     """
     quotes = rates.selectExpr(
         "rate_date AS spend_date", "currency", "usd_rate", "data_source AS rate_source"
     )
-    priced = spend.join(quotes, ["spend_date", "currency"], "left").withColumns(
+    quoted = lookup_join(spend, quotes, _RATE_KEY, "left", spread_by=["campaign_id"])
+    priced = quoted.withColumns(
         {
             "spend_usd": converted("spend_native", "currency", "usd_rate", currency),
             "data_source": F.concat_ws("|", "data_source", "rate_source"),
@@ -70,7 +69,10 @@ def spend_daily(
     Unmapped spend stays, with null labels, and an account that is listed twice gives its spend
     twice. The data tests report both.
     """
-    labelled = account_spend(meta, google, tiktok).join(account_map, "account_id", "left")
+    spend = stack(feed.selectExpr(*_ACCOUNT_SPEND) for feed in (meta, google, tiktok))
+    labelled = lookup_join(
+        spend, account_map, "account_id", "left", spread_by=["spend_date", "campaign_id"]
+    )
     return labelled.select(
         "spend_date",
         "channel",

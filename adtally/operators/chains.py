@@ -11,9 +11,9 @@ from adtally.storage.scratch import Scratch
 def trace_to_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     """Find each node's root, however long the way. ``links`` has one row per non-null node.
 
-    A root's parent is null, itself or no node at all. Returns the node with ``root``, ``depth`` (the
-    links followed) and ``dangling`` (whether the root names a parent that doesn't exist). All three
-    are null for a node that is on a circle or leads into one.
+    A root's parent is null, itself or no node at all. Returns the node with ``root``, ``depth``
+    (the links followed) and ``dangling`` (whether the root names a parent that doesn't exist). All
+    three are null for a node that is on a circle or leads into one.
 
     Every pass doubles the distance that the unfinished nodes have covered, so chains of length n
     take about log2(n) passes. Each pass stores only those nodes, in the shared checkpoint folder.

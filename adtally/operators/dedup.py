@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 
 def place_within(key: Sequence[str], order: Sequence[str]) -> Column:
-    """Each row's number within its key, from 1. ``order`` holds SQL sort terms, such as ``x DESC``."""
+    """Each row's number within its key, from 1. ``order`` has SQL sort terms like ``x DESC``."""
     return F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})")
 
 

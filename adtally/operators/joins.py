@@ -38,15 +38,10 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return null_safe_join(rows, keys.select(*key), key, "left_anti")
 
 
-def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``_salt``, which splits a key's rows into parts. A retried task gives the same salts."""
-    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: LookupKind,
     *,
     spread_by: Sequence[str],
@@ -54,22 +49,25 @@ def lookup_join(
 ) -> DataFrame:
     """Join many facts to few rows per key, without sending a hot key's facts to one task.
 
-    A lookup that is known to be small is broadcast. Otherwise the facts are salted by the
-    ``spread_by`` columns, and each lookup row is repeated for just the salts that its facts have:
-    an ordinary key costs a row or two, and a hot key is split into up to ``SALTS`` parts.
+    A lookup that is known to be small is broadcast. Otherwise the facts are salted by a hash of the
+    ``spread_by`` columns, which a retried task repeats exactly. Each lookup row is then copied for
+    just the salts that its facts have: an ordinary key costs a row or two, and a hot key is split
+    into up to ``SALTS`` parts.
     """
-
-    def join(left: DataFrame, right: DataFrame, on: list[str], kind: str) -> DataFrame:
-        return null_safe_join(left, right, on, kind) if nulls_match else left.join(right, on, kind)
-
+    key = [key] if isinstance(key, str) else list(key)
+    join = null_safe_join if nulls_match else _plain_join
     is_filter = how in ("left_semi", "left_anti")
     if is_filter:
-        lookup = lookup.select(key)
-    columns = facts.columns + [name for name in lookup.columns if name != key]
+        lookup = lookup.select(*key)
+    columns = facts.columns + [name for name in lookup.columns if name not in key]
     if fits_broadcast(lookup):
-        return join(facts, F.broadcast(lookup), [key], how).select(*columns)
+        return join(facts, F.broadcast(lookup), key, how).select(*columns)
+
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    parts = salted.select(*key, "_salt").distinct()
+    matched_parts = join(parts, lookup.distinct() if is_filter else lookup, key, "inner")
+    return join(salted, matched_parts, [*key, "_salt"], how).select(*columns)
+
 
-    facts = salted(facts, spread_by)
-    parts = facts.select(key, "_salt").distinct()
-    matched_parts = join(parts, lookup, [key], "left_semi" if is_filter else "inner")
-    return join(facts, matched_parts, [key, "_salt"], how).select(*columns)
+def _plain_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
+    return left.join(right, key, how)

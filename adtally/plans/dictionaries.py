@@ -9,7 +9,9 @@ from adtally.quality.data_tests import account_map_faults
 from adtally.sources.feeds import ACCOUNT_MAP
 
 
-def load_account_map(warehouse: Warehouse, account_map: DataFrame, *, strict: bool = True) -> DataFrame:
+def load_account_map(
+    warehouse: Warehouse, account_map: DataFrame, *, strict: bool = True
+) -> DataFrame:
     """Store the map as it is, in place of the earlier copy, and return its faults.
 
     With ``strict``, any fault raises ``CheckFailed`` once the map is stored.

@@ -1,4 +1,4 @@
-"""Deletion requests and the retention limit, applied to the raw history and what is made from it."""
+"""Deletion requests and the retention limit, applied to the raw history and the models."""
 
 from datetime import date
 
@@ -34,7 +34,9 @@ def erase_users(warehouse: Warehouse, requests: DataFrame, keep_since: date | No
         rebuild(warehouse, warehouse.sources(), [feed.name for feed in USER_FEEDS])
 
 
-def erase_from_feeds(warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None) -> DataFrame:
+def erase_from_feeds(
+    warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None
+) -> DataFrame:
     """Take the requested users, and all loads before ``keep_since``, out of the user-level feeds.
 
     Only the load dates that lose a row are rewritten. Returns the audit, one row per feed and load
@@ -63,7 +65,9 @@ def _erase(
         requested.selectExpr("load_date", "1 AS rows_erased"),
     ]
     expired = F.when(is_expired, F.col("rows_before") - F.col("rows_erased")).otherwise(0)
-    counts = scratch.materialize(_tally(stack(found), "load_date").withColumn("rows_expired", expired))
+    counts = scratch.materialize(
+        _tally(stack(found), "load_date").withColumn("rows_expired", expired)
+    )
 
     kept = _by_request(rows.where(~is_expired), feed, requests, "left_anti")
     if table.has_leftovers():
@@ -76,7 +80,9 @@ def _erase(
 
 def _tally(rows: DataFrame, *key: str) -> DataFrame:
     names = [name for name in AUDIT_COUNTS if name in rows.columns]
-    return rows.groupBy(*key).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+    return rows.groupBy(*key).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    )
 
 
 def _by_request(rows: DataFrame, feed: Feed, requests: DataFrame, how: LookupKind) -> DataFrame:
@@ -102,7 +108,10 @@ def erase_from_quarantine(
 def without_users(sources: Sources, requests: DataFrame) -> Sources:
     """The sources as they are once the requested users have been erased."""
     return sources.replacing(
-        {feed.name: _by_request(sources[feed.name], feed, requests, "left_anti") for feed in USER_FEEDS}
+        {
+            feed.name: _by_request(sources[feed.name], feed, requests, "left_anti")
+            for feed in USER_FEEDS
+        }
     )
 
 
@@ -130,6 +139,8 @@ def _daily_totals(models: ModelLookup) -> DataFrame:
     return stack(
         [
             models["events_daily"].selectExpr("event_date AS date", "campaign_id", *COUNTS),
-            models["revenue_daily"].selectExpr("transaction_date AS date", "campaign_id", "net_revenue"),
+            models["revenue_daily"].selectExpr(
+                "transaction_date AS date", "campaign_id", "net_revenue"
+            ),
         ]
     )

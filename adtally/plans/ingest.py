@@ -28,7 +28,9 @@ from adtally.storage.table import Table
 _APPENDING_NOTE = "appending.json"
 
 
-def import_history(warehouse: Warehouse, sources: Sources, feeds: Sequence[Feed] = FEEDS) -> Sources:
+def import_history(
+    warehouse: Warehouse, sources: Sources, feeds: Sequence[Feed] = FEEDS
+) -> Sources:
     """Make whole feed tables the warehouse's raw history, and return it as stored."""
     stored = warehouse.sources()
 
@@ -121,11 +123,18 @@ def load_counts(warehouse: Warehouse) -> DataFrame:
     def loads_of(feed: Feed) -> DataFrame:
         return warehouse[feed.name].selectExpr("load_epoch", "true AS is_accepted")
 
-    accepted = dict(zip([feed.name for feed in FEEDS], side_by_side(warehouse.spark, loads_of, FEEDS)))
-    rejected = warehouse.quarantine().read().selectExpr("feed", "load_epoch", "false AS is_accepted")
+    accepted = dict(
+        zip([feed.name for feed in FEEDS], side_by_side(warehouse.spark, loads_of, FEEDS))
+    )
+    rejected = warehouse.quarantine().read().selectExpr(
+        "feed", "load_epoch", "false AS is_accepted"
+    )
     return (
         stack_labelled("feed", accepted)
         .unionByName(rejected)
         .groupBy("feed", "load_epoch")
-        .agg(F.expr("count_if(is_accepted) AS accepted"), F.expr("count_if(!is_accepted) AS rejected"))
+        .agg(
+            F.expr("count_if(is_accepted) AS accepted"),
+            F.expr("count_if(NOT is_accepted) AS rejected"),
+        )
     )

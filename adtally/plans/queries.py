@@ -112,7 +112,9 @@ def meta_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["meta_spend_clean"]
 
 
-def first_touch_merge(spark: SparkSession, data_dir: str, last_build: date = LAST_BUILD) -> DataFrame:
+def first_touch_merge(
+    spark: SparkSession, data_dir: str, last_build: date = LAST_BUILD
+) -> DataFrame:
     """Bring an earlier first-touch table up to date; return the users whose attribution changed."""
     warehouse, sources = Warehouse.temporary(spark), Sources.from_parquet(spark, data_dir)
     build_models(warehouse, sources.loaded_through(last_build), upstream_of(["first_touch"]))
@@ -158,5 +160,7 @@ def campaign_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_campaign_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily user summaries; return each campaign's users by week, month and overall."""
     table = Warehouse.temporary(spark).table(INTERMEDIATE, "daily_user_sketches")
-    table.overwrite(sketches.daily_user_sketches(Models.from_parquet(spark, data_dir)["events_clean"]))
+    table.overwrite(
+        sketches.daily_user_sketches(Models.from_parquet(spark, data_dir)["events_clean"])
+    )
     return sketches.users_per_period(table.read())

@@ -7,6 +7,7 @@ WITH stored AS (
     FROM stored
 )
 SELECT feed, load_date, count(*) AS rows_before, count(*) FILTER (fate = 'erased') AS rows_erased,
-    count(*) FILTER (fate = 'expired') AS rows_expired, count(*) FILTER (fate = 'kept') AS rows_after
+    count(*) FILTER (fate = 'expired') AS rows_expired,
+    count(*) FILTER (fate = 'kept') AS rows_after
 FROM fates
 GROUP BY ALL

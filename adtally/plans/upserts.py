@@ -15,7 +15,9 @@ from adtally.storage.scratch import Scratch
 _OUTCOMES = {"added": "inserted", "removed": "deleted", "changed": "updated"}
 
 
-def upsert_feed(warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch) -> DataFrame:
+def upsert_feed(
+    warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch
+) -> DataFrame:
     """Merge raw rows into the feed's stored clean model, and return the signed changes.
 
     The feed's own rule picks each winner, so loads may be merged in any order, or twice.
@@ -27,7 +29,7 @@ def upsert_feed(warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch:
 
 
 def merge_first_touch(warehouse: Warehouse, raw_events: DataFrame, scratch: Scratch) -> DataFrame:
-    """Merge raw events into the stored clean events and first touch; return the latter's changes."""
+    """Merge raw events into the stored events and first touch; return the latter's changes."""
     events, first_touches = warehouse.model("events_clean"), warehouse.model("first_touch")
     event_changes = _changes_from(warehouse, EVENTS, raw_events, scratch)
     events_after = with_changes(events.read(), event_changes, EVENTS.key)
@@ -40,7 +42,9 @@ def merge_first_touch(warehouse: Warehouse, raw_events: DataFrame, scratch: Scra
     return changes
 
 
-def _changes_from(warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch) -> DataFrame:
+def _changes_from(
+    warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch
+) -> DataFrame:
     model = CLEAN_MODEL_OF[feed.name]
     incoming = scratch.materialize(model.compute([raw_rows], warehouse.settings))
     stored = warehouse.model(model.name).read_near(incoming, model.precedence.key)
@@ -48,7 +52,7 @@ def _changes_from(warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch
 
 
 def with_outcome(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Tell for each row whether the changes inserted it, updated it or left its values unchanged."""
+    """Tell for each row whether the changes inserted it, updated it or left its values alone."""
     values = changes.drop("data_source", *RANKING_COLUMNS)
     outcomes = differing_rows(retracted(values), added(values), key).select(
         *key, outcome(**_OUTCOMES).alias("outcome")

@@ -28,16 +28,17 @@ def predicted_d30_revenue(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Estimate the 30-day net revenue of the later users whose first week is over."""
-    models = Models.from_parquet(spark, data_dir)
+    warehouse, name = warehouse or Warehouse.temporary(spark), "d30_revenue"
+    models = Models.from_parquet(spark, data_dir, warehouse.settings)
     users = materialize(
         revenue.first_weeks(*models.pick("first_touch", "events_clean", "billing_clean"))
     )
     installed = F.col("install_date")
-    model = revenue.fit(users.where(installed <= train_through))
+    model = _store_model(warehouse, name, revenue.fit(users.where(installed <= train_through)))
     week_is_over = installed <= data_through - timedelta(revenue.OBSERVED_DAYS)
     predicted = revenue.predict(model, users.where((installed > train_through) & week_is_over))
     held_out = predicted.where(installed <= data_through - timedelta(revenue.TARGET_DAYS))
-    _store(warehouse or Warehouse.temporary(spark), "d30_revenue", model, revenue.accuracy(held_out))
+    _report_accuracy(warehouse, name, revenue.accuracy(held_out))
     return predicted.select("user_id", "campaign_id", "install_date", "revenue_d7", "predicted_d30")
 
 
@@ -49,18 +50,25 @@ def trial_conversion_scores(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Score the later trials by their chance of turning into a purchase."""
-    models = Models.from_parquet(spark, data_dir)
+    warehouse, name = warehouse or Warehouse.temporary(spark), "trial_conversion"
+    models = Models.from_parquet(spark, data_dir, warehouse.settings)
     started = materialize(trials.first_trials(*models.pick("first_touch", "events_clean")))
     start = F.col("trial_at_utc")
-    model = trials.fit(started.where(start < in_utc(train_before)))
+    model = _store_model(warehouse, name, trials.fit(started.where(start < in_utc(train_before))))
     scored = trials.predict(model, started.where(start >= in_utc(train_before)))
     held_out = scored.where(start < in_utc(data_before) - trials.CONVERSION_WINDOW)
-    _store(warehouse or Warehouse.temporary(spark), "trial_conversion", model, trials.accuracy(held_out))
+    _report_accuracy(warehouse, name, trials.accuracy(held_out))
     return scored.select("user_id", "campaign_id", "trial_at_utc", "probability")
 
 
-def _store(warehouse: Warehouse, name: str, model: PipelineModel, accuracy: DataFrame) -> None:
-    model.write().overwrite().save(f"{warehouse.folder.path}/predictions/{name}")
+def _store_model(warehouse: Warehouse, name: str, model: PipelineModel) -> PipelineModel:
+    """Save the model and load it again, so that today's scores come from what later runs get."""
+    path = f"{warehouse.folder.path}/predictions/{name}"
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def _report_accuracy(warehouse: Warehouse, name: str, accuracy: DataFrame) -> None:
     table = warehouse.table(CHECKS, f"{name}_accuracy")
     table.overwrite(accuracy)
     log.info("%s on held-out data: %s", name, table.read().first().asDict())

@@ -15,6 +15,7 @@ from adtally.functions.money import total
 from adtally.models.attribution import acquisitions
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import CHARGE, PURCHASE, TRIAL, UNTRACKED_USER
+from adtally.storage.scratch import materialize
 
 OBSERVED_DAYS, TARGET_DAYS = 7, 30
 FEATURES = ("device", "price_band", "charge_age", "standing")
@@ -22,7 +23,7 @@ HASH_BUCKETS = 512
 
 
 def first_weeks(first_touches: DataFrame, events: DataFrame, billing: DataFrame) -> DataFrame:
-    """One row per tracked user: features from days up to 7 only, and ``revenue_d30`` to learn from."""
+    """One row per tracked user: features from up to day 7, and ``revenue_d30`` to learn from."""
     payments = billing.select(
         "user_id",
         F.to_date("created_at_local").alias("day"),
@@ -71,14 +72,19 @@ def first_weeks(first_touches: DataFrame, events: DataFrame, billing: DataFrame)
 
 
 def fit(mature_users: DataFrame) -> PipelineModel:
-    """Learn the revenue after the first week. With no users, the model predicts that none comes."""
-    examples = mature_users.selectExpr(*FEATURES, "double(revenue_d30 - revenue_d7) AS label")
-    prior = mature_users.sparkSession.range(0, 1, numPartitions=1).selectExpr("0D AS label")
+    """Learn the revenue after the first week. With no users, the model predicts that none comes.
+
+    Users with equal features become one weighted example, which gives the same fit from few rows.
+    """
+    examples = mature_users.groupBy(*FEATURES).agg(
+        F.expr("double(avg(revenue_d30 - revenue_d7)) AS label"), F.expr("count(*) AS weight")
+    )
+    prior = mature_users.sparkSession.sql("SELECT 0D AS label, 1 AS weight")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS),
-        LinearRegression(solver="normal", regParam=0.01),
+        LinearRegression(weightCol="weight", solver="normal", regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(stack([examples, prior]))
+    return Pipeline(stages=stages).fit(materialize(stack([examples, prior])))
 
 
 def predict(model: PipelineModel, users: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from adtally.operators.dedup import keep_first
 from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import PURCHASE, TRIAL, UNTRACKED_USER
+from adtally.storage.scratch import materialize
 
 CONVERSION_WINDOW = timedelta(hours=168)
 FEATURES = ("device", "country", "is_organic", "follows_install", "log_delay")
@@ -26,12 +27,14 @@ HASH_BUCKETS = 4096
 
 
 def first_trials(first_touches: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per tracked user with a trial: features as of its start, and whether it ``converted``."""
+    """Each tracked user's first trial: features as of its start, and whether it ``converted``."""
     timed = events.where(F.isnotnull("event_at_utc") & (F.col("user_id") != UNTRACKED_USER))
     trials = keep_first(
         timed.where(F.col("event_type") == TRIAL), ["user_id"], ["event_at_utc", "event_id"]
     ).selectExpr("user_id", "event_at_utc AS trial_at_utc", "country")
-    purchases = timed.where(F.col("event_type") == PURCHASE).select("user_id", "event_id", "event_at_utc")
+    purchases = timed.where(F.col("event_type") == PURCHASE).select(
+        "user_id", "event_id", "event_at_utc"
+    )
     wait = F.unix_micros("event_at_utc") - F.unix_micros("trial_at_utc")
     buyers = (
         lookup_join(purchases, trials, "user_id", "inner", spread_by=["event_id"])
@@ -43,7 +46,9 @@ def first_trials(first_touches: DataFrame, events: DataFrame) -> DataFrame:
     return (
         trials.join(users, "user_id")
         .join(buyers, "user_id", "left")
-        .withColumn("delay", F.unix_seconds("trial_at_utc") - F.unix_seconds("first_install_at_utc"))
+        .withColumn(
+            "delay", F.unix_seconds("trial_at_utc") - F.unix_seconds("first_install_at_utc")
+        )
         .selectExpr(
             "user_id",
             "campaign_id",
@@ -52,20 +57,24 @@ def first_trials(first_touches: DataFrame, events: DataFrame) -> DataFrame:
             "country",
             "campaign_id IS NULL AS is_organic",
             "coalesce(delay > 0, false) AS follows_install",
-            "ln(greatest(delay, 1)) AS log_delay",
+            "round(ln(greatest(delay, 1)), 1) AS log_delay",
             "double(converted IS NOT NULL) AS converted",
         )
     )
 
 
 def fit(mature_trials: DataFrame) -> PipelineModel:
-    """Learn from trials whose week is over. With no trials, the model says one in two."""
-    prior = mature_trials.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS converted")
+    """Learn from trials whose week is over. With no trials, the model says one in two.
+
+    Equal trials become one weighted example, so the iterations don't go over all users.
+    """
+    examples = mature_trials.groupBy(*FEATURES, "converted").agg(F.expr("count(*) AS weight"))
+    prior = mature_trials.sparkSession.sql("VALUES (0D, 1), (1D, 1) AS prior(converted, weight)")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS),
-        LogisticRegression(labelCol="converted", regParam=0.001),
+        LogisticRegression(labelCol="converted", weightCol="weight", regParam=0.001, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(stack([mature_trials.select(*FEATURES, "converted"), prior]))
+    return Pipeline(stages=stages).fit(materialize(stack([examples, prior])))
 
 
 def predict(model: PipelineModel, trials: DataFrame) -> DataFrame:

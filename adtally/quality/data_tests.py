@@ -114,7 +114,11 @@ def account_map_faults(account_map: DataFrame) -> DataFrame:
         "channel_null": null_rows(account_map, "channel").select("account_id"),
         "platform_null": null_rows(account_map, "platform").select("account_id"),
         "account_repeated": account_map.select("account_id").join(repeated, "account_id", "semi"),
-        "platform_unknown": unaccepted_rows(account_map.select("platform"), "platform", AD_PLATFORMS),
+        "platform_unknown": unaccepted_rows(
+            account_map.select("platform"), "platform", AD_PLATFORMS
+        ),
     }
     values = {rule: rows.toDF("bad_value") for rule, rows in offenders.items()}
-    return stack_labelled("rule", values).groupBy("rule", "bad_value").agg(F.count("*").alias("bad_rows"))
+    return stack_labelled("rule", values).groupBy("rule", "bad_value").agg(
+        F.count("*").alias("bad_rows")
+    )

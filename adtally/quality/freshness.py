@@ -18,7 +18,9 @@ PERIODS_UNTIL_WARNING, PERIODS_UNTIL_ERROR = 1, 2
 
 def source_freshness(sources: Sources, as_of: datetime) -> DataFrame:
     """One row per feed with the age of its newest raw row, and 'pass', 'warn' or 'error'."""
-    newest = stack_labelled("feed", {feed.name: sources[feed.name].agg(_newest(feed)) for feed in FEEDS})
+    newest = stack_labelled(
+        "feed", {feed.name: sources[feed.name].agg(_newest(feed)) for feed in FEEDS}
+    )
     return _judged(newest, F.lit(in_utc(as_of)))
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import calendar_window, local_date
-from adtally.functions.money import from_micros, total
+from adtally.functions.money import from_micros, minus, total
 from adtally.models.graph import Models
 from adtally.models.reconciliation import PLATFORM_DAY, platform_day_totals
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import FOREX, GOOGLE, META, SPEND_FEEDS, TIKTOK, TOTALS
 
 TOLERANCE = Decimal("0.005")
+CENT = Decimal("0.01")
 DAYS_TO_BE_ON_TIME = 1
 BRIDGE_STAGES = ("raw_amount", "deduped_amount", "local_day_amount", "usd_amount", "truth_usd")
 
@@ -29,7 +30,7 @@ def breaches(reconciliation: DataFrame, tolerance: Decimal = TOLERANCE) -> DataF
 
 
 def strict_breaches(reconciliation: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """The gate's breaches, and any difference on a day without a positive total, with a ``reason``."""
+    """The gate's breaches and any difference on a day without a positive total, with a reason."""
     reason = F.when(in_breach(tolerance), "over_tolerance").when(
         F.expr("spend_truth <= 0 AND diff != 0"), "no_truth"
     )
@@ -47,8 +48,32 @@ def platform_summary(reconciliation: DataFrame, tolerance: Decimal = TOLERANCE)
     )
 
 
+def account_breaches(
+    account_spend: DataFrame, totals: DataFrame, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
+    """The ad accounts and days behind the gate's breaches.
+
+    Spend is compared under the feed that it came from, so faults of the account map play no part.
+    Totals are in whole cents, so a difference must also exceed a cent.
+    """
+    sides = [
+        account_spend.selectExpr(
+            "spend_date", "ad_feed AS platform", "account_id", "spend_usd AS spend_ours"
+        ),
+        totals.selectExpr(*PLATFORM_DAY, "account_id", "spend_usd AS spend_truth"),
+    ]
+    allowed = F.greatest(F.abs("spend_truth") * Decimal(str(tolerance)), F.lit(CENT))
+    return (
+        stack(sides)
+        .groupBy(*PLATFORM_DAY, "account_id")
+        .agg(*[total(name).alias(name) for name in ("spend_ours", "spend_truth")])
+        .withColumn("diff", minus("spend_ours", "spend_truth"))
+        .where(F.abs("diff") > allowed)
+    )
+
+
 def feed_gaps(spend: DataFrame, totals: DataFrame) -> DataFrame:
-    """Runs of days on which a platform reports spend and our feed has no row: ranges to pull again."""
+    """Runs of days on which a platform reports spend and our feed has no row, to pull again."""
     reported = platform_day_totals(totals.dropna(subset=PLATFORM_DAY), "reported")
     gap_days = reported.where("reported > 0").join(
         spend.select(*PLATFORM_DAY).distinct(), PLATFORM_DAY, "left_anti"

@@ -9,15 +9,18 @@ from adtally.operators.asof import asof_join
 from adtally.operators.assertions import orphan_rows
 from adtally.operators.diff import changed_columns, differing_rows, outcome
 from adtally.operators.stacking import stack, stack_labelled
-from adtally.sources.feeds import BILLING, EVENTS
+from adtally.sources.feeds import BILLING, EVENTS, INSTALL
 
 CHECKED_TOTALS = ("spend_usd", "installs", "net_revenue")
 
 
-def orphan_conversions(events: DataFrame, billing: DataFrame, first_touches: DataFrame) -> DataFrame:
+def orphan_conversions(
+    events: DataFrame, billing: DataFrame, first_touches: DataFrame
+) -> DataFrame:
     """The events and transactions that attribution drops because their user has no install."""
+    others = events.where(~F.col("event_type").eqNullSafe(INSTALL))
     records = {
-        EVENTS.name: events.selectExpr(
+        EVENTS.name: others.selectExpr(
             "event_id AS record_id",
             "user_id",
             "event_type AS record_type",

@@ -18,7 +18,9 @@ def load_volumes(sources: Sources, baseline_days: int = 7, factor: int = 2) -> D
     A day is a 'drop' or a 'surge' when it is more than ``factor`` times below or above the mean of
     the ``baseline_days`` before it.
     """
-    loads = stack_labelled("feed", {feed.name: sources[feed.name].select("load_date") for feed in FEEDS})
+    loads = stack_labelled(
+        "feed", {feed.name: sources[feed.name].select("load_date") for feed in FEEDS}
+    )
     by_day = Window.partitionBy("feed").orderBy("load_date")
     until_next_load = F.coalesce(F.date_sub(F.lead("load_date").over(by_day), 1), "load_date")
     days = (
@@ -48,7 +50,7 @@ def load_volumes(sources: Sources, baseline_days: int = 7, factor: int = 2) -> D
 def metric_anomalies(
     report: DataFrame, baseline_days: int = 28, min_values: int = 14, z_limit: float = 3.0
 ) -> DataFrame:
-    """The days on which a channel's metric is over ``z_limit`` standard deviations from its baseline.
+    """The days on which a channel's metric is over ``z_limit`` deviations from its baseline.
 
     The baseline is its values on the ``baseline_days`` before; it needs ``min_values`` that vary.
     """

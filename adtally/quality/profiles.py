@@ -43,7 +43,7 @@ def duplicate_profile(sources: Sources) -> DataFrame:
 
 
 def campaign_id_profile(sources: Sources) -> DataFrame:
-    """Raw events by the kinds of noise in their campaign id, and how many match a spend campaign."""
+    """Raw events by the noise in their campaign id, and how many match a campaign with spend."""
     spellings = sources[EVENTS.name].groupBy(F.col("campaign_id").alias("raw_id")).count()
     spending = stack(
         [
@@ -119,10 +119,14 @@ def lateness_profile(sources: Sources, zone: str) -> DataFrame:
     def lateness(feed: Feed) -> DataFrame:
         contents = sources[feed.name].where(F.isnotnull(feed.occurred)).groupBy(*_content(feed))
         first_seen = contents.agg(F.min("load_date").alias("load_date"))
-        return first_seen.select(F.datediff("load_date", feed.reporting_day(zone)).alias("days_late"))
+        return first_seen.select(
+            F.datediff("load_date", feed.reporting_day(zone)).alias("days_late")
+        )
 
     records = {feed.name: lateness(feed) for feed in (*SPEND_FEEDS.values(), *USER_FEEDS)}
     counts = stack_labelled("feed", records).groupBy("feed", "days_late")
     whole_feed = Window.partitionBy("feed")
-    share = F.sum("records").over(whole_feed.orderBy("days_late")) / F.sum("records").over(whole_feed)
+    share = F.sum("records").over(
+        whole_feed.orderBy("days_late")
+    ) / F.sum("records").over(whole_feed)
     return counts.agg(F.count("*").alias("records")).withColumn("cumulative_share", share)

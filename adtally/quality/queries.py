@@ -84,6 +84,15 @@ def reconciliation_sla_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.reconciliation_history(Models.from_parquet(spark, data_dir))
 
 
+def reconciliation_by_account(
+    spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE
+) -> DataFrame:
+    """The ad accounts and days whose spend misses the platform's total: where to look first."""
+    models = Models.from_parquet(spark, data_dir)
+    spend = account_spend(*models.pick(*PLATFORM_SPEND))
+    return gates.account_breaches(spend, models["platform_totals_clean"], tolerance)
+
+
 def spend_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ranges that must be pulled again, because a platform spent and our feed is empty."""
     models = Models.from_parquet(spark, data_dir)
@@ -93,7 +102,9 @@ def spend_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and transactions whose user has no install."""
     models = Models.from_parquet(spark, data_dir)
-    return integrity.orphan_conversions(*models.pick("events_clean", "billing_clean", "first_touch"))
+    return integrity.orphan_conversions(
+        *models.pick("events_clean", "billing_clean", "first_touch")
+    )
 
 
 def unmapped_spend_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,9 @@ def unmapped_spend_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TikTok spend that the report shows as zero for want of a rate, with an estimate."""
-    days, rates = Models.from_parquet(spark, data_dir).pick("tiktok_spend_daily", "forex_rates_clean")
+    days, rates = Models.from_parquet(spark, data_dir).pick(
+        "tiktok_spend_daily", "forex_rates_clean"
+    )
     return integrity.unpriced_spend(days, rates, DEFAULTS.currency)
 
 

@@ -10,7 +10,7 @@ from adtally.storage.scratch import Scratch
 
 
 def discover_columns(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each file's columns, with the narrowest type that fits all their values and how many are filled.
+    """Each file's columns, with their number of values and the narrowest type that fits them all.
 
     Every well-formed record counts, since drift often shows in only a few.
     """

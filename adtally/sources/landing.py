@@ -53,7 +53,9 @@ def scan_account_map(spark: SparkSession, path: str) -> DataFrame:
 
 def scanned_path() -> Column:
     """The path, within the landing zone, of the file from which a scan read the row."""
-    below_root = F.concat(F.lit("source="), F.substring_index("_metadata.file_path", "/source=", -1))
+    below_root = F.concat(
+        F.lit("source="), F.substring_index("_metadata.file_path", "/source=", -1)
+    )
     return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
 
 

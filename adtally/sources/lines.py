@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, folders: list[str], scratch: Scratch) -> Dat
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Give each line of a text scan or stream its file, and tell if it is of that file's first split."""
+    """Give each line of a text scan or stream its file, and mark those of a file's first split."""
     return text.select(
         scanned_path().alias("file_path"),
         F.col("value").alias("line_text"),
@@ -73,7 +73,9 @@ def split_lines(lines: DataFrame, is_csv: Column, scratch: Scratch) -> DataFrame
     """
     text = F.col("line_text")
     lines = lines.withColumn("is_csv", is_csv)
-    headers = lines.where("is_first AND is_csv").select("file_path", csv_fields(text).alias("header"))
+    headers = lines.where("is_first AND is_csv").select(
+        "file_path", csv_fields(text).alias("header")
+    )
     if not fits_broadcast(headers):
         headers = scratch.materialize(headers)
     parts = F.struct(

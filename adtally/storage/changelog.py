@@ -74,7 +74,7 @@ class ChangeLog:
         return self.commit(batch_id, upsert_changes(self.before(batch_id, rows), rows, precedence))
 
     def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame | None) -> DataFrame:
-        """Make the rows the whole content of the groups in ``scope``, or of the table without one."""
+        """Make the rows the whole content of the groups in ``scope``, or else of the table."""
         old = self.before(batch_id, rows)
         if scope is not None:
             old = with_keys(old, scope, scope.columns)
@@ -86,10 +86,12 @@ class ChangeLog:
         return self.commit(batch_id, running_total_changes(totals, deltas, self.key))
 
     def commit(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Record a batch's signed changes, unless that was done before a stop; return them as stored."""
+        """Record a batch's signed changes, unless a stopped run did, and return them as stored."""
         folder = f"changes/{batch_id}"
         if not self.is_committed(batch_id):
-            self._write(batch_id, folder, changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+            self._write(
+                batch_id, folder, changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+            )
         commit = self._commit(batch_id)
         own = {**commit, "folders": self._signs_in(folder)}
         sides = [signed(self._side(own, sign), sign) for sign in (ADDED, RETRACTED)]
@@ -120,12 +122,18 @@ class ChangeLog:
     def _side(self, commit: dict, sign: int) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         paths = [f"{self.path}/{name}" for name in commit["folders"] if name.endswith(f"={sign}")]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _rows(self, commit: dict) -> DataFrame:
         """The added rows that no later batch took back. Retractions are few, so Spark can usually
         broadcast them and leave the table itself unshuffled."""
-        retractions = self._side(commit, RETRACTED).groupBy(*self.key).agg(F.max(_BATCH).alias(_BATCH))
+        retractions = self._side(commit, RETRACTED).groupBy(*self.key).agg(
+            F.max(_BATCH).alias(_BATCH)
+        )
         same_key = " AND ".join(f"kept.`{name}` <=> gone.`{name}`" for name in self.key)
         is_gone = F.expr(f"{same_key} AND kept.{_BATCH} < gone.{_BATCH}")
-        return self._side(commit, ADDED).alias("kept").join(retractions.alias("gone"), is_gone, "anti")
+        return self._side(commit, ADDED).alias("kept").join(
+            retractions.alias("gone"), is_gone, "anti"
+        )

@@ -30,7 +30,7 @@ def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
 
 
 class Folder:
-    """A folder on the file system that its path names, reached through the session's Hadoop client."""
+    """A folder on whichever file system its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path

@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from threading import Lock
 from typing import Self
 from uuid import uuid4
 
@@ -29,10 +30,21 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self.path = f"{shared_root(spark)}/adtally-{label}-{uuid4().hex}"
-        self._folder = OwnFolder(spark, self.path)
-        self._folder.create()
-        self._folder.remove_at_exit()
+        self._spark = spark
+        self._label = label
+        self._folder: OwnFolder | None = None
+        self._lock = Lock()
+
+    @property
+    def path(self) -> str:
+        """Where the folder lies. It is made when it is first needed."""
+        with self._lock:
+            if self._folder is None:
+                name = f"adtally-{self._label}-{uuid4().hex}"
+                self._folder = OwnFolder(self._spark, f"{shared_root(self._spark)}/{name}")
+                self._folder.create()
+                self._folder.remove_at_exit()
+        return self._folder.path
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back: computed once, without lineage, and of known size."""
@@ -44,7 +56,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.remove()
+        if self._folder is not None:
+            self._folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

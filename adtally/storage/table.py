@@ -53,7 +53,7 @@ ONE_FOLDER = Layout()
 
 
 class Table:
-    """The Parquet table at ``path``. Its schema and any pending write are kept in ``<path>.meta``."""
+    """The Parquet table at ``path``. Its schema and any pending write lie in ``<path>.meta``."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = ONE_FOLDER):
         self.spark = spark
@@ -83,7 +83,7 @@ class Table:
             schema.add(self.layout.partition_by, DateType())
         with listing_in_one_wave(self.spark):
             rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if self.layout.partition_by in (None, schema.names[-1]) else rows.select(*schema.names)
+        return rows.selectExpr(*schema.names)
 
     def read_near(self, keys: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of the days that hold any of the keys. Of other days at most the key is read."""
@@ -123,12 +123,12 @@ class Table:
             self._replace(rows, days)
 
     def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Apply signed changes, rewriting only the days that they touch. They are read repeatedly."""
+        """Apply materialized signed changes, rewriting only the days that they touch."""
         days = self.days_of(changes)
         self.replace_days(with_changes(self.read(days), changes, key), days)
 
     def has_leftovers(self) -> bool:
-        """Whether a stopped write left files that are no part of the table. An overwrite ends that."""
+        """Whether a stopped write left files that are no part of the table, until an overwrite."""
         work_folders = "{_temporary,.spark-staging-*}"
         return self._meta.holds(_STAGED) or Folder(self.spark, self.path).holds(work_folders)
 

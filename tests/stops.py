@@ -13,7 +13,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_at(owner, function: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
-    """Expect the block to stop as it calls ``owner.function`` with arguments that ``when`` accepts."""
+    """Stop the block at its first call of ``owner.function`` whose arguments ``when`` accepts."""
     original = getattr(owner, function)
 
     def stop(*arguments, **options):

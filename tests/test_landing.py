@@ -66,7 +66,9 @@ def test_files_cut_into_many_splits_read_like_the_table_of_lines(
     root = write_files(tmp_path / "a + b", messy_tables(seed=1))
     lines = read_lines(spark, [root], scratch)
     assert_same_rows(lines, read_line_table(spark, messy_dir))
-    assert_matches_sql(file_summaries(judge_lines(lines, FEEDS, scratch)), "stage_raw_feeds", messy_dir)
+    assert_matches_sql(
+        file_summaries(judge_lines(lines, FEEDS, scratch)), "stage_raw_feeds", messy_dir
+    )
 
 
 def test_discovery_widens_types_and_lists_unfilled_columns(spark, scratch):

@@ -39,7 +39,9 @@ def test_the_winner_depends_on_neither_order_nor_copies(spark):
 def test_lookup_join_equals_a_plain_join(spark, either_join, how, nulls_match):
     facts = frame(spark, "id int, key string, time int", timed_rows(1, 200))
     lookup = frame(spark, "key string, label int", [("hot", 1), ("a", 2), ("a", 3), (None, 4)])
-    plain = null_safe_join(facts, lookup, ["key"], how) if nulls_match else facts.join(lookup, "key", how)
+    plain = facts.join(lookup, "key", how)
+    if nulls_match:
+        plain = null_safe_join(facts, lookup, ["key"], how)
     joined = lookup_join(facts, lookup, "key", how, spread_by=["id"], nulls_match=nulls_match)
     assert_same_rows(joined, plain.select(*joined.columns))
 
@@ -50,7 +52,9 @@ def test_asof_join_finds_the_latest_earlier_row(spark, slice_width):
     marks = list({row[1:]: row for row in timed_rows(3, 60)}.values())
 
     def latest(key, time):
-        earlier = [(t, n) for n, k, t in marks if None not in (k, t, time) and k == key and t <= time]
+        earlier = [
+            (t, n) for n, k, t in marks if None not in (k, t, time) and k == key and t <= time
+        ]
         return max(earlier)[1] if earlier else None
 
     joined = asof_join(
@@ -70,7 +74,9 @@ def test_nearest_join_finds_the_closest_row_within_reach(spark, tolerance):
     probes, marks = timed_rows(4, 400), timed_rows(5, 150)
 
     def nearest(key, time):
-        rivals = [(abs(t - time), t, n) for n, k, t in marks if None not in (k, t, time) and k == key]
+        rivals = [
+            (abs(t - time), t, n) for n, k, t in marks if None not in (k, t, time) and k == key
+        ]
         return min(rivals)[2] if rivals and min(rivals)[0] <= tolerance else None
 
     joined = nearest_join(
@@ -103,7 +109,9 @@ def test_chains_are_traced_through_long_ways_fans_and_circles(spark, either_join
         return node, len(seen) - 1, parents[node] not in (None, node)
 
     links = frame(spark, "id int, parent int", list(parents.items()))
-    assert rows_of(trace_to_roots(links, "id", "parent")) == [(n, *walk(n)) for n in sorted(parents)]
+    assert rows_of(trace_to_roots(links, "id", "parent")) == [
+        (n, *walk(n)) for n in sorted(parents)
+    ]
 
 
 def test_an_upsert_changes_only_what_is_new_or_outranked(spark):
@@ -128,7 +136,9 @@ def test_a_diff_treats_nulls_as_equal_and_a_row_of_nulls_as_present(spark):
     differences = differing_rows(before, after, ["key"]).select(
         "key", outcome(added="+", removed="-", changed="~"), changed_columns(["value", "version"])
     )
-    assert rows_of(differences) == [("gone", "-", None), ("moved", "~", "value"), ("new", "+", None)]
+    assert rows_of(differences) == [
+        ("gone", "-", None), ("moved", "~", "value"), ("new", "+", None)
+    ]
 
 
 def test_assertions_return_offenders_and_let_nulls_pass(spark):

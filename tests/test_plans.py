@@ -46,7 +46,9 @@ LATE_ROWS = [
 def test_daily_runs_equal_a_full_build_even_after_a_stop(spark, warehouse, tmp_path):
     landing, now = tmp_path / "landing", at("04-26 07:00")
     dictionaries.load_account_map(warehouse, sources_of(spark, small_case.ROWS)[ACCOUNT_MAP])
-    first = daily.daily_run(warehouse, write_files(landing, small_case.as_landed(small_case.ROWS)), now)
+    first = daily.daily_run(
+        warehouse, write_files(landing, small_case.as_landed(small_case.ROWS)), now
+    )
     assert rows_of(first.report) == small_case.REPORT_ROWS
     assert "feed forex_rates is stale (error)" in first.problems
     assert "test spend_reconciles failed 1 times" in first.problems
@@ -131,13 +133,17 @@ def test_a_withdrawn_first_install_gives_way_to_the_next(spark, warehouse, scrat
         event("3", "named", "install", "04-02 12:00", "only", received="04-09 12:00"),
     ]
     build_models(warehouse, sources_of(spark, stored), upstream_of(["first_touch"]))
-    changes = upserts.merge_first_touch(warehouse, sources_of(spark, redelivered)[EVENTS.name], scratch)
+    changes = upserts.merge_first_touch(
+        warehouse, sources_of(spark, redelivered)[EVENTS.name], scratch
+    )
     assert [row[:4] for row in rows_of(upserts.moved_users(changes))] == [
         (None, "deleted", "only", None),
         ("named", "inserted", None, "only"),
         ("twice", "updated", "first", "second"),
     ]
-    assert_same_rows(warehouse["first_touch"], models_of(spark, stored + redelivered)["first_touch"])
+    assert_same_rows(
+        warehouse["first_touch"], models_of(spark, stored + redelivered)["first_touch"]
+    )
 
 
 def test_a_refresh_rewrites_its_range_and_lookback_only(spark, warehouse):
@@ -148,7 +154,9 @@ def test_a_refresh_rewrites_its_range_and_lookback_only(spark, warehouse):
     warehouse.model(REPORT).overwrite(models_of(spark, old)[REPORT])
     with rewritten_folders(warehouse.model(REPORT).path) as touched:
         with stopped_at(Table, "_write_partitions"):
-            refresh.refresh_report(warehouse, models_of(spark, old + new), day("04-20"), day("04-20"))
+            refresh.refresh_report(
+                warehouse, models_of(spark, old + new), day("04-20"), day("04-20")
+            )
         refresh.refresh_report(warehouse, models_of(spark, old + new), day("04-20"), day("04-20"))
     assert touched == {"date=2026-04-17", "date=2026-04-20"}
     assert rows_of(warehouse[REPORT], "date", "campaign_name", "spend_usd") == [
@@ -251,8 +259,12 @@ def test_loading_a_faulty_map_replaces_the_copy_and_then_fails(spark, warehouse)
 
 
 def test_snapshots_applied_one_by_one_or_twice_give_the_whole_history(spark, warehouse, messy_dir):
-    snapshots = read_table(spark, messy_dir, "account_map_snapshots").where("day(snapshot_date) < 15")
+    snapshots = read_table(spark, messy_dir, "account_map_snapshots").where(
+        "day(snapshot_date) < 15"
+    )
     days = [row[0] for row in rows_of(snapshots.select("snapshot_date").distinct())]
     for on in [*days, days[-1], days[1]]:
-        history = dictionaries.apply_map_snapshots(warehouse, snapshots.where(f"snapshot_date = '{on}'"))
+        history = dictionaries.apply_map_snapshots(
+            warehouse, snapshots.where(f"snapshot_date = '{on}'")
+        )
     assert_same_rows(history, account_map_history(snapshots))

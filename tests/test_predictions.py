@@ -48,7 +48,10 @@ def test_revenue_features_ignore_all_after_the_first_week(spark):
         inputs = models_of(spark, rows).pick("first_touch", "events_clean", "billing_clean")
         return rows_of(revenue.first_weeks(*inputs).drop("revenue_d30"))
 
-    later = [transaction("b", "u", "charge", 99, "02-09 12:00"), event("9", "u", "purchase", "02-09 12:00")]
+    later = [
+        transaction("b", "u", "charge", 99, "02-09 12:00"),
+        event("9", "u", "purchase", "02-09 12:00"),
+    ]
     assert features(FIRST_DAYS + later) == features(FIRST_DAYS)
 
 
@@ -59,7 +62,9 @@ def test_a_later_purchase_sets_the_label_and_no_feature(spark, bought, converted
 
     with_purchase = examples([*FIRST_DAYS, event("9", "u", "purchase", bought)])
     assert rows_of(with_purchase, "user_id", "converted") == [("sparse", 0), ("u", converted)]
-    assert rows_of(with_purchase, *trials.FEATURES) == rows_of(examples(FIRST_DAYS), *trials.FEATURES)
+    assert rows_of(with_purchase, *trials.FEATURES) == rows_of(
+        examples(FIRST_DAYS), *trials.FEATURES
+    )
 
 
 def test_without_anyone_to_learn_from_everyone_is_still_scored(spark, tmp_path):

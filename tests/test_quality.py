@@ -27,7 +27,9 @@ from tests.compare import rows_of
 
 
 def test_the_gate_is_exact_at_its_tolerance(spark):
-    figures = {"04-01": (1005, 1000), "04-02": (1005.000000001, 1000), "04-03": (5, 0), "04-04": (5, -5)}
+    figures = {
+        "04-01": (1005, 1000), "04-02": (1005.000000001, 1000), "04-03": (5, 0), "04-04": (5, -5)
+    }
     rows = [account("m", "Social", "meta")]
     for on, (ours, truth) in figures.items():
         rows += [meta(on, "m", "1", "n", ours), platform_total(on, "meta", truth)]
@@ -43,7 +45,9 @@ def test_the_gate_is_exact_at_its_tolerance(spark):
 
 def test_a_spend_row_without_an_amount_still_ends_a_gap(spark):
     rows = [platform_total(f"04-0{number}", "meta", number) for number in range(1, 5)]
-    models = models_of(spark, [*rows, account("m", "c", "meta"), meta("04-03", "m", "1", "n", None)])
+    models = models_of(
+        spark, [*rows, account("m", "c", "meta"), meta("04-03", "m", "1", "n", None)]
+    )
     assert rows_of(gates.feed_gaps(*models.pick("spend_daily", "platform_totals_clean"))) == [
         ("meta", day("04-01"), day("04-02"), 2, 3),
         ("meta", day("04-04"), day("04-04"), 1, 4),
@@ -81,7 +85,9 @@ def test_the_data_tests_find_the_planted_faults_and_nothing_else(spark):
         "events_user_known",
         "spend_reconciles",
     ]
-    orphans = integrity.orphan_conversions(*models.pick("events_clean", "billing_clean", "first_touch"))
+    orphans = integrity.orphan_conversions(
+        *models.pick("events_clean", "billing_clean", "first_touch")
+    )
     assert rows_of(orphans, "record_id") == [("b5",), ("e8",)]
 
 
@@ -97,16 +103,24 @@ def test_one_data_test_can_be_chosen_by_name(spark):
 @pytest.mark.parametrize(("rows", "status"), [(1, "drop"), (2, "ok"), (8, "ok"), (9, "surge")])
 def test_a_load_must_be_strictly_beyond_its_baseline(spark, rows, status):
     week = [rate("04-20", "EUR", 1, load=load) for load in (1, 2, 4, 7) for _ in range(7)]
-    volumes = monitors.load_volumes(sources_of(spark, week + [rate("04-20", "EUR", 1, load=8)] * rows))
+    volumes = monitors.load_volumes(
+        sources_of(spark, week + [rate("04-20", "EUR", 1, load=8)] * rows)
+    )
     assert rows_of(volumes.where("baseline IS NOT NULL"), "baseline", "status") == [(4.0, status)]
 
 
 def test_an_anomaly_needs_a_baseline_that_is_long_enough_and_varies(spark):
     def series(channel: str | None, values: list[int]) -> list[tuple]:
-        return [(day("04-01") + timedelta(n), channel, value, 0, 0) for n, value in enumerate(values)]
+        return [
+            (day("04-01") + timedelta(n), channel, value, 0, 0) for n, value in enumerate(values)
+        ]
 
     rows = series(None, [9, 11] * 7 + [50]) + series("flat", [10] * 14 + [50])
     rows += series("short", [9, 11] * 6 + [50])
-    report = frame(spark, "date date, channel string, spend_usd int, installs int, net_revenue int", rows)
-    flagged = rows_of(monitors.metric_anomalies(report), "date", "channel", "metric", "baseline_mean")
+    report = frame(
+        spark, "date date, channel string, spend_usd int, installs int, net_revenue int", rows
+    )
+    flagged = rows_of(
+        monitors.metric_anomalies(report), "date", "channel", "metric", "baseline_mean"
+    )
     assert flagged == [(day("04-15"), None, "spend_usd", 10.0)]

@@ -56,7 +56,10 @@ def test_shuffled_rows_drain_to_the_batch_result(spark, messy_dir, tmp_path, kin
 
 def test_the_report_follows_late_installs_through_a_stop_and_new_spend(spark, tmp_path):
     batches = [
-        [transaction("t", "u", "charge", 9, "04-21 12:00"), event("p", "u", "purchase", "04-21 12:00")],
+        [
+            transaction("t", "u", "charge", 9, "04-21 12:00"),
+            event("p", "u", "purchase", "04-21 12:00"),
+        ],
         [event("late", "u", "install", "04-20 12:00", "1")],
         [event("earlier", "u", "install", "04-19 12:00", "2")],
     ]
