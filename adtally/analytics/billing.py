@@ -13,6 +13,7 @@ from adtally.operators.asof import asof_join, nearest_join
 from adtally.operators.chains import trace_to_roots
 from adtally.operators.dedup import keep_first
 from adtally.operators.joins import lookup_join
+from adtally.operators.stacking import shared
 from adtally.sources.feeds import CHARGE, INSTALL, PURCHASE, REFUND
 
 # What can be wrong with a refund; the first that holds is its status.
@@ -27,7 +28,7 @@ REFUND_FAULTS = {
 
 def match_refunds(billing: DataFrame) -> DataFrame:
     """Every refund with the charge that it reverses, and whether the two fit together."""
-    link = "original_transaction_id"
+    billing, link = shared(billing), "original_transaction_id"
     refunds = billing.where(F.col("type") == REFUND).withColumn("refund_usd", -F.col("amount_usd"))
     refunded = refunds.groupBy(link).agg(F.sum("refund_usd").alias("refunded_in_all"))
     charges = billing.where(F.col("type") == CHARGE).select(

@@ -15,7 +15,7 @@ from adtally.models.attribution import acquisitions
 from adtally.models.metrics import ratios, summed
 from adtally.models.spend import with_channel
 from adtally.operators.joins import lookup_join
-from adtally.operators.stacking import stack
+from adtally.operators.stacking import shared, stack
 from adtally.sources.feeds import CHARGE, PURCHASE, TRIAL
 
 WINDOWS = (0, 7, 30)
@@ -152,14 +152,14 @@ def cohort_payback(first_touches: DataFrame, billing: DataFrame, spend: DataFram
 
 def cohort_funnel(events: DataFrame, first_touches: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The users of each install week, channel and device who went on to a trial and a purchase."""
-    users = first_touches.dropna(subset=["user_id", "first_install_at_utc"]).select(
+    installs = first_touches.dropna(subset=["user_id", "first_install_at_utc"]).select(
         "user_id",
         "first_install_at_utc",
         period_start(F.to_date("first_install_at_local"), "week").alias("week_start"),
         F.col("first_touch_campaign_id").alias("campaign_id"),
         F.col("first_touch_platform").alias("device"),
     )
-    cohort = ["week_start", "campaign_id", "device"]
+    users, cohort = shared(installs), ["week_start", "campaign_id", "device"]
     kind, time = F.col("event_type"), F.col("event_at_utc")
     steps = events.where(kind.isin(TRIAL, PURCHASE)).select("event_id", "user_id", kind, time)
     converters = (

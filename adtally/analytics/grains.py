@@ -15,7 +15,7 @@ from adtally.functions.money import minus
 from adtally.models.attribution import conversions, credited_totals, payments
 from adtally.models.metrics import MEASURES, measure, ratios, summed
 from adtally.models.spend import tiktok_hours_usd
-from adtally.operators.stacking import stack
+from adtally.operators.stacking import shared, stack
 from adtally.settings import Settings
 
 # The report column that gives each dimension's members; the total has just one.
@@ -107,6 +107,7 @@ def tiktok_hourly_performance(
     settings: Settings,
 ) -> DataFrame:
     """The report per UTC hour for TikTok's campaigns, the only ones with hourly spend."""
+    hours = shared(hours.drop("account_id", "campaign_name"))
     costs = tiktok_hours_usd(hours, rates, settings.currency)
     activity = [
         conversions(events, utc_hour("event_at_utc")),

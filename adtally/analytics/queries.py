@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.analytics import billing, cohorts, grains, labels, response, sketches
+from adtally.models.attribution import installs_daily
 from adtally.models.graph import PLATFORM_SPEND, REPORT, Models
 from adtally.models.spend import account_spend
 from adtally.sources.feeds import EVENTS
@@ -107,7 +108,7 @@ def last_touch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each campaign's installs respond to its daily spend."""
     models = Models.from_parquet(spark, data_dir)
-    return response.response_curves(*models.pick("spend_daily", "events_daily"))
+    return response.response_curves(models["spend_daily"], installs_daily(models["first_touch"]))
 
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:

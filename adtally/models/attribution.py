@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adtally.functions.money import MONEY
 from adtally.operators.changes import added, changes_between, retracted
 from adtally.operators.dedup import keep_first, place_within
-from adtally.operators.joins import lookup_join, with_keys, without_keys
+from adtally.operators.joins import narrowed, with_keys, without_keys
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import CHARGE, INSTALL, PURCHASE, REFUND, TRIAL
 
@@ -44,20 +44,14 @@ def first_touch_changes(
     A new install only has to be compared with the stored one. A user's other installs are looked up
     in ``events_after`` only if the stored one was taken back.
     """
-    held = with_keys(stored, _installs(event_changes).select("user_id").distinct(), ["user_id"])
+    user, install = ["user_id"], ["install_event_id"]
+    held = narrowed(stored, _installs(event_changes), user)
     withdrawn = _installs(retracted(event_changes))
-    undecided = with_keys(held, withdrawn, ["install_event_id"])
+    undecided = with_keys(stored, withdrawn, install)
     candidates = [
-        without_keys(held, withdrawn, ["install_event_id"]),
+        without_keys(held, withdrawn, install),
         _installs(added(event_changes)),
-        lookup_join(
-            _installs(events_after),
-            undecided,
-            "user_id",
-            "left_semi",
-            spread_by=["install_event_id"],
-            nulls_match=True,
-        ),
+        with_keys(first_touch(narrowed(events_after, undecided, user)), undecided, user),
     ]
     return changes_between(held, _earliest(stack(candidates)))
 
@@ -171,6 +165,14 @@ def events_daily(events: DataFrame, first_touches: DataFrame) -> DataFrame:
     return funnel_of(credited_totals(activity, first_touches, F.to_date("first_install_at_local")))
 
 
+def installs_daily(first_touches: DataFrame) -> DataFrame:
+    """Just the installs of :func:`events_daily`, which need no join."""
+    return first_touches.groupBy(
+        F.expr("to_date(first_install_at_local) AS event_date"),
+        F.expr("first_touch_campaign_id AS campaign_id"),
+    ).agg(F.expr("count(*) AS installs"))
+
+
 def revenue_daily(billing: DataFrame, first_touches: DataFrame) -> DataFrame:
     """Revenue per reporting day and campaign. A refund is booked on its own day."""
     activity = payments(billing, F.to_date("created_at_local"))

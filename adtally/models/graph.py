@@ -199,6 +199,11 @@ class Models:
             self._composed[name] = model.compute(inputs, self.settings)
         return self._composed[name]
 
+    def share(self, name: str) -> Self:
+        """Let all later uses of a model within one plan share its shuffles."""
+        self._composed[name] = shared(self.for_storage(name))
+        return self
+
     @cached_property
     def report_inputs(self) -> list[DataFrame]:
         """The report's input models, composed so that one plan reads and ranks each feed once."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.operators.stacking import stack
+from adtally.operators.stacking import shared, stack
 
 TOLERANCES_PER_SLICE = 4
 
@@ -41,7 +41,7 @@ def asof_join(
     timeline = stack([probes, marks])
     group = [key]
     if slice_width:
-        timeline = timeline.withColumn("_slice", F.floor(F.col("_time") / slice_width))
+        timeline = shared(timeline.withColumn("_slice", F.floor(F.col("_time") / slice_width)))
         timeline = stack([timeline, _slice_openers(timeline, key, name)])
         group.append("_slice")
 

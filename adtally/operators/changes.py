@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.dedup import Precedence, place_within
-from adtally.operators.joins import null_safe_join, with_keys, without_keys
+from adtally.operators.joins import narrowed, null_safe_join, without_keys
 
 SIGN = "sign"
 ADDED, RETRACTED = 1, -1
@@ -43,7 +43,7 @@ def upsert_changes(stored: DataFrame, incoming: DataFrame, precedence: Precedenc
     A new key is added. A stored row gives way only to a version that outranks it, so old loads and
     replays change nothing.
     """
-    rivals = with_keys(stored, incoming, precedence.key)
+    rivals = narrowed(stored, incoming, precedence.key)
     place = place_within(precedence.key, [*precedence.order(incoming.columns), SIGN])
     return (
         signed(incoming, ADDED)

@@ -6,16 +6,21 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 4096
+SALTS = 2**12
+FILTER_WORDS = 2**20
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of the rows. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the rows' expected size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -28,14 +33,36 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*twins.values())
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, null included, occurs in ``keys``, and maybe some others.
+
+    This finds a batch's keys in a large table without shuffling the table. Keys that are too many
+    to broadcast are folded into a Bloom filter of at most ``FILTER_WORDS`` rows, in which each sets
+    three bits of one 64-bit word. With ten million keys it lets one stranger in twenty pass.
+    """
+    keys = keys.select(*key)
+    if fits_broadcast(keys):
+        return null_safe_join(rows, F.broadcast(keys), key, "left_semi")
+    digest = f"xxhash64({', '.join(key)})"
+    word = f"({digest} & {FILTER_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 48, 56))
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_occur = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(F.broadcast(bloom), may_occur, "left_semi")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key, null included, occurs in ``keys``."""
-    return null_safe_join(rows, keys.select(*key), key, "left_semi")
+    """Exactly the rows whose key, null included, occurs in ``keys``. No key should be hot."""
+    keys = keys.select(*key)
+    candidates = rows if fits_broadcast(keys) else narrowed(rows, keys, key)
+    return null_safe_join(candidates, keys, key, "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key, null included, does not occur in ``keys``."""
-    return null_safe_join(rows, keys.select(*key), key, "left_anti")
+    """The rows whose key, null included, does not occur in ``keys``. No key should be hot."""
+    # Unlike an anti join, an outer one lets Spark apply a later narrowing to the rows first.
+    marked = keys.selectExpr(*key, "true AS _listed")
+    return null_safe_join(rows, marked, key, "left").where("_listed IS NULL").drop("_listed")
 
 
 def lookup_join(
@@ -63,8 +90,12 @@ def lookup_join(
     if fits_broadcast(lookup):
         return join(facts, F.broadcast(lookup), key, how).select(*columns)
 
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    salted = facts.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
     parts = salted.select(*key, "_salt").distinct()
+    if how == "left":
+        # Keeping null keys in both joins lets Spark compute the facts once for both uses.
+        all_parts = join(parts, lookup, key, "left")
+        return null_safe_join(salted, all_parts, [*key, "_salt"], "inner").select(*columns)
     matched_parts = join(parts, lookup.distinct() if is_filter else lookup, key, "inner")
     return join(salted, matched_parts, [*key, "_salt"], how).select(*columns)
 

@@ -9,7 +9,7 @@ from adtally.concurrency import job_pool, side_by_side
 from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import stack_labelled
 from adtally.plans.warehouse import Warehouse
-from adtally.sources.feeds import FEEDS, LOAD_COLUMNS, Feed
+from adtally.sources.feeds import FEEDS, INTEGER, LOAD_COLUMNS, TEXT, Feed, struct_of
 from adtally.sources.landing import is_in_version_folder, list_files
 from adtally.sources.lines import read_lines
 from adtally.sources.records import (
@@ -72,10 +72,7 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     _undo_stopped_run(warehouse)
     with Scratch(warehouse.spark, "ingest") as scratch:
         new_lines = _not_yet_ingested(warehouse, lines, spread_by="line_text")
-        judged = scratch.materialize(
-            judge_lines(new_lines, FEEDS, scratch)
-            .withColumn("line_text", F.when(F.col("verdict") != ACCEPTED, F.col("line_text")))
-        )
+        judged = judge_lines(new_lines, FEEDS, scratch)
         landed_feeds = {row.feed for row in judged.select("feed").distinct().collect()}
         warehouse.folder.write_note(_APPENDING_NOTE, True)
         with job_pool(warehouse.spark) as start:
@@ -119,22 +116,14 @@ def _undo_stopped_run(warehouse: Warehouse) -> None:
 
 def load_counts(warehouse: Warehouse) -> DataFrame:
     """Per feed and load, the rows in its raw table and the lines in quarantine."""
-
-    def loads_of(feed: Feed) -> DataFrame:
-        return warehouse[feed.name].selectExpr("load_epoch", "true AS is_accepted")
-
-    accepted = dict(
-        zip([feed.name for feed in FEEDS], side_by_side(warehouse.spark, loads_of, FEEDS))
-    )
-    rejected = warehouse.quarantine().read().selectExpr(
-        "feed", "load_epoch", "false AS is_accepted"
-    )
-    return (
-        stack_labelled("feed", accepted)
-        .unionByName(rejected)
-        .groupBy("feed", "load_epoch")
-        .agg(
-            F.expr("count_if(is_accepted) AS accepted"),
-            F.expr("count_if(NOT is_accepted) AS rejected"),
-        )
-    )
+    counted = struct_of(feed=TEXT, load_epoch=INTEGER, accepted=INTEGER, rejected=INTEGER)
+    entries = [no_rows(warehouse.spark, counted)]
+    for feed in FEEDS:
+        if warehouse.source(feed.name).exists():
+            columns = [f"'{feed.name}' AS feed", "load_epoch", "1 AS accepted"]
+            entries.append(warehouse[feed.name].selectExpr(*columns))
+    if warehouse.quarantine().exists():
+        rejected = warehouse.quarantine().read()
+        entries.append(rejected.selectExpr("feed", "load_epoch", "1 AS rejected"))
+    counts = [F.count(name).alias(name) for name in ("accepted", "rejected")]
+    return stack(entries).groupBy("feed", "load_epoch").agg(*counts)

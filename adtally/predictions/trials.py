@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.models.attribution import acquisitions
-from adtally.operators.dedup import keep_first
-from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import PURCHASE, TRIAL, UNTRACKED_USER
 from adtally.storage.scratch import materialize
@@ -28,24 +26,25 @@ HASH_BUCKETS = 4096
 
 def first_trials(first_touches: DataFrame, events: DataFrame) -> DataFrame:
     """Each tracked user's first trial: features as of its start, and whether it ``converted``."""
-    timed = events.where(F.isnotnull("event_at_utc") & (F.col("user_id") != UNTRACKED_USER))
-    trials = keep_first(
-        timed.where(F.col("event_type") == TRIAL), ["user_id"], ["event_at_utc", "event_id"]
-    ).selectExpr("user_id", "event_at_utc AS trial_at_utc", "country")
-    purchases = timed.where(F.col("event_type") == PURCHASE).select(
-        "user_id", "event_id", "event_at_utc"
-    )
-    wait = F.unix_micros("event_at_utc") - F.unix_micros("trial_at_utc")
-    buyers = (
-        lookup_join(purchases, trials, "user_id", "inner", spread_by=["event_id"])
-        .where(wait.between(0, CONVERSION_WINDOW // timedelta(microseconds=1)))
-        .selectExpr("user_id", "true AS converted")
-        .distinct()
+    kind, micros = F.col("event_type"), F.unix_micros("event_at_utc")
+    window = CONVERSION_WINDOW // timedelta(microseconds=1)
+    trial = F.when(kind == TRIAL, F.struct("event_at_utc", "event_id", "country"))
+    purchase = F.when(kind == PURCHASE, micros)
+    # A window takes the end of one slice of its own length and the start of the next, so the first
+    # and last purchase of each slice tell whether it holds any. A user brings two numbers a week.
+    trials = (
+        events.where(kind.isin(TRIAL, PURCHASE) & micros.isNotNull())
+        .groupBy("user_id", F.floor(micros / window))
+        .agg(F.min(trial).alias("trial"), F.array(F.min(purchase), F.max(purchase)).alias("edges"))
+        .groupBy("user_id")
+        .agg(F.min("trial").alias("trial"), F.flatten(F.collect_list("edges")).alias("purchases"))
+        .where("trial IS NOT NULL")
+        .selectExpr("user_id", "trial.event_at_utc AS trial_at_utc", "trial.country", "purchases")
     )
+    in_window = f"bought -> (bought - unix_micros(trial_at_utc) BETWEEN 0 AND {window}) IS TRUE"
     users = acquisitions(first_touches, "first_touch_platform AS device", "first_install_at_utc")
     return (
-        trials.join(users, "user_id")
-        .join(buyers, "user_id", "left")
+        trials.join(users.where(F.col("user_id") != UNTRACKED_USER), "user_id")
         .withColumn(
             "delay", F.unix_seconds("trial_at_utc") - F.unix_seconds("first_install_at_utc")
         )
@@ -58,7 +57,7 @@ def first_trials(first_touches: DataFrame, events: DataFrame) -> DataFrame:
             "campaign_id IS NULL AS is_organic",
             "coalesce(delay > 0, false) AS follows_install",
             "round(ln(greatest(delay, 1)), 1) AS log_delay",
-            "double(converted IS NOT NULL) AS converted",
+            f"double(exists(purchases, {in_window})) AS converted",
         )
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.columns import constant
@@ -12,7 +12,6 @@ from adtally.operators.stacking import stack
 from adtally.sources import feeds
 from adtally.sources.feeds import Feed
 from adtally.sources.landing import feed_of, is_in_version_folder
-from adtally.sources.lines import value_named
 from adtally.sources.records import split_feed_lines
 from adtally.storage.scratch import Scratch
 
@@ -84,21 +83,27 @@ def _broken_rules(records: DataFrame, contracts: Sequence[FeedContract]) -> Data
             for contract in contracts
         ]
     )
-    present_or_due = F.when(F.isnotnull("values"), F.array_union("names", F.map_keys("terms")))
-    name, text, term = F.col("column_name"), F.col("text"), F.col("term")
     data_types = {kind for contract in contracts for kind in contract.feed.leaves.values()}
-    rule = (
-        F.when(F.isnull("values"), "malformed")
-        .when(term.isNull(), "unexpected_column")
-        .when(~F.array_contains("names", name), "missing_column")
-        .when(text.isNull() & term["required"], "null_key")
-        .when(is_mistyped(text, term["type"], data_types), "bad_type")
-        .when(~F.array_contains(term["allowed"], text), "not_allowed")
+
+    def fault(name: Column, rule: Column) -> Column:
+        return F.struct(name.alias("column_name"), rule.alias("rule"))
+
+    def judge(name: Column, text: Column) -> Column:
+        term = F.col("terms")[name]
+        rule = (
+            F.when(term.isNull(), "unexpected_column")
+            .when(text.isNull(), F.when(term["required"], "null_key"))
+            .when(is_mistyped(text, term["type"], data_types), "bad_type")
+            .when(~F.array_contains(term["allowed"], text), "not_allowed")
+        )
+        return fault(name, rule)
+
+    absent = F.filter(F.map_keys("terms"), lambda name: ~F.array_contains("names", name))
+    faults = F.concat(
+        F.filter(F.zip_with("names", "values", judge), lambda found: found["rule"].isNotNull()),
+        F.transform(absent, lambda name: fault(name, F.lit("missing_column"))),
     )
-    return (
-        records.withColumn("terms", terms)
-        .withColumn("column_name", F.explode_outer(present_or_due))
-        .withColumns({"text": value_named(name), "term": F.col("terms")[name]})
-        .select("file_path", name, rule.alias("rule"))
-        .where("rule IS NOT NULL")
+    malformed = F.array(fault(F.lit(None), F.lit("malformed")))
+    return records.withColumn("terms", terms).select(
+        "file_path", F.inline(F.when(F.isnull("values"), malformed).otherwise(faults))
     )

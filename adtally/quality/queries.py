@@ -11,8 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.graph import PLATFORM_SPEND, REPORT, Models
-from adtally.models.spend import account_spend, campaign_channel_map
-from adtally.operators.stacking import shared
+from adtally.models.spend import account_spend
 from adtally.quality import freshness, gates, integrity, monitors, profiles
 from adtally.quality.data_tests import DATA_TESTS, run_data_tests
 from adtally.quality.feed_contracts import contract_violations
@@ -46,7 +45,7 @@ def data_test_suite(
     spark: SparkSession, data_dir: str, names: Collection[str] = DATA_TESTS
 ) -> DataFrame:
     """One verdict for each data test, or for those named."""
-    return run_data_tests(Models.from_parquet(spark, data_dir), names)
+    return run_data_tests(Models.from_parquet(spark, data_dir).share("spend_daily"), names)
 
 
 def feed_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +154,8 @@ def campaign_id_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns that have gone by more than one name."""
-    spend = shared(Models.from_parquet(spark, data_dir)["spend_daily"])
-    return profiles.campaign_renames(spend, campaign_channel_map(spend))
+    models = Models.from_parquet(spark, data_dir).share("spend_daily")
+    return profiles.campaign_renames(*models.pick("spend_daily", "campaign_channel_map"))
 
 
 def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

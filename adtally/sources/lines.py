@@ -7,16 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.text_records import csv_fields, json_members
-from adtally.operators.joins import fits_broadcast, lookup_join
+from adtally.operators.joins import estimated_bytes, fits_broadcast, lookup_join
 from adtally.operators.stacking import stack
 from adtally.sources.landing import scanned_path
 from adtally.sources.tables import read_table
 from adtally.storage.scratch import Scratch
 
+SMALL_SPLIT_BYTES = 16 * 2**20
+
 
 def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the ``landing_lines`` table, which holds landed files with numbered lines."""
     numbered = read_table(spark, data_dir, "landing_lines")
+    cores = spark.sparkContext.defaultParallelism
+    # Parsing costs far more than shuffling a table that is too small to give every core a split.
+    if estimated_bytes(numbered) < cores * SMALL_SPLIT_BYTES:
+        numbered = numbered.repartition(cores, "line_no")
     return numbered.selectExpr("file_path", "line_text", "line_no = 1 AS is_first")
 
 
@@ -96,6 +102,6 @@ def split_lines(lines: DataFrame, is_csv: Column, scratch: Scratch) -> DataFrame
     )
 
 
-def value_named(name: Column | str) -> Column:
+def value_named(name: str) -> Column:
     """The text that a split record holds under the name; null if it has none."""
     return F.get("values", F.array_position("names", name).cast("int") - 1)

@@ -44,7 +44,7 @@ def judge_lines(lines: DataFrame, feeds: Sequence[Feed], scratch: Scratch) -> Da
     """Give every record of the feeds a ``verdict``; it is null for headers and empty lines.
 
     A record that can be split is mistyped if a value isn't the date, time or plain number that its
-    column needs. All feeds are judged in one pass, without a shuffle of the lines.
+    column needs. All feeds are judged in one pass, whose result is kept in ``scratch``.
     """
     declared = constant(
         {
@@ -63,7 +63,11 @@ def judge_lines(lines: DataFrame, feeds: Sequence[Feed], scratch: Scratch) -> Da
         .when(F.array_contains(faults, True), MISTYPED)
         .otherwise(ACCEPTED)
     )
-    return split_feed_lines(lines, feeds, scratch).withColumn("verdict", verdict).drop("is_record")
+    judged = split_feed_lines(lines, feeds, scratch).withColumn("verdict", verdict)
+    rejected_text = f"if(verdict != '{ACCEPTED}', line_text, NULL) AS line_text"
+    return scratch.materialize(
+        judged.selectExpr("file_path", "feed", "verdict", "names", "values", rejected_text)
+    )
 
 
 def accepted_records(judged: DataFrame, feed: Feed) -> DataFrame:

@@ -21,7 +21,7 @@ from adtally.operators.changes import (
     upsert_changes,
 )
 from adtally.operators.dedup import Precedence
-from adtally.operators.joins import with_keys
+from adtally.operators.joins import null_safe_join, with_keys
 from adtally.operators.stacking import no_rows
 from adtally.storage.folders import Folder
 
@@ -127,13 +127,14 @@ class ChangeLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _rows(self, commit: dict) -> DataFrame:
-        """The added rows that no later batch took back. Retractions are few, so Spark can usually
-        broadcast them and leave the table itself unshuffled."""
-        retractions = self._side(commit, RETRACTED).groupBy(*self.key).agg(
-            F.max(_BATCH).alias(_BATCH)
-        )
-        same_key = " AND ".join(f"kept.`{name}` <=> gone.`{name}`" for name in self.key)
-        is_gone = F.expr(f"{same_key} AND kept.{_BATCH} < gone.{_BATCH}")
-        return self._side(commit, ADDED).alias("kept").join(
-            retractions.alias("gone"), is_gone, "anti"
+        """The added rows that no later batch took back.
+
+        The join is an outer one so that Spark applies a reader's narrowing before it.
+        """
+        last_retraction = F.expr(f"max({_BATCH}) AS _retracted_in")
+        retractions = self._side(commit, RETRACTED).groupBy(*self.key).agg(last_retraction)
+        return (
+            null_safe_join(self._side(commit, ADDED), retractions, self.key, "left")
+            .where(f"_retracted_in IS NULL OR _retracted_in <= {_BATCH}")
+            .drop("_retracted_in")
         )

@@ -11,7 +11,7 @@ from adtally.operators.chains import trace_to_roots
 from adtally.operators.changes import running_total_changes, upsert_changes, with_changes
 from adtally.operators.dedup import Precedence
 from adtally.operators.diff import changed_columns, differing_rows, outcome
-from adtally.operators.joins import lookup_join, null_safe_join
+from adtally.operators.joins import lookup_join, narrowed, null_safe_join, with_keys
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -46,6 +46,15 @@ def test_lookup_join_equals_a_plain_join(spark, either_join, how, nulls_match):
     assert_same_rows(joined, plain.select(*joined.columns))
 
 
+def test_narrowing_loses_no_match_and_lets_few_strangers_pass(spark, either_join):
+    rows = spark.range(300_000).selectExpr("nullif(id, 0) AS id", "string(id % 3) AS part")
+    keys = rows.where("id IS NULL OR id % 3 = 1")
+    survivors = narrowed(rows, keys, rows.columns)
+    assert keys.exceptAll(survivors).isEmpty()
+    assert survivors.count() < 1.01 * keys.count()
+    assert with_keys(rows, keys, rows.columns).count() == keys.count()
+
+
 @pytest.mark.parametrize("slice_width", [None, 1, 7, 1000])
 def test_asof_join_finds_the_latest_earlier_row(spark, slice_width):
     probes = timed_rows(2, 300)

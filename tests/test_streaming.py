@@ -54,7 +54,9 @@ def test_shuffled_rows_drain_to_the_batch_result(spark, messy_dir, tmp_path, kin
     assert_matches_sql(table.read(), definition, messy_dir)
 
 
-def test_the_report_follows_late_installs_through_a_stop_and_new_spend(spark, tmp_path):
+def test_the_report_follows_late_installs_through_a_stop_and_new_spend(
+    spark, tmp_path, either_join
+):
     batches = [
         [
             transaction("t", "u", "charge", 9, "04-21 12:00"),
