@@ -77,8 +77,8 @@ def spend_by_historical_channel(spark: SparkSession, data_dir: str) -> DataFrame
 def report_historical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report with each campaign's channel and name as they were on the day."""
     models = Models.from_parquet(spark, data_dir)
-    spend, *_ = models.report_inputs
-    return labels.with_historical_labels(models[REPORT], labels.campaign_label_history(spend))
+    history = labels.campaign_label_history(models.report_inputs.spend)
+    return labels.with_historical_labels(models[REPORT], history)
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Estimates from fixed-size summaries, where exact answers would shuffle every event again."""
 
+from datetime import date
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -25,17 +26,22 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
     )
 
 
-def estimated_users() -> Column:
-    """Aggregate: the distinct users of any set of daily summaries, such as a date range."""
+def _estimated_users() -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
 
 
+def users_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each campaign's distinct users in any range of days, from the daily summaries alone."""
+    days = sketches.where(F.col("event_date").between(first_day, last_day))
+    return days.groupBy("campaign_id").agg(_estimated_users())
+
+
 def users_per_period(
     sketches: DataFrame, grains: tuple[str, ...] = ("week", "month", "all")
 ) -> DataFrame:
     """Each campaign's distinct users per period, from the daily summaries alone."""
     periods = sketches.select("campaign_id", each_period("event_date", grains), "users")
-    return periods.groupBy("campaign_id", "time_grain", "period_start").agg(estimated_users())
+    return periods.groupBy("campaign_id", "time_grain", "period_start").agg(_estimated_users())
 
 
 def delivery_lag(events: DataFrame) -> DataFrame:

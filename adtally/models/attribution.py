@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.money import MONEY
-from adtally.operators.changes import added, changes_between, retracted
+from adtally.operators.changes import added, changes_between
 from adtally.operators.dedup import keep_first, place_within
 from adtally.operators.joins import narrowed, with_keys, without_keys
 from adtally.operators.stacking import stack
@@ -42,18 +42,16 @@ def first_touch_changes(
     """The signed changes to a stored first-touch table that follow from changes to clean events.
 
     A new install only has to be compared with the stored one. A user's other installs are looked up
-    in ``events_after`` only if the stored one was taken back.
+    in ``events_after`` only if the stored one is itself among the changed events.
     """
     user, install = ["user_id"], ["install_event_id"]
-    held = narrowed(stored, _installs(event_changes), user)
-    withdrawn = _installs(retracted(event_changes))
-    undecided = with_keys(stored, withdrawn, install)
-    candidates = [
-        without_keys(held, withdrawn, install),
-        _installs(added(event_changes)),
-        with_keys(first_touch(narrowed(events_after, undecided, user)), undecided, user),
-    ]
-    return changes_between(held, _earliest(stack(candidates)))
+    changed = event_changes.selectExpr("event_id AS install_event_id")
+    new_installs = _installs(added(event_changes))
+    standing = without_keys(narrowed(stored, new_installs, user), changed, install)
+    undecided = with_keys(stored, changed, install)
+    chosen_anew = with_keys(first_touch(narrowed(events_after, undecided, user)), undecided, user)
+    winners = _earliest(stack([standing, new_installs, chosen_anew]))
+    return changes_between(stack([standing, undecided]), winners)
 
 
 def _installs(events: DataFrame) -> DataFrame:

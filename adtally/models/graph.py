@@ -1,6 +1,6 @@
 """Which model is made from which, in what layer it is published and how it is stored."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol, Self
@@ -48,7 +48,7 @@ class Model:
         """The model's name, which is also that of its table."""
         return self.transform.__name__
 
-    def compute(self, inputs: list[DataFrame], settings: Settings) -> DataFrame:
+    def compute(self, inputs: Sequence[DataFrame], settings: Settings) -> DataFrame:
         """The model over the given inputs, with its ranking columns."""
         options = {self.setting: getattr(settings, self.setting)} if self.setting else {}
         return self.transform(*inputs, **options)
@@ -205,11 +205,8 @@ class Models:
         return self
 
     @cached_property
-    def report_inputs(self) -> list[DataFrame]:
-        """The report's input models, composed so that one plan reads and ranks each feed once."""
-        spent = shared(self["spend_daily"].drop("data_source"))
-        totals = shared(
-            attribution.daily_totals(*self.pick("events_clean", "billing_clean", "first_touch"))
+    def report_inputs(self) -> report.ReportInputs:
+        """The inputs of the lazy report. A plan that uses them beside it does their work once."""
+        return report.compose_inputs(
+            *self.pick("spend_daily", "events_clean", "billing_clean", "first_touch")
         )
-        funnel, revenue = attribution.funnel_of(totals), attribution.revenue_of(totals)
-        return [spent, funnel, revenue, spend.campaign_channel_map(spent)]

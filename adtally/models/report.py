@@ -1,11 +1,33 @@
 """The daily campaign report."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.campaign_ids import ORGANIC_KEY
-from adtally.models.attribution import COUNTS, REVENUES
+from adtally.models.attribution import COUNTS, REVENUES, daily_totals, funnel_of, revenue_of
 from adtally.models.metrics import MEASURES, measure, ratios
+from adtally.models.spend import campaign_channel_map
+from adtally.operators.stacking import shared
+
+
+class ReportInputs(NamedTuple):
+    """The four models that the report is made of."""
+
+    spend: DataFrame
+    funnel: DataFrame
+    revenue: DataFrame
+    campaigns: DataFrame
+
+
+def compose_inputs(
+    spend: DataFrame, events: DataFrame, billing: DataFrame, first_touches: DataFrame
+) -> ReportInputs:
+    """The report's inputs computed on the fly, such that a plan reads and ranks each feed once."""
+    spend = shared(spend.drop("data_source"))
+    totals = shared(daily_totals(events, billing, first_touches))
+    return ReportInputs(spend, funnel_of(totals), revenue_of(totals), campaign_channel_map(spend))
 
 
 def marketing_performance_daily(

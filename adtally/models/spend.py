@@ -10,7 +10,6 @@ from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import stack, stack_labelled
 
 LABELS = ("channel", "platform", "campaign_name")
-_RATE_KEY = ("spend_date", "currency")
 _ACCOUNT_SPEND = (
     "spend_date",
     "account_id",
@@ -29,8 +28,7 @@ def convert_spend(spend: DataFrame, rates: DataFrame, currency: str) -> DataFram
     quotes = rates.selectExpr(
         "rate_date AS spend_date", "currency", "usd_rate", "data_source AS rate_source"
     )
-    quoted = lookup_join(spend, quotes, _RATE_KEY, "left", spread_by=["campaign_id"])
-    priced = quoted.withColumns(
+    priced = spend.join(quotes, ["spend_date", "currency"], "left").withColumns(
         {
             "spend_usd": converted("spend_native", "currency", "usd_rate", currency),
             "data_source": F.concat_ws("|", "data_source", "rate_source"),
@@ -70,8 +68,9 @@ def spend_daily(
     twice. The data tests report both.
     """
     spend = stack(feed.selectExpr(*_ACCOUNT_SPEND) for feed in (meta, google, tiktok))
+    campaign_day = ["spend_date", "campaign_id"]
     labelled = lookup_join(
-        spend, account_map, "account_id", "left", spread_by=["spend_date", "campaign_id"]
+        spend, account_map, "account_id", "left", spread_by=campaign_day, share_facts=True
     )
     return labelled.select(
         "spend_date",

@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.stacking import shared
+
 SALTS = 2**12
 FILTER_WORDS = 2**20
 
@@ -68,37 +70,30 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str | Sequence[str],
+    key: str,
     how: LookupKind,
     *,
     spread_by: Sequence[str],
-    nulls_match: bool = False,
+    share_facts: bool = False,
 ) -> DataFrame:
     """Join many facts to few rows per key, without sending a hot key's facts to one task.
 
     A lookup that is known to be small is broadcast. Otherwise the facts are salted by a hash of the
     ``spread_by`` columns, which a retried task repeats exactly. Each lookup row is then copied for
     just the salts that its facts have: an ordinary key costs a row or two, and a hot key is split
-    into up to ``SALTS`` parts.
+    into up to ``SALTS`` parts. That uses the facts twice; if they come from shuffles rather than
+    from files, ``share_facts`` has those run once.
     """
-    key = [key] if isinstance(key, str) else list(key)
-    join = null_safe_join if nulls_match else _plain_join
     is_filter = how in ("left_semi", "left_anti")
     if is_filter:
-        lookup = lookup.select(*key)
-    columns = facts.columns + [name for name in lookup.columns if name not in key]
+        lookup = lookup.select(key)
+    columns = facts.columns + [name for name in lookup.columns if name != key]
     if fits_broadcast(lookup):
-        return join(facts, F.broadcast(lookup), key, how).select(*columns)
+        return facts.join(F.broadcast(lookup), key, how).select(*columns)
 
     salted = facts.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
-    parts = salted.select(*key, "_salt").distinct()
-    if how == "left":
-        # Keeping null keys in both joins lets Spark compute the facts once for both uses.
-        all_parts = join(parts, lookup, key, "left")
-        return null_safe_join(salted, all_parts, [*key, "_salt"], "inner").select(*columns)
-    matched_parts = join(parts, lookup.distinct() if is_filter else lookup, key, "inner")
-    return join(salted, matched_parts, [*key, "_salt"], how).select(*columns)
-
-
-def _plain_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
-    return left.join(right, key, how)
+    if share_facts:
+        salted = shared(salted)
+    parts = salted.select(key, "_salt").distinct()
+    matched_parts = parts.join(lookup.distinct() if is_filter else lookup, key, "inner")
+    return salted.join(matched_parts, [key, "_salt"], how).select(*columns)

@@ -37,7 +37,7 @@ def build_from_landing(
     spark = warehouse.spark
     warehouse.source(ACCOUNT_MAP).overwrite(scan_account_map(spark, account_map_path))
     landed = Sources(lambda name: scan_feed(spark, landing_root, FEEDS_BY_NAME[name]))
-    with warehouse.full_build():
+    with warehouse.building(in_full=True):
         sources = import_history(warehouse, landed)
         stale_feeds = record_freshness(warehouse, sources, as_of)
         built = build_models(warehouse, sources)
@@ -87,7 +87,8 @@ def rebuild(
 ) -> dict[str, DataFrame]:
     """Rebuild those stored models that depend on the selected sources, models or layers."""
     names = [name for name in downstream_of(selection) if warehouse.model(name).exists()]
-    return build_models(warehouse, sources, names)
+    with warehouse.building(in_full=False):
+        return build_models(warehouse, sources, names)
 
 
 def mark_files_modelled(warehouse: Warehouse) -> None:

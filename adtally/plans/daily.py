@@ -28,7 +28,7 @@ def catch_up(warehouse: Warehouse, as_of: datetime) -> RunResult:
 
     The large user-level models take in only the new loads. The campaign-level ones are rebuilt for
     all days, because one late install or one new campaign name can change any day of the past. The
-    first run, and one with other settings, builds everything.
+    first run builds everything, as does one with other settings or after a stopped build.
     """
     sources = warehouse.sources()
     stale_feeds = record_freshness(warehouse, sources, as_of)
@@ -38,7 +38,7 @@ def catch_up(warehouse: Warehouse, as_of: datetime) -> RunResult:
         models = {name: MODELS[name].publish(warehouse[name]) for name in USER_LEVEL_MODELS}
         models |= build_models(warehouse, sources, MODELS.keys() - models.keys())
     else:
-        with warehouse.full_build():
+        with warehouse.building(in_full=True):
             models = build_models(warehouse, sources)
             mark_files_modelled(warehouse)
     failed_tests = record_data_tests(warehouse, sources.replacing(models))

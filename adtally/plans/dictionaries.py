@@ -24,7 +24,7 @@ def load_account_map(
 
 
 def apply_map_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Continue the stored account history with one or more snapshots, and return it."""
+    """Continue the stored account history with the next snapshots by date, and return it."""
     table = warehouse.table(DICTIONARY, "account_map_history")
     table.overwrite(labels.account_map_history(snapshots, table.read() if table.exists() else None))
     return table.read()

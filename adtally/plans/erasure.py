@@ -99,7 +99,7 @@ def erase_from_quarantine(
     lines = table.read()
     if keep_since:
         lines = lines.where(F.col("load_date") >= keep_since)
-    word = F.explode(F.split("line_text", r'[\s",:{}]+')).alias("user_id")
+    word = F.explode(F.regexp_extract_all("line_text", F.lit(r'([^\s",:{}]+)'))).alias("user_id")
     words = lines.select("line_text").distinct().select("line_text", word)
     naming = lookup_join(words, requests, "user_id", "left_semi", spread_by=["line_text"])
     table.overwrite(lookup_join(lines, naming, "line_text", "left_anti", spread_by=["data_source"]))

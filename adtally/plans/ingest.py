@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.concurrency import job_pool, side_by_side
 from adtally.operators.joins import lookup_join
-from adtally.operators.stacking import stack_labelled
+from adtally.operators.stacking import no_rows, stack, stack_labelled
 from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import FEEDS, INTEGER, LOAD_COLUMNS, TEXT, Feed, struct_of
 from adtally.sources.landing import is_in_version_folder, list_files

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.analytics import sketches
-from adtally.models.graph import INTERMEDIATE, MODELS, REPORT, Models, upstream_of
+from adtally.concurrency import job_pool
+from adtally.models.graph import CLEAN_MODEL_OF, INTERMEDIATE, MODELS, REPORT, Models, upstream_of
 from adtally.operators.stacking import stack_labelled
 from adtally.plans import daily, dictionaries, erasure, ingest, refresh, upserts
 from adtally.plans.build import build_models, rebuild
 from adtally.plans.warehouse import Warehouse
-from adtally.sources.feeds import ACCOUNT_MAP, BILLING, EVENTS, GOOGLE, META, USER_FEEDS
+from adtally.sources.feeds import ACCOUNT_MAP, BILLING, EVENTS, GOOGLE, META, USER_FEEDS, Feed
 from adtally.sources.lines import read_line_table
 from adtally.sources.records import read_feed_lines
 from adtally.sources.tables import Sources, read_table
@@ -95,23 +96,24 @@ def write_partitioned_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed billing loads into the stored transactions; return these with outcomes."""
-    warehouse = Warehouse.temporary(spark)
-    build_models(warehouse, Sources.from_parquet(spark, data_dir), ["billing_clean"])
-    landed = read_feed_lines(read_line_table(spark, data_dir), BILLING)
-    changes = upserts.upsert_feed(warehouse, BILLING, landed, Scratch(spark, "merge"))
+    warehouse, changes = _merge_landed(spark, data_dir, BILLING)
     return upserts.with_outcome(warehouse["billing_clean"], changes, BILLING.key)
 
 
 def meta_spend_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed Meta exports into the stored daily spend, and return it."""
-    warehouse = Warehouse.temporary(spark)
-    build_models(warehouse, Sources.from_parquet(spark, data_dir), ["meta_spend_clean"])
-    landed = read_feed_lines(read_line_table(spark, data_dir), META)
-    with Scratch(spark, "merge") as scratch:
-        upserts.upsert_feed(warehouse, META, landed, scratch)
+    warehouse, _ = _merge_landed(spark, data_dir, META)
     return warehouse["meta_spend_clean"]
 
 
+def _merge_landed(spark: SparkSession, data_dir: str, feed: Feed) -> tuple[Warehouse, DataFrame]:
+    warehouse, sources = Warehouse.temporary(spark), Sources.from_parquet(spark, data_dir)
+    with job_pool(spark) as start:
+        start(build_models, warehouse, sources, [CLEAN_MODEL_OF[feed.name].name])
+        landed = read_feed_lines(read_line_table(spark, data_dir), feed)
+    return warehouse, upserts.upsert_feed(warehouse, feed, landed, Scratch(spark, "merge"))
+
+
 def first_touch_merge(
     spark: SparkSession, data_dir: str, last_build: date = LAST_BUILD
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import in_utc
 from adtally.models.graph import MART, MODELS, REPORT, ModelLookup, Models
-from adtally.models.report import marketing_performance_daily
+from adtally.models.report import compose_inputs, marketing_performance_daily
 from adtally.operators.stacking import stack_labelled
 from adtally.plans.build import RunResult
 from adtally.plans.warehouse import Warehouse
@@ -30,7 +30,7 @@ def refresh_report(
 ) -> None:
     """Rewrite the stored report from ``start`` less the lookback through ``end``, and no other day.
 
-    ``models`` may be lazy or stored. Only their daily totals are cut to the range: winning rows,
+    ``models`` may be lazy or stored. Only the clean rows are cut to the range: winning rows,
     first touch and labels always draw on the whole history.
     """
     if start is None or end is None:
@@ -39,14 +39,17 @@ def refresh_report(
         raise ValueError(f"not a range: {start} to {end} with a lookback of {lookback_days} days")
     first = start - timedelta(lookback_days)
 
-    def within(name: str, day: str) -> DataFrame:
-        return models[name].where(F.col(day).between(first, end))
+    def within(rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(F.to_date(time).between(first, end))
 
+    spend, funnel, revenue, campaigns = compose_inputs(
+        models["spend_daily"],
+        within(models["events_clean"], "event_at_local"),
+        within(models["billing_clean"], "created_at_local"),
+        models["first_touch"],
+    )
     rows = marketing_performance_daily(
-        within("spend_daily", "spend_date"),
-        within("events_daily", "event_date"),
-        within("revenue_daily", "transaction_date"),
-        models["campaign_channel_map"],
+        within(spend, "spend_date"), within(funnel, "event_date"), revenue, campaigns
     )
     days = [first + timedelta(offset) for offset in range((end - first).days + 1)]
     warehouse.model(REPORT).replace_days(rows, days)

@@ -37,15 +37,16 @@ class Warehouse:
         return cls(spark, Scratch(spark, "warehouse").path)
 
     def is_fully_built(self) -> bool:
-        """Whether a build of all models with the current settings has run to its end."""
+        """Whether all models were built with the current settings, and no build was stopped."""
         return self.folder.read_note(_BUILD_NOTE) == self._build_note(finished=True)
 
     @contextmanager
-    def full_build(self) -> Iterator[None]:
-        """Enclose a build of all models, so that one that is stopped is known to be incomplete."""
+    def building(self, *, in_full: bool) -> Iterator[None]:
+        """Enclose a build, so that after a stop the models are known not to fit together."""
+        finished = in_full or self.is_fully_built()
         self.folder.write_note(_BUILD_NOTE, self._build_note(finished=False))
         yield
-        self.folder.write_note(_BUILD_NOTE, self._build_note(finished=True))
+        self.folder.write_note(_BUILD_NOTE, self._build_note(finished))
 
     def _build_note(self, finished: bool) -> dict:
         return {"settings": asdict(self.settings), "finished": finished}

@@ -1,24 +1,20 @@
 """Training, storing, evaluating and applying the predictors over a folder of Parquet input tables.
 
-A model is saved as ``<warehouse>/predictions/<name>``, from where ``PipelineModel.load`` and the
-module's ``predict`` score later users. Its accuracy is the table ``checks/<name>_accuracy``.
+Scores come from the stored model, which ``load_model`` gives to later runs as well.
 """
 
-import logging
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import in_utc
 from adtally.models.graph import Models
-from adtally.plans.warehouse import CHECKS, Warehouse
+from adtally.plans.warehouse import Warehouse
 from adtally.predictions import revenue, trials
+from adtally.predictions.store import load_model, report_accuracy, save_model
 from adtally.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def predicted_d30_revenue(
     spark: SparkSession,
@@ -34,11 +30,12 @@ def predicted_d30_revenue(
         revenue.first_weeks(*models.pick("first_touch", "events_clean", "billing_clean"))
     )
     installed = F.col("install_date")
-    model = _store_model(warehouse, name, revenue.fit(users.where(installed <= train_through)))
+    save_model(warehouse, name, revenue.fit(users.where(installed <= train_through)))
+    model = load_model(warehouse, name)
     week_is_over = installed <= data_through - timedelta(revenue.OBSERVED_DAYS)
     predicted = revenue.predict(model, users.where((installed > train_through) & week_is_over))
     held_out = predicted.where(installed <= data_through - timedelta(revenue.TARGET_DAYS))
-    _report_accuracy(warehouse, name, revenue.accuracy(held_out))
+    report_accuracy(warehouse, name, revenue.accuracy(held_out))
     return predicted.select("user_id", "campaign_id", "install_date", "revenue_d7", "predicted_d30")
 
 
@@ -54,21 +51,9 @@ def trial_conversion_scores(
     models = Models.from_parquet(spark, data_dir, warehouse.settings)
     started = materialize(trials.first_trials(*models.pick("first_touch", "events_clean")))
     start = F.col("trial_at_utc")
-    model = _store_model(warehouse, name, trials.fit(started.where(start < in_utc(train_before))))
+    save_model(warehouse, name, trials.fit(started.where(start < in_utc(train_before))))
+    model = load_model(warehouse, name)
     scored = trials.predict(model, started.where(start >= in_utc(train_before)))
     held_out = scored.where(start < in_utc(data_before) - trials.CONVERSION_WINDOW)
-    _report_accuracy(warehouse, name, trials.accuracy(held_out))
+    report_accuracy(warehouse, name, trials.accuracy(held_out))
     return scored.select("user_id", "campaign_id", "trial_at_utc", "probability")
-
-
-def _store_model(warehouse: Warehouse, name: str, model: PipelineModel) -> PipelineModel:
-    """Save the model and load it again, so that today's scores come from what later runs get."""
-    path = f"{warehouse.folder.path}/predictions/{name}"
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
-
-
-def _report_accuracy(warehouse: Warehouse, name: str, accuracy: DataFrame) -> None:
-    table = warehouse.table(CHECKS, f"{name}_accuracy")
-    table.overwrite(accuracy)
-    log.info("%s on held-out data: %s", name, table.read().first().asDict())

@@ -3,5 +3,5 @@ SELECT feed, max(newest_at) AS newest_at,
         AS age_seconds,
     CASE WHEN age_seconds IS NULL OR age_seconds > 2 * period THEN 'error'
         WHEN age_seconds > period THEN 'warn' ELSE 'pass' END AS status
-FROM ${raw_rows}
+FROM ${feed_periods} LEFT JOIN ${raw_rows} USING (feed)
 GROUP BY feed, period

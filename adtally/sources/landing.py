@@ -89,4 +89,5 @@ def load_columns(path: Column) -> list[Column]:
 def list_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """The ``file_path`` of every landed file. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_root)
-    return files.select(scanned_path().alias("file_path"))
+    paths = files.select(scanned_path().alias("file_path"))
+    return paths.coalesce(spark.sparkContext.defaultParallelism)

@@ -6,6 +6,7 @@ and takes back. The state before any batch stays readable, which makes a replay
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from adtally.operators.changes import (
 )
 from adtally.operators.dedup import Precedence
 from adtally.operators.joins import null_safe_join, with_keys
-from adtally.operators.stacking import no_rows
-from adtally.storage.folders import Folder
+from adtally.operators.stacking import no_rows, stack
+from adtally.storage.folders import Folder, listing_in_one_wave
 
 FOLDERS_PER_SNAPSHOT = 200
 _BATCH = "batch_id"
@@ -87,44 +88,37 @@ class ChangeLog:
 
     def commit(self, batch_id: int, changes: DataFrame) -> DataFrame:
         """Record a batch's signed changes, unless a stopped run did, and return them as stored."""
-        folder = f"changes/{batch_id}"
         if not self.is_committed(batch_id):
-            self._write(
-                batch_id, folder, changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-            )
+            self._write(batch_id, changes.selectExpr("*", f"{batch_id}L AS {_BATCH}"))
         commit = self._commit(batch_id)
-        own = {**commit, "folders": self._signs_in(folder)}
-        sides = [signed(self._side(own, sign), sign) for sign in (ADDED, RETRACTED)]
-        return sides[0].unionByName(sides[1]).drop(_BATCH)
-
-    def _write(self, batch_id: int, folder: str, changes: DataFrame) -> None:
-        changes.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            f"{self.path}/{folder}", partitionBy=SIGN
-        )
-        earlier = self._commit(batch_id - 1)["folders"] if batch_id else []
-        commit = {
-            "schema": changes.drop(SIGN).schema.jsonValue(),
-            "folders": earlier + self._signs_in(folder),
-        }
-        if len(commit["folders"]) > self._folders_per_snapshot:
-            snapshot = f"snapshots/{batch_id}/{SIGN}={ADDED}"
-            self._rows(commit).write.mode("overwrite").parquet(f"{self.path}/{snapshot}")
-            commit["folders"] = [snapshot]
+        sides = [signed(self._read(commit, "changes", sign), sign) for sign in (ADDED, RETRACTED)]
+        return stack(sides).drop(_BATCH)
+
+    def _write(self, batch_id: int, changes: DataFrame) -> None:
+        """Every attempt writes new folders, so what a stopped one left is simply never listed."""
+        attempt = f"{batch_id}-{uuid4().hex}"
+        folder = Folder(self.spark, f"{self.path}/changes/{attempt}")
+        changes.write.parquet(folder.path, partitionBy=SIGN)
+        written = [f"changes/{attempt}/{name}" for name in folder.names() if name.startswith(SIGN)]
+        earlier = self._commit(batch_id - 1)["table"] if batch_id else []
+        schema = changes.drop(SIGN).schema.jsonValue()
+        commit = {"schema": schema, "changes": written, "table": earlier + written}
+        if len(commit["table"]) > self._folders_per_snapshot:
+            snapshot = f"snapshots/{attempt}/{SIGN}={ADDED}"
+            self._rows(commit).write.parquet(f"{self.path}/{snapshot}")
+            commit["table"] = [snapshot]
         self._commits.write_note(str(batch_id), commit)
 
     def _commit(self, batch_id: int) -> dict | None:
         return self._commits.read_note(str(batch_id))
 
-    def _signs_in(self, folder: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{SIGN}=")]
-
-    def _side(self, commit: dict, sign: int) -> DataFrame:
+    def _read(self, commit: dict, listing: str, sign: int) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
-        paths = [f"{self.path}/{name}" for name in commit["folders"] if name.endswith(f"={sign}")]
+        paths = [f"{self.path}/{name}" for name in commit[listing] if name.endswith(f"={sign}")]
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        with listing_in_one_wave(self.spark):
+            return self.spark.read.schema(schema).parquet(*paths)
 
     def _rows(self, commit: dict) -> DataFrame:
         """The added rows that no later batch took back.
@@ -132,9 +126,9 @@ class ChangeLog:
         The join is an outer one so that Spark applies a reader's narrowing before it.
         """
         last_retraction = F.expr(f"max({_BATCH}) AS _retracted_in")
-        retractions = self._side(commit, RETRACTED).groupBy(*self.key).agg(last_retraction)
+        retractions = self._read(commit, "table", RETRACTED).groupBy(*self.key).agg(last_retraction)
         return (
-            null_safe_join(self._side(commit, ADDED), retractions, self.key, "left")
+            null_safe_join(self._read(commit, "table", ADDED), retractions, self.key, "left")
             .where(f"_retracted_in IS NULL OR _retracted_in <= {_BATCH}")
             .drop("_retracted_in")
         )

@@ -18,7 +18,8 @@ from adtally.operators.changes import with_changes
 from adtally.operators.joins import with_keys
 from adtally.storage.folders import Folder, OwnFolder, listing_in_one_wave
 
-Days = Collection[date | None]
+# Dates, or their ISO text; None stands for the rows without a day.
+Days = Collection[date | str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_NOTE = "schema.json"
@@ -197,7 +198,7 @@ class Table:
 
 def _distinct_days(rows: DataFrame, day: str) -> Days:
     """The calendar bounds this list, whatever the number of rows."""
-    return [row[0] for row in rows.selectExpr(day).distinct().collect()]
+    return [row[0] for row in rows.selectExpr(f"string({day})").distinct().collect()]
 
 
 def _is_among(day: str, days: Days) -> str:
@@ -206,4 +207,4 @@ def _is_among(day: str, days: Days) -> str:
 
 
 def _partition_value(day: date | None) -> str:
-    return _NULL_PARTITION if day is None else day.isoformat()
+    return _NULL_PARTITION if day is None else str(day)

@@ -112,10 +112,8 @@ def test_daily_summaries_answer_any_range_and_count_a_user_once(spark):
         "current_timestamp() AS event_at_utc",
         "date_add(DATE '2026-04-01', int(id DIV 40000)) AS event_at_local",
     )
-    days = sketches.daily_user_sketches(events).where(
-        "event_date BETWEEN '2026-04-02' AND '2026-04-09'"
-    )
-    assert days.agg(sketches.estimated_users()).first()[0] == pytest.approx(150_000, rel=0.03)
+    users = sketches.users_between(sketches.daily_user_sketches(events), day("04-02"), day("04-09"))
+    assert rows_of(users) == [("1", pytest.approx(150_000, rel=0.03))]
 
 
 def test_lag_percentiles_are_real_lags_of_nearly_the_right_rank(spark, messy_dir):

@@ -11,7 +11,7 @@ from adtally.operators.chains import trace_to_roots
 from adtally.operators.changes import running_total_changes, upsert_changes, with_changes
 from adtally.operators.dedup import Precedence
 from adtally.operators.diff import changed_columns, differing_rows, outcome
-from adtally.operators.joins import lookup_join, narrowed, null_safe_join, with_keys
+from adtally.operators.joins import lookup_join, narrowed, with_keys
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -35,15 +35,12 @@ def test_the_winner_depends_on_neither_order_nor_copies(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("nulls_match", [False, True])
-def test_lookup_join_equals_a_plain_join(spark, either_join, how, nulls_match):
+@pytest.mark.parametrize("share_facts", [False, True])
+def test_lookup_join_equals_a_plain_join(spark, either_join, how, share_facts):
     facts = frame(spark, "id int, key string, time int", timed_rows(1, 200))
     lookup = frame(spark, "key string, label int", [("hot", 1), ("a", 2), ("a", 3), (None, 4)])
-    plain = facts.join(lookup, "key", how)
-    if nulls_match:
-        plain = null_safe_join(facts, lookup, ["key"], how)
-    joined = lookup_join(facts, lookup, "key", how, spread_by=["id"], nulls_match=nulls_match)
-    assert_same_rows(joined, plain.select(*joined.columns))
+    joined = lookup_join(facts, lookup, "key", how, spread_by=["id"], share_facts=share_facts)
+    assert_same_rows(joined, facts.join(lookup, "key", how).select(*joined.columns))
 
 
 def test_narrowing_loses_no_match_and_lets_few_strangers_pass(spark, either_join):

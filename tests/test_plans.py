@@ -66,7 +66,7 @@ def test_daily_runs_equal_a_full_build_even_after_a_stop(spark, warehouse, tmp_p
 
 def test_a_warehouse_remembers_its_settings_and_whether_its_build_ended(spark, tmp_path):
     tokyo = Settings(zone="Asia/Tokyo")
-    with Warehouse(spark, str(tmp_path), tokyo).full_build():
+    with Warehouse(spark, str(tmp_path), tokyo).building(in_full=True):
         assert not Warehouse(spark, str(tmp_path)).is_fully_built()
     assert Warehouse(spark, str(tmp_path)).settings == tokyo
     assert Warehouse(spark, str(tmp_path)).is_fully_built()
@@ -146,6 +146,18 @@ def test_a_withdrawn_first_install_gives_way_to_the_next(spark, warehouse, scrat
     )
 
 
+def test_a_stopped_merge_may_be_restarted_with_further_loads(spark, warehouse, scratch):
+    def merge(rows: list) -> None:
+        upserts.merge_first_touch(warehouse, sources_of(spark, rows)[EVENTS.name], scratch)
+
+    build_models(warehouse, sources_of(spark, []), upstream_of(["first_touch"]))
+    arrived = [event("1", "mistaken", "install", "04-01 12:00")]
+    with stopped_at(Table, "apply", when=of_table("events_clean")):
+        merge(arrived)
+    merge([*arrived, event("1", "right", "install", "04-01 12:00", load=2)])
+    assert rows_of(warehouse["first_touch"], "user_id") == [("right",)]
+
+
 def test_a_refresh_rewrites_its_range_and_lookback_only(spark, warehouse):
     old = [google(on, "g", "1", "old", 1_000_000) for on in ("04-10", "04-17", "04-21", None)]
     old.append(event("1", "u", "install", "04-20 12:00"))

@@ -3,10 +3,10 @@
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 
 from adtally.plans.warehouse import CHECKS
 from adtally.predictions import queries, revenue, trials
+from adtally.predictions.store import load_model
 from adtally.sources.feeds import UNTRACKED_USER
 from tests.builders import event, models_of, transaction, write_tables
 from tests.compare import rows_of
@@ -29,7 +29,7 @@ def test_revenue_predictions_beat_the_first_week_on_held_out_users(spark, test_d
     assert accuracy.predicted_total == pytest.approx(accuracy.true_total, rel=0.1)
     assert accuracy.mean_squared_error <= 0.85 * accuracy.naive_mean_squared_error
 
-    stored = PipelineModel.load(f"{warehouse.folder.path}/predictions/d30_revenue")
+    stored = load_model(warehouse, "d30_revenue")
     newcomers = models_of(spark, FIRST_DAYS).pick("first_touch", "events_clean", "billing_clean")
     predicted = revenue.predict(stored, revenue.first_weeks(*newcomers))
     assert dict(rows_of(predicted, "user_id", "predicted_d30"))["u"] > 9

@@ -6,7 +6,6 @@ import pytest
 
 from adtally.models.graph import REPORT, Models
 from adtally.plans.ingest import load_counts
-from adtally.sources.feeds import EVENTS
 from adtally.storage.changelog import ChangeLog
 from adtally.streaming.attribution import LiveEvents, LiveFirstTouch, LiveReport, LiveRevenue
 from adtally.streaming.landing import start_ingest
@@ -105,7 +104,8 @@ def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
     history = [event(str(number), "u", "install", "04-20 12:00") for number in range(50)]
     table.take(sources_of(spark, history), 0)
     table.take(sources_of(spark, [*history, event("7", "u", "purchase", "04-21 12:00")]), 1)
-    written = spark.read.parquet(f"{table.clean(EVENTS).path}/changes/1")
+    (folder,) = tmp_path.glob("events_clean/changes/1-*")
+    written = spark.read.parquet(str(folder))
     assert rows_of(written, "sign", "event_type") == [(-1, "install"), (1, "purchase")]
 
 
