@@ -199,6 +199,11 @@ class Models:
             self._composed[name] = model.compute(inputs, self.settings)
         return self._composed[name]
 
+    def publish(self) -> None:
+        """Offer every model to SQL users as a lazy view named ``<layer>_<name>``."""
+        for model in MODELS.values():
+            model.publish(self[model.name])
+
     def share(self, name: str) -> Self:
         """Let all later uses of a model within one plan share its shuffles."""
         self._composed[name] = shared(self.for_storage(name))

@@ -1,7 +1,7 @@
 """Scoring a new trial by its chance of becoming a purchase within a week.
 
-A logistic regression on what is known when the trial starts: the device, the country, and how
-quickly the user went from install to trial.
+A logistic regression on what is known when the trial starts: the campaign, the device, the
+country, and how quickly the user went from install to trial.
 """
 
 from datetime import timedelta
@@ -20,8 +20,10 @@ from adtally.sources.feeds import PURCHASE, TRIAL, UNTRACKED_USER
 from adtally.storage.scratch import materialize
 
 CONVERSION_WINDOW = timedelta(hours=168)
-FEATURES = ("device", "country", "is_organic", "follows_install", "log_delay")
-HASH_BUCKETS = 4096
+FEATURES = ("campaign_id", "device", "country", "is_organic", "follows_install", "log_delay")
+HASH_BUCKETS = 2**14
+# The prior's standard deviation in log odds. It keeps small campaigns close to the average.
+TYPICAL_EFFECT = 0.3
 
 
 def first_trials(first_touches: DataFrame, events: DataFrame) -> DataFrame:
@@ -67,13 +69,18 @@ def fit(mature_trials: DataFrame) -> PipelineModel:
 
     Equal trials become one weighted example, so the iterations don't go over all users.
     """
-    examples = mature_trials.groupBy(*FEATURES, "converted").agg(F.expr("count(*) AS weight"))
+    groups = mature_trials.groupBy(*FEATURES, "converted").agg(F.expr("count(*) AS weight"))
     prior = mature_trials.sparkSession.sql("VALUES (0D, 1), (1D, 1) AS prior(converted, weight)")
-    stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS),
-        LogisticRegression(labelCol="converted", weightCol="weight", regParam=0.001, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(materialize(stack([examples, prior])))
+    examples = materialize(stack([groups, prior]))
+    regression = LogisticRegression(
+        labelCol="converted",
+        weightCol="weight",
+        regParam=1 / (TYPICAL_EFFECT**2 * examples.agg(F.sum("weight")).first()[0]),
+        standardization=False,
+        tol=1e-4,
+    )
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS)
+    return Pipeline(stages=[hasher, regression]).fit(examples)
 
 
 def predict(model: PipelineModel, trials: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.operators.stacking import no_rows
-from adtally.sources.feeds import ACCOUNT_MAP_SCHEMA, CSV, NDJSON, Feed
+from adtally.sources.feeds import ACCOUNT_MAP_SCHEMA, CSV, LOAD_COLUMNS, NDJSON, Feed
 from adtally.storage.folders import Folder, listing_in_one_wave
 
 _STRICT_OPTIONS = {
@@ -46,6 +46,18 @@ def scan_feed(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
     return rows.select(*schema.names, scanned_path().alias("data_source"))
 
 
+def scan_undeclared(spark: SparkSession, landing_root: str, feed: Feed, version: int) -> DataFrame:
+    """The loads of a version that has no schema yet, under the names that its files give.
+
+    All values stay text, since guessing types would turn an id such as ``7.0`` into a number.
+    """
+    options = _STRICT_OPTIONS[feed.file_format] | {"primitivesAsString": True}
+    with listing_in_one_wave(spark):
+        rows = spark.read.load(f"{landing_root}/{feed.folder}/v={version}", **options)
+    own = [f"`{name}`" for name in rows.columns if name not in LOAD_COLUMNS]
+    return rows.select(*own, *load_columns(scanned_path()))
+
+
 def scan_account_map(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept account map from a CSV file, all as text, so that leading zeros survive."""
     return spark.read.load(path, schema=ACCOUNT_MAP_SCHEMA, **_STRICT_OPTIONS[CSV])

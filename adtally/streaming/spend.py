@@ -9,6 +9,7 @@ from adtally.functions.money import or_zero
 from adtally.models.prep import tiktok_spend_daily
 from adtally.models.reconciliation import PLATFORM_DAY, spend_reconciliation
 from adtally.models.spend import spend_daily, tiktok_hours_usd, tiktok_spend_usd
+from adtally.operators.joins import with_keys
 from adtally.operators.stacking import stack
 from adtally.quality.gates import breaches
 from adtally.sources.feeds import ACCOUNT_MAP, GOOGLE, META, TIKTOK, TOTALS
@@ -37,7 +38,7 @@ class LivePacing(_LiveSpend):
 
     def update(self, batch_id: int, changed_hours: DataFrame) -> None:
         days = _dated(changed_hours).select("campaign_id", "spend_date").distinct()
-        hours = _dated(self.clean(TIKTOK).after(batch_id)).join(days, days.columns, "left_semi")
+        hours = with_keys(_dated(self.clean(TIKTOK).after(batch_id)), days, days.columns)
         so_far = Window.partitionBy(*days.columns).orderBy("stat_hour_utc")
         rows = tiktok_hours_usd(hours, self.rates, self.settings.currency).withColumn(
             "day_to_date_usd", or_zero(F.sum("spend_usd").over(so_far))

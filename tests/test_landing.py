@@ -6,7 +6,7 @@ from py4j.protocol import Py4JJavaError
 from adtally.quality.feed_contracts import contract_violations
 from adtally.sources.discovery import discover_columns
 from adtally.sources.feeds import BILLING, FEEDS, FOREX, GOOGLE, META
-from adtally.sources.landing import scan_feed
+from adtally.sources.landing import scan_feed, scan_undeclared
 from adtally.sources.lines import read_line_table, read_lines
 from adtally.sources.records import file_summaries, judge_lines, read_feed_lines
 from tests import small_case
@@ -124,5 +124,14 @@ def test_a_strict_scan_fails_on_drift(spark, tmp_path, lines):
         scan_feed(spark, write_files(tmp_path, landed(file_of(FOREX), *lines)), FOREX).collect()
 
 
+def test_a_new_version_can_be_read_as_text_without_a_schema(spark, tmp_path):
+    path = file_of(BILLING).replace("v=1", "v=2")
+    root = write_files(tmp_path, landed(path, '{"type": "charge", "amount": {"value": 7.10}}'))
+    scanned = scan_undeclared(spark, root, BILLING, version=2)
+    assert rows_of(scanned, "type", "amount.value", "load_date", "data_source") == [
+        ("charge", "7.10", day("04-22"), path)
+    ]
+
+
 def test_a_feed_that_has_never_landed_is_empty(spark, tmp_path):
     assert rows_of(scan_feed(spark, str(tmp_path), META), "campaign.id") == []

@@ -32,6 +32,11 @@ def test_the_report_is_ordered_and_published(spark, tmp_path):
     assert spark.table("mart_marketing_performance_daily").schema == report.schema
 
 
+def test_all_models_can_be_queried_as_views_without_being_stored(spark):
+    models_of(spark, small_case.ROWS).publish()
+    assert rows_of(spark.sql("SELECT sum(installs) FROM intermediate_events_daily")) == [(4,)]
+
+
 def test_the_reconciliation_keeps_days_that_either_side_lacks(spark):
     compared = models_of(spark, small_case.ROWS)["spend_reconciliation"]
     assert rows_of(compared.where("diff != 0")) == [
