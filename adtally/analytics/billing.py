@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import MICROS_PER_HOUR, seconds_between
 from adtally.functions.money import total
-from adtally.models.attribution import acquisitions
 from adtally.models.spend import with_channel
+from adtally.models.touches import acquisitions
 from adtally.operators.asof import asof_join, nearest_join
 from adtally.operators.chains import trace_to_roots
 from adtally.operators.dedup import keep_first
@@ -77,9 +77,9 @@ def match_purchases(
 def subscription_chains(billing: DataFrame) -> DataFrame:
     """Trace every transaction through its originals to the first charge of its subscription."""
     links = billing.where("transaction_id IS NOT NULL")
-    status = F.when(F.isnull("root"), "cycle").when(
-        F.col("dangling"), "broken"
-    ).otherwise("complete")
+    status = F.when(F.isnull("root"), "cycle").otherwise(
+        F.when(F.col("dangling"), "broken").otherwise("complete")
+    )
     return trace_to_roots(links, "transaction_id", "original_transaction_id").select(
         "transaction_id",
         F.col("root").alias("root_transaction_id"),

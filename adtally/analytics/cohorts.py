@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import period_start
 from adtally.functions.money import ratio, total
-from adtally.models.attribution import acquisitions
 from adtally.models.metrics import ratios, summed
 from adtally.models.spend import with_channel
+from adtally.models.touches import acquisitions
 from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import shared, stack
 from adtally.sources.feeds import CHARGE, PURCHASE, TRIAL

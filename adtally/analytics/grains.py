@@ -20,7 +20,10 @@ from adtally.settings import Settings
 
 # The report column that gives each dimension's members; the total has just one.
 DIMENSIONS = {
-    "campaign": "campaign_id", "channel": "channel", "platform": "platform", "total": None
+    "campaign": "campaign_id",
+    "channel": "channel",
+    "platform": "platform",
+    "total": None,
 }
 
 

@@ -46,9 +46,7 @@ def spend_by_historical_channel(account_spend: DataFrame, history: DataFrame) ->
 
 def with_historical_labels(report: DataFrame, history: DataFrame) -> DataFrame:
     """The report with each campaign's labels of the day. Version 1 also covers earlier days."""
-    start = F.when(
-        F.col("version") == 1, F.expr("DATE '0001-01-01'")
-    ).otherwise(F.col("valid_from"))
+    start = F.expr("if(version = 1, DATE '0001-01-01', valid_from)")
     labelled = asof_join(
         report,
         history,

@@ -83,6 +83,8 @@ def dominant_ids(raw_events: DataFrame, share: float = 0.005) -> DataFrame:
         )
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(summary, {most_ids})"))
-    return summaries.select(
+    estimates = summaries.select(
         "id_column", frequent.alias("id_value", "approx_rows"), "total_rows"
-    ).where(F.isnotnull("id_value") & (F.col("approx_rows") >= 0.75 * share * F.col("total_rows")))
+    )
+    middle_of_margin = 0.75 * share * F.col("total_rows")
+    return estimates.where(F.isnotnull("id_value") & (F.col("approx_rows") >= middle_of_margin))

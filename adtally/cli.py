@@ -52,12 +52,8 @@ ARGUMENTS = {
     "--output": {"help": "new folder to write the result to, instead of showing it"},
     "--zone": {"default": DEFAULTS.zone, "help": "time zone of the reporting days"},
     "--currency": {"default": DEFAULTS.currency, "help": "currency in which the rates are quoted"},
-    "--as-of": {
-        "type": datetime.fromisoformat, "help": "time to judge freshness at (default: now)"
-    },
-    "--deadline": {
-        "type": datetime.fromisoformat, "required": True, "help": "last load time to use"
-    },
+    "--as-of": {"type": datetime.fromisoformat, "help": "time of the check (default: now)"},
+    "--deadline": {"type": datetime.fromisoformat, "required": True, "help": "last load time"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day of the range"},
     "--end": {"type": date.fromisoformat, "required": True, "help": "last day of the range"},
     "--keep-since": {"type": date.fromisoformat, "help": "first load date to retain"},
@@ -139,14 +135,14 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 @command("freshness", "warehouse", "--as-of")
 def _freshness(spark: SparkSession, args: Namespace) -> None:
     """Fail if a feed has stalled."""
-    sources = Warehouse(spark, args.warehouse).sources()
+    sources = _for_reading(spark, args).sources()
     freshness.require_fresh(freshness.source_freshness(sources, _as_of(args)))
 
 
 @command("test", "warehouse", "tests")
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Run the data tests on the stored models, and fail if one does."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _for_reading(spark, args)
     data_tests.require_passed(data_tests.run_data_tests(warehouse, args.tests))
 
 
@@ -154,14 +150,14 @@ def _test(spark: SparkSession, args: Namespace) -> None:
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Fail if modelled spend is too far from a platform's total on any day."""
     find = gates.strict_breaches if args.strict else gates.breaches
-    reconciliation = Warehouse(spark, args.warehouse)["spend_reconciliation"]
+    reconciliation = _for_reading(spark, args)["spend_reconciliation"]
     require_empty(find(reconciliation, args.tolerance), "spend reconciliation")
 
 
 @command("check-totals", "warehouse")
 def _check_totals(spark: SparkSession, args: Namespace) -> None:
     """Fail if the report's totals differ from those of its inputs."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _for_reading(spark, args)
     tables = [warehouse[name] for name in (REPORT, "spend_daily", "events_daily", "revenue_daily")]
     data_tests.require_passed(integrity.compare_totals(*tables), "report totals")
 
@@ -183,7 +179,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 @command("live", "table", "warehouse", "--every", "--files-per-batch")
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the raw tables of a built warehouse."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _for_reading(spark, args)
     state_dir = f"{warehouse.folder.path}/live/{args.table}"
     table = LIVE_TABLES[args.table](spark, state_dir, warehouse, warehouse.settings)
     folders = {feed.name: warehouse.source(feed.name).path for feed in table.feeds}
@@ -215,6 +211,10 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _for_reading(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, recover=False)
+
+
 def _as_of(args: Namespace) -> datetime:
     return args.as_of or datetime.now(UTC)
 

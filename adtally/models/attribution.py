@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.money import MONEY
-from adtally.operators.changes import added, changes_between
-from adtally.operators.dedup import keep_first, place_within
-from adtally.operators.joins import narrowed, with_keys, without_keys
+from adtally.operators.dedup import place_within
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import CHARGE, INSTALL, PURCHASE, REFUND, TRIAL
 
@@ -19,7 +17,8 @@ REVENUES = ("gross_revenue", "refund_amount", "net_revenue")
 _OTHER_PAYMENT = "other"
 _IS_PAYMENT = f"type IN ('{CHARGE}', '{REFUND}', '{_OTHER_PAYMENT}')"
 
-# What some records of one type add to each total. Refunds arrive as negative amounts.
+# What an entry adds to each total. An entry is a number of ``records`` of one ``type`` with their
+# summed ``amount_usd``; refunds arrive as negative amounts.
 TERMS = {
     "installs": f"if(type = '{INSTALL}', records, 0)",
     "trials": f"if(type = '{TRIAL}', records, 0)",
@@ -31,55 +30,6 @@ TERMS = {
 }
 
 
-def first_touch(events: DataFrame) -> DataFrame:
-    """Each user's earliest install, paid or organic. Ties go to the least event id as text."""
-    return _earliest(_installs(events))
-
-
-def first_touch_changes(
-    stored: DataFrame, event_changes: DataFrame, events_after: DataFrame
-) -> DataFrame:
-    """The signed changes to a stored first-touch table that follow from changes to clean events.
-
-    A new install only has to be compared with the stored one. A user's other installs are looked up
-    in ``events_after`` only if the stored one is itself among the changed events.
-    """
-    user, install = ["user_id"], ["install_event_id"]
-    changed = event_changes.selectExpr("event_id AS install_event_id")
-    new_installs = _installs(added(event_changes))
-    standing = without_keys(narrowed(stored, new_installs, user), changed, install)
-    undecided = with_keys(stored, changed, install)
-    chosen_anew = with_keys(first_touch(narrowed(events_after, undecided, user)), undecided, user)
-    winners = _earliest(stack([standing, new_installs, chosen_anew]))
-    return changes_between(stack([standing, undecided]), winners)
-
-
-def _installs(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_type") == INSTALL).selectExpr(
-        "user_id",
-        "campaign_id AS first_touch_campaign_id",
-        "platform AS first_touch_platform",
-        "event_at_utc AS first_install_at_utc",
-        "event_at_local AS first_install_at_local",
-        "data_source",
-        "event_id AS install_event_id",
-    )
-
-
-def _earliest(installs: DataFrame) -> DataFrame:
-    return keep_first(installs, ["user_id"], ["first_install_at_utc", "install_event_id"])
-
-
-def acquisitions(first_touches: DataFrame, *more_columns: str) -> DataFrame:
-    """Each known user with the ``campaign_id`` and ``install_date`` that define their cohort."""
-    return first_touches.where("user_id IS NOT NULL").selectExpr(
-        "user_id",
-        "first_touch_campaign_id AS campaign_id",
-        "to_date(first_install_at_local) AS install_date",
-        *more_columns,
-    )
-
-
 def conversions(events: DataFrame, period: Column, *more_columns: str) -> DataFrame:
     """Trials and purchases as activity: ``user_id``, ``period``, ``type`` and ``amount_usd``."""
     return events.where(F.col("event_type").isin(TRIAL, PURCHASE)).select(

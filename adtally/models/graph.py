@@ -7,7 +7,7 @@ from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.models import attribution, prep, reconciliation, report, spend
+from adtally.models import attribution, prep, reconciliation, report, spend, touches
 from adtally.operators.dedup import Precedence
 from adtally.operators.stacking import shared
 from adtally.settings import DEFAULTS, Settings
@@ -97,7 +97,7 @@ _IN_BUILD_ORDER = (
     Model(prep.platform_totals_clean, PREP, (feeds.TOTALS.name,), precedence=prep.TOTALS_VERSIONS),
     Model(prep.tiktok_spend_daily, PREP, ("tiktok_spend_clean",)),
     Model(
-        attribution.first_touch,
+        touches.first_touch,
         INTERMEDIATE,
         ("events_clean",),
         layout=Layout("install_date", day_of="first_install_at_local"),

@@ -34,9 +34,8 @@ def asof_join(
     slices of that length, which are sorted apart from each other.
     """
     values = F.struct(*[column for column in right.columns if column != key])
-    marks = right.select(key, right_time.alias("_time"), values.alias(name)).dropna(
-        subset=[key, "_time"]
-    )
+    timed = right.select(key, right_time.alias("_time"), values.alias(name))
+    marks = timed.dropna(subset=[key, "_time"])
     probes = left.withColumns({"_time": left_time, "_is_probe": F.lit(True)})
     timeline = stack([probes, marks])
     group = [key]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.models.attribution import first_touch_changes
 from adtally.models.graph import CLEAN_MODEL_OF, RANKING_COLUMNS
+from adtally.models.touches import first_touch_changes
 from adtally.operators.changes import added, retracted, upsert_changes, with_changes
 from adtally.operators.diff import differing_rows, outcome
 from adtally.operators.joins import null_safe_join

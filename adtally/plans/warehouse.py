@@ -22,11 +22,20 @@ _BUILD_NOTE = "build.json"
 class Warehouse:
     """A folder of Parquet tables. ``warehouse[name]`` reads a stored model or source.
 
-    Without ``settings`` it uses those with which its models were last built in full.
+    Without ``settings`` it uses those with which its models were last built in full. Jobs that
+    only read it turn off ``recover``, and may then run beside the one job that writes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings | None = None,
+        *,
+        recover: bool = True,
+    ):
         self.spark = spark
+        self._recover = recover
         self.folder = Folder(spark, root.rstrip("/"))
         last_build = self.folder.read_note(_BUILD_NOTE)
         self.settings = settings or (Settings(**last_build["settings"]) if last_build else DEFAULTS)
@@ -53,7 +62,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str, layout: Layout = ONE_FOLDER) -> Table:
         """Any table of the warehouse, whether or not it has been written."""
-        return Table(self.spark, f"{self.folder.path}/{layer}/{name}", layout)
+        path = f"{self.folder.path}/{layer}/{name}"
+        return Table(self.spark, path, layout, recover=self._recover)
 
     def model(self, name: str) -> Table:
         """The table of a model."""

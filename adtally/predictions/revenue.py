@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.money import total
-from adtally.models.attribution import acquisitions
+from adtally.models.touches import acquisitions
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import CHARGE, PURCHASE, TRIAL, UNTRACKED_USER
 from adtally.storage.scratch import materialize

@@ -119,6 +119,5 @@ def account_map_faults(account_map: DataFrame) -> DataFrame:
         ),
     }
     values = {rule: rows.toDF("bad_value") for rule, rows in offenders.items()}
-    return stack_labelled("rule", values).groupBy("rule", "bad_value").agg(
-        F.count("*").alias("bad_rows")
-    )
+    faults = stack_labelled("rule", values)
+    return faults.groupBy("rule", "bad_value").agg(F.count("*").alias("bad_rows"))

@@ -88,7 +88,7 @@ def _broken_rules(records: DataFrame, contracts: Sequence[FeedContract]) -> Data
     def fault(name: Column, rule: Column) -> Column:
         return F.struct(name.alias("column_name"), rule.alias("rule"))
 
-    def judge(name: Column, text: Column) -> Column:
+    def check(name: Column, text: Column) -> Column:
         term = F.col("terms")[name]
         rule = (
             F.when(term.isNull(), "unexpected_column")
@@ -100,7 +100,7 @@ def _broken_rules(records: DataFrame, contracts: Sequence[FeedContract]) -> Data
 
     absent = F.filter(F.map_keys("terms"), lambda name: ~F.array_contains("names", name))
     faults = F.concat(
-        F.filter(F.zip_with("names", "values", judge), lambda found: found["rule"].isNotNull()),
+        F.filter(F.zip_with("names", "values", check), lambda found: found["rule"].isNotNull()),
         F.transform(absent, lambda name: fault(name, F.lit("missing_column"))),
     )
     malformed = F.array(fault(F.lit(None), F.lit("malformed")))

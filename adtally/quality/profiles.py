@@ -126,7 +126,6 @@ def lateness_profile(sources: Sources, zone: str) -> DataFrame:
     records = {feed.name: lateness(feed) for feed in (*SPEND_FEEDS.values(), *USER_FEEDS)}
     counts = stack_labelled("feed", records).groupBy("feed", "days_late")
     whole_feed = Window.partitionBy("feed")
-    share = F.sum("records").over(
-        whole_feed.orderBy("days_late")
-    ) / F.sum("records").over(whole_feed)
+    so_far = F.sum("records").over(whole_feed.orderBy("days_late"))
+    share = so_far / F.sum("records").over(whole_feed)
     return counts.agg(F.count("*").alias("records")).withColumn("cumulative_share", share)

@@ -115,9 +115,8 @@ def unmapped_spend_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TikTok spend that the report shows as zero for want of a rate, with an estimate."""
-    days, rates = Models.from_parquet(spark, data_dir).pick(
-        "tiktok_spend_daily", "forex_rates_clean"
-    )
+    models = Models.from_parquet(spark, data_dir)
+    days, rates = models.pick("tiktok_spend_daily", "forex_rates_clean")
     return integrity.unpriced_spend(days, rates, DEFAULTS.currency)
 
 

@@ -54,19 +54,11 @@ def mark_first_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.min_by("line_text", "position").alias("first_text"))
     )
     lines = lookup_join(scanned, firsts, "file_path", "inner", spread_by=["line_text"])
-    repeats = (
-        lines.where("line_text = first_text")
-        .groupBy("file_path", "line_text")
-        .count()
-        .withColumn("copy", F.expr("explode(array_repeat(true, int(count - 1)))"))
-    )
-    later = ["file_path", "line_text", "false AS is_first"]
+    line_ones = firsts.withColumnRenamed("first_text", "line_text")
+    repeats = lines.where("line_text = first_text").select(*line_ones.columns).exceptAll(line_ones)
+    others = stack([lines.where("line_text != first_text").select(*line_ones.columns), repeats])
     return stack(
-        [
-            firsts.selectExpr("file_path", "first_text AS line_text", "true AS is_first"),
-            lines.where("line_text != first_text").selectExpr(*later),
-            repeats.selectExpr(*later),
-        ]
+        [line_ones.withColumn("is_first", F.lit(True)), others.withColumn("is_first", F.lit(False))]
     )
 
 

@@ -5,6 +5,7 @@ would rewrite the same days every few minutes, so here a batch writes only the r
 and takes back. The state before any batch stays readable, which makes a replay exact.
 """
 
+from collections import deque
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -24,7 +25,7 @@ from adtally.operators.changes import (
 from adtally.operators.dedup import Precedence
 from adtally.operators.joins import null_safe_join, with_keys
 from adtally.operators.stacking import no_rows, stack
-from adtally.storage.folders import Folder, listing_in_one_wave
+from adtally.storage.folders import Folder, OwnFolder, listing_in_one_wave
 
 FOLDERS_PER_SNAPSHOT = 200
 _BATCH = "batch_id"
@@ -34,8 +35,8 @@ class ChangeLog:
     """The table at ``path``, with one row per ``key``. Batches count from 0 and skip no number.
 
     A batch is committed by a small note that lists the folders which then make up the table. When
-    that list grows long, the rows are written out as one snapshot and the list starts anew. Folders
-    that the last two notes don't list are no longer read and may be expired.
+    that list grows long, the rows are written out as one snapshot and the list starts anew. A run
+    then removes what it wrote before the previous snapshot; folders of earlier runs are left.
     """
 
     def __init__(
@@ -50,6 +51,8 @@ class ChangeLog:
         self.key = list(key)
         self._folders_per_snapshot = folders_per_snapshot
         self._commits = Folder(spark, f"{path}/commits")
+        self._made_in_this_run: deque[tuple[int, OwnFolder]] = deque()
+        self._last_snapshot = 0
 
     def read(self) -> DataFrame:
         """The rows after the latest committed batch."""
@@ -97,17 +100,30 @@ class ChangeLog:
     def _write(self, batch_id: int, changes: DataFrame) -> None:
         """Every attempt writes new folders, so what a stopped one left is simply never listed."""
         attempt = f"{batch_id}-{uuid4().hex}"
-        folder = Folder(self.spark, f"{self.path}/changes/{attempt}")
+        folder = self._new_folder(batch_id, f"changes/{attempt}")
         changes.write.parquet(folder.path, partitionBy=SIGN)
         written = [f"changes/{attempt}/{name}" for name in folder.names() if name.startswith(SIGN)]
         earlier = self._commit(batch_id - 1)["table"] if batch_id else []
         schema = changes.drop(SIGN).schema.jsonValue()
         commit = {"schema": schema, "changes": written, "table": earlier + written}
-        if len(commit["table"]) > self._folders_per_snapshot:
-            snapshot = f"snapshots/{attempt}/{SIGN}={ADDED}"
-            self._rows(commit).write.parquet(f"{self.path}/{snapshot}")
-            commit["table"] = [snapshot]
+        needs_snapshot = len(commit["table"]) > self._folders_per_snapshot
+        if needs_snapshot:
+            snapshot = self._new_folder(batch_id, f"snapshots/{attempt}")
+            self._rows(commit).write.parquet(f"{snapshot.path}/{SIGN}={ADDED}")
+            commit["table"] = [f"snapshots/{attempt}/{SIGN}={ADDED}"]
         self._commits.write_note(str(batch_id), commit)
+        if needs_snapshot:
+            self._expire_before(self._last_snapshot)
+            self._last_snapshot = batch_id
+
+    def _new_folder(self, batch_id: int, name: str) -> OwnFolder:
+        folder = OwnFolder(self.spark, f"{self.path}/{name}")
+        self._made_in_this_run.append((batch_id, folder))
+        return folder
+
+    def _expire_before(self, batch_id: int) -> None:
+        while self._made_in_this_run[0][0] < batch_id:
+            self._made_in_this_run.popleft()[1].remove()
 
     def _commit(self, batch_id: int) -> dict | None:
         return self._commits.read_note(str(batch_id))

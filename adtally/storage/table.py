@@ -1,8 +1,8 @@
 """A plain Parquet table, optionally partitioned by day, whose rewrites survive a stop.
 
 Spark replaces data by dropping the old files and moving new ones in, and a stop in between would
-lose rows. So rows that replace others are first written aside and noted as pending. Whoever opens
-the table next finishes a pending write. One job may write to a table at a time.
+lose rows. So rows that replace others are first written aside and noted as pending. The next job
+to open the table finishes a pending write. One job may write to a table at a time.
 """
 
 from collections.abc import Collection, Sequence
@@ -54,12 +54,18 @@ ONE_FOLDER = Layout()
 
 
 class Table:
-    """The Parquet table at ``path``. Its schema and any pending write lie in ``<path>.meta``."""
+    """The Parquet table at ``path``. Its schema and any pending write lie in ``<path>.meta``.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = ONE_FOLDER):
+    A job that only reads should turn off ``recover``, as the pending write may still be running.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout = ONE_FOLDER, *, recover: bool = True
+    ):
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._recover = recover
         self._meta = Folder(spark, f"{path}.meta")
         self._staged = f"{self._meta.path}/{_STAGED}"
 
@@ -153,6 +159,8 @@ class Table:
         pending = self._meta.read_note(_PENDING_NOTE)
         if pending is None:
             return
+        if not self._recover:
+            raise RuntimeError(f"{self.path} is being rewritten; wait for that job or run it again")
         rows = self.spark.read.schema(StructType.fromJson(pending["schema"])).parquet(self._staged)
         if pending["partitions"] is None:
             self._write_whole(rows)

@@ -32,7 +32,7 @@ class LivePacing(_LiveSpend):
 
     feeds = (TIKTOK,)
 
-    @cached_property
+    @property
     def pacing(self) -> ChangeLog:
         return self.log("spend_pacing", ["campaign_id", "stat_hour_utc"])
 
@@ -52,12 +52,12 @@ class LivePacing(_LiveSpend):
 class LiveAlerts(_LiveSpend):
     """The platform-days that don't reconcile over the rows seen so far.
 
-    An alert opens, is updated and closes as loads arrive; the table's changes are that history.
+    An alert opens, is updated and closes as loads arrive; each batch's changes say which.
     """
 
     feeds = (META, GOOGLE, TIKTOK, TOTALS)
 
-    @cached_property
+    @property
     def alerts(self) -> ChangeLog:
         return self.log("reconciliation_alerts", PLATFORM_DAY)
 

@@ -68,9 +68,8 @@ def test_a_live_table_follows_the_raw_history(spark, warehouse, tmp_path):
     root = warehouse.folder.path
     for load, ingest in [(1, "stage"), (2, "watch")]:
         rows = [event("1", "u", "install", f"04-2{load} 12:00", load=load)]
-        assert main(
-            [ingest, write_files(tmp_path / "landing", small_case.as_landed(rows)), root]
-        ) == 0
+        landing = write_files(tmp_path / "landing", small_case.as_landed(rows))
+        assert main([ingest, landing, root]) == 0
         assert main(["live", "events", root]) == 0
     current = LiveEvents(spark, f"{root}/live/events").read()
     assert rows_of(current, "data_source") == [(file_of(EVENTS, 2),)]

@@ -143,7 +143,9 @@ def test_a_diff_treats_nulls_as_equal_and_a_row_of_nulls_as_present(spark):
         "key", outcome(added="+", removed="-", changed="~"), changed_columns(["value", "version"])
     )
     assert rows_of(differences) == [
-        ("gone", "-", None), ("moved", "~", "value"), ("new", "+", None)
+        ("gone", "-", None),
+        ("moved", "~", "value"),
+        ("new", "+", None),
     ]
 
 

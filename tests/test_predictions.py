@@ -62,9 +62,8 @@ def test_a_later_purchase_sets_the_label_and_no_feature(spark, bought, converted
 
     with_purchase = examples([*FIRST_DAYS, event("9", "u", "purchase", bought)])
     assert rows_of(with_purchase, "user_id", "converted") == [("sparse", 0), ("u", converted)]
-    assert rows_of(with_purchase, *trials.FEATURES) == rows_of(
-        examples(FIRST_DAYS), *trials.FEATURES
-    )
+    features = rows_of(with_purchase, *trials.FEATURES)
+    assert features == rows_of(examples(FIRST_DAYS), *trials.FEATURES)
 
 
 def test_without_anyone_to_learn_from_everyone_is_still_scored(spark, tmp_path):

@@ -28,7 +28,10 @@ from tests.compare import rows_of
 
 def test_the_gate_is_exact_at_its_tolerance(spark):
     figures = {
-        "04-01": (1005, 1000), "04-02": (1005.000000001, 1000), "04-03": (5, 0), "04-04": (5, -5)
+        "04-01": (1005, 1000),
+        "04-02": (1005.000000001, 1000),
+        "04-03": (5, 0),
+        "04-04": (5, -5),
     }
     rows = [account("m", "Social", "meta")]
     for on, (ours, truth) in figures.items():

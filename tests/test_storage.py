@@ -67,7 +67,7 @@ def test_a_failing_rewrite_leaves_the_old_rows(table):
     assert rows_of(table.read()) == ROWS
 
 
-def test_a_rewrite_that_lost_the_old_files_is_finished_by_the_next_reader(spark, table):
+def test_a_rewrite_that_lost_the_old_files_is_finished_by_the_next_job(spark, table):
     def lose_monday(*_) -> bool:
         for file in Path(table.path, f"day={MONDAY}").iterdir():
             file.unlink()
@@ -75,6 +75,8 @@ def test_a_rewrite_that_lost_the_old_files_is_finished_by_the_next_reader(spark,
 
     with stopped_at(Table, "_write_partitions", when=lose_monday):
         table.replace_days(table.read().union(frame(spark, DATED, [(MONDAY, "z")])), [MONDAY])
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        Table(spark, table.path, table.layout, recover=False).read()
     assert rows_of(table.read([MONDAY])) == [(MONDAY, "a"), (MONDAY, "z")]
 
 
@@ -116,6 +118,17 @@ def test_a_change_log_deletes_within_a_scope_and_takes_a_key_back(spark, tmp_pat
     assert rows_of(log.read()) == ROWS
 
 
+def test_a_change_log_expires_only_its_own_runs_folders(spark, tmp_path):
+    one = frame(spark, "key string, n bigint", [("a", 1)])
+    ChangeLog(spark, str(tmp_path), ["key"]).accumulate(0, one)
+    restarted = ChangeLog(spark, str(tmp_path), ["key"], folders_per_snapshot=2)
+    for batch_id in range(1, 5):
+        restarted.accumulate(batch_id, one)
+    assert rows_of(restarted.read()) == [("a", 5)]
+    assert rows_of(restarted.after(3)) == [("a", 4)]
+    assert sorted(folder.name[0] for folder in tmp_path.glob("changes/*")) == ["0", "3", "4"]
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_cleans_up_after_itself(spark):
     with Scratch(spark, "test") as scratch:
         assert scratch.materialize(spark.range(3)).count() == 3
