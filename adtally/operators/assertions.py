@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import lookup_join
+from adtally.operators.joins import salted
 
 
 class CheckFailed(Exception):
@@ -41,5 +41,6 @@ def unaccepted_rows(rows: DataFrame, column: str, accepted: Collection[str]) ->
 
 def orphan_rows(children: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
     """The children whose key is not null and names no parent. ``row_id`` spreads a hot key."""
-    keyed = children.where(F.isnotnull(key))
-    return lookup_join(keyed, parents, key, "left_anti", spread_by=[row_id])
+    keyed = salted(children.where(F.isnotnull(key)), [row_id])
+    orphaned = keyed.select(key, "_salt").distinct().join(parents, key, "left_anti")
+    return keyed.join(orphaned, [key, "_salt"], "left_semi").select(*children.columns)

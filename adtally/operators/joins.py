@@ -67,6 +67,11 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return null_safe_join(rows, marked, key, "left").where("_listed IS NULL").drop("_listed")
 
 
+def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, which splits a key's rows into parts. A retried task gives the same salts."""
+    return rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -78,11 +83,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join many facts to few rows per key, without sending a hot key's facts to one task.
 
-    A lookup that is known to be small is broadcast. Otherwise the facts are salted by a hash of the
-    ``spread_by`` columns, which a retried task repeats exactly. Each lookup row is then copied for
-    just the salts that its facts have: an ordinary key costs a row or two, and a hot key is split
-    into up to ``SALTS`` parts. That uses the facts twice; if they come from shuffles rather than
-    from files, ``share_facts`` has those run once.
+    A lookup that is known to be small is broadcast. Otherwise the facts are salted by the
+    ``spread_by`` columns, and each lookup row is copied for just the salts that its facts have: an
+    ordinary key costs a row or two, and a hot key is split into up to ``SALTS`` parts. That uses
+    the facts twice; if they come from shuffles, not from files, ``share_facts`` has those run once.
     """
     is_filter = how in ("left_semi", "left_anti")
     if is_filter:
@@ -91,9 +95,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how).select(*columns)
 
-    salted = facts.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
-    if share_facts:
-        salted = shared(salted)
-    parts = salted.select(key, "_salt").distinct()
+    facts = shared(salted(facts, spread_by)) if share_facts else salted(facts, spread_by)
+    parts = facts.select(key, "_salt").distinct()
     matched_parts = parts.join(lookup.distinct() if is_filter else lookup, key, "inner")
-    return salted.join(matched_parts, [key, "_salt"], how).select(*columns)
+    return facts.join(matched_parts, [key, "_salt"], how).select(*columns)

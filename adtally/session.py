@@ -7,6 +7,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot key's partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sorting rows costs enough to be worth spreading even a small shuffle over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One report plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of plans.
