@@ -1,7 +1,7 @@
 """A generative model of noisy voters, after data programming (Ratner et al., 2016).
 
 A hidden label makes each voter fire with some probability. Voters that err together would be
-counted twice, so each also depends on one other voter, along the tree that explains the most of
+counted twice, so each may also depend on one other voter, along the tree that explains the most of
 their dependence (Chow and Liu, 1968). Tree and probabilities are found by expectation-maximization.
 """
 
@@ -13,11 +13,16 @@ import numpy as np
 _ITERATIONS = 50
 _PSEUDO_COUNT = 0.05
 _LEAST_LABELLED_SHARE = 0.25
+# A voter gets a parent only if that explains this share of what the label leaves open about it.
+_LEAST_DEPENDENCE = 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[label, j, k, a, b]`` is the chance of a label with votes ``a`` by j and ``b`` by k."""
+    """``joint[label, j, k, a, b]`` is the chance of a label with votes ``a`` by j and ``b`` by k.
+
+    Voters are numbered from 1. Number 0 never fires, and is the parent of those that need none.
+    """
 
     joint: np.ndarray
     parents: np.ndarray
@@ -32,41 +37,58 @@ class LabelModel:
         known = ~np.isnan(labels)
         boost = max(1, _LEAST_LABELLED_SHARE * counts.sum() / max(counts[known].sum(), 1))
         weights = np.where(known, boost, 1) * counts
-        beliefs = np.minimum(votes.sum(axis=1) / 3, 1) ** 2
-        for _ in range(_ITERATIONS):
-            model = cls._likeliest(votes, weights, np.where(known, labels, beliefs))
-            beliefs = model.posterior(votes)
-        return model
+
+        def climb(beliefs: np.ndarray) -> Self:
+            for _ in range(_ITERATIONS):
+                model = cls._likeliest(votes, weights, np.where(known, labels, beliefs))
+                beliefs = model.posterior(votes)
+            return model
+
+        def likelihood(model: Self) -> float:
+            clean, flagged = model._log_chances(votes)
+            as_labelled = np.where(labels == 1, flagged, clean)
+            return weights @ np.where(known, as_labelled, np.logaddexp(clean, flagged))
+
+        # A bloc of voters that agree can pass for the label, so each voter gets to lead one start.
+        starts = [np.minimum(votes.sum(axis=1) / 3, 1) ** 2, *votes.T[votes.any(axis=0)]]
+        return max(map(climb, starts), key=likelihood)
 
     @classmethod
     def _likeliest(cls, votes: np.ndarray, weights: np.ndarray, beliefs: np.ndarray) -> Self:
+        votes = np.pad(votes, ((0, 0), (1, 0)))
         cast = np.stack([1 - votes, votes], axis=-1).astype(float)
         by_label = np.stack([1 - beliefs, beliefs]) * weights
         joint = np.einsum("ln,nja,nkb->ljkab", by_label, cast, cast) + _PSEUDO_COUNT
         joint /= joint[:, 0, 0].sum()
         apart = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True)
         information = joint * np.log(joint * joint.sum((3, 4), keepdims=True) / apart)
-        return cls(joint, _heaviest_tree(information.sum((0, 3, 4))))
+        information = information.sum((0, 3, 4))
+        information[0] = _LEAST_DEPENDENCE * information.diagonal()
+        return cls(joint, _heaviest_tree(information))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
-        others = np.arange(1, len(self.parents))
-        with_parent = self.joint[:, others, self.parents[others]]
-        given_parent = np.log(with_parent / with_parent.sum(2, keepdims=True))
-        logs = np.log(self.joint[:, 0, 0].sum(2))[:, votes[:, 0]]
-        logs += given_parent[:, others - 1, votes[:, others], votes[:, self.parents[others]]].sum(2)
+        logs = self._log_chances(votes)
         return np.exp(logs[1] - np.logaddexp(*logs))
 
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        voters, parents = np.arange(votes.shape[1]), self.parents[1:]
+        with_parent = self.joint[:, voters + 1, parents]
+        given_parent = np.log(with_parent / with_parent.sum(2, keepdims=True))
+        of_parents = np.pad(votes, ((0, 0), (1, 0)))[:, parents]
+        priors = np.log(self.joint[:, 0, 0].sum((1, 2)))
+        return np.c_[priors] + given_parent[:, voters, votes, of_parents].sum(2)
+
     @property
     def accuracies(self) -> np.ndarray:
         """For each voter, the probability of label 1 when it fires."""
-        fires = self.joint[:, :, 0, 1].sum(-1)
+        fires = self.joint[:, 1:, 0, 1].sum(-1)
         return fires[1] / fires.sum(0)
 
     @property
     def correlations(self) -> np.ndarray:
         """For each label, the correlation between every two voters."""
-        given_label = self.joint / self.joint.sum((3, 4), keepdims=True)
+        given_label = (self.joint / self.joint.sum((3, 4), keepdims=True))[:, 1:, 1:]
         j, k = given_label[..., 1, :].sum(-1), given_label[..., 1].sum(-1)
         return (given_label[..., 1, 1] - j * k) / np.sqrt(j * (1 - j) * k * (1 - k))
 
