@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 Statistics = Mapping[str, np.ndarray]
 
+_NEARLY = 0.85
+
 
 class Condition(NamedTuple):
     """A statistic is above a threshold, or else at most that."""
@@ -68,7 +70,7 @@ def learn_rules(
         grown = _grow(_rows(statistics, ~pruning), target[~pruning])
         if not grown:
             break
-        rule = _prune(grown, _rows(statistics, pruning), target[pruning])
+        rule = _prune(grown, _rows(statistics, pruning), target[pruning], min_precision)
         covered = rule.covers(statistics)
         if target[covered].sum() < min_support or target[covered].mean() < min_precision:
             break
@@ -82,7 +84,10 @@ def _rows(statistics: Statistics, chosen: np.ndarray) -> Statistics:
 
 
 def _grow(statistics: Statistics, target: np.ndarray) -> list[Condition]:
-    """Add the condition with the best gain until only flagged examples are covered."""
+    """Add conditions until only flagged examples are covered.
+
+    Of those that gain nearly the most, the one in the widest gap is likeliest to hold on new data.
+    """
     conditions = []
     while not target.all():
         options = [
@@ -91,9 +96,10 @@ def _grow(statistics: Statistics, target: np.ndarray) -> list[Condition]:
             for above in (True, False)
             if values.min() < values.max()
         ]
-        gain, _, condition = max(options, default=(0, 0, None))
-        if gain <= 0:
+        best_gain = max((gain for gain, _, _ in options), default=0)
+        if best_gain <= 0:
             break
+        _, condition = max(option[1:] for option in options if option[0] >= _NEARLY * best_gain)
         conditions.append(condition)
         covered = condition.holds(statistics)
         statistics, target = _rows(statistics, covered), target[covered]
@@ -124,11 +130,13 @@ def _round_between(low: float, high: float) -> float:
     return threshold if threshold < high else low
 
 
-def _prune(grown: Sequence[Condition], statistics: Statistics, target: np.ndarray) -> Rule:
-    """Drop the last conditions as long as that does no worse on the unseen examples."""
+def _prune(
+    grown: Sequence[Condition], statistics: Statistics, target: np.ndarray, min_precision: float
+) -> Rule:
+    """Drop the last conditions if enough of the unseen examples that this lets in are flagged."""
 
     def worth(rule: Rule) -> float:
         covered = target[rule.covers(statistics)]
-        return (covered.sum() + 1) / (len(covered) + 2)
+        return covered.sum() - min_precision * len(covered)
 
     return max((Rule(tuple(grown[:kept])) for kept in range(1, len(grown) + 1)), key=worth)
