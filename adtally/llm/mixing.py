@@ -61,8 +61,8 @@ def mix(
 ) -> DataFrame:
     """One row for each time that a document is drawn, with its ``epoch`` from 0.
 
-    A leaf goes through all its documents as often as its budget allows, and then takes the longest
-    prefix of the next epoch's seeded order that still fits. That order is a hash of the ``identity``
+    A leaf goes through all its documents as often as its budget allows, and then takes the prefix
+    of the next epoch's seeded order that comes closest. That order is a hash of the ``identity``
     columns, so rows that agree in them are taken together or not at all. Null or negative
     ``tokens`` count as none, and a leaf without budget gives no rows. ``tokens`` is computed once.
     """
@@ -139,14 +139,15 @@ def _turn(seed: int, epoch: ColumnOrName, identity: ColumnOrName) -> Column:
 
 
 def _cutoffs(sizes: DataFrame, epochs: DataFrame, seed: int, work: Workspace) -> DataFrame:
-    """Per leaf, the first turn of its last epoch that no longer fits into the ``rest``."""
+    """Per leaf, the first turn of its last epoch of which no more than half fits the ``rest``."""
     turn = _turn(seed, "whole_epochs", "hash")
     turns = lookup_join(sizes, epochs, "leaf", "inner", spread_by=["hash"]).withColumns(
         {"turn": turn, "stretch": F.shiftright(turn, 64 - _STRETCH_BITS)}
     )
-    crossing = work.materialize(_first_overflow(turns, "stretch"))
+    crossing = work.materialize(_first_overflow(turns, "stretch").drop("tokens"))
     inside = turns.drop("rest").join(crossing, ["leaf", "stretch"])
-    return _first_overflow(inside, "turn").select("leaf", F.col("turn").alias("cutoff"))
+    cutoff = "coalesce(try_add(turn, int(2 * rest > tokens)), turn) AS cutoff"
+    return _first_overflow(inside, "turn").selectExpr("leaf", cutoff)
 
 
 def _first_overflow(turns: DataFrame, order: str) -> DataFrame:
@@ -154,4 +155,4 @@ def _first_overflow(turns: DataFrame, order: str) -> DataFrame:
     totals = turns.groupBy("leaf", "rest", order).agg(F.sum("tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy(order)) - F.col("tokens")
     left = totals.withColumn("rest", F.col("rest") - before)
-    return left.where("rest >= 0 AND rest < tokens").drop("tokens")
+    return left.where("rest >= 0 AND rest < tokens")
