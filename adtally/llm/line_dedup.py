@@ -120,10 +120,13 @@ def _bounds(rolled: Column) -> Column:
 
 
 def _slices(lines: Column, bounds: Column, max_lines: int) -> Column:
+    # Spark's slice copies the whole array, which would take quadratic time on a long text.
+    def chunk(start: Column, end: Column) -> Column:
+        numbers = F.sequence(start, F.least(end, start + max_lines) - 1)
+        return F.transform(numbers, lambda number: F.get(lines, number))
+
     def between(end: Column, index: Column) -> Column:
         starts = F.sequence(F.get(bounds, index), end - 1, F.lit(max_lines))
-        return F.transform(
-            starts, lambda start: F.slice(lines, start + 1, F.least(end - start, F.lit(max_lines)))
-        )
+        return F.transform(starts, lambda start: chunk(start, end))
 
     return F.flatten(F.transform(F.slice(bounds, 2, F.size(bounds)), between))
