@@ -12,7 +12,8 @@ from adtally.llm.arrays import Packed, offsets_of, ranges
 from adtally.llm.batches import batch_function, lengths, struct_of
 from adtally.llm.corpus import with_fields
 from adtally.llm.pieces import SPACE_MARK, PieceModel, word_offsets
-from adtally.llm.viterbi import NO_PIECE, Lattice, MergeLattice, letter_hashes
+from adtally.llm.viterbi import NO_PIECE, TOO_LONG, Lattice, MergeLattice, letter_hashes
+from adtally.llm.words import Runs
 
 # Each distinct word of a slice is cut once, so larger slices mean less work and more memory.
 ENCODING_BYTES = 2**22
@@ -25,6 +26,7 @@ def encode(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFra
     between equally good paths differently. ``verify`` also decodes them and adds ``round_trip``:
     whether that gave the text back. It does not where the model's normalization loses something,
     as all models do for U+2581, their mark for a space. The model file is read on the driver only.
+    The rare stretch of hundreds of letters without a certain break is left to the library itself.
     """
     model = PieceModel.load(model_path)
     encoder, decoder = PieceEncoder(model), PieceDecoder(model)
@@ -94,15 +96,19 @@ class PieceEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = Packed.of(words)
         letter_starts = np.flatnonzero(data & 0xC0 != 0x80)
+        widths = np.diff(letter_starts, append=len(data))
         letters = letter_hashes(data.tobytes().decode())
         ending = self._lattice.cut(letters, np.searchsorted(letter_starts, offsets))
         by_byte = np.full(len(data), NO_PIECE, np.int32)
         by_byte[letter_starts] = ending
         if self._byte_ids is not None:
             unknown = ending == self._unknown
-            widths = np.diff(letter_starts, append=len(data))
             places = ranges(letter_starts[unknown], widths[unknown])
             by_byte[places] = self._byte_ids[data[places]]
+        stretches = Runs.where(np.repeat(ending == TOO_LONG, widths), Packed(data, offsets))
+        for start, size in zip(stretches.starts, stretches.sizes):
+            ids = self._model.library_for_words.encode(data[start : start + size].tobytes().decode())
+            by_byte[start : start + size] = np.pad(ids, (0, size - len(ids)), constant_values=NO_PIECE)
         used = np.flatnonzero(by_byte != NO_PIECE)
         firsts = np.searchsorted(used, offsets).astype(np.int32)
         return pa.ListArray.from_arrays(firsts, by_byte[used])

@@ -13,10 +13,11 @@ import numpy as np
 from adtally.llm.arrays import offsets_of, run_offsets, sort_with_order
 from adtally.llm.hashing import BASE, SortedKeys, mix
 
-NO_PIECE = -1
+NO_PIECE, TOO_LONG = -1, -2
+# Longer stretches have too few equals to share the cost of each step with.
+LONGEST_STRETCH = 2**8
 
 _WORDS_PER_STEP = 2**12
-_LETTERS_PER_STEP = 2**20
 _REMEMBERED_PAIR_BITS = 20
 _UNKNOWN_PENALTY = 10
 
@@ -54,7 +55,10 @@ class Lattice:
         self._inner_pairs = SortedKeys(np.unique(inner_pairs))
 
     def cut(self, letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each letter of the words, the id of the piece that ends with it, or ``NO_PIECE``."""
+        """For each letter of the words, the id of the piece that ends with it, or ``NO_PIECE``.
+
+        Letters of a stretch that has no certain break for ``LONGEST_STRETCH`` are ``TOO_LONG``.
+        """
         # Every path breaks between two letters that no piece has side by side.
         breaks = np.ones(len(letters) + 1, bool)
         breaks[1:-1] = self._inner_pairs.find(_pair_hashes(letters)) < 0
@@ -62,12 +66,11 @@ class Lattice:
         starts = np.flatnonzero(breaks)
         sizes, by_size = sort_with_order(np.diff(starts))
 
-        ending = np.empty(len(letters), np.int32)
-        groups = run_offsets(sizes)
+        ending = np.full(len(letters), TOO_LONG, np.int32)
+        groups = run_offsets(sizes[sizes <= LONGEST_STRETCH])
         for first, last in zip(groups[:-1], groups[1:]):
-            step = int(np.clip(_LETTERS_PER_STEP // sizes[first], 1, _WORDS_PER_STEP))
-            for at in range(first, last, step):
-                places = starts[by_size[at : min(at + step, last)]] + np.c_[: sizes[first]]
+            for at in range(first, last, _WORDS_PER_STEP):
+                places = starts[by_size[at:last][:_WORDS_PER_STEP]] + np.c_[: sizes[first]]
                 ending[places] = self._best_paths(letters[places])
         return ending
 
