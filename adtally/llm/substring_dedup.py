@@ -10,6 +10,7 @@
 Hashes only decide where bytes go. Whether two windows are equal is always decided by their bytes.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -106,8 +107,14 @@ def _runs_that_may_repeat(texts: DataFrame, length: int, shard_bytes: int) -> Da
 
 
 def _segments(batches: Batches, length: int) -> Batches:
-    """The bytes of each listed run."""
+    """The bytes of each listed run. Of a repeated row, a task needs no more than two copies."""
+    copies = Counter()
     for batch in in_slices(batches, "text"):
+        needed = []
+        for key in batch["key"].to_pylist():
+            copies[key["id"], key["hash"]] += 1
+            needed.append(copies[key["id"], key["hash"]] <= 2)
+        batch = batch.filter(needed)
         texts, runs = Packed.of(batch["text"]), batch["runs"].flatten()
         row = owners(lengths(batch["runs"]))
         starts = texts.offsets[row] + runs.field("start").to_numpy()
