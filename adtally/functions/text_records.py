@@ -35,11 +35,12 @@ def _unquoted(field: Column) -> Column:
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def json_members(line: Column) -> Column:
+def json_members(line: Column, structs: Column | None = None) -> Column:
     """The members of a JSON object at any depth that are not objects themselves.
 
     Returns an array of ``key`` (the dotted path) and ``value`` (the text, null for JSON null). It
-    is null unless the line is exactly one object that names no member twice.
+    is null unless the line is exactly one object that names no member twice. Given an array of the
+    paths that are ``structs``, only those are opened, and any other object is a value like an array.
     """
     # Quoting the numbers keeps their digits. The marker exposes text after the object, which the
     # parser would otherwise ignore.
@@ -53,7 +54,11 @@ def json_members(line: Column) -> Column:
     top_level = _entries(F.get(F.get(whole, 0), 0))
     # Every brace after the first may open one more level.
     levels = F.array_repeat(F.lit(0), F.regexp_count(line, F.lit(r"\{")) - 1)
-    leaves = F.aggregate(levels, top_level, lambda found, _: F.flatten(F.transform(found, _opened)))
+
+    def one_level_deeper(found: Column, _: Column) -> Column:
+        return F.flatten(F.transform(found, lambda member: _opened(member, structs)))
+
+    leaves = F.aggregate(levels, top_level, one_level_deeper)
     return leaves.cast("array<struct<key:string,value:string>>")
 
 
@@ -62,10 +67,12 @@ def _entries(value: Column) -> Column:
     return entries.cast("array<struct<key:string,value:variant>>")
 
 
-def _opened(member: Column) -> Column:
+def _opened(member: Column, structs: Column | None) -> Column:
     """The members of an object under their dotted paths; any other member as it is."""
     children = F.transform(
         _entries(member["value"]),
         lambda child: child.withField("key", F.concat_ws(".", member["key"], child["key"])),
     )
+    if structs is not None:
+        children = F.when(F.array_contains(structs, member["key"]), children)
     return F.coalesce(children, F.array(member))

@@ -12,7 +12,7 @@ from adtally.operators.stacking import stack
 from adtally.sources import feeds
 from adtally.sources.feeds import Feed
 from adtally.sources.landing import feed_of, is_in_version_folder
-from adtally.sources.records import split_feed_lines
+from adtally.sources.records import declared_structs, split_feed_lines
 from adtally.storage.scratch import Scratch
 
 _TERMS_TYPE = "map<string,struct<type:string,required:boolean,allowed:array<string>>>"
@@ -57,23 +57,29 @@ def contract_violations(
     A file of a version without a contract is reported once, and not read.
     """
     versions = [contract.feed for contract in contracts]
-    path = F.col("file_path")
-    unknown_versions = (
-        lines.select(path)
-        .distinct()
-        .where(feed_of(path, versions).isNotNull() & ~is_in_version_folder(path, versions))
-        .withColumn("rule", F.lit("unknown_version"))
-    )
     records = split_feed_lines(lines, versions, scratch).where("is_record")
-    return (
-        stack([_broken_rules(records, contracts), unknown_versions])
-        .groupBy("file_path", "column_name", "rule")
-        .agg(F.count("*").alias("violations"))
-    )
+    return stack([record_violations(records, contracts), unknown_versions(lines, versions)])
+
+
+def record_violations(records: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
+    """The violations of records that have already been split."""
+    broken = _broken_rules(records, contracts).groupBy("file_path", "column_name", "rule")
+    return broken.agg(F.count("*").alias("violations"))
+
+
+def unknown_versions(lines: DataFrame, versions: Sequence[Feed]) -> DataFrame:
+    """One violation for each file of a known feed that is in none of these versions."""
+    path = F.col("file_path")
+    unknown = lines.where(feed_of(path, versions).isNotNull() & ~is_in_version_folder(path, versions))
+    finding = ["string(NULL) AS column_name", "'unknown_version' AS rule", "1L AS violations"]
+    return unknown.select(path).distinct().selectExpr("file_path", *finding)
 
 
 def _broken_rules(records: DataFrame, contracts: Sequence[FeedContract]) -> DataFrame:
-    """One row per record and column that breaks a rule; a malformed record names no column."""
+    """One row per record and column that breaks a rule; a malformed record names no column.
+
+    A struct that is null breaks no rule itself, but its columns are missing.
+    """
     terms = F.coalesce(
         *[
             F.when(
@@ -84,6 +90,7 @@ def _broken_rules(records: DataFrame, contracts: Sequence[FeedContract]) -> Data
         ]
     )
     data_types = {kind for contract in contracts for kind in contract.feed.leaves.values()}
+    structs = declared_structs([contract.feed for contract in contracts])
 
     def fault(name: Column, rule: Column) -> Column:
         return F.struct(name.alias("column_name"), rule.alias("rule"))
@@ -91,7 +98,8 @@ def _broken_rules(records: DataFrame, contracts: Sequence[FeedContract]) -> Data
     def check(name: Column, text: Column) -> Column:
         term = F.col("terms")[name]
         rule = (
-            F.when(term.isNull(), "unexpected_column")
+            F.when(text.isNull() & F.array_contains(structs, name), None)
+            .when(term.isNull(), "unexpected_column")
             .when(text.isNull(), F.when(term["required"], "null_key"))
             .when(is_mistyped(text, term["type"], data_types), "bad_type")
             .when(~F.array_contains(term["allowed"], text), "not_allowed")

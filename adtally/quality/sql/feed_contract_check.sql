@@ -19,6 +19,6 @@ faults (file_path, column_name, rule) AS (
                 AND text NOT IN ('meta', 'tiktok', 'google')
             THEN 'not_allowed'
     END
-    FROM ${landed_cells} JOIN files USING (file_path)
+    FROM ${declared_cells} JOIN files USING (file_path)
 )
 SELECT *, count(*) AS violations FROM faults WHERE rule IS NOT NULL GROUP BY ALL

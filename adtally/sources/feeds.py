@@ -3,6 +3,7 @@
 A load lands as ``<folder>/v=<version>/load_date=<date>/load_epoch=<seconds>/<file>``.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -83,6 +84,12 @@ class Feed:
         """The type of each plain column, with nested names dotted."""
         return _leaves(self.columns, "")
 
+    @property
+    def structs(self) -> list[str]:
+        """The dotted names of the columns that hold other columns."""
+        paths = [name.split(".") for name in self.leaves]
+        return sorted({".".join(path[:depth]) for path in paths for depth in range(1, len(path))})
+
     def reporting_day(self, zone: str) -> Column:
         """The day to which a raw row belongs. Daily feeds state it; others give an instant."""
         if self.leaves[self.occurred] == DATE:
@@ -197,3 +204,9 @@ SPEND_FEEDS = {"meta": META, "google": GOOGLE, "tiktok": TIKTOK}
 
 ACCOUNT_MAP = "account_channel_map"
 ACCOUNT_MAP_SCHEMA = struct_of(account_id=TEXT, channel=TEXT, platform=TEXT)
+
+
+def independent_groups(feeds: Collection[Feed]) -> list[list[Feed]]:
+    """Groups of feeds that can be merged side by side. Merging events reads the stored billing."""
+    user_level = [feed for feed in feeds if feed in USER_FEEDS]
+    return [user_level, *([feed] for feed in feeds if feed not in USER_FEEDS)]

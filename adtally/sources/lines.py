@@ -7,22 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.text_records import csv_fields, json_members
-from adtally.operators.joins import estimated_bytes, fits_broadcast, lookup_join
+from adtally.operators.joins import fits_broadcast, lookup_join
 from adtally.operators.stacking import stack
 from adtally.sources.landing import scanned_path
 from adtally.sources.tables import read_table
 from adtally.storage.scratch import Scratch
 
-SMALL_SPLIT_BYTES = 16 * 2**20
-
 
 def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the ``landing_lines`` table, which holds landed files with numbered lines."""
     numbered = read_table(spark, data_dir, "landing_lines")
-    cores = spark.sparkContext.defaultParallelism
-    # Parsing costs far more than shuffling a table that is too small to give every core a split.
-    if estimated_bytes(numbered) < cores * SMALL_SPLIT_BYTES:
-        numbered = numbered.repartition(cores, "line_no")
     return numbered.selectExpr("file_path", "line_text", "line_no = 1 AS is_first")
 
 
@@ -62,12 +56,15 @@ def mark_first_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def split_lines(lines: DataFrame, is_csv: Column, scratch: Scratch) -> DataFrame:
+def split_lines(
+    lines: DataFrame, is_csv: Column, scratch: Scratch, structs: Column | None = None
+) -> DataFrame:
     """Add ``is_record``, and the parallel arrays ``names`` and ``values`` of each record.
 
     Empty lines and CSV headers are no records. A CSV record takes its names from its own file's
     header, and its empty fields are null. ``values`` is null for a malformed record: one that is no
-    JSON object, or whose field count differs from its header's.
+    JSON object, or whose field count differs from its header's. ``structs`` limits which JSON
+    objects are opened.
     """
     text = F.col("line_text")
     lines = lines.withColumn("is_csv", is_csv)
@@ -78,7 +75,7 @@ def split_lines(lines: DataFrame, is_csv: Column, scratch: Scratch) -> DataFrame
         headers = scratch.materialize(headers)
     parts = F.struct(
         F.when(F.col("is_csv"), csv_fields(text)).alias("fields"),
-        F.when(~F.col("is_csv"), json_members(text)).alias("members"),
+        F.when(~F.col("is_csv"), json_members(text, structs)).alias("members"),
     )
     # The generator keeps Spark from copying the parsing into every later filter and column.
     split = lookup_join(lines, headers, "file_path", "left", spread_by=["line_text"]).select(

@@ -1,6 +1,7 @@
 """Reading landed lines against the feeds' declared schemas, setting aside what doesn't fit.
 
-Values bind to columns by name. Absent columns are null and further ones are ignored.
+Values bind to columns by name. Absent columns are null and further ones are ignored. A JSON object
+or array in a plain column is a value like any other, and so no date, time or number.
 """
 
 import logging
@@ -37,7 +38,13 @@ def split_feed_lines(lines: DataFrame, feeds: Sequence[Feed], scratch: Scratch)
     path = F.col("file_path")
     own = lines.where(is_in_version_folder(path, feeds)).withColumn("feed", feed_of(path, feeds))
     is_csv = is_in_version_folder(path, [feed for feed in feeds if feed.file_format == CSV])
-    return split_lines(own, is_csv, scratch)
+    return split_lines(own, is_csv, scratch, declared_structs(feeds))
+
+
+def declared_structs(feeds: Sequence[Feed]) -> Column:
+    """The names of the structs that a record's ``feed`` declares."""
+    structs = constant({feed.name: feed.structs for feed in feeds}, "map<string,array<string>>")
+    return structs[F.col("feed")]
 
 
 def judge_lines(lines: DataFrame, feeds: Sequence[Feed], scratch: Scratch) -> DataFrame:

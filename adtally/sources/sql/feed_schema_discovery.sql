@@ -1,5 +1,5 @@
 WITH cells AS (
-    FROM ${landed_cells}
+    FROM ${landed_cells} WHERE NOT is_object
     UNION ALL BY NAME
     SELECT file_path, trim(unnest(string_split(line_text, ',')), '"') AS name
     FROM landing_lines

@@ -1,4 +1,5 @@
 -- Every record of the landed files with its cells, which are null if it is malformed.
+-- Objects are cells too, as are their members.
 WITH lines AS (
     SELECT *, file_path LIKE '%.csv' AS is_csv,
         CASE WHEN regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",][^,]*)?)*') THEN [
@@ -12,14 +13,20 @@ WITH lines AS (
     WHERE line_text <> ''
 ), members AS (
     SELECT file_path, line_no,
-        list({name: replace(fullkey[3:], '"', ''), text: value ->> '$'}) AS cells
+        list({
+            name: replace(fullkey[3:], '"', ''), text: value ->> '$', is_object: type = 'OBJECT',
+            parent: replace(path[3:], '"', '')
+        }) AS cells
     FROM lines, json_tree(document)
-    WHERE type <> 'OBJECT' AND fullkey NOT LIKE '%[%'
+    WHERE fullkey <> '$' AND fullkey NOT LIKE '%[%'
     GROUP BY ALL
 )
 SELECT l.file_path, l.line_no,
     CASE WHEN len(l.fields) = len(h.fields) THEN
-        [{name: pair[1], text: nullif(pair[2], '')} FOR pair IN list_zip(h.fields, l.fields)]
+        [
+            {name: pair[1], text: nullif(pair[2], ''), is_object: false, parent: ''}
+            FOR pair IN list_zip(h.fields, l.fields)
+        ]
     END AS cells
 FROM lines AS l
 LEFT JOIN lines AS h ON h.file_path = l.file_path AND h.line_no = 1
