@@ -6,16 +6,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import calendar_window, local_date
-from adtally.functions.money import from_micros, minus, total
+from adtally.functions.money import MONEY, from_micros, minus, total
 from adtally.models.graph import Models
 from adtally.models.reconciliation import PLATFORM_DAY, platform_day_totals
-from adtally.operators.stacking import stack
+from adtally.operators.stacking import shared, stack
 from adtally.sources.feeds import FOREX, GOOGLE, META, SPEND_FEEDS, TIKTOK, TOTALS
 
 TOLERANCE = Decimal("0.005")
 CENT = Decimal("0.01")
 DAYS_TO_BE_ON_TIME = 1
 BRIDGE_STAGES = ("raw_amount", "deduped_amount", "local_day_amount", "usd_amount", "truth_usd")
+# Why an account's day can be off; the first that holds is its reason.
+ACCOUNT_FAULTS = {
+    "unmapped_account": "fed_rows > 0 AND listings = 0",
+    "mapped_to_other_platform": "fed_rows > 0 AND counted = 0",
+    "mapped_from_other_platform": "foreign_rows > 0",
+    "mapped_twice": "counted > 1",
+    "missing_total": "spend_truth IS NULL",
+    "missing_feed_day": "fed_rows = 0",
+    "missing_amount": "unpriced_rows > 0",
+    "amount_differs": "true",
+}
 
 
 def in_breach(tolerance: Decimal = TOLERANCE) -> Column:
@@ -49,26 +60,54 @@ def platform_summary(reconciliation: DataFrame, tolerance: Decimal = TOLERANCE)
 
 
 def account_breaches(
-    account_spend: DataFrame, totals: DataFrame, tolerance: Decimal = TOLERANCE
+    account_spend: DataFrame,
+    account_map: DataFrame,
+    totals: DataFrame,
+    tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
-    """The ad accounts and days behind the gate's breaches.
+    """The ad accounts and days that are off by more than the tolerance, each with a ``reason``.
 
-    Spend is compared under the feed that it came from, so faults of the account map play no part.
-    Totals are in whole cents, so a difference must also exceed a cent.
+    ``spend_ours`` is what the gate counts: the account's spend once for each of its map rows, under
+    that row's platform. So the differences of all accounts add up to the gate's, and
+    ``in_gate_breach`` marks those behind a breach. Outside a breach, a difference must also exceed a
+    cent, since totals are rounded. ``spend_truth`` is null where the platform gave no total.
     """
+    fed = account_spend.groupBy("spend_date", "ad_feed", "account_id").agg(
+        F.count("*").alias("fed_rows"),
+        F.count_if(F.isnull("spend_usd")).alias("unpriced_rows"),
+        total("spend_usd").alias("spend_ours"),
+    )
+    listed = account_map.selectExpr("account_id", "platform", "1 AS listings")
+    mapped = shared(fed.join(listed, "account_id", "left"))
+    account_day = [*PLATFORM_DAY, "account_id"]
     sides = [
-        account_spend.selectExpr(
-            "spend_date", "ad_feed AS platform", "account_id", "spend_usd AS spend_ours"
+        mapped.drop("platform", "spend_ours").withColumnRenamed("ad_feed", "platform"),
+        mapped.where("platform IS NOT NULL").selectExpr(
+            *account_day,
+            "spend_ours",
+            "listings AS counted",
+            "if(platform = ad_feed, 0, fed_rows) AS foreign_rows",
         ),
-        totals.selectExpr(*PLATFORM_DAY, "account_id", "spend_usd AS spend_truth"),
+        totals.selectExpr(*account_day, "spend_usd AS spend_truth"),
     ]
-    allowed = F.greatest(F.abs("spend_truth") * Decimal(str(tolerance)), F.lit(CENT))
+    counts = ("fed_rows", "unpriced_rows", "listings", "counted", "foreign_rows")
+    accounts = stack(sides).groupBy(*account_day).agg(
+        total("spend_ours").alias("spend_ours"),
+        F.sum("spend_truth").cast(MONEY).alias("spend_truth"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
+    )
+    accounts = shared(accounts.withColumn("diff", minus("spend_ours", "spend_truth")))
+    days = accounts.groupBy(*PLATFORM_DAY).agg(*[total(n).alias(n) for n in ("spend_truth", "diff")])
+    verdicts = days.select(*PLATFORM_DAY, in_breach(tolerance).alias("in_gate_breach"))
+
+    rounding = F.when(F.col("in_gate_breach"), 0).otherwise(CENT)
+    allowed = F.greatest(F.col("spend_truth") * Decimal(str(tolerance)), rounding)
+    reason = F.coalesce(*[F.when(F.expr(holds), fault) for fault, holds in ACCOUNT_FAULTS.items()])
     return (
-        stack(sides)
-        .groupBy(*PLATFORM_DAY, "account_id")
-        .agg(*[total(name).alias(name) for name in ("spend_ours", "spend_truth")])
-        .withColumn("diff", minus("spend_ours", "spend_truth"))
+        accounts.join(verdicts, PLATFORM_DAY)
         .where(F.abs("diff") > allowed)
+        .withColumn("reason", reason)
+        .select(*account_day, "spend_ours", "spend_truth", "diff", "reason", "in_gate_breach")
     )
 
 
