@@ -112,20 +112,21 @@ def tiktok_hourly_performance(
     """The report per UTC hour for TikTok's campaigns, the only ones with hourly spend."""
     hours = shared(hours.drop("account_id", "campaign_name"))
     costs = tiktok_hours_usd(hours, rates, settings.currency)
+    campaigns = hours.selectExpr("campaign_id AS first_touch_campaign_id").distinct()
+    acquired = first_touches.join(campaigns, "first_touch_campaign_id", "left_semi")
     activity = [
         conversions(events, utc_hour("event_at_utc")),
         payments(billing, utc_hour("created_at_utc")),
     ]
     facts = [
         costs.select(utc_hour("stat_hour_utc").alias("period"), "campaign_id", "spend_usd"),
-        credited_totals(stack(activity), first_touches, utc_hour("first_install_at_utc")),
+        credited_totals(stack(activity), acquired, utc_hour("first_install_at_utc")),
     ]
     return (
         stack(facts)
         .groupBy(F.col("period").alias("hour_utc"), "campaign_id")
         .agg(*summed())
         .where("hour_utc IS NOT NULL")
-        .join(hours.select("campaign_id").distinct(), "campaign_id")
         .select(
             "hour_utc",
             local_time("hour_utc", settings.zone).alias("hour_local"),

@@ -117,6 +117,8 @@ def nearest_join(
     matches = (
         timeline.withColumns({"before": last_mark(time.asc()), "after": last_mark(time.desc())})
         .where("probed")
-        .select(key, "_time", nearest.alias(name))
+        .select(key, "_time", F.lit(0).alias("_salt"), nearest.alias(name))
     )
-    return probes.join(matches, [key, "_time"], "left").select(*left.columns, name)
+    # Rows without a time match nothing, and are scattered so that a hot key's don't meet in a task.
+    probes = probes.withColumn("_salt", F.when(time.isNull(), F.hash(*left.columns)).otherwise(0))
+    return probes.join(matches, [key, "_time", "_salt"], "left").select(*left.columns, name)
