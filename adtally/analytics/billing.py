@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import MICROS_PER_HOUR, seconds_between
-from adtally.functions.money import total
+from adtally.functions.money import ratio, total
 from adtally.models.spend import with_channel
 from adtally.models.touches import acquisitions
 from adtally.operators.asof import asof_join, nearest_join
@@ -15,6 +15,7 @@ from adtally.operators.dedup import keep_first
 from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import shared
 from adtally.sources.feeds import CHARGE, INSTALL, PURCHASE, REFUND
+from adtally.storage.scratch import materialize
 
 # What can be wrong with a refund; the first that holds is its status.
 REFUND_FAULTS = {
@@ -88,6 +89,54 @@ def subscription_chains(billing: DataFrame) -> DataFrame:
     )
 
 
+def subscription_retention(
+    billing: DataFrame, first_touches: DataFrame, campaigns: DataFrame, period_days: int = 31
+) -> DataFrame:
+    """Per channel, the share of subscriptions that reach each charge number from the second.
+
+    A subscription counts towards its nth charge once n - 1 periods have passed by the last billing
+    day. Subscriptions are summed by age and charges before they are repeated for each number.
+    """
+    if period_days < 1:
+        raise ValueError("a period lasts at least a day")
+    billing = materialize(
+        billing.selectExpr(
+            "transaction_id",
+            "original_transaction_id",
+            "user_id",
+            "type",
+            "to_date(created_at_local) AS day",
+        )
+    )
+    is_root = F.col("depth") == 0
+    subscriptions = (
+        subscription_chains(billing)
+        .where("status = 'complete'")
+        .join(billing.where(F.col("type") == CHARGE), "transaction_id")
+        .groupBy("root_transaction_id")
+        .agg(
+            *[F.max(F.when(is_root, F.col(name))).alias(name) for name in ("user_id", "day")],
+            F.count("*").alias("charges"),
+        )
+    )
+    alike = F.sum("count").alias("count")
+    by_user = subscriptions.dropna().groupBy("user_id", "day", "charges").count()
+    by_campaign = by_user.join(acquisitions(first_touches), "user_id")
+    by_campaign = by_campaign.groupBy("campaign_id", "day", "charges").agg(alike)
+    due = F.expr(f"int(datediff(as_of, day) DIV {period_days:d}) + 1")
+    return (
+        with_channel(by_campaign, campaigns, "campaign_id", "channel")
+        .withColumn("as_of", billing.agg(F.max("day")).scalar())
+        .withColumn("charge_number", F.explode(F.when(due >= 2, F.sequence(F.lit(2), due))))
+        .groupBy("channel", "charge_number", "as_of")
+        .agg(
+            F.sum("count").alias("subscriptions"),
+            F.expr("sum(if(charges >= charge_number, count, 0)) AS retained"),
+        )
+        .withColumn("retention", ratio("retained", "subscriptions"))
+    )
+
+
 def compare_last_touch(
     events: DataFrame, billing: DataFrame, first_touches: DataFrame, campaigns: DataFrame
 ) -> DataFrame:

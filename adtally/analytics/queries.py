@@ -97,6 +97,13 @@ def subscription_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.subscription_chains(Models.from_parquet(spark, data_dir)["billing_clean"])
 
 
+def subscription_retention(spark: SparkSession, data_dir: str, period_days: int = 31) -> DataFrame:
+    """The share of each channel's subscriptions that reach their second, third and later charge."""
+    models = Models.from_parquet(spark, data_dir)
+    inputs = models.pick("billing_clean", "first_touch", "campaign_channel_map")
+    return billing.subscription_retention(*inputs, period_days)
+
+
 def last_touch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue would move between channels if the latest install got the credit."""
     models = Models.from_parquet(spark, data_dir)
