@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from adtally.functions.money import total
 from adtally.models.spend import LABELS
 from adtally.operators.asof import asof_join
-from adtally.operators.history import extend_with_snapshots, history_of_sightings
+from adtally.operators.history import history_of_sightings, history_of_snapshots
 
 ACCOUNT_LABELS = ("channel", "platform")
 
 
-def account_map_history(snapshots: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """The versions of every account's channel and platform, continuing ``so_far`` if given."""
-    history = extend_with_snapshots(
-        so_far, snapshots, "account_id", "snapshot_date", ACCOUNT_LABELS
-    )
+def account_map_history(snapshots: DataFrame) -> DataFrame:
+    """The versions of every account's channel and platform."""
+    history = history_of_snapshots(snapshots, "account_id", "snapshot_date", ACCOUNT_LABELS)
     return history.withColumn("is_current", F.isnull("valid_to"))
 
 

@@ -1,6 +1,7 @@
 """The command line: one command per job, for a person or an orchestrator to call.
 
-A check that finds something prints its findings and exits with status 1.
+A check that finds something counts its findings, shows the first, writes all to ``--output`` if that
+is given, and exits with status 1.
 """
 
 import argparse
@@ -16,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.graph import REPORT, Models
 from adtally.operators.assertions import CheckFailed, require_empty
-from adtally.plans import build, daily, dictionaries, erasure, ingest, refresh
-from adtally.plans.warehouse import Warehouse
-from adtally.quality import data_tests, feed_contracts, freshness, gates, integrity
+from adtally.plans import build, checks, daily, dictionaries, erasure, ingest, refresh, rollback
+from adtally.plans.warehouse import LIVE, Warehouse
+from adtally.quality import data_tests, feed_contracts, freshness, gates, integrity, model_contracts
 from adtally.session import open_session
-from adtally.settings import DEFAULTS, Settings
+from adtally.settings import Settings
+from adtally.sources.feeds import FEEDS_BY_NAME
 from adtally.sources.landing import scan_account_map
 from adtally.sources.lines import read_lines
-from adtally.storage.scratch import Scratch
+from adtally.storage.scratch import Scratch, materialize
 from adtally.streaming import attribution, spend
 from adtally.streaming.landing import start_ingest
 from adtally.streaming.runner import DRAIN, Pace
@@ -49,9 +51,17 @@ ARGUMENTS = {
     "table": {"choices": LIVE_TABLES},
     "query": {"help": "name of a function in one of the queries modules"},
     "data_dir": {"help": "folder with one <table>.parquet per input table"},
-    "--output": {"help": "new folder to write the result to, instead of showing it"},
-    "--zone": {"default": DEFAULTS.zone, "help": "time zone of the reporting days"},
-    "--currency": {"default": DEFAULTS.currency, "help": "currency in which the rates are quoted"},
+    "feeds": {"nargs": "+", "choices": FEEDS_BY_NAME},
+    "--output": {"help": "new folder to write the whole result, or all findings, to"},
+    "--zone": {"help": "time zone of the reporting days (default: as last built, or New York)"},
+    "--currency": {"help": "currency in which the rates are quoted (default: as last built, or USD)"},
+    "--multi-line": {
+        "nargs": "+",
+        "default": (),
+        "choices": FEEDS_BY_NAME,
+        "help": "CSV feeds whose text may hold line breaks",
+    },
+    "--since": {"type": date.fromisoformat, "help": "first load date to look at (default: all)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the check (default: now)"},
     "--deadline": {"type": datetime.fromisoformat, "required": True, "help": "last load time"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "first day of the range"},
@@ -77,26 +87,36 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command("build", "landing", "account_map", "warehouse", "--zone", "--currency", "--as-of")
+@command(
+    "build", "landing", "account_map", "warehouse", "--zone", "--currency", "--as-of", "--multi-line"
+)
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the raw history, all models and their checks from a clean landing zone."""
-    warehouse = Warehouse(spark, args.warehouse, Settings(args.zone, args.currency))
-    build.build_from_landing(warehouse, args.landing, args.account_map, _as_of(args))
+    warehouse = _with_settings(spark, args)
+    build.build_from_landing(warehouse, args.landing, args.account_map, _as_of(args), args.multi_line)
 
 
-@command("daily-run", "landing", "warehouse", "--as-of")
+@command("daily-run", "landing", "warehouse", "--zone", "--currency", "--as-of", "--output")
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
-    """Take in the newly landed files and bring the models and checks up to date."""
-    daily.daily_run(Warehouse(spark, args.warehouse), args.landing, _as_of(args))
+    """Take in the newly landed files, update the models, and then fail if there was a problem."""
+    warehouse = _with_settings(spark, args)
+    daily.daily_run(warehouse, args.landing, _as_of(args))
+    checks.require_no_problems(warehouse)
 
 
-@command("stage", "landing", "warehouse")
+@command("stage", "landing", "warehouse", "--since")
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Only append the newly landed files to the raw tables and the quarantine."""
-    ingest.ingest_landing_zone(Warehouse(spark, args.warehouse), args.landing)
+    ingest.ingest_landing_zone(Warehouse(spark, args.warehouse), args.landing, args.since)
 
 
-@command("load-map", "account_map", "warehouse")
+@command("roll-back", "warehouse", "feeds", "--start", "--end")
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw the feeds' loads of a range of load dates, so that older rows win again."""
+    rollback.withdraw_loads(Warehouse(spark, args.warehouse), args.feeds, args.start, args.end)
+
+
+@command("load-map", "account_map", "warehouse", "--output")
 def _load_map(spark: SparkSession, args: Namespace) -> None:
     """Store the account map, and fail if it breaks a rule."""
     account_map = scan_account_map(spark, args.account_map)
@@ -132,21 +152,21 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erasure.erase_users(Warehouse(spark, args.warehouse), requests, args.keep_since)
 
 
-@command("freshness", "warehouse", "--as-of")
+@command("freshness", "warehouse", "--as-of", "--output")
 def _freshness(spark: SparkSession, args: Namespace) -> None:
     """Fail if a feed has stalled."""
     sources = _for_reading(spark, args).sources()
     freshness.require_fresh(freshness.source_freshness(sources, _as_of(args)))
 
 
-@command("test", "warehouse", "tests")
+@command("test", "warehouse", "tests", "--output")
 def _test(spark: SparkSession, args: Namespace) -> None:
     """Run the data tests on the stored models, and fail if one does."""
     warehouse = _for_reading(spark, args)
     data_tests.require_passed(data_tests.run_data_tests(warehouse, args.tests))
 
 
-@command("gate", "warehouse", "--tolerance", "--strict")
+@command("gate", "warehouse", "--tolerance", "--strict", "--output")
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Fail if modelled spend is too far from a platform's total on any day."""
     find = gates.strict_breaches if args.strict else gates.breaches
@@ -154,7 +174,7 @@ def _gate(spark: SparkSession, args: Namespace) -> None:
     require_empty(find(reconciliation, args.tolerance), "spend reconciliation")
 
 
-@command("check-totals", "warehouse")
+@command("check-totals", "warehouse", "--output")
 def _check_totals(spark: SparkSession, args: Namespace) -> None:
     """Fail if the report's totals differ from those of its inputs."""
     warehouse = _for_reading(spark, args)
@@ -162,7 +182,14 @@ def _check_totals(spark: SparkSession, args: Namespace) -> None:
     data_tests.require_passed(integrity.compare_totals(*tables), "report totals")
 
 
-@command("check-files", "landing")
+@command("check-models", "warehouse", "--output")
+def _check_models(spark: SparkSession, args: Namespace) -> None:
+    """Fail if a stored model breaks its contract."""
+    verdicts = model_contracts.model_violations(_for_reading(spark, args))
+    require_empty(verdicts.where("violations > 0"), "model contracts")
+
+
+@command("check-files", "landing", "--output")
 def _check_files(spark: SparkSession, args: Namespace) -> None:
     """Fail if a landed file breaks the contract of its feed and version."""
     scratch = Scratch(spark, "feed-check")
@@ -180,7 +207,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the raw tables of a built warehouse."""
     warehouse = _for_reading(spark, args)
-    state_dir = f"{warehouse.folder.path}/live/{args.table}"
+    state_dir = f"{warehouse.folder.path}/{LIVE}/{args.table}"
     table = LIVE_TABLES[args.table](spark, state_dir, warehouse, warehouse.settings)
     folders = {feed.name: warehouse.source(feed.name).path for feed in table.feeds}
     table.start(folders, _pace(args)).awaitTermination()
@@ -211,6 +238,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _with_settings(spark: SparkSession, args: Namespace) -> Warehouse:
+    last = Warehouse(spark, args.warehouse).settings
+    settings = Settings(args.zone or last.zone, args.currency or last.currency)
+    return Warehouse(spark, args.warehouse, settings)
+
+
 def _for_reading(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, recover=False)
 
@@ -239,7 +272,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.run(open_session(), args)
     except CheckFailed as failure:
-        print(failure)
-        failure.findings.show(ROWS_SHOWN, truncate=False)
+        findings = materialize(failure.findings)
+        print(f"{failure} with {findings.count()} findings")
+        findings.show(ROWS_SHOWN, truncate=False)
+        if args.output:
+            findings.write.parquet(args.output)
         return 1
     return 0

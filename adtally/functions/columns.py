@@ -19,6 +19,6 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def constant(value: Mapping, data_type: str) -> Column:
+def constant(value: Mapping | list, data_type: str) -> Column:
     """A nested Python value as one literal of the given Spark type."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

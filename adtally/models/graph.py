@@ -32,7 +32,7 @@ class Model:
         layer: Where it is published.
         inputs: The sources and models that ``transform`` takes, in order.
         setting: The field of :class:`Settings` that ``transform`` takes after them, if any.
-        layout: How its stored rows are arranged.
+        layout: How its stored rows are arranged; for most, by their day of spend.
         precedence: For a clean feed, which version of a record counts.
     """
 
@@ -40,7 +40,7 @@ class Model:
     layer: str
     inputs: tuple[str, ...]
     setting: str | None = None
-    layout: Layout = ONE_FOLDER
+    layout: Layout = Layout("spend_date")
     precedence: Precedence | None = None
 
     @property
@@ -78,22 +78,23 @@ _IN_BUILD_ORDER = (
         layout=Layout("transaction_date", day_of="created_at_local", cluster_by=("user_id",)),
         precedence=prep.BILLING_VERSIONS,
     ),
-    Model(
-        prep.meta_spend_clean,
-        PREP,
-        (feeds.META.name,),
-        layout=Layout("spend_date", split_days=False),
-        precedence=prep.META_VERSIONS,
-    ),
+    Model(prep.meta_spend_clean, PREP, (feeds.META.name,), precedence=prep.META_VERSIONS),
     Model(prep.google_spend_clean, PREP, (feeds.GOOGLE.name,), precedence=prep.GOOGLE_VERSIONS),
     Model(
         prep.tiktok_spend_clean,
         PREP,
         (feeds.TIKTOK.name,),
         setting="zone",
+        layout=Layout("spend_date", day_of="stat_hour_local"),
         precedence=prep.TIKTOK_VERSIONS,
     ),
-    Model(prep.forex_rates_clean, PREP, (feeds.FOREX.name,), precedence=prep.RATE_VERSIONS),
+    Model(
+        prep.forex_rates_clean,
+        PREP,
+        (feeds.FOREX.name,),
+        layout=Layout("rate_date"),
+        precedence=prep.RATE_VERSIONS,
+    ),
     Model(prep.platform_totals_clean, PREP, (feeds.TOTALS.name,), precedence=prep.TOTALS_VERSIONS),
     Model(prep.tiktok_spend_daily, PREP, ("tiktok_spend_clean",)),
     Model(
@@ -112,11 +113,21 @@ _IN_BUILD_ORDER = (
         spend.spend_daily,
         INTERMEDIATE,
         (*PLATFORM_SPEND, feeds.ACCOUNT_MAP),
-        layout=Layout("spend_date", cluster_by=("campaign_id",), split_days=False),
+        layout=Layout("spend_date", cluster_by=("campaign_id",)),
+    ),
+    Model(
+        attribution.events_daily,
+        INTERMEDIATE,
+        ("events_clean", "first_touch"),
+        layout=Layout("event_date"),
     ),
-    Model(attribution.events_daily, INTERMEDIATE, ("events_clean", "first_touch")),
-    Model(attribution.revenue_daily, INTERMEDIATE, ("billing_clean", "first_touch")),
-    Model(spend.campaign_channel_map, INTERMEDIATE, ("spend_daily",)),
+    Model(
+        attribution.revenue_daily,
+        INTERMEDIATE,
+        ("billing_clean", "first_touch"),
+        layout=Layout("transaction_date"),
+    ),
+    Model(spend.campaign_channel_map, INTERMEDIATE, ("spend_daily",), layout=ONE_FOLDER),
     Model(
         reconciliation.spend_reconciliation, INTERMEDIATE, ("spend_daily", "platform_totals_clean")
     ),
@@ -124,7 +135,7 @@ _IN_BUILD_ORDER = (
         report.marketing_performance_daily,
         MART,
         ("spend_daily", "events_daily", "revenue_daily", "campaign_channel_map"),
-        layout=Layout("date", cluster_by=("campaign_id",), split_days=False),
+        layout=Layout("date", cluster_by=("campaign_id",)),
     ),
 )
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}
@@ -209,6 +220,12 @@ class Models:
         self._composed[name] = shared(self.for_storage(name))
         return self
 
+    def sharing_all(self) -> Self:
+        """Let one plan use every model, while each feed is ranked once."""
+        for name in MODELS:
+            self.share(name)
+        return self
+
     @cached_property
     def report_inputs(self) -> report.ReportInputs:
         """The inputs of the lazy report. A plan that uses them beside it does their work once."""

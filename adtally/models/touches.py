@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.changes import added, changes_between
+from adtally.operators.changes import changes_between
 from adtally.operators.dedup import keep_first
-from adtally.operators.joins import narrowed, with_keys, without_keys
+from adtally.operators.joins import with_keys
 from adtally.operators.stacking import stack
 from adtally.sources.feeds import INSTALL
 
@@ -16,20 +16,15 @@ def first_touch(events: DataFrame) -> DataFrame:
 
 
 def first_touch_changes(
-    stored: DataFrame, event_changes: DataFrame, events_after: DataFrame
+    standing: DataFrame, undecided: DataFrame, new_events: DataFrame, other_events: DataFrame
 ) -> DataFrame:
-    """The signed changes to a stored first-touch table that follow from changes to clean events.
+    """The signed changes to stored first touches when clean events change.
 
-    A new install only has to be compared with the stored one. A user's other installs are looked up
-    in ``events_after`` only if the stored one is itself among the changed events.
+    A ``standing`` one, of a user with a new install, only has to be compared with that. One whose
+    own install has changed is ``undecided``, and its user's installs are sought in ``other_events``.
     """
-    user, install = ["user_id"], ["install_event_id"]
-    changed = event_changes.selectExpr("event_id AS install_event_id")
-    new_installs = _installs(added(event_changes))
-    standing = without_keys(narrowed(stored, new_installs, user), changed, install)
-    undecided = with_keys(stored, changed, install)
-    chosen_anew = with_keys(first_touch(narrowed(events_after, undecided, user)), undecided, user)
-    winners = _earliest(stack([standing, new_installs, chosen_anew]))
+    earlier_rivals = with_keys(_installs(other_events), undecided, ["user_id"])
+    winners = _earliest(stack([standing, _installs(new_events), earlier_rivals]))
     return changes_between(stack([standing, undecided]), winners)
 
 

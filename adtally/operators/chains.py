@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import fits_broadcast, lookup_join, narrowed
+from adtally.operators.joins import fits_broadcast, lookup_join, with_keys
 from adtally.operators.stacking import stack
 from adtally.storage.scratch import Scratch
 
@@ -56,7 +56,7 @@ def _leap(walks: DataFrame, everyone: DataFrame) -> DataFrame:
     )
     if fits_broadcast(walks.select("ancestor")) and not fits_broadcast(onward):
         # Late passes have few walks left, and should not shuffle all nodes for them.
-        onward = narrowed(onward, walks, ["ancestor"])
+        onward = with_keys(onward, F.broadcast(walks.select("ancestor")), ["ancestor"])
     return lookup_join(walks, onward, "ancestor", "left", spread_by=["node"]).selectExpr(
         "node",
         "onward.ancestor AS ancestor",

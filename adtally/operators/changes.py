@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.dedup import Precedence, place_within
-from adtally.operators.joins import narrowed, null_safe_join, without_keys
+from adtally.operators.joins import with_keys, without_keys
 
 SIGN = "sign"
 ADDED, RETRACTED = 1, -1
@@ -43,7 +43,7 @@ def upsert_changes(stored: DataFrame, incoming: DataFrame, precedence: Precedenc
     A new key is added. A stored row gives way only to a version that outranks it, so old loads and
     replays change nothing.
     """
-    rivals = narrowed(stored, incoming, precedence.key)
+    rivals = with_keys(stored, incoming, precedence.key)
     place = place_within(precedence.key, [*precedence.order(incoming.columns), SIGN])
     return (
         signed(incoming, ADDED)
@@ -54,27 +54,6 @@ def upsert_changes(stored: DataFrame, incoming: DataFrame, precedence: Precedenc
     )
 
 
-def running_total_changes(totals: DataFrame, deltas: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes that add one row of non-null amounts per key to a table of totals.
-
-    A key whose totals all come to zero loses its row.
-    """
-    amounts = {name: kind for name, kind in deltas.dtypes if name not in key}
-    sums = [
-        f"CAST(`{name}` + coalesce(old.`{name}`, 0) AS {kind}) AS `{name}`"
-        for name, kind in amounts.items()
-    ]
-    any_amount = " OR ".join(f"`{name}` != 0" for name in amounts)
-    stored = totals.select(*key, F.struct(*amounts).alias("old"))
-    versions = F.expr(f"map({RETRACTED}, old, {ADDED}, struct({', '.join(sums)}))")
-    return (
-        null_safe_join(deltas.where(any_amount), stored, key, "left")
-        .select(*key, F.explode(versions).alias(SIGN, "amounts"))
-        .select(*key, "amounts.*", SIGN)
-        .where(any_amount)
-    )
-
-
 def with_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table's rows after the changes."""
     return without_keys(stored, changes, key).unionByName(added(changes))

@@ -32,24 +32,13 @@ def history_of_sightings(
     )
 
 
-def extend_with_snapshots(
-    history: DataFrame | None, snapshots: DataFrame, key: str, day: str, attributes: Sequence[str]
+def history_of_snapshots(
+    snapshots: DataFrame, key: str, day: str, attributes: Sequence[str]
 ) -> DataFrame:
-    """Continue a history, or start one, from full snapshots.
-
-    A snapshot closes the versions that it changes or no longer lists, and opens new ones. Those
-    dated up to the history's last change count as applied, so applying one twice changes nothing.
-    """
-    if history is not None:
-        last_change = history.agg(F.max(F.greatest("valid_from", "valid_to"))).scalar()
-        snapshots = snapshots.where(F.coalesce(F.col(day) > last_change, F.lit(True)))
+    """A key's versions in full snapshots. One ends with the first that changes or omits it."""
     days = snapshots.select(day).distinct().agg(F.sort_array(F.collect_list(day))).scalar()
     next_day = F.get(days, F.array_position(days, F.col("valid_from")).cast("int"))
     stretches = _one_per_day(snapshots, key, day, attributes).withColumn("valid_to", next_day)
-    if history is not None:
-        known = history.select(*stretches.columns)
-        ended = known.withColumn("valid_to", F.coalesce("valid_to", F.get(days, 0)))
-        stretches = stretches.unionByName(ended)
     return _join_adjacent(stretches, key, attributes)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from adtally.concurrency import job_pool
 from adtally.models.graph import MODELS, RANKING_COLUMNS, REPORT, Model, downstream_of
-from adtally.plans.checks import record_data_tests, record_freshness
+from adtally.plans.checks import finish_run, record_freshness
 from adtally.plans.ingest import import_history
 from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import ACCOUNT_MAP, FEEDS_BY_NAME
@@ -27,23 +27,29 @@ class RunResult:
 
 
 def build_from_landing(
-    warehouse: Warehouse, landing_root: str, account_map_path: str, as_of: datetime
+    warehouse: Warehouse,
+    landing_root: str,
+    account_map_path: str,
+    as_of: datetime,
+    multi_line: Collection[str] = (),
 ) -> RunResult:
     """Run the whole build: raw history, freshness, all models and the data tests.
 
     The files are scanned strictly. For a landing zone with dirty files, use the daily run, which
-    quarantines bad lines and builds everything when the warehouse is empty.
+    quarantines bad lines and builds everything when the warehouse is empty. ``multi_line`` names
+    the CSV feeds whose text may hold line breaks.
     """
     spark = warehouse.spark
     warehouse.source(ACCOUNT_MAP).overwrite(scan_account_map(spark, account_map_path))
-    landed = Sources(lambda name: scan_feed(spark, landing_root, FEEDS_BY_NAME[name]))
+
+    def scan(name: str) -> DataFrame:
+        return scan_feed(spark, landing_root, FEEDS_BY_NAME[name], multi_line=name in multi_line)
+
     with warehouse.building(in_full=True):
-        sources = import_history(warehouse, landed)
-        stale_feeds = record_freshness(warehouse, sources, as_of)
+        sources = import_history(warehouse, Sources(scan))
+        record_freshness(warehouse, as_of)
         built = build_models(warehouse, sources)
-        mark_files_modelled(warehouse)
-    failed_tests = record_data_tests(warehouse, sources.replacing(built))
-    return RunResult(built[REPORT], stale_feeds + failed_tests)
+    return RunResult(built[REPORT], finish_run(warehouse, sources.replacing(built)))
 
 
 def build_models(
@@ -72,7 +78,7 @@ def build_models(
 
     def build(model: Model) -> DataFrame:
         table = warehouse.model(model.name)
-        table.overwrite(compute(model))
+        table.recompute(compute(model))
         return model.publish(table.read())
 
     with job_pool(warehouse.spark) as start:
@@ -89,8 +95,3 @@ def rebuild(
     names = [name for name in downstream_of(selection) if warehouse.model(name).exists()]
     with warehouse.building(in_full=False):
         return build_models(warehouse, sources, names)
-
-
-def mark_files_modelled(warehouse: Warehouse) -> None:
-    """Note that the stored models reflect every ingested file."""
-    warehouse.modelled_files().overwrite(warehouse.ingested_files().read().select("data_source"))

@@ -1,40 +1,124 @@
-"""Storing the verdicts of a run's checks and turning the bad ones into messages."""
+"""The end of a run: storing every check's findings, and one list of the problems among them."""
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adtally.concurrency import side_by_side
 from adtally.models.graph import ModelLookup
+from adtally.operators.assertions import require_empty
+from adtally.operators.stacking import stack, stack_labelled
 from adtally.plans.warehouse import CHECKS, Warehouse
 from adtally.quality.data_tests import run_data_tests
 from adtally.quality.freshness import source_freshness
 from adtally.quality.gates import breaches
-from adtally.sources.tables import Sources
+from adtally.quality.model_contracts import model_violations
+from adtally.sources.feeds import FEEDS
+from adtally.sources.landing import feed_of
+from adtally.sources.records import MALFORMED, MISTYPED
+from adtally.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_MESSAGES = {
+    "load": "feed {subject} had {occurrences} {problem} lines",
+    "feed_contract": "feed {subject} broke its contract {occurrences} times ({problem})",
+    "model_contract": "model {subject} broke its contract {occurrences} times ({problem})",
+    "freshness": "feed {subject} is stale ({problem})",
+    "test": "test {subject} failed {occurrences} times",
+}
 
-def record_freshness(warehouse: Warehouse, sources: Sources, as_of: datetime) -> list[str]:
-    """Store each feed's freshness, and name the feeds that are behind."""
-    verdicts = source_freshness(sources, as_of)
-    return _record(warehouse, "source_freshness", verdicts, "feed {feed} is stale ({status})")
 
+def alerts(warehouse: Warehouse) -> Table:
+    """The last run's problems: ``kind``, ``subject``, ``problem`` and ``occurrences``."""
+    return warehouse.table(CHECKS, "alerts")
 
-def record_data_tests(warehouse: Warehouse, tables: ModelLookup) -> list[str]:
-    """Store the tests' verdicts and the reconciliation's breaches, and name the failed tests."""
-    breached_days = breaches(tables["spend_reconciliation"])
-    warehouse.table(CHECKS, "reconciliation_breaches").overwrite(breached_days)
-    message = "test {test_name} failed {failures} times"
-    return _record(warehouse, "data_tests", run_data_tests(tables), message)
 
+def require_no_problems(warehouse: Warehouse) -> None:
+    """Raise ``CheckFailed`` if the last run had any problem but a freshness warning."""
+    require_empty(alerts(warehouse).read().where("kind != 'freshness' OR problem != 'warn'"), "run")
 
-def _record(warehouse: Warehouse, name: str, verdicts: DataFrame, message: str) -> list[str]:
-    """``verdicts`` has one row per feed or test."""
-    table = warehouse.table(CHECKS, name)
-    table.overwrite(verdicts)
-    bad = table.read().where("status != 'pass'").collect()
-    problems = sorted(message.format(**verdict.asDict()) for verdict in bad)
+
+def record_freshness(warehouse: Warehouse, as_of: datetime) -> None:
+    """Store the freshness of each feed's raw history."""
+    verdicts = source_freshness(warehouse.sources(), as_of)
+    warehouse.table(CHECKS, "source_freshness").overwrite(verdicts)
+
+
+def finish_run(warehouse: Warehouse, tables: ModelLookup) -> list[str]:
+    """Check the models, store the findings and the alerts, and return a message for each alert.
+
+    Problems of files are those of this run's files. A run that found none repeats the last run's.
+    """
+    findings = {
+        "reconciliation_breaches": breaches(tables["spend_reconciliation"]),
+        "data_tests": run_data_tests(tables),
+        "model_contracts": model_violations(tables),
+    }
+    side_by_side(
+        warehouse.spark, lambda name: warehouse.table(CHECKS, name).overwrite(findings[name]), findings
+    )
+    alerts(warehouse).overwrite(_problems(warehouse))
+    mark_files_modelled(warehouse)
+    # Feeds, models, tests and their rules bound this list.
+    found = alerts(warehouse).read().collect()
+    problems = sorted(_MESSAGES[alert.kind].format(**alert.asDict()) for alert in found)
     for problem in problems:
         log.warning(problem)
     return problems
+
+
+def unmodelled(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Those of the files that no finished run has taken in."""
+    if not warehouse.modelled_files().exists():
+        return files
+    return files.join(warehouse.modelled_files().read(), "data_source", "left_anti")
+
+
+def mark_files_modelled(warehouse: Warehouse) -> None:
+    """Note that the stored models and alerts reflect every file that has been seen."""
+    warehouse.modelled_files().overwrite(_files_by_run(warehouse))
+
+
+def _files_by_run(warehouse: Warehouse) -> DataFrame:
+    """Every file that has been seen, with the run that took it in or is now doing so."""
+    ledgers = [warehouse.ingested_files(), warehouse.ignored_files()]
+    files = stack(table.read().select("data_source") for table in ledgers if table.exists())
+    if not warehouse.modelled_files().exists():
+        return files.withColumn("run", F.lit(1))
+    earlier = warehouse.modelled_files().read()
+    this_run = earlier.selectExpr("coalesce(max(run), 0) + 1").first()[0]
+    return stack([earlier, unmodelled(warehouse, files).withColumn("run", F.lit(this_run))])
+
+
+def _problems(warehouse: Warehouse) -> DataFrame:
+    files = _files_by_run(warehouse)
+    latest = files.where(F.col("run") == files.agg(F.max("run")).scalar())
+
+    def of_latest_files(table: Table) -> DataFrame:
+        return table.read().join(latest, "data_source", "left_semi")
+
+    def stored(name: str) -> DataFrame:
+        return warehouse.table(CHECKS, name).read()
+
+    loads = of_latest_files(warehouse.ingested_files())
+    stale = stored("source_freshness").where("status != 'pass'")
+    found = {
+        "load": loads.unpivot("feed", [MALFORMED, MISTYPED], "problem", "lines"),
+        "model_contract": stored("model_contracts").select("model", "rule", "violations"),
+        "freshness": stale.select("feed", "status", F.lit(1)),
+        "test": stored("data_tests").select("test_name", "status", "failures"),
+    }
+    if warehouse.feed_violations().exists():
+        broken = stack(map(of_latest_files, [warehouse.feed_violations(), warehouse.ignored_files()]))
+        feed = feed_of(F.col("data_source"), FEEDS)
+        found["feed_contract"] = broken.where(F.col("rule") != MALFORMED).select(feed, "rule", "violations")
+    named = {kind: rows.toDF("subject", "problem", "count") for kind, rows in found.items()}
+    return (
+        stack_labelled("kind", named)
+        .groupBy("kind", "subject", "problem")
+        .agg(F.sum("count").alias("occurrences"))
+        .where("occurrences > 0")
+    )

@@ -5,20 +5,21 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from adtally.concurrency import side_by_side
-from adtally.models.graph import MODELS, REPORT
-from adtally.plans.build import RunResult, build_models, mark_files_modelled
-from adtally.plans.checks import record_data_tests, record_freshness
+from adtally.models.graph import CLEAN_MODEL_OF, MODELS, REPORT
+from adtally.plans.build import RunResult, build_models
+from adtally.plans.checks import finish_run, record_freshness, unmodelled
 from adtally.plans.ingest import ingest_landing_zone
-from adtally.plans.upserts import merge_first_touch, upsert_feed
+from adtally.plans.rollback import finish_withdrawal
+from adtally.plans.upkeep import recompute_changed_days
+from adtally.plans.upserts import upsert_feed
 from adtally.plans.warehouse import Warehouse
-from adtally.sources.feeds import EVENTS, USER_FEEDS, Feed
+from adtally.sources.feeds import FEEDS, Feed, independent_groups
 from adtally.storage.scratch import Scratch
 
-USER_LEVEL_MODELS = ("events_clean", "billing_clean", "first_touch")
-
 
 def daily_run(warehouse: Warehouse, landing_root: str, as_of: datetime) -> RunResult:
     """Ingest the new files of the landing zone, then :func:`catch_up`."""
+    finish_withdrawal(warehouse)
     ingest_landing_zone(warehouse, landing_root)
     return catch_up(warehouse, as_of)
 
@@ -26,32 +27,31 @@ def daily_run(warehouse: Warehouse, landing_root: str, as_of: datetime) -> RunRe
 def catch_up(warehouse: Warehouse, as_of: datetime) -> RunResult:
     """Make the stored models and checks reflect the whole raw history.
 
-    The large user-level models take in only the new loads. The campaign-level ones are rebuilt for
-    all days, because one late install or one new campaign name can change any day of the past. The
-    first run builds everything, as does one with other settings or after a stopped build.
+    Only the new loads are merged, and only the days that they affect are recomputed, however old
+    those are. The first run builds everything, as does one with other settings or after a stopped
+    build.
     """
-    sources = warehouse.sources()
-    stale_feeds = record_freshness(warehouse, sources, as_of)
+    record_freshness(warehouse, as_of)
     if warehouse.is_fully_built():
-        side_by_side(warehouse.spark, lambda feed: _merge_new_loads(warehouse, feed), USER_FEEDS)
-        mark_files_modelled(warehouse)
-        models = {name: MODELS[name].publish(warehouse[name]) for name in USER_LEVEL_MODELS}
-        models |= build_models(warehouse, sources, MODELS.keys() - models.keys())
+        merge_new_loads(warehouse)
+        models = {name: model.publish(warehouse[name]) for name, model in MODELS.items()}
     else:
         with warehouse.building(in_full=True):
-            models = build_models(warehouse, sources)
-            mark_files_modelled(warehouse)
-    failed_tests = record_data_tests(warehouse, sources.replacing(models))
-    return RunResult(models[REPORT], stale_feeds + failed_tests)
-
-
-def _merge_new_loads(warehouse: Warehouse, feed: Feed) -> None:
-    files = warehouse.ingested_files().read().where(F.col("feed") == feed.name)
-    new_files = files.join(warehouse.modelled_files().read(), "data_source", "left_anti")
-    history = warehouse.source(feed.name)
-    if days := history.days_of(new_files):
-        with Scratch(warehouse.spark, "merge") as scratch:
-            if feed is EVENTS:
-                merge_first_touch(warehouse, history.read(days), scratch)
-            else:
+            models = build_models(warehouse, warehouse.sources())
+    return RunResult(models[REPORT], finish_run(warehouse, warehouse.sources().replacing(models)))
+
+
+def merge_new_loads(warehouse: Warehouse) -> None:
+    """Carry the files that no finished run has taken in through whichever models are stored."""
+
+    def merge(feeds: list[Feed]) -> None:
+        for feed in feeds:
+            history = warehouse.source(feed.name)
+            if days := history.days_of(new_files.where(F.col("feed") == feed.name)):
                 upsert_feed(warehouse, feed, history.read(days), scratch)
+
+    kept = [feed for feed in FEEDS if warehouse.model(CLEAN_MODEL_OF[feed.name].name).exists()]
+    with Scratch(warehouse.spark, "merge") as scratch:
+        new_files = scratch.materialize(unmodelled(warehouse, warehouse.ingested_files().read()))
+        side_by_side(warehouse.spark, merge, independent_groups(kept))
+    recompute_changed_days(warehouse)

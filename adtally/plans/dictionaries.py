@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from adtally.analytics import labels
 from adtally.operators.assertions import require_empty
+from adtally.plans.upkeep import adopt
 from adtally.plans.warehouse import DICTIONARY, Warehouse
 from adtally.quality.data_tests import account_map_faults
 from adtally.sources.feeds import ACCOUNT_MAP
+from adtally.storage.table import Layout
 
 
 def load_account_map(
@@ -16,7 +18,7 @@ def load_account_map(
 
     With ``strict``, any fault raises ``CheckFailed`` once the map is stored.
     """
-    warehouse.source(ACCOUNT_MAP).overwrite(account_map)
+    adopt(warehouse, ACCOUNT_MAP, account_map)
     faults = account_map_faults(warehouse[ACCOUNT_MAP])
     if strict:
         require_empty(faults, "account map")
@@ -24,9 +26,14 @@ def load_account_map(
 
 
 def apply_map_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Continue the stored account history with the next snapshots by date, and return it."""
+    """Store each snapshot under its day, and return the account history that all of them give.
+
+    Snapshots may come in any order. One that comes again replaces the earlier copy of its day.
+    """
+    stored = warehouse.table(DICTIONARY, "account_map_snapshots", Layout("snapshot_date"))
+    stored.replace_days(snapshots, stored.days_of(snapshots))
     table = warehouse.table(DICTIONARY, "account_map_history")
-    table.overwrite(labels.account_map_history(snapshots, table.read() if table.exists() else None))
+    table.overwrite(labels.account_map_history(stored.read()))
     return table.read()
 
 

@@ -1,37 +1,57 @@
-"""Deletion requests and the retention limit, applied to the raw history and the models."""
+"""Deletion requests and the retention limit, applied to everything that a warehouse stores.
 
+Erased users are remembered, so no later load brings them back. What an audit needs is counted and
+stored before anything is rewritten, and a restart after a stop goes on from those counts.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.concurrency import side_by_side
 from adtally.models.attribution import COUNTS
-from adtally.models.graph import ModelLookup
+from adtally.models.graph import CLEAN_MODEL_OF
 from adtally.models.metrics import summed
-from adtally.operators.joins import LookupKind, lookup_join
-from adtally.operators.stacking import stack
+from adtally.operators.joins import without_keys
+from adtally.operators.stacking import stack, stack_labelled
+from adtally.plans.barring import DIGEST, BarredUsers, with_digest
 from adtally.plans.build import rebuild
+from adtally.plans.upkeep import adopt, recompute_changed_days
+from adtally.plans.upserts import CREDITED, withdraw_winners
 from adtally.plans.warehouse import CHECKS, Warehouse
-from adtally.sources.feeds import USER_FEEDS, Feed
+from adtally.sources.feeds import EVENTS, USER_FEEDS, Feed
+from adtally.sources.landing import feed_of
 from adtally.sources.tables import Sources
 from adtally.storage.scratch import Scratch
 
-AUDIT_COUNTS = ("rows_before", "rows_erased", "rows_expired", "rows_after")
+USER_LEVEL_MODELS = ("events_clean", "billing_clean", "first_touch")
 LOSSES = (*COUNTS, "net_revenue")
 
+_ERASING_NOTE = "erasing.json"
+_BY_FILE = "erasure_by_file"
+_FILE_COUNTS = ("rows_before", "rows_after_erasure", "rows_after_load", "rows_blocked")
+
 
 def erase_users(warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None) -> None:
-    """Erase from the raw history, the quarantine and the stored models.
+    """Erase from the raw history, the quarantine, the stored models and the live tables.
 
-    The landing zone and the state folders of live tables are not touched.
+    Live tables must be stopped meanwhile. The landing zone is not touched.
     """
-    erase_from_feeds(warehouse, requests, keep_since)
-    erase_from_quarantine(warehouse, requests, keep_since)
-    if warehouse.model("events_daily").exists() and warehouse.model("revenue_daily").exists():
-        erase_from_models(warehouse, warehouse.sources())
-    else:
-        rebuild(warehouse, warehouse.sources(), [feed.name for feed in USER_FEEDS])
+    with _erasing(warehouse) as journal:
+        barred = BarredUsers.requested(requests).remembered_in(warehouse)
+        before = journal.as_first_found("files", _rows_by_file(warehouse, "rows_before"))
+        _erase_from_feeds(warehouse, barred, keep_since, journal)
+        if (quarantine := warehouse.quarantine()).exists():
+            quarantine.overwrite(barred.unnamed_in(quarantine.read().where(~_expired(keep_since))))
+        _erase_from_models(warehouse, warehouse.sources(), journal)
+        for state in warehouse.live_states():
+            _erase_from_live_table(state, warehouse, barred.remembered_in(state), keep_since)
+        counts = [before, _rows_by_file(warehouse, "rows_after_erasure")]
+        warehouse.table(CHECKS, _BY_FILE).overwrite(_tally(counts, "table_name", "data_source"))
 
 
 def erase_from_feeds(
@@ -42,105 +62,148 @@ def erase_from_feeds(
     Only the load dates that lose a row are rewritten. Returns the audit, one row per feed and load
     date, in which ``rows_after`` is counted in the rewritten table.
     """
-    audit = warehouse.table(CHECKS, "erasure_audit")
-    with Scratch(warehouse.spark, "erasure") as scratch:
-        counts = side_by_side(
-            warehouse.spark,
-            lambda feed: _erase(warehouse, feed, requests, keep_since, scratch),
-            USER_FEEDS,
-        )
-        audit.overwrite(_tally(stack(counts), "feed", "load_date"))
+    with _erasing(warehouse) as journal:
+        barred = BarredUsers.requested(requests).remembered_in(warehouse)
+        return _erase_from_feeds(warehouse, barred, keep_since, journal)
+
+
+def erase_from_models(warehouse: Warehouse, remaining: Sources) -> DataFrame | None:
+    """Rebuild the stored models from the remaining rows; return what each campaign-day lost, if the
+    daily totals are stored.
+
+    Filtering the models would not do: erasing a redelivery can uncover an older version of the
+    record that belongs to another user, which is also why a loss can be negative.
+    """
+    with _erasing(warehouse) as journal:
+        return _erase_from_models(warehouse, remaining, journal)
+
+
+def audit_later_loads(warehouse: Warehouse) -> DataFrame:
+    """Store and return each file's rows before and after the last erasure, now, and kept out."""
+    counts = [warehouse.table(CHECKS, _BY_FILE).read(), _rows_by_file(warehouse, "rows_after_load")]
+    counts[0] = counts[0].withColumn("rows_blocked", F.lit(0))
+    if warehouse.blocked_records().exists():
+        feed = feed_of(F.col("data_source"), USER_FEEDS).alias("table_name")
+        blocked = warehouse.blocked_records().read().withColumnRenamed("count", "rows_blocked")
+        counts.append(blocked.select(feed, "data_source", "rows_blocked"))
+    audit = warehouse.table(CHECKS, "lasting_erasure_audit")
+    file = ("table_name", "data_source")
+    audit.overwrite(_tally(counts, *file).select(*file, *_FILE_COUNTS))
     return audit.read()
 
 
-def _erase(
-    warehouse: Warehouse, feed: Feed, requests: DataFrame, keep_since: date | None, scratch: Scratch
-) -> DataFrame:
-    table = warehouse.source(feed.name)
-    rows = table.read()
-    is_expired = F.col("load_date") < keep_since if keep_since else F.lit(False)
-    requested = _by_request(rows, feed, requests, "left_semi")
-    found = [
-        rows.selectExpr("load_date", "1 AS rows_before"),
-        requested.selectExpr("load_date", "1 AS rows_erased"),
-    ]
-    expired = F.when(is_expired, F.col("rows_before") - F.col("rows_erased")).otherwise(0)
-    counts = scratch.materialize(
-        _tally(stack(found), "load_date").withColumn("rows_expired", expired)
-    )
-
-    kept = _by_request(rows.where(~is_expired), feed, requests, "left_anti")
-    if table.has_leftovers():
-        table.overwrite(kept)
-    else:
-        table.replace_days(kept, table.days_of(counts.where("rows_erased + rows_expired > 0")))
-    remaining = table.read().selectExpr("load_date", "1 AS rows_after")
-    return stack([counts, remaining]).withColumn("feed", F.lit(feed.name))
-
-
-def _tally(rows: DataFrame, *key: str) -> DataFrame:
-    names = [name for name in AUDIT_COUNTS if name in rows.columns]
-    return rows.groupBy(*key).agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
-    )
-
-
-def _by_request(rows: DataFrame, feed: Feed, requests: DataFrame, how: LookupKind) -> DataFrame:
-    return lookup_join(rows, requests, "user_id", how, spread_by=[*feed.key, feed.occurred])
-
-
-def erase_from_quarantine(
-    warehouse: Warehouse, requests: DataFrame, keep_since: date | None = None
-) -> None:
-    """Drop the rejected lines that name a requested user anywhere, or are past the limit."""
-    table = warehouse.quarantine()
-    if not table.exists():
-        return
-    lines = table.read()
-    if keep_since:
-        lines = lines.where(F.col("load_date") >= keep_since)
-    word = F.explode(F.regexp_extract_all("line_text", F.lit(r'([^\s",:{}]+)'))).alias("user_id")
-    words = lines.select("line_text").distinct().select("line_text", word)
-    naming = lookup_join(words, requests, "user_id", "left_semi", spread_by=["line_text"])
-    table.overwrite(lookup_join(lines, naming, "line_text", "left_anti", spread_by=["data_source"]))
+class _Journal:
+    """What one erasure, however often it is restarted, found before it changed anything."""
 
+    def __init__(self, warehouse: Warehouse, erasure_id: str):
+        self._warehouse, self._id = warehouse, erasure_id
 
-def without_users(sources: Sources, requests: DataFrame) -> Sources:
-    """The sources as they are once the requested users have been erased."""
-    return sources.replacing(
-        {
-            feed.name: _by_request(sources[feed.name], feed, requests, "left_anti")
-            for feed in USER_FEEDS
-        }
-    )
+    def as_first_found(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Store the rows, but for the keys that an earlier attempt has stored, and return all."""
+        table = self._warehouse.table(CHECKS, f"erasure_journal_{name}")
+        rows, key = rows.withColumn("erasure", F.lit(self._id)), ["erasure", *key]
+        if table.exists():
+            earlier = table.read().where(F.col("erasure") == self._id)
+            rows = stack([earlier, without_keys(rows, earlier.select(*key).distinct(), key)])
+        table.overwrite(rows)
+        return table.read().drop("erasure")
 
 
-def erase_from_models(warehouse: Warehouse, remaining: Sources) -> DataFrame:
-    """Rebuild the stored models from the remaining rows, and return what each campaign-day lost.
+@contextmanager
+def _erasing(warehouse: Warehouse) -> Iterator[_Journal]:
+    if not (erasure_id := warehouse.folder.read_note(_ERASING_NOTE)):
+        warehouse.folder.write_note(_ERASING_NOTE, erasure_id := uuid4().hex)
+    yield _Journal(warehouse, erasure_id)
+    warehouse.folder.write_note(_ERASING_NOTE, None)
 
-    Filtering the models would not do: erasing a redelivery can uncover an older version of the
-    record that belongs to another user, which is also why a loss can be negative.
-    """
+
+def _expired(keep_since: date | None) -> Column:
+    return F.col("load_date") < keep_since if keep_since else F.lit(False)
+
+
+def _erase_from_feeds(
+    warehouse: Warehouse, barred: BarredUsers, keep_since: date | None, journal: _Journal
+) -> DataFrame:
+    def erase(feed: Feed) -> DataFrame:
+        table = warehouse.source(feed.name)
+        rows = table.read()
+        # Counted per user, so that a restart with further requests adds just their rows.
+        erased = with_digest(barred.rows_in(rows, feed)).groupBy("load_date", DIGEST)
+        found = [
+            rows.groupBy("load_date").agg(F.count("*").alias("rows_before")),
+            erased.agg(F.count("*").alias("rows_erased")),
+        ]
+        found = journal.as_first_found(feed.name, stack(found), ["load_date", DIGEST]).drop(DIGEST)
+        expired = F.when(_expired(keep_since), F.expr("rows_before - rows_erased"))
+        counts = _tally([found], "load_date").withColumn("rows_expired", expired)
+
+        kept = barred.rows_outside(rows.where(~_expired(keep_since)), feed)
+        if table.has_leftovers():
+            table.overwrite(kept)
+        else:
+            losing = counts.where("rows_erased > 0 OR rows_expired > 0")
+            table.replace_days(kept, table.days_of(losing))
+        remaining = table.read().selectExpr("load_date", "1 AS rows_after")
+        return stack([counts, remaining]).withColumn("feed", F.lit(feed.name))
+
+    audit = warehouse.table(CHECKS, "erasure_audit")
+    audit.overwrite(_tally(side_by_side(warehouse.spark, erase, USER_FEEDS), "feed", "load_date"))
+    return audit.read()
+
+
+def _erase_from_models(
+    warehouse: Warehouse, remaining: Sources, journal: _Journal
+) -> DataFrame | None:
+    feeds = [feed.name for feed in USER_FEEDS]
+    if not all(warehouse.model(name).exists() for name in CREDITED):
+        rebuild(warehouse, remaining, feeds)
+        return None
+    before = journal.as_first_found("totals", _daily_totals(warehouse))
+    rebuild(warehouse, remaining, feeds)
+    after = _daily_totals(warehouse).withColumns({name: -F.col(name) for name in LOSSES})
+    lost = stack([before, after]).groupBy("date", "campaign_id").agg(*summed(LOSSES))
+    lost = lost.where(" OR ".join(f"{name} != 0" for name in LOSSES))
     impact = warehouse.table(CHECKS, "erasure_impact")
-    with Scratch(warehouse.spark, "erasure") as scratch:
-        before = scratch.materialize(_daily_totals(warehouse))
-        after = _daily_totals(rebuild(warehouse, remaining, [feed.name for feed in USER_FEEDS]))
-        lost = (
-            stack([before, after.withColumns({name: -F.col(name) for name in LOSSES})])
-            .groupBy("date", "campaign_id")
-            .agg(*summed(LOSSES))
-            .where(" OR ".join(f"{name} != 0" for name in LOSSES))
-        )
-        impact.overwrite(lost.withColumnsRenamed({name: f"{name}_lost" for name in LOSSES}))
+    impact.overwrite(lost.withColumnsRenamed({name: f"{name}_lost" for name in LOSSES}))
     return impact.read()
 
 
-def _daily_totals(models: ModelLookup) -> DataFrame:
-    return stack(
-        [
-            models["events_daily"].selectExpr("event_date AS date", "campaign_id", *COUNTS),
-            models["revenue_daily"].selectExpr(
-                "transaction_date AS date", "campaign_id", "net_revenue"
-            ),
-        ]
-    )
+def _erase_from_live_table(
+    state: Warehouse, warehouse: Warehouse, barred: BarredUsers, keep_since: date | None
+) -> None:
+    clean = {feed: state.model(CLEAN_MODEL_OF[feed.name].name) for feed in USER_FEEDS}
+    streamed = [feed for feed, table in clean.items() if table.exists()]
+    if not streamed:
+        return
+    with Scratch(state.spark, "erasure") as scratch:
+        for feed in streamed:
+            rows, expired = clean[feed].read(), _expired(keep_since)
+            gone = stack([rows.where(expired), barred.rows_in(rows.where(~expired), feed)])
+            withdraw_winners(state, feed, gone, warehouse[feed.name], scratch)
+        if EVENTS not in streamed:
+            kept = scratch.materialize(barred.rows_outside(state["first_touch"]))
+            adopt(state, "first_touch", kept)
+    for table in map(state.model, USER_LEVEL_MODELS):
+        if table.exists() and table.has_leftovers():
+            table.overwrite(table.read())
+    recompute_changed_days(state)
+
+
+def _rows_by_file(warehouse: Warehouse, name: str) -> DataFrame:
+    tables = [*(feed.name for feed in USER_FEEDS), *USER_LEVEL_MODELS]
+    stored = [table for table in tables if warehouse.table_of(table).exists()]
+    origins = stack_labelled("table_name", {t: warehouse[t].select("data_source") for t in stored})
+    return origins.groupBy("table_name", "data_source").agg(F.count("*").alias(name))
+
+
+def _tally(parts: Sequence[DataFrame], *key: str) -> DataFrame:
+    """Sum all other columns per key, with 0 for none."""
+    rows = stack(parts)
+    counts = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+
+def _daily_totals(warehouse: Warehouse) -> DataFrame:
+    funnel = warehouse["events_daily"].selectExpr("event_date AS date", "campaign_id", *COUNTS)
+    revenue = warehouse["revenue_daily"].withColumnRenamed("transaction_date", "date")
+    return stack([funnel, revenue.select("date", "campaign_id", "net_revenue")])

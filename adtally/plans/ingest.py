@@ -1,6 +1,7 @@
 """Getting feed files into the warehouse's raw history, each exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,22 @@ from pyspark.sql import functions as F
 from adtally.concurrency import job_pool, side_by_side
 from adtally.operators.joins import lookup_join
 from adtally.operators.stacking import no_rows, stack, stack_labelled
+from adtally.plans.barring import BarredUsers
 from adtally.plans.warehouse import Warehouse
-from adtally.sources.feeds import FEEDS, INTEGER, LOAD_COLUMNS, TEXT, Feed, struct_of
-from adtally.sources.landing import is_in_version_folder, list_files
+from adtally.quality.feed_contracts import (
+    FEED_CONTRACTS,
+    FeedContract,
+    record_violations,
+    unknown_versions,
+)
+from adtally.sources.feeds import FEEDS, INTEGER, LOAD_COLUMNS, TEXT, USER_FEEDS, Feed, struct_of
+from adtally.sources.landing import (
+    day_folders,
+    is_in_version_folder,
+    list_files,
+    load_columns,
+    load_date_of,
+)
 from adtally.sources.lines import read_lines
 from adtally.sources.records import (
     ACCEPTED,
@@ -25,64 +39,138 @@ from adtally.sources.tables import Sources
 from adtally.storage.scratch import Scratch
 from adtally.storage.table import Table
 
+# However far behind a run is, it lists and takes in this many day folders at a time.
+FOLDERS_PER_PASS = 200
+
 _APPENDING_NOTE = "appending.json"
 
 
 def import_history(
     warehouse: Warehouse, sources: Sources, feeds: Sequence[Feed] = FEEDS
 ) -> Sources:
-    """Make whole feed tables the warehouse's raw history, and return it as stored."""
+    """Make whole feed tables, less any erased users, the raw history, and return it as stored."""
+    if barred := BarredUsers.of(warehouse):
+        sources = barred.removed_from(sources)
+    side_by_side(
+        warehouse.spark, lambda feed: warehouse.source(feed.name).overwrite(sources[feed.name]), feeds
+    )
     stored = warehouse.sources()
+    warehouse.ingested_files().overwrite(_files_of({feed: stored[feed.name] for feed in feeds}))
+    return stored
+
+
+def append_history(warehouse: Warehouse, sources: Sources, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Add whole files that are already typed rows, skipping those that were taken in before."""
+    _undo_stopped_run(warehouse)
+    records = {}
+    for feed in feeds:
+        rows = sources[feed.name].withColumn("file_path", F.col("data_source"))
+        records[feed] = _not_yet_ingested(warehouse, rows, spread_by=feed.key[-1]).drop("file_path")
+    _append_files(warehouse, records, {}, _files_of(records))
 
-    def copy(feed: Feed) -> DataFrame:
-        warehouse.source(feed.name).overwrite(sources[feed.name])
-        return stored[feed.name].select(*LOAD_COLUMNS)
 
-    origins = dict(zip([feed.name for feed in feeds], side_by_side(warehouse.spark, copy, feeds)))
-    files = (
+def _files_of(records: Mapping[Feed, DataFrame]) -> DataFrame:
+    origins = {feed.name: rows.select(*LOAD_COLUMNS) for feed, rows in records.items()}
+    return (
         stack_labelled("feed", origins)
         .groupBy("data_source", "feed", "load_date", "load_epoch")
         .agg(F.count("*").alias(ACCEPTED))
         .withColumns({verdict: F.lit(0).cast("bigint") for verdict in (MALFORMED, MISTYPED)})
     )
-    warehouse.ingested_files().overwrite(files)
-    return stored
 
 
-def ingest_landing_zone(warehouse: Warehouse, landing_root: str) -> None:
-    """Take in the files that have landed since the last run. Only their load folders are read."""
-    files = list_files(warehouse.spark, landing_root)
-    new_files = _not_yet_ingested(warehouse, files, spread_by="file_path").where(
-        is_in_version_folder(F.col("file_path"), FEEDS)
-    )
-    # One row per new load, which is far less than the listing that Spark holds for any scan.
-    loads = new_files.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
-    if loads:
-        with Scratch(warehouse.spark, "landed") as scratch:
-            folders = [f"{landing_root}/{load[0]}" for load in loads]
-            ingest_lines(warehouse, read_lines(warehouse.spark, folders, scratch))
+def ingest_landing_zone(warehouse: Warehouse, landing_root: str, since: date | None = None) -> None:
+    """Take in the files that have landed since the last run. Only their load folders are read.
 
-
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    Frequent runs may list only the load dates from ``since``. A file that lands in an older folder
+    is not lost by that: it waits for the next run without the limit.
+    """
+    folders = day_folders(warehouse.spark, landing_root, FEEDS)
+    folders = [folder for folder in folders if load_date_of(folder) >= str(since or "")]
+    for first in range(0, len(folders), FOLDERS_PER_PASS):
+        with Scratch(warehouse.spark, "landed") as scratch:
+            files = list_files(warehouse.spark, folders[first : first + FOLDERS_PER_PASS])
+            files = _not_yet_ingested(warehouse, files, spread_by="file_path")
+            files = scratch.materialize(_not_yet_ignored(warehouse, files))
+            if not files.isEmpty():
+                ingest_lines(warehouse, _lines_of(files, landing_root, scratch))
+
+
+def _lines_of(files: DataFrame, landing_root: str, scratch: Scratch) -> DataFrame:
+    """The lines of the files' loads, and a blank one each, so that unread and empty files count."""
+    blanks = files.selectExpr("file_path", "'' AS line_text", "false AS is_first")
+    declared = files.where(is_in_version_folder(F.col("file_path"), FEEDS))
+    loads = declared.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
+    folders = [f"{landing_root}/{load[0]}" for load in loads]
+    return stack([read_lines(files.sparkSession, folders, scratch), blanks]) if loads else blanks
+
+
+def ingest_lines(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    feeds: Sequence[Feed] = FEEDS,
+    contracts: Sequence[FeedContract] = FEED_CONTRACTS,
+) -> None:
     """Append the records of whole files to the raw tables, and their bad lines to the quarantine.
 
-    A file counts as taken in once it is listed in ``ingested_files``, which is written last. Listed
+    What breaks the ``contracts`` is recorded, but rejects no record. Erased users are kept out. A
+    file counts as taken in once it is listed in ``ingested_files``, which is written last. Listed
     files are skipped, and rows that a stopped run left of unlisted ones are taken out first.
     """
     _undo_stopped_run(warehouse)
     with Scratch(warehouse.spark, "ingest") as scratch:
         new_lines = _not_yet_ingested(warehouse, lines, spread_by="line_text")
-        judged = judge_lines(new_lines, FEEDS, scratch)
+        judged = judge_lines(new_lines, feeds, scratch)
         landed_feeds = {row.feed for row in judged.select("feed").distinct().collect()}
-        warehouse.folder.write_note(_APPENDING_NOTE, True)
-        with job_pool(warehouse.spark) as start:
-            start(warehouse.quarantine().append, rejected_lines(judged))
-            for feed in FEEDS:
-                table = warehouse.source(feed.name)
-                if feed.name in landed_feeds or not table.exists():
-                    start(table.append, accepted_records(judged, feed))
-        warehouse.ingested_files().append(file_summaries(judged))
-        warehouse.folder.write_note(_APPENDING_NOTE, False)
+        records = {
+            feed: accepted_records(judged, feed)
+            for feed in feeds
+            if feed.name in landed_feeds or not warehouse.source(feed.name).exists()
+        }
+        rejected = rejected_lines(judged)
+        if barred := BarredUsers.of(warehouse):
+            rejected = barred.unnamed_in(rejected)
+        findings = {warehouse.quarantine(): rejected}
+        if contracts:
+            violations = record_violations(judged.where("verdict IS NOT NULL"), contracts)
+            findings[warehouse.feed_violations()] = _by_load(violations)
+            unknown = _not_yet_ignored(warehouse, unknown_versions(lines, feeds))
+            findings[warehouse.ignored_files()] = _by_load(unknown)
+        _append_files(warehouse, records, findings, file_summaries(judged))
+
+
+def _by_load(findings: DataFrame) -> DataFrame:
+    return findings.select(*load_columns(F.col("file_path")), "column_name", "rule", "violations")
+
+
+def _append_files(
+    warehouse: Warehouse,
+    records: Mapping[Feed, DataFrame],
+    findings: Mapping[Table, DataFrame],
+    files: DataFrame,
+) -> None:
+    appends = {warehouse.source(feed.name): rows for feed, rows in records.items()}
+    if barred := BarredUsers.of(warehouse):
+        blocked = []
+        for feed, table in zip(records, list(appends)):
+            if feed in USER_FEEDS:
+                blocked.append(barred.rows_in(records[feed], feed).groupBy(*LOAD_COLUMNS).count())
+                appends[table] = barred.rows_outside(records[feed], feed)
+        if blocked:
+            appends[warehouse.blocked_records()] = stack(blocked)
+    warehouse.folder.write_note(_APPENDING_NOTE, True)
+    with job_pool(warehouse.spark) as start:
+        for table, rows in (appends | findings).items():
+            start(table.append, rows)
+    warehouse.ingested_files().append(files)
+    warehouse.folder.write_note(_APPENDING_NOTE, False)
+
+
+def _not_yet_ignored(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    if not warehouse.ignored_files().exists():
+        return files
+    known = warehouse.ignored_files().read().selectExpr("data_source AS file_path")
+    return files.join(known, "file_path", "left_anti")
 
 
 def _not_yet_ingested(warehouse: Warehouse, rows: DataFrame, spread_by: str) -> DataFrame:
@@ -97,6 +185,7 @@ def _undo_stopped_run(warehouse: Warehouse) -> None:
         return
     ledger = warehouse.ingested_files()
     ledger.settle_appends()
+    warehouse.ignored_files().settle_appends()
 
     def drop_unlisted(table: Table) -> None:
         table.settle_appends()
@@ -110,7 +199,8 @@ def _undo_stopped_run(warehouse: Warehouse) -> None:
         elif not unlisted.isEmpty():
             table.overwrite(kept)
 
-    tables = [warehouse.quarantine(), *[warehouse.source(feed.name) for feed in FEEDS]]
+    tables = [warehouse.quarantine(), warehouse.feed_violations(), warehouse.blocked_records()]
+    tables += [warehouse.source(feed.name) for feed in FEEDS]
     side_by_side(warehouse.spark, drop_unlisted, [table for table in tables if table.exists()])
 
 

@@ -14,7 +14,8 @@ from adtally.analytics import sketches
 from adtally.concurrency import job_pool
 from adtally.models.graph import CLEAN_MODEL_OF, INTERMEDIATE, MODELS, REPORT, Models, upstream_of
 from adtally.operators.stacking import stack_labelled
-from adtally.plans import daily, dictionaries, erasure, ingest, refresh, upserts
+from adtally.plans import checks, daily, dictionaries, erasure, ingest, refresh, rollback, upserts
+from adtally.plans.barring import BarredUsers
 from adtally.plans.build import build_models, rebuild
 from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import ACCOUNT_MAP, BILLING, EVENTS, GOOGLE, META, USER_FEEDS, Feed
@@ -25,22 +26,67 @@ from adtally.storage.scratch import Scratch
 
 # The last load date of the state from which the dry runs start, unless they are given another.
 LAST_BUILD = date(2026, 2, 20)
+# When the run that takes in the landed files judges their freshness.
+NEXT_RUN = datetime(2026, 3, 17, 4, 30, tzinfo=UTC)
 
 
 def stage_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed files into seven raw tables and a quarantine; return each file's counts."""
     warehouse = Warehouse.temporary(spark)
-    ingest.ingest_lines(warehouse, read_line_table(spark, data_dir))
+    ingest.ingest_lines(warehouse, read_line_table(spark, data_dir), contracts=())
     return warehouse.ingested_files().read()
 
 
-def daily_run(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
     """Add the landed files to the feeds' history, and return the report built on it."""
-    warehouse, sources = Warehouse.temporary(spark), Sources.from_parquet(spark, data_dir)
+    return _after_first_daily_run(spark, data_dir, as_of)[REPORT]
+
+
+def daily_run_alerts(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN) -> DataFrame:
+    """Do the daily run, and return its problems: bad lines, broken contracts, staleness, tests."""
+    return checks.alerts(_after_first_daily_run(spark, data_dir, as_of)).read()
+
+
+def daily_run_incremental(
+    spark: SparkSession, data_dir: str, last_build: date = LAST_BUILD, as_of: datetime = NEXT_RUN
+) -> DataFrame:
+    """Bring an earlier build up to date in two runs, later loads then landed files; the report."""
+    sources = Sources.from_parquet(spark, data_dir)
+    warehouse = _with_history(spark, sources.loaded_through(last_build))
+    daily.catch_up(warehouse, as_of)
+    ingest.append_history(warehouse, sources.loaded_after(last_build))
+    daily.catch_up(warehouse, as_of)
+    ingest.ingest_lines(warehouse, read_line_table(spark, data_dir))
+    return daily.catch_up(warehouse, as_of).report
+
+
+def load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Collection[str] = (EVENTS.name, BILLING.name, META.name),
+    start: date = date(2026, 2, 24),
+    end: date = date(2026, 2, 25),
+) -> DataFrame:
+    """Withdraw some feeds' loads of a date range from a built warehouse, and return the report."""
+    warehouse = _with_history(spark, Sources.from_parquet(spark, data_dir))
+    with warehouse.building(in_full=True):
+        build_models(warehouse, warehouse.sources())
+    rollback.withdraw_loads(warehouse, feeds, start, end)
+    return warehouse[REPORT]
+
+
+def _with_history(spark: SparkSession, sources: Sources) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
     warehouse.source(ACCOUNT_MAP).overwrite(sources[ACCOUNT_MAP])
     ingest.import_history(warehouse, sources)
+    return warehouse
+
+
+def _after_first_daily_run(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
+    warehouse = _with_history(spark, Sources.from_parquet(spark, data_dir))
     ingest.ingest_lines(warehouse, read_line_table(spark, data_dir))
-    return daily.catch_up(warehouse, as_of or datetime.now(UTC)).report
+    daily.catch_up(warehouse, as_of)
+    return warehouse
 
 
 def report_range_refresh(
@@ -133,11 +179,23 @@ def erase_users(
     return erasure.erase_from_feeds(warehouse, sources["erasure_requests"], keep_since)
 
 
+def lasting_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase users, then take in landed files that have them again; return each file's row counts."""
+    warehouse, sources = Warehouse.temporary(spark), Sources.from_parquet(spark, data_dir)
+    history = ingest.import_history(warehouse, sources, USER_FEEDS)
+    build_models(warehouse, history, erasure.USER_LEVEL_MODELS)
+    checks.mark_files_modelled(warehouse)
+    erasure.erase_users(warehouse, sources["erasure_requests"])
+    ingest.ingest_lines(warehouse, read_line_table(spark, data_dir), USER_FEEDS)
+    daily.merge_new_loads(warehouse)
+    return erasure.audit_later_loads(warehouse)
+
+
 def erasure_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the deletion requests through the stored models; return what the report loses."""
     warehouse, sources = Warehouse.temporary(spark), Sources.from_parquet(spark, data_dir)
     build_models(warehouse, sources, upstream_of(["events_daily", "revenue_daily"]))
-    remaining = erasure.without_users(sources, sources["erasure_requests"])
+    remaining = BarredUsers.requested(sources["erasure_requests"]).removed_from(sources)
     return erasure.erase_from_models(warehouse, remaining)
 
 

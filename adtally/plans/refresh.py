@@ -52,7 +52,7 @@ def refresh_report(
         within(spend, "spend_date"), within(funnel, "event_date"), revenue, campaigns
     )
     days = [first + timedelta(offset) for offset in range((end - first).days + 1)]
-    warehouse.model(REPORT).replace_days(rows, days)
+    warehouse.model(REPORT).recompute(rows, days)
 
 
 def partial_run(warehouse: Warehouse, sources: Sources, deadline: datetime) -> RunResult:
@@ -78,7 +78,7 @@ def partial_run(warehouse: Warehouse, sources: Sources, deadline: datetime) -> R
         F.when(F.isnotnull("date"), F.array_join(missing, ",")).alias("missing_feeds"),
     )
     table = warehouse.table(MART, "partial_report", MODELS[REPORT].layout)
-    table.overwrite(marked)
+    table.recompute(marked)
 
     due = in_utc(deadline).astimezone(ZoneInfo(zone)).date() - timedelta(1)
     on_time = {row.ad_feed for row in delivered.where(F.col("date") == due).collect()}

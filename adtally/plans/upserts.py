@@ -1,54 +1,133 @@
-"""Merging later loads into stored models. Only the days that change are rewritten."""
+"""Changing the stored clean feeds and first touch. Only the days that change are rewritten.
+
+Each change first notes its days in the warehouse, for :mod:`adtally.plans.upkeep` to follow up.
+"""
+
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.models.graph import CLEAN_MODEL_OF, RANKING_COLUMNS
-from adtally.models.touches import first_touch_changes
-from adtally.operators.changes import added, retracted, upsert_changes, with_changes
+from adtally.models.touches import acquisitions, first_touch_changes
+from adtally.operators.changes import SIGN, added, changes_between, retracted, upsert_changes
 from adtally.operators.diff import differing_rows, outcome
-from adtally.operators.joins import null_safe_join
+from adtally.operators.joins import null_safe_join, with_keys, without_keys
 from adtally.plans.warehouse import Warehouse
-from adtally.sources.feeds import EVENTS, Feed
+from adtally.sources.feeds import EVENTS, INSTALL, USER_FEEDS, Feed
 from adtally.storage.scratch import Scratch
+from adtally.storage.table import Days, Table
+
+# Finds at least the days on which a table's column has any of some values.
+Locator = Callable[[Table, str, DataFrame], Days]
+
+# Each of the daily totals, and the clean feed whose rows it credits to first touch.
+CREDITED = {"events_daily": "events_clean", "revenue_daily": "billing_clean"}
 
 _OUTCOMES = {"added": "inserted", "removed": "deleted", "changed": "updated"}
 
 
 def upsert_feed(
-    warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch
+    warehouse: Warehouse,
+    feed: Feed,
+    raw_rows: DataFrame,
+    scratch: Scratch,
+    locate: Locator = Table.days_with,
 ) -> DataFrame:
     """Merge raw rows into the feed's stored clean model, and return the signed changes.
 
-    The feed's own rule picks each winner, so loads may be merged in any order, or twice.
+    The feed's own rule picks each winner, so loads may be merged in any order, or twice. A stored
+    first-touch table follows the events.
     """
-    model = CLEAN_MODEL_OF[feed.name]
-    changes = _changes_from(warehouse, feed, raw_rows, scratch)
-    warehouse.model(model.name).apply(changes, model.precedence.key)
+    changes = _changes_from(warehouse, feed, raw_rows, scratch, locate)
+    _apply(warehouse, feed, changes, scratch, locate)
     return changes
 
 
 def merge_first_touch(warehouse: Warehouse, raw_events: DataFrame, scratch: Scratch) -> DataFrame:
     """Merge raw events into the stored events and first touch; return the latter's changes."""
-    events, first_touches = warehouse.model("events_clean"), warehouse.model("first_touch")
-    event_changes = _changes_from(warehouse, EVENTS, raw_events, scratch)
-    events_after = with_changes(events.read(), event_changes, EVENTS.key)
-    changes = scratch.materialize(
-        first_touch_changes(first_touches.read(), event_changes, events_after)
-    )
-    # The events go last: until they are written, a restarted run finds the same work to do.
-    first_touches.apply(changes, ["user_id"])
-    events.apply(event_changes, EVENTS.key)
-    return changes
+    changes = _changes_from(warehouse, EVENTS, raw_events, scratch, Table.days_with)
+    return _apply(warehouse, EVENTS, changes, scratch, Table.days_with)
+
+
+def withdraw_winners(
+    warehouse: Warehouse, feed: Feed, withdrawn: DataFrame, remaining: DataFrame, scratch: Scratch
+) -> None:
+    """Replace some stored clean rows by their keys' winners among the ``remaining`` raw rows."""
+    model = CLEAN_MODEL_OF[feed.name]
+    withdrawn = scratch.materialize(withdrawn)
+    winners = model.compute([remaining], warehouse.settings)
+    changes = changes_between(withdrawn, with_keys(winners, withdrawn, model.precedence.key))
+    _apply(warehouse, feed, scratch.materialize(changes), scratch, Table.days_with)
+
+
+def note_moved_credit(
+    warehouse: Warehouse, touch_changes: DataFrame, locate: Locator = Table.days_with
+) -> None:
+    """Note the days of the stored totals on which users who change cohort have anything."""
+    cohorts = acquisitions(touch_changes, SIGN)
+    movers = changes_between(retracted(cohorts), added(cohorts))
+    for totals, activity in CREDITED.items():
+        if warehouse.model(totals).exists():
+            warehouse.note_changed_days(totals, locate(warehouse.model(activity), "user_id", movers))
+    install_days = warehouse.model("first_touch").days_of(touch_changes)
+    warehouse.note_changed_days("events_daily", install_days)
 
 
 def _changes_from(
-    warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch
+    warehouse: Warehouse, feed: Feed, raw_rows: DataFrame, scratch: Scratch, locate: Locator
 ) -> DataFrame:
     model = CLEAN_MODEL_OF[feed.name]
+    table = warehouse.model(model.name)
     incoming = scratch.materialize(model.compute([raw_rows], warehouse.settings))
-    stored = warehouse.model(model.name).read_near(incoming, model.precedence.key)
-    return scratch.materialize(upsert_changes(stored, incoming, model.precedence))
+    # Only an event or a transaction can move to another day; all other keys include theirs.
+    days = locate(table, *feed.key, incoming) if feed in USER_FEEDS else table.days_of(incoming)
+    return scratch.materialize(upsert_changes(table.read(days), incoming, model.precedence))
+
+
+def _apply(
+    warehouse: Warehouse, feed: Feed, changes: DataFrame, scratch: Scratch, locate: Locator
+) -> DataFrame | None:
+    """Write a clean feed's changes, and return those to first touch if it is stored."""
+    model, touches = CLEAN_MODEL_OF[feed.name], warehouse.model("first_touch")
+    touch_changes = None
+    if feed is EVENTS and touches.exists():
+        touch_changes = _follow_installs(warehouse, changes, scratch, locate)
+        note_moved_credit(warehouse, touch_changes, locate)
+        touches.apply(touch_changes, ["user_id"])
+    # The feed goes last: until it is written, a restarted run finds the same work to do.
+    table = warehouse.model(model.name)
+    warehouse.note_changed_days(model.name, table.days_of(changes))
+    table.apply(changes, model.precedence.key)
+    return touch_changes
+
+
+def _follow_installs(
+    warehouse: Warehouse, event_changes: DataFrame, scratch: Scratch, locate: Locator
+) -> DataFrame:
+    events, touches = warehouse.model("events_clean"), warehouse.model("first_touch")
+    changed = event_changes.selectExpr("event_id AS install_event_id")
+    new_installs = added(event_changes).where(F.col("event_type") == INSTALL)
+
+    def stored_with(column: str, values: DataFrame) -> DataFrame:
+        rows = touches.read(locate(touches, column, values))
+        return scratch.materialize(with_keys(rows, values, [column]))
+
+    undecided = stored_with("install_event_id", changed)
+    standing = without_keys(stored_with("user_id", new_installs), undecided, ["user_id"])
+    others = events.read(_days_from(touches.days_of(undecided), events.days()))
+    others = without_keys(others, event_changes, EVENTS.key)
+    return scratch.materialize(first_touch_changes(standing, undecided, new_installs, others))
+
+
+def _days_from(install_days: Days, stored_days: Days) -> Days:
+    """The stored days that can hold an install later than one of those on ``install_days``."""
+    if not install_days or None in install_days:
+        return stored_days if install_days else []
+    # Where clocks go back at midnight, a later instant can fall on the day before.
+    first = str(date.fromisoformat(min(install_days)) - timedelta(1))
+    return [day for day in stored_days if day and day >= first]
 
 
 def with_outcome(rows: DataFrame, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:

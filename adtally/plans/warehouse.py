@@ -3,20 +3,25 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models.graph import MODELS, RANKING_COLUMNS
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.feeds import ACCOUNT_MAP, FEEDS_BY_NAME, USER_FEEDS
+from adtally.sources.feeds import ACCOUNT_MAP, FEEDS_BY_NAME
 from adtally.sources.tables import Sources
 from adtally.storage.folders import Folder
 from adtally.storage.scratch import Scratch
-from adtally.storage.table import ONE_FOLDER, Layout, Table
+from adtally.storage.table import ONE_FOLDER, Days, Layout, Table
+
+RAW, DICTIONARY, CHECKS, LIVE = "raw", "dictionary", "checks", "live"
+EVERY_DAY = "*"
 
-RAW, DICTIONARY, CHECKS = "raw", "dictionary", "checks"
 _BUILD_NOTE = "build.json"
+_CHANGED_NOTE = "changed-days.json"
+_changed_note_lock = Lock()
 
 
 class Warehouse:
@@ -55,11 +60,35 @@ class Warehouse:
         finished = in_full or self.is_fully_built()
         self.folder.write_note(_BUILD_NOTE, self._build_note(finished=False))
         yield
+        if in_full:
+            self.forget_changed_days()
         self.folder.write_note(_BUILD_NOTE, self._build_note(finished))
 
     def _build_note(self, finished: bool) -> dict:
         return {"settings": asdict(self.settings), "finished": finished}
 
+    def note_changed_days(self, model: str, days: Days) -> None:
+        """Before a model changes, note its days, so that what follows from them survives a stop."""
+        with _changed_note_lock:
+            if (noted := self.folder.read_note(_CHANGED_NOTE)) is not None:
+                noted[model] = list({*noted.get(model, ()), *(day and str(day) for day in days)})
+                self.folder.write_note(_CHANGED_NOTE, noted)
+
+    def changed_days(self, model: str) -> set[str | None]:
+        """The days noted for a model. If the note was lost in a stop, that is ``EVERY_DAY``."""
+        with _changed_note_lock:
+            noted = self.folder.read_note(_CHANGED_NOTE)
+        return {EVERY_DAY} if noted is None else set(noted.get(model, ()))
+
+    def forget_changed_days(self) -> None:
+        """Note that all stored models agree with each other."""
+        self.folder.write_note(_CHANGED_NOTE, {})
+
+    def live_states(self) -> list[Self]:
+        """The small warehouses in which this one's live tables keep their rows."""
+        live = Folder(self.spark, f"{self.folder.path}/{LIVE}")
+        return [type(self)(self.spark, f"{live.path}/{name}", self.settings) for name in live.names()]
+
     def table(self, layer: str, name: str, layout: Layout = ONE_FOLDER) -> Table:
         """Any table of the warehouse, whether or not it has been written."""
         path = f"{self.folder.path}/{layer}/{name}"
@@ -70,15 +99,14 @@ class Warehouse:
         return self.table(MODELS[name].layer, name, MODELS[name].layout)
 
     def source(self, name: str) -> Table:
-        """The raw history of a feed, or the account map.
-
-        The user-level feeds are partitioned by load date, by which they are merged and expired. The
-        others are far smaller and always read whole.
-        """
+        """The raw history of a feed, by load date, or the account map."""
         if name == ACCOUNT_MAP:
             return self.table(DICTIONARY, name)
-        is_user_level = FEEDS_BY_NAME[name] in USER_FEEDS
-        return self.table(RAW, name, Layout("load_date") if is_user_level else ONE_FOLDER)
+        return self.table(RAW, FEEDS_BY_NAME[name].name, Layout("load_date"))
+
+    def table_of(self, name: str) -> Table:
+        """The table of a model or source."""
+        return self.model(name) if name in MODELS else self.source(name)
 
     def quarantine(self) -> Table:
         """The landed lines that could not be read."""
@@ -89,14 +117,29 @@ class Warehouse:
         return self.table(RAW, "ingested_files")
 
     def modelled_files(self) -> Table:
-        """The ingested files that the stored models have taken in."""
+        """The files that the stored models and checks have taken in, with the number of the run."""
         return self.table(RAW, "modelled_files")
 
+    def ignored_files(self) -> Table:
+        """The landed files of a version that has no contract."""
+        return self.table(CHECKS, "ignored_files")
+
+    def feed_violations(self) -> Table:
+        """How often each ingested file breaks each rule of its feed's contract."""
+        return self.table(CHECKS, "feed_violations")
+
+    def erased_users(self) -> Table:
+        """A digest of each user id whose records must never be stored again."""
+        return self.table(DICTIONARY, "erased_users")
+
+    def blocked_records(self) -> Table:
+        """How many records of erased users each ingested file had."""
+        return self.table(CHECKS, "blocked_records")
+
     def sources(self) -> Sources:
         """The stored raw history and account map."""
         return Sources(lambda name: self.source(name).read())
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in MODELS:
-            return self.model(name).read().drop(*RANKING_COLUMNS)
-        return self.source(name).read()
+        rows = self.table_of(name).read()
+        return rows.drop(*RANKING_COLUMNS) if name in MODELS else rows

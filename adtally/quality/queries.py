@@ -16,6 +16,7 @@ from adtally.quality import freshness, gates, integrity, monitors, profiles
 from adtally.quality.data_tests import DATA_TESTS, run_data_tests
 from adtally.quality.feed_contracts import contract_violations
 from adtally.quality.gates import TOLERANCE
+from adtally.quality.model_contracts import model_violations
 from adtally.settings import DEFAULTS
 from adtally.sources.feeds import ACCOUNT_MAP
 from adtally.sources.lines import read_line_table
@@ -53,6 +54,11 @@ def feed_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_violations(read_line_table(spark, data_dir), Scratch(spark, "feed-check"))
 
 
+def model_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model breaks each promise about its columns, nulls and values."""
+    return model_violations(Models.from_parquet(spark, data_dir).sharing_all())
+
+
 def reconciliation_gate(
     spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
@@ -86,10 +92,12 @@ def reconciliation_sla_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_by_account(
     spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
-    """The ad accounts and days whose spend misses the platform's total: where to look first."""
+    """The ad accounts and days that miss the platform's total, why, and if that fails the gate."""
     models = Models.from_parquet(spark, data_dir)
     spend = account_spend(*models.pick(*PLATFORM_SPEND))
-    return gates.account_breaches(spend, models["platform_totals_clean"], tolerance)
+    return gates.account_breaches(
+        spend, *models.pick(ACCOUNT_MAP, "platform_totals_clean"), tolerance
+    )
 
 
 def spend_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Live tables remember the days of every id, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

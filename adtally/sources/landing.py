@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.functions.columns import constant
 from adtally.operators.stacking import no_rows
 from adtally.sources.feeds import ACCOUNT_MAP_SCHEMA, CSV, LOAD_COLUMNS, NDJSON, Feed
 from adtally.storage.folders import Folder, listing_in_one_wave
@@ -23,7 +24,6 @@ _STRICT_OPTIONS = {
         "header": True,
         "enforceSchema": False,
         "escape": '"',
-        "multiLine": True,
         # A bare empty field is null in any case. With a marker that no file holds, "" stays text.
         "nullValue": uuid4().hex,
     },
@@ -31,27 +31,36 @@ _STRICT_OPTIONS = {
 }
 
 
-def scan_feed(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
+def _options(file_format: str, multi_line: bool) -> dict:
+    return _STRICT_OPTIONS[file_format] | {"multiLine": multi_line and file_format == CSV}
+
+
+def scan_feed(
+    spark: SparkSession, landing_root: str, feed: Feed, *, multi_line: bool = False
+) -> DataFrame:
     """All loads of a feed as a raw table. A filter on ``load_date`` skips other loads' folders.
 
     The scan starts at the version folder, so that ``type=`` and the other folders above it don't
-    become columns and hide those of the records.
+    become columns and hide those of the records. A CSV feed whose text may hold line breaks needs
+    ``multi_line``. Each of its files is then read by one task, so its loads should have many.
     """
     folder = f"{landing_root}/{feed.version_folder}"
     if not Folder(spark, folder).holds("load_date=*"):
         return no_rows(spark, feed.raw_schema)
     schema = StructType([field for field in feed.raw_schema if field.name != "data_source"])
     with listing_in_one_wave(spark):
-        rows = spark.read.load(folder, schema=schema, **_STRICT_OPTIONS[feed.file_format])
+        rows = spark.read.load(folder, schema=schema, **_options(feed.file_format, multi_line))
     return rows.select(*schema.names, scanned_path().alias("data_source"))
 
 
-def scan_undeclared(spark: SparkSession, landing_root: str, feed: Feed, version: int) -> DataFrame:
+def scan_undeclared(
+    spark: SparkSession, landing_root: str, feed: Feed, version: int, *, multi_line: bool = False
+) -> DataFrame:
     """The loads of a version that has no schema yet, under the names that its files give.
 
     All values stay text, since guessing types would turn an id such as ``7.0`` into a number.
     """
-    options = _STRICT_OPTIONS[feed.file_format] | {"primitivesAsString": True}
+    options = _options(feed.file_format, multi_line) | {"primitivesAsString": True}
     with listing_in_one_wave(spark):
         rows = spark.read.load(f"{landing_root}/{feed.folder}/v={version}", **options)
     own = [f"`{name}`" for name in rows.columns if name not in LOAD_COLUMNS]
@@ -60,14 +69,12 @@ def scan_undeclared(spark: SparkSession, landing_root: str, feed: Feed, version:
 
 def scan_account_map(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept account map from a CSV file, all as text, so that leading zeros survive."""
-    return spark.read.load(path, schema=ACCOUNT_MAP_SCHEMA, **_STRICT_OPTIONS[CSV])
+    return spark.read.load(path, schema=ACCOUNT_MAP_SCHEMA, **_options(CSV, multi_line=True))
 
 
-def scanned_path() -> Column:
+def scanned_path(uri: str = "_metadata.file_path") -> Column:
     """The path, within the landing zone, of the file from which a scan read the row."""
-    below_root = F.concat(
-        F.lit("source="), F.substring_index("_metadata.file_path", "/source=", -1)
-    )
+    below_root = F.concat(F.lit("source="), F.substring_index(uri, "/source=", -1))
     return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
 
 
@@ -98,8 +105,28 @@ def load_columns(path: Column) -> list[Column]:
     ]
 
 
-def list_files(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The ``file_path`` of every landed file. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing_root)
-    paths = files.select(scanned_path().alias("file_path"))
-    return paths.coalesce(spark.sparkContext.defaultParallelism)
+def day_folders(spark: SparkSession, landing_root: str, feeds: Sequence[Feed]) -> list[str]:
+    """The folder of each feed, version and load date, oldest first. No load is listed."""
+
+    def entries(folder: str, prefix: str) -> list[str]:
+        names = Folder(spark, folder).names()
+        return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
+
+    versions = [found for feed in feeds for found in entries(f"{landing_root}/{feed.folder}", "v=")]
+    days = [found for version in versions for found in entries(version, "load_date=")]
+    return sorted(days, key=load_date_of)
+
+
+def load_date_of(day_folder: str) -> str:
+    """The ISO date that ends a day folder's name."""
+    return day_folder.rpartition("=")[2]
+
+
+def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``file_path`` of every file below some folders, empty ones too. No file is opened."""
+    with listing_in_one_wave(spark):
+        uris = spark.read.option("recursiveFileLookup", True).text(list(folders)).inputFiles()
+    listed = spark.range(0, 1, numPartitions=1).select(
+        F.explode(constant(uris, "array<string>")).alias("uri")
+    )
+    return listed.select(scanned_path("uri").alias("file_path"))

@@ -52,6 +52,15 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def first_name(self) -> str | None:
+        """The name of any one entry; None if the folder is empty."""
+        entries = self._files.listStatusIterator(self._root)
+        return entries.next().getPath().getName() if entries.hasNext() else None
+
+    def is_on_local_files(self) -> bool:
+        """Whether the path names each machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
     def holds(self, pattern: str) -> bool:
         """Whether an entry's name matches the glob pattern."""
         return bool(self._files.globStatus(self._path_type(self._root, pattern)))

@@ -1,26 +1,48 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from functools import cache
 from threading import Lock
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.storage.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_NOT_SHARED = f"set {CHECKPOINT_SETTING} to a folder that all executors can reach"
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may name none."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    is_local = context.master.startswith("local")
     if configured:
+        if not is_local:
+            _require_shared(spark, configured)
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local and not context.master.startswith("local-cluster"):
         return tempfile.gettempdir()
-    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    raise RuntimeError(_NOT_SHARED)
+
+
+@cache
+def _require_shared(spark: SparkSession, root: str) -> None:
+    """Refuse a folder on the driver's own disk. A mount that executors can read is no such one."""
+    probe = OwnFolder(spark, f"{root}/adtally-probe-{uuid4().hex}")
+    if not probe.is_on_local_files():
+        return
+    probe.write_note("probe", True)
+    try:
+        spark.read.option("ignoreMissingFiles", False).text(probe.path).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        raise RuntimeError(_NOT_SHARED) from error
+    finally:
+        probe.remove()
 
 
 class Scratch:
@@ -47,10 +69,13 @@ class Scratch:
         return self._folder.path
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and read them back: computed once, without lineage, and of known size."""
+        """Write the rows and read them back: computed once, without lineage, and of known size.
+
+        They come back in this folder's session, free of the settings of a stream that made them.
+        """
         path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
         return self

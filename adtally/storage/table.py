@@ -1,8 +1,8 @@
 """A plain Parquet table, optionally partitioned by day, whose rewrites survive a stop.
 
 Spark replaces data by dropping the old files and moving new ones in, and a stop in between would
-lose rows. So rows that replace others are first written aside and noted as pending. The next job
-to open the table finishes a pending write. One job may write to a table at a time.
+lose rows. So rows that could not be computed again are first written aside and noted as pending.
+The next job to open the table finishes a pending write. One job may write to a table at a time.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType, StructType
 from adtally.concurrency import side_by_side
 from adtally.operators.changes import with_changes
 from adtally.operators.joins import with_keys
+from adtally.operators.stacking import no_rows
 from adtally.storage.folders import Folder, OwnFolder, listing_in_one_wave
 
 # Dates, or their ISO text; None stands for the rows without a day.
@@ -29,20 +30,17 @@ _STAGED = "staged"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged in files.
+    """How a table's rows are arranged in files. A day takes as many files as its size needs.
 
     Attributes:
         partition_by: Date column with one folder per day; None keeps the table in one folder.
         day_of: Wall-clock column to take that date from, if it is no column of the table itself.
         cluster_by: Columns whose equal values are kept together within a day.
-        split_days: Spread a day over as many files as its size needs. Without it a day is one file,
-            which suits tables that have a row or so per campaign and day.
     """
 
     partition_by: str | None = None
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
-    split_days: bool = True
 
     @property
     def day(self) -> str:
@@ -75,28 +73,33 @@ class Table:
         return self._meta.read_note(_SCHEMA_NOTE) is not None
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or only those of some days, for which no other day's files are opened."""
-        rows = self.read_with_day()
-        if days is not None:
-            rows = rows.where(_is_among(self.layout.partition_by, days))
+        """All rows, or only those of some days, for which no other day's files are even listed."""
+        rows = self._read_with_day(days)
         return rows.drop(self.layout.partition_by) if self.layout.day_of else rows
 
-    def read_with_day(self) -> DataFrame:
-        """All rows, including a partition column that the layout derives."""
+    def _read_with_day(self, days: Days | None) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(self._meta.read_note(_SCHEMA_NOTE))
         if self.layout.day_of:
             schema.add(self.layout.partition_by, DateType())
+        paths = [self.path] if days is None else self._day_folders(days)
+        if not paths:
+            return no_rows(self.spark, schema)
         with listing_in_one_wave(self.spark):
-            rows = self.spark.read.schema(schema).parquet(self.path)
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.selectExpr(*schema.names)
 
-    def read_near(self, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of the days that hold any of the keys. Of other days at most the key is read."""
-        day = self.layout.partition_by
-        dated = keys if day in key else with_keys(self.read_with_day(), keys, key)
-        return self.read(_distinct_days(dated, day))
+    def days(self) -> list[str | None]:
+        """The days that have a folder."""
+        prefix = f"{self.layout.partition_by}="
+        names = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
+        return [None if _NULL_PARTITION in name else name.removeprefix(prefix) for name in names]
+
+    def days_with(self, column: str, values: DataFrame) -> Days:
+        """The days on which the column has any of the values. No other column is read."""
+        found = with_keys(self._read_with_day(None), values, [column])
+        return _distinct_days(found, self.layout.partition_by)
 
     def days_of(self, rows: DataFrame) -> Days:
         """The days under which the rows belong."""
@@ -129,6 +132,24 @@ class Table:
         elif days:
             self._replace(rows, days)
 
+    def recompute(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Replace some days, or all, by rows that are derived from other tables.
+
+        They are written only once, and the old ones stay readable until the new ones are complete.
+        After a stop, days may be missing until the job is run again.
+        """
+        if days is not None:
+            rows = rows.where(_is_among(self.layout.day, days))
+        if not self.exists():
+            self._create(rows)
+        elif days is None and (self.layout.partition_by is None or self.has_leftovers()):
+            self._replace(rows, days=None)
+        elif days is None:
+            self._write_partitions(rows, self.days())
+            self._note_schema(rows)
+        elif days:
+            self._write_partitions(rows, days)
+
     def apply(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Apply materialized signed changes, rewriting only the days that they touch."""
         days = self.days_of(changes)
@@ -171,21 +192,27 @@ class Table:
     def _write_whole(self, rows: DataFrame) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
-        self._meta.write_note(_SCHEMA_NOTE, rows.schema.jsonValue())
+        self._note_schema(rows)
 
-    def _write_partitions(self, rows: DataFrame, partitions: list[str]) -> None:
+    def _note_schema(self, rows: DataFrame) -> None:
+        if self._meta.read_note(_SCHEMA_NOTE) != rows.schema.jsonValue():
+            self._meta.write_note(_SCHEMA_NOTE, rows.schema.jsonValue())
+
+    def _write_partitions(self, rows: DataFrame, days: Days) -> None:
+        old_files = {path: Folder(self.spark, path).first_name() for path in self._day_folders(days)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
         # Spark leaves a partition alone when it gets no rows, so those are overwritten one by one.
-        def write_empty(partition: str) -> None:
-            folder = Folder(self.spark, f"{self.path}/{self.layout.partition_by}={partition}")
-            if folder.exists():
-                nothing = rows.limit(0).drop(self.layout.partition_by)
-                nothing.write.mode("overwrite").parquet(folder.path)
+        def write_empty(path: str) -> None:
+            rows.limit(0).drop(self.layout.partition_by).write.mode("overwrite").parquet(path)
+
+        left = [path for path, old in old_files.items() if Folder(self.spark, f"{path}/{old}").exists()]
+        side_by_side(self.spark, write_empty, left)
 
-        filled = {_partition_value(day) for day in self.days_of(rows)}
-        side_by_side(self.spark, write_empty, set(partitions) - filled)
+    def _day_folders(self, days: Days) -> list[str]:
+        stored = set(map(_partition_value, days)).intersection(map(_partition_value, self.days()))
+        return [f"{self.path}/{self.layout.partition_by}={value}" for value in sorted(stored)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Arrange the rows as the layout says."""
@@ -194,9 +221,7 @@ class Table:
             return rows.write
         if self.layout.day_of:
             rows = rows.withColumn(day, F.expr(self.layout.day))
-        if not self.layout.split_days:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, day)
-        elif cluster:
+        if cluster:
             # The hash lets a hot key run on through several consecutive files.
             rows = rows.repartitionByRange(day, *cluster, F.hash(*rows.columns))
         else:
@@ -214,5 +239,5 @@ def _is_among(day: str, days: Days) -> str:
     return f"{day} IN ({dates})" + (f" OR {day} IS NULL" if None in days else "")
 
 
-def _partition_value(day: date | None) -> str:
+def _partition_value(day: date | str | None) -> str:
     return _NULL_PARTITION if day is None else str(day)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as feed files arrive.
 
 There are no watermarks: a record may be restated, and an install may turn up, at any later time.
-The state lives in tables on shared storage, and each batch writes only what it changes.
+The rows live in plain Parquet tables by day, and each batch rewrites only the days that it changes.
 """

@@ -1,87 +1,46 @@
 """Live tables over the spend streams. A batch recomputes only the days that it changes."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.money import or_zero
-from adtally.models.prep import tiktok_spend_daily
-from adtally.models.reconciliation import PLATFORM_DAY, spend_reconciliation
-from adtally.models.spend import spend_daily, tiktok_hours_usd, tiktok_spend_usd
-from adtally.operators.joins import with_keys
-from adtally.operators.stacking import stack
+from adtally.models.graph import MART, Model
+from adtally.models.reconciliation import PLATFORM_DAY
+from adtally.models.spend import tiktok_hours_usd
 from adtally.quality.gates import breaches
 from adtally.sources.feeds import ACCOUNT_MAP, GOOGLE, META, TIKTOK, TOTALS
-from adtally.storage.changelog import ChangeLog
-from adtally.storage.scratch import materialize
 from adtally.streaming.live_table import LiveTable
 
 
-class _LiveSpend(LiveTable):
-    @cached_property
-    def rates(self) -> DataFrame:
-        return materialize(self.fixed["forex_rates_clean"])
+def spend_pacing(hours: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
+    """Each TikTok campaign-hour's spend, and the campaign's spend so far in that reporting day."""
+    so_far = Window.partitionBy("campaign_id", "spend_date").orderBy("stat_hour_utc")
+    day_to_date = or_zero(F.sum("spend_usd").over(so_far))
+    return tiktok_hours_usd(hours, rates, currency).withColumn("day_to_date_usd", day_to_date)
+
+
+def reconciliation_alerts(reconciliation: DataFrame) -> DataFrame:
+    """The gate's breaches that have a day and a platform."""
+    return breaches(reconciliation).dropna(subset=PLATFORM_DAY)
 
 
-class LivePacing(_LiveSpend):
+class LivePacing(LiveTable):
     """Each TikTok campaign's spend so far in the reporting day, hour by hour.
 
     A late or restated hour corrects all later hours of its day.
     """
 
     feeds = (TIKTOK,)
-
-    @property
-    def pacing(self) -> ChangeLog:
-        return self.log("spend_pacing", ["campaign_id", "stat_hour_utc"])
-
-    def update(self, batch_id: int, changed_hours: DataFrame) -> None:
-        days = _dated(changed_hours).select("campaign_id", "spend_date").distinct()
-        hours = with_keys(_dated(self.clean(TIKTOK).after(batch_id)), days, days.columns)
-        so_far = Window.partitionBy(*days.columns).orderBy("stat_hour_utc")
-        rows = tiktok_hours_usd(hours, self.rates, self.settings.currency).withColumn(
-            "day_to_date_usd", or_zero(F.sum("spend_usd").over(so_far))
-        )
-        self.pacing.replace(batch_id, rows, days)
-
-    def read(self) -> DataFrame:
-        return self.pacing.read()
+    result = Model(spend_pacing, MART, ("tiktok_spend_clean", "forex_rates_clean"), "currency")
+    fixed_inputs = ("forex_rates_clean",)
 
 
-class LiveAlerts(_LiveSpend):
+class LiveAlerts(LiveTable):
     """The platform-days that don't reconcile over the rows seen so far.
 
-    An alert opens, is updated and closes as loads arrive; each batch's changes say which.
+    An alert opens, is updated and closes as loads arrive.
     """
 
     feeds = (META, GOOGLE, TIKTOK, TOTALS)
-
-    @property
-    def alerts(self) -> ChangeLog:
-        return self.log("reconciliation_alerts", PLATFORM_DAY)
-
-    @cached_property
-    def account_map(self) -> DataFrame:
-        return materialize(self.fixed[ACCOUNT_MAP])
-
-    def update(self, batch_id: int, *changes: DataFrame) -> None:
-        # The calendar bounds the number of days.
-        days = F.broadcast(stack(_dated(rows).select("spend_date") for rows in changes).distinct())
-        meta, google, hours, totals = (
-            _dated(self.clean(feed).after(batch_id)).join(days, "spend_date", "left_semi")
-            for feed in self.feeds
-        )
-        tiktok = tiktok_spend_usd(tiktok_spend_daily(hours), self.rates, self.settings.currency)
-        compared = spend_reconciliation(spend_daily(meta, google, tiktok, self.account_map), totals)
-        self.alerts.replace(batch_id, breaches(compared).dropna(subset=PLATFORM_DAY), days)
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
-
-
-def _dated(clean: DataFrame) -> DataFrame:
-    """The rows of a clean spend feed with their reporting day, which hourly rows lack."""
-    if "spend_date" in clean.columns:
-        return clean
-    return clean.withColumn("spend_date", F.to_date("stat_hour_local"))
+    result = Model(reconciliation_alerts, MART, ("spend_reconciliation",))
+    fixed_inputs = ("forex_rates_clean", ACCOUNT_MAP)

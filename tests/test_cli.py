@@ -6,10 +6,11 @@ from adtally.cli import main
 from adtally.models.graph import MODELS, REPORT
 from adtally.models.queries import forex_rates_clean
 from adtally.plans.warehouse import CHECKS, Warehouse
+from adtally.settings import Settings
 from adtally.sources.feeds import EVENTS, FOREX
 from adtally.streaming.attribution import LiveEvents
 from tests import small_case
-from tests.builders import event, file_of, frame, landed, write_files
+from tests.builders import event, file_of, frame, landed, models_of, write_files
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -40,6 +41,8 @@ def test_a_build_publishes_every_model_although_checks_fail(built):
         ("gate --tolerance 1", 0),
         ("gate --tolerance 1 --strict", 1),
         ("check-totals", 0),
+        ("check-models", 0),
+        ("roll-back forex_rates --start 2026-01-01 --end 2026-01-31", 0),
         ("rebuild mart", 0),
         ("refresh --start 2026-04-21 --end 2026-04-21", 0),
         ("partial-run --deadline 2026-04-22T12:00:00Z", 0),
@@ -58,12 +61,29 @@ def test_a_refresh_needs_both_bounds():
 
 def test_file_and_map_checks_signal_their_verdict(warehouse, tmp_path, capsys):
     landing = write_files(tmp_path / "landing", landed(file_of(FOREX), "date", "2026-04-20"))
-    assert main(["check-files", landing]) == 1
-    assert "missing_column" in capsys.readouterr().out
+    assert main(["check-files", landing, "--output", str(tmp_path / "findings")]) == 1
+    assert "failed with 2 findings" in capsys.readouterr().out
+    written = warehouse.spark.read.parquet(str(tmp_path / "findings"))
+    assert rows_of(written, "rule") == [("missing_column",)] * 2
     twice = small_case.write_account_map(tmp_path / "accounts.csv", small_case.ROWS * 2)
     assert main(["load-map", twice, warehouse.folder.path]) == 1
 
 
+def test_a_daily_run_takes_its_zone_and_fails_on_problems_after_publishing(spark, warehouse, tmp_path):
+    # Cut off on purpose.
+    rows = small_case.as_landed(small_case.ROWS) + landed(file_of(EVENTS, 2), "event_id", '"1')
+    landing = write_files(tmp_path / "landing", rows + landed(file_of(FOREX).replace("v=1", "v=2"), "x"))
+    root, problems = warehouse.folder.path, str(tmp_path / "problems")
+    main(["load-map", small_case.write_account_map(tmp_path / "map.csv", small_case.ROWS), root])
+    assert main(["daily-run", landing, root, "--zone", "Asia/Tokyo", "--output", problems]) == 1
+    assert rows_of(spark.read.parquet(problems).where("kind IN ('load', 'feed_contract')")) == [
+        ("feed_contract", FOREX.name, "unknown_version", 1),
+        ("load", EVENTS.name, "malformed", 1),
+    ]
+    in_tokyo = models_of(spark, small_case.ROWS, Settings(zone="Asia/Tokyo"))
+    assert_same_rows(warehouse[REPORT], in_tokyo[REPORT])
+
+
 def test_a_live_table_follows_the_raw_history(spark, warehouse, tmp_path):
     root = warehouse.folder.path
     for load, ingest in [(1, "stage"), (2, "watch")]:

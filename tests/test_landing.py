@@ -10,7 +10,16 @@ from adtally.sources.landing import scan_feed, scan_undeclared
 from adtally.sources.lines import read_line_table, read_lines
 from adtally.sources.records import file_summaries, judge_lines, read_feed_lines
 from tests import small_case
-from tests.builders import day, file_of, landed, lines_of, sources_of, usd, write_files
+from tests.builders import (
+    day,
+    file_of,
+    landed,
+    lines_of,
+    sources_of,
+    usd,
+    write_files,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.messy import messy_tables
 
@@ -47,6 +56,22 @@ def test_json_numbers_keep_every_digit(spark):
     ]
 
 
+def test_objects_and_arrays_are_no_amounts_and_a_null_struct_is_no_surprise(spark, scratch, tmp_path):
+    sound = '"date": "2026-04-20", "account_id": "m", "campaign": {"id": "1", "name": "n"}'
+    rests = [f'"metrics": {{"spend_usd": {amount}}}' for amount in ('{"value": 9}', "{}", "[9]")]
+    rests += ['"metrics": null', '"metrics": {"spend_usd": 9}, "extra": {}']
+    rows = landed(file_of(META), *[f'{{{sound}, "export_ts": null, {rest}}}' for rest in rests])
+    summaries = file_summaries(judge_lines(lines_of(spark, rows), FEEDS, scratch))
+    assert rows_of(summaries, "accepted", "malformed", "mistyped") == [(2, 0, 3)]
+    violations = contract_violations(lines_of(spark, rows), scratch)
+    assert rows_of(violations, "rule", "column_name", "violations") == [
+        ("bad_type", "metrics.spend_usd", 3),
+        ("missing_column", "metrics.spend_usd", 1),
+        ("unexpected_column", "extra", 1),
+    ]
+    assert_matches_sql(violations, "feed_contract_check", write_tables(tmp_path, rows))
+
+
 def test_every_file_of_the_declared_version_is_summarised(spark, scratch):
     rows = RATES + landed(file_of(GOOGLE), "date,cost_micros")
     rows += landed(file_of(FOREX, file="headless"), "date", "2026-04-20")[1:]
@@ -109,7 +134,8 @@ def test_a_strict_scan_gives_records_with_their_load_and_file(spark, tmp_path, f
 
 def test_a_strict_scan_keeps_empty_text_white_space_and_line_breaks(spark, tmp_path):
     lines = [",".join(GOOGLE.leaves), ',"", 7.0 ,"two\r\nlines ""\\",', ",0071,,NA,"]
-    scanned = scan_feed(spark, write_files(tmp_path, landed(file_of(GOOGLE), *lines)), GOOGLE)
+    root = write_files(tmp_path, landed(file_of(GOOGLE), *lines))
+    scanned = scan_feed(spark, root, GOOGLE, multi_line=True)
     assert rows_of(scanned, *GOOGLE.leaves) == [
         (None, "", " 7.0 ", 'two\r\nlines "\\', None),
         (None, "0071", None, "NA", None),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from adtally.operators import assertions
 from adtally.operators.asof import asof_join, nearest_join
 from adtally.operators.chains import trace_to_roots
-from adtally.operators.changes import running_total_changes, upsert_changes, with_changes
+from adtally.operators.changes import upsert_changes, with_changes
 from adtally.operators.dedup import Precedence
 from adtally.operators.diff import changed_columns, differing_rows, outcome
-from adtally.operators.joins import lookup_join, narrowed, with_keys
+from adtally.operators.joins import lookup_join, with_keys, without_keys
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -43,13 +43,11 @@ def test_lookup_join_equals_a_plain_join(spark, either_join, how, share_facts):
     assert_same_rows(joined, facts.join(lookup, "key", how).select(*joined.columns))
 
 
-def test_narrowing_loses_no_match_and_lets_few_strangers_pass(spark, either_join):
-    rows = spark.range(300_000).selectExpr("nullif(id, 0) AS id", "string(id % 3) AS part")
+def test_filtering_by_keys_is_exact_and_treats_null_as_a_key(spark, either_join):
+    rows = spark.range(3000).selectExpr("nullif(id, 0) AS id", "string(id % 3) AS part")
     keys = rows.where("id IS NULL OR id % 3 = 1")
-    survivors = narrowed(rows, keys, rows.columns)
-    assert keys.exceptAll(survivors).isEmpty()
-    assert survivors.count() < 1.01 * keys.count()
-    assert with_keys(rows, keys, rows.columns).count() == keys.count()
+    assert_same_rows(with_keys(rows, keys.union(keys), rows.columns), keys)
+    assert_same_rows(without_keys(rows, keys, rows.columns), rows.exceptAll(keys))
 
 
 @pytest.mark.parametrize("slice_width", [None, 1, 7, 1000])
@@ -129,13 +127,6 @@ def test_an_upsert_changes_only_what_is_new_or_outranked(spark):
     assert_same_rows(merged, NEWEST.winners(stored.union(arrived)))
 
 
-def test_running_totals_drop_keys_that_come_to_zero(spark):
-    totals = frame(spark, "key string, n bigint", [("a", 1), ("b", 1), (None, 1)])
-    deltas = frame(spark, "key string, n bigint", [("a", -1), ("b", 0), ("c", 4), (None, 2)])
-    changes = running_total_changes(totals, deltas, ["key"])
-    assert rows_of(changes) == [(None, 1, -1), (None, 3, 1), ("a", 1, -1), ("c", 4, 1)]
-
-
 def test_a_diff_treats_nulls_as_equal_and_a_row_of_nulls_as_present(spark):
     before = frame(spark, VERSIONED, [(None, None, 1), ("gone", None, None), ("moved", None, 1)])
     after = frame(spark, VERSIONED, [(None, None, 1), ("new", None, None), ("moved", "x", 1)])

@@ -1,5 +1,6 @@
 """The warehouse jobs: what they rewrite, and that repeating or restarting them is harmless."""
 
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,13 +9,16 @@ import pytest
 from adtally.analytics.labels import account_map_history
 from adtally.models.graph import MODELS, REPORT, upstream_of
 from adtally.operators.assertions import CheckFailed
-from adtally.plans import daily, dictionaries, erasure, ingest, refresh, upserts
+from adtally.plans import checks, daily, dictionaries, erasure, ingest, refresh, rollback, upserts
 from adtally.plans.build import build_models, rebuild
-from adtally.plans.warehouse import Warehouse
+from adtally.plans.warehouse import CHECKS, LIVE, Warehouse
+from adtally.quality.data_tests import run_data_tests
 from adtally.settings import Settings
 from adtally.sources.feeds import ACCOUNT_MAP, BILLING, EVENTS, FOREX, META, USER_FEEDS
+from adtally.sources.records import read_feed_lines
 from adtally.sources.tables import read_table
 from adtally.storage.table import Table
+from adtally.streaming.attribution import LiveFirstTouch, LiveRevenue
 from tests import small_case
 from tests.builders import (
     account,
@@ -28,6 +32,8 @@ from tests.builders import (
     lines_of,
     meta,
     models_of,
+    rate,
+    snapshot,
     sources_of,
     transaction,
     write_files,
@@ -60,8 +66,53 @@ def test_daily_runs_equal_a_full_build_even_after_a_stop(spark, warehouse, tmp_p
         daily.daily_run(warehouse, str(landing), now)
     assert touched == {"event_date=2026-04-01", "event_date=2026-04-20"}
     expected = models_of(spark, small_case.ROWS + LATE_ROWS)
-    for name in (EVENTS.name, *daily.USER_LEVEL_MODELS, REPORT):
+    for name in (EVENTS.name, *MODELS):
         assert_same_rows(warehouse[name], expected[name])
+    assert_same_rows(warehouse.table(CHECKS, "data_tests").read(), run_data_tests(expected))
+
+
+def built_from(warehouse: Warehouse, rows: list) -> None:
+    sources = sources_of(warehouse.spark, rows)
+    warehouse.source(ACCOUNT_MAP).overwrite(sources[ACCOUNT_MAP])
+    with warehouse.building(in_full=True):
+        build_models(warehouse, ingest.import_history(warehouse, sources))
+    checks.mark_files_modelled(warehouse)
+
+
+def test_new_loads_and_a_new_map_recompute_only_what_they_affect(spark, warehouse):
+    built_from(warehouse, small_case.ROWS)
+    later = [rate("04-21", "EUR", 2, load=3), transaction("b6", "u2", "charge", 1, "04-23 12:00", load=3)]
+    with rewritten_folders(f"{warehouse.folder.path}/intermediate", depth=2) as touched:
+        for _ in range(2):
+            ingest.append_history(warehouse, sources_of(spark, later), [FOREX, BILLING])
+        daily.merge_new_loads(warehouse)
+    repriced = ("tiktok_spend_usd", "spend_daily", "spend_reconciliation")
+    assert touched == {
+        "revenue_daily/transaction_date=2026-04-23",
+        *(f"{name}/spend_date=2026-04-21" for name in repriced),
+    }
+    rows = [account("m1", "Meta B", "meta"), *small_case.ROWS[1:], *later]
+    dictionaries.load_account_map(warehouse, sources_of(spark, rows)[ACCOUNT_MAP])
+    daily.merge_new_loads(warehouse)
+    for name in (BILLING.name, REPORT):
+        assert_same_rows(warehouse[name], models_of(spark, rows)[name])
+
+
+def test_withdrawn_loads_give_way_to_older_rows_and_never_come_back(spark, warehouse):
+    feeds = [EVENTS.name, BILLING.name, META.name]
+    with pytest.raises(ValueError):
+        rollback.withdraw_loads(warehouse, feeds, day("04-26"), None)
+    assert not warehouse.folder.exists()
+
+    built_from(warehouse, small_case.ROWS + LATE_ROWS)
+    with rewritten_folders(warehouse.folder.path, depth=2) as touched:
+        with stopped_at(Table, "apply", when=of_table("events_clean")):
+            rollback.withdraw_loads(warehouse, feeds, day("04-25"), day("04-26"))
+        rollback.finish_withdrawal(warehouse)
+    assert not any("google" in table or "tiktok" in table for table in touched)
+    assert rows_of(warehouse[REPORT]) == small_case.REPORT_ROWS
+    ingest.append_history(warehouse, sources_of(spark, LATE_ROWS), [EVENTS])
+    assert_same_rows(warehouse[EVENTS.name], sources_of(spark, small_case.ROWS)[EVENTS.name])
 
 
 def test_a_warehouse_remembers_its_settings_and_whether_its_build_ended(spark, tmp_path):
@@ -91,6 +142,25 @@ def test_no_file_is_ingested_twice(spark, warehouse):
     assert counts == [(EVENTS.name, 1, 0)] * 2 + [(FOREX.name, 2, 1)] * 2
 
 
+def test_empty_files_are_recorded_and_late_ones_wait_for_a_full_search(warehouse, tmp_path):
+    rows = [line for load in (1, 2) for line in landed(file_of(FOREX, load), "date", "2026-04-20")]
+    landing = write_files(tmp_path / "a + b%20", rows)
+    Path(landing, file_of(FOREX, 2, "no bytes")).touch()
+    ingest.ingest_landing_zone(warehouse, landing, since=day("04-23"))
+    recent = [(file_of(FOREX, 2), 1), (file_of(FOREX, 2, "no bytes"), 0)]
+    assert rows_of(warehouse.ingested_files().read(), "data_source", "accepted") == recent
+    ingest.ingest_landing_zone(warehouse, landing)
+    assert warehouse.ingested_files().read().count() == 3
+
+
+def test_an_object_for_an_amount_never_replaces_a_stored_charge(spark, warehouse, scratch):
+    stored = [transaction("t", "u", "charge", 9, "04-20 12:00")]
+    build_models(warehouse, sources_of(spark, stored), ["billing_clean"])
+    line = landed(file_of(BILLING, 2), '{"transaction_id": "t", "amount_usd": {"value": 9}}')
+    upserts.upsert_feed(warehouse, BILLING, read_feed_lines(lines_of(spark, line), BILLING), scratch)
+    assert rows_of(warehouse["billing_clean"], "amount_usd") == [(9,)]
+
+
 def test_upserts_in_any_order_never_let_an_older_load_win(spark, warehouse, scratch):
     loads = {
         load: [
@@ -225,17 +295,16 @@ def test_erasure_leaves_no_file_with_the_user_and_can_uncover_another(spark, war
     requests = frame(spark, "user_id string", [("leaver",), ("leaver",), (None,)])
 
     with rewritten_folders(warehouse.source(EVENTS.name).path) as touched:
-        audit = erasure.erase_from_feeds(warehouse, requests, keep_since=day("04-23"))
+        erasure.erase_users(warehouse, requests, keep_since=day("04-23"))
     assert touched == {"load_date=2026-04-22", "load_date=2026-04-24"}
-    assert rows_of(audit) == [
+    assert rows_of(warehouse.table(CHECKS, "erasure_audit").read()) == [
         (EVENTS.name, day("04-22"), 1, 0, 1, 0),
         (EVENTS.name, day("04-23"), 1, 0, 0, 1),
         (EVENTS.name, day("04-24"), 1, 1, 0, 0),
         (BILLING.name, day("04-22"), 1, 1, 0, 0),
         (BILLING.name, day("04-23"), 1, 0, 0, 1),
     ]
-    erasure.erase_from_quarantine(warehouse, requests)
-    assert rows_of(erasure.erase_from_models(warehouse, warehouse.sources())) == [
+    assert rows_of(warehouse.table(CHECKS, "erasure_impact").read()) == [
         (day("04-20"), "a", -1, 0, 0, 0),
         (day("04-20"), "b", 1, 0, 0, 5),
     ]
@@ -251,11 +320,55 @@ def test_erasure_also_clears_what_a_stopped_run_left_aside(spark, warehouse, eit
     ingest.import_history(warehouse, sources_of(spark, rows), USER_FEEDS)
     with stopped_at(Table, "_write_partitions"):
         erasure.erase_from_feeds(warehouse, frame(spark, "user_id string", [("first",)]))
-    erasure.erase_from_feeds(warehouse, frame(spark, "user_id string", [("first",), ("second",)]))
+    both = frame(spark, "user_id string", [("first",), ("second",)])
+    assert rows_of(erasure.erase_from_feeds(warehouse, both)) == [(EVENTS.name, day("04-22"), 3, 2, 0, 1)]
     assert rows_of(warehouse[EVENTS.name], "user_id") == [("kept",)]
     assert files_naming(warehouse.folder.path, "second") == []
 
 
+def test_an_erasure_that_is_stopped_again_and_again_keeps_its_audits(spark, warehouse):
+    rows = [event(user, user, "install", "04-20 12:00", "a") for user in ("leaver", "kept")]
+    history = ingest.import_history(warehouse, sources_of(spark, rows), USER_FEEDS)
+    build_models(warehouse, history, upstream_of(["events_daily", "revenue_daily"]))
+    requests = frame(spark, "user_id string", [("leaver",)])
+    for table in ("erasure_audit", "erasure_impact", "erasure_by_file"):
+        with stopped_at(Table, "overwrite", when=of_table(table)):
+            erasure.erase_users(warehouse, requests)
+    erasure.erase_users(warehouse, requests)
+
+    def audit(name: str) -> list[tuple]:
+        return rows_of(warehouse.table(CHECKS, name).read())
+
+    assert audit("erasure_audit") == [(EVENTS.name, day("04-22"), 2, 1, 0, 1)]
+    assert audit("erasure_impact") == [(day("04-20"), "a", 1, 0, 0, 0)]
+    holders = (EVENTS.name, "events_clean", "first_touch")
+    assert audit("erasure_by_file") == [(name, file_of(EVENTS), 2, 1) for name in holders]
+
+
+def test_an_erased_user_leaves_the_live_tables_and_no_load_brings_them_back(spark, warehouse):
+    rows = [
+        event("1", "kept", "install", "04-20 12:00", "a"),
+        event("1", "leaver", "install", "04-21 12:00", "b"),
+        transaction("t", "leaver", "charge", 5, "04-21 12:00"),
+    ]
+    history = ingest.import_history(warehouse, sources_of(spark, rows), USER_FEEDS)
+    touches = LiveFirstTouch(spark, f"{warehouse.folder.path}/{LIVE}/touches")
+    revenue = LiveRevenue(spark, f"{warehouse.folder.path}/{LIVE}/revenue", models_of(spark, rows))
+    for table in (touches, revenue):
+        table.take(history)
+    erasure.erase_users(warehouse, frame(spark, "user_id string", [("leaver",)]))
+
+    again = [event("1", "leaver", "install", "04-21 12:00", "b", load=2)] * 2
+    # Cut off on purpose, so that it would be quarantined.
+    cut = landed(file_of(BILLING, 2), '{"user_id": "leaver", "am')
+    ingest.ingest_lines(warehouse, lines_of(spark, small_case.as_landed(again) + cut), USER_FEEDS)
+    touches.take(sources_of(spark, again))
+    assert files_naming(warehouse.folder.path, "leaver") == []
+    assert rows_of(touches.read(), "user_id") == [("kept",)] and revenue.read().isEmpty()
+    audit = erasure.audit_later_loads(warehouse).where("rows_blocked > 0")
+    assert rows_of(audit) == [(EVENTS.name, file_of(EVENTS, 2), 0, 0, 0, 2)]
+
+
 def test_loading_a_faulty_map_replaces_the_copy_and_then_fails(spark, warehouse):
     sound = sources_of(spark, [account("1", "Search", "google")])[ACCOUNT_MAP]
     assert dictionaries.load_account_map(warehouse, sound).isEmpty()
@@ -280,3 +393,17 @@ def test_snapshots_applied_one_by_one_or_twice_give_the_whole_history(spark, war
             warehouse, snapshots.where(f"snapshot_date = '{on}'")
         )
     assert_same_rows(history, account_map_history(snapshots))
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_snapshots_give_the_same_history_in_every_order(spark, warehouse, order):
+    weeks = ["04-06", "04-13", "04-20"]
+    for week in order:
+        rows = [snapshot(weeks[week], channels, channels[week]) for channels in ("ABA", "ABC")]
+        arrived = sources_of(spark, rows)["account_map_snapshots"]
+        history = dictionaries.apply_map_snapshots(warehouse, arrived)
+    assert rows_of(history, "account_id", "valid_from", "valid_to", "channel", "is_current") == [
+        (channels, day(start), day(end), channel, end is None)
+        for channels in ("ABA", "ABC")
+        for start, end, channel in zip(weeks, [*weeks[1:], None], channels)
+    ]

@@ -123,7 +123,6 @@ def test_an_anomaly_needs_a_baseline_that_is_long_enough_and_varies(spark):
     report = frame(
         spark, "date date, channel string, spend_usd int, installs int, net_revenue int", rows
     )
-    flagged = rows_of(
-        monitors.metric_anomalies(report), "date", "channel", "metric", "baseline_mean"
-    )
-    assert flagged == [(day("04-15"), None, "spend_usd", 10.0)]
+    deviation = (14 / 13) ** 0.5
+    figures = 50, 10, pytest.approx(deviation), pytest.approx(40 / deviation)
+    assert rows_of(monitors.metric_anomalies(report)) == [(day("04-15"), None, "spend_usd", *figures)]

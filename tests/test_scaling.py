@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.cli import named_queries
+from adtally.models.graph import MODELS, REPORT
 from adtally.operators.joins import lookup_join
+from adtally.sources.feeds import FOREX
+from adtally.sources.landing import scan_feed
 from adtally.storage.table import Layout, Table
+from tests.builders import file_of, landed, write_files
 
 # Each of these builds several branches on the largest feeds.
 BRANCHING_QUERIES = [
     "marketing_performance_daily",
     "report_totals_integrity",
     "data_test_suite",
+    "model_contract_check",
     "orphan_conversions",
     "cohort_roas",
     "cohort_payback",
@@ -62,3 +67,27 @@ def test_a_hot_key_on_one_day_is_spread_over_the_files_of_a_table(spark, as_if_l
         spark.range(80_000).selectExpr("id", "'hot' AS key", "DATE '2026-04-20' AS day")
     )
     assert largest_share(table.read(), F.input_file_name()) < 0.25
+
+
+@pytest.mark.parametrize("name", ["meta_spend_clean", REPORT])
+def test_a_large_day_of_a_campaign_table_is_written_by_several_tasks(
+    spark, warehouse, configure, name
+):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    day = f"date_add(DATE '2026-04-20', int(id = 0)) AS {MODELS[name].layout.partition_by}"
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("md5(string(id)) AS campaign_id", day)
+    warehouse.model(name).recompute(rows)
+    assert largest_share(warehouse[name], F.input_file_name()) < 0.4
+
+
+def test_a_large_csv_file_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    lines = landed(file_of(FOREX), "date,currency,usd_rate", *["2026-04-20,EUR,1.1"] * 4000)
+    scanned = scan_feed(spark, write_files(tmp_path, lines), FOREX)
+    assert scanned.count() == 4000 and largest_share(scanned, F.spark_partition_id()) < 0.2
+
+
+def test_only_tiktoks_users_are_joined_to_their_hourly_activity(spark, sample_dir, as_if_large, capsys):
+    named_queries()["tiktok_hourly_performance"](spark, sample_dir).explain()
+    joins = re.findall(r"Join \[(user_id|first_touch_campaign_id|campaign_id)", capsys.readouterr().out)
+    assert len(joins) == 2 and joins[0] == "user_id"

@@ -1,13 +1,12 @@
-"""Tables, change logs and scratch folders, including stops at awkward moments."""
+"""Tables and scratch folders, including stops at awkward moments."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
-from adtally.operators.dedup import Precedence
-from adtally.storage.changelog import ChangeLog
 from adtally.storage.folders import Folder
 from adtally.storage.scratch import Scratch, shared_root
 from adtally.storage.table import Layout, Table
@@ -93,40 +92,15 @@ def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert Folder(spark, str(tmp_path)).read_note("note") is None
 
 
-@pytest.mark.parametrize("folders_per_snapshot", [2, 100])
-def test_a_change_log_upserts_and_ignores_replays(spark, tmp_path, folders_per_snapshot):
-    log = ChangeLog(spark, str(tmp_path), ["key"], folders_per_snapshot)
-    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 5)], [], [("a", 3), ("b", 4), (None, 2)]]
-    for batch_id, rows in [*enumerate(batches), (3, batches[3])]:
-        versions = frame(spark, "key string, version int", rows)
-        changes = log.upsert(batch_id, versions, Precedence(("key",), ("version",)))
-    assert rows_of(changes) == [(None, 1, -1), (None, 2, 1), ("a", 2, -1), ("a", 3, 1)]
-    assert rows_of(log.read()) == [(None, 2), ("a", 3), ("b", 5)]
-    assert rows_of(log.after(2)) == [(None, 1), ("a", 2), ("b", 5)]
-
-
-def test_a_change_log_deletes_within_a_scope_and_takes_a_key_back(spark, tmp_path):
-    log = ChangeLog(spark, str(tmp_path), ["key"])
-    monday = frame(spark, "day date", [(MONDAY,)])
-    log.replace(0, frame(spark, DATED, ROWS), scope=None)
-    log.replace(1, frame(spark, DATED, []), monday)
-    assert rows_of(log.read(), "key") == [("b",), ("c",), ("undated",)]
-    with stopped_at(Folder, "write_note"):
-        log.replace(2, frame(spark, DATED, [(MONDAY, "uncommitted")]), monday)
-    assert log.read().count() == 3
-    log.replace(2, frame(spark, DATED, [(MONDAY, "a")]), monday)
-    assert rows_of(log.read()) == ROWS
-
-
-def test_a_change_log_expires_only_its_own_runs_folders(spark, tmp_path):
-    one = frame(spark, "key string, n bigint", [("a", 1)])
-    ChangeLog(spark, str(tmp_path), ["key"]).accumulate(0, one)
-    restarted = ChangeLog(spark, str(tmp_path), ["key"], folders_per_snapshot=2)
-    for batch_id in range(1, 5):
-        restarted.accumulate(batch_id, one)
-    assert rows_of(restarted.read()) == [("a", 5)]
-    assert rows_of(restarted.after(3)) == [("a", 4)]
-    assert sorted(folder.name[0] for folder in tmp_path.glob("changes/*")) == ["0", "3", "4"]
+def test_recomputing_keeps_the_old_rows_until_the_new_ones_are_complete(spark, table):
+    fresh = frame(spark, DATED, [(MONDAY, "new"), (day("05-01"), "later")])
+    with pytest.raises(Exception, match="no good"):
+        table.recompute(fresh.selectExpr("day", "string(raise_error('no good')) AS key"))
+    assert rows_of(table.read()) == ROWS
+    table.recompute(fresh, [MONDAY, None])
+    assert rows_of(table.read()) == [(MONDAY, "new"), *ROWS[2:]]
+    table.recompute(fresh)
+    assert rows_of(table.read()) == rows_of(fresh)
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_cleans_up_after_itself(spark):
@@ -141,3 +115,14 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_cluster_refuses_a_folder_that_its_executors_cannot_read(spark, tmp_path, monkeypatch):
+    def missing_on_the_executor(*_):
+        raise PySparkException("no such file")
+
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="all executors"):
+        patch.setattr(type(spark.range(1)), "collect", missing_on_the_executor)
+        shared_root(spark)
+    assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir")

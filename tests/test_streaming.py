@@ -6,26 +6,30 @@ import pytest
 
 from adtally.models.graph import REPORT, Models
 from adtally.plans.ingest import load_counts
-from adtally.storage.changelog import ChangeLog
+from adtally.sources.feeds import EVENTS
+from adtally.storage.table import Table
 from adtally.streaming.attribution import LiveEvents, LiveFirstTouch, LiveReport, LiveRevenue
 from adtally.streaming.landing import start_ingest
 from adtally.streaming.runner import Pace
 from adtally.streaming.spend import LiveAlerts, LivePacing
 from tests.builders import (
     account,
+    at,
     day,
     event,
     google,
     models_of,
     platform_total,
+    rate,
     sources_of,
+    tiktok,
     transaction,
     write_files,
     write_tables,
 )
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.messy import messy_tables
-from tests.stops import of_table, stopped_at
+from tests.stops import of_table, rewritten_folders, stopped_at
 
 
 @pytest.mark.parametrize(
@@ -49,7 +53,7 @@ def test_shuffled_rows_drain_to_the_batch_result(spark, messy_dir, tmp_path, kin
             write_tables(tmp_path / f"arrivals/{part}", rows[part::3])
         table = kind(spark, str(tmp_path / "state"), Models.from_parquet(spark, messy_dir))
         table.start(folders, Pace(files_per_batch=1)).awaitTermination()
-    assert table.clean(kind.feeds[0]).is_committed(2)
+    assert (tmp_path / "state/checkpoint/commits/2").exists()
     assert_matches_sql(table.read(), definition, messy_dir)
 
 
@@ -65,25 +69,25 @@ def test_the_report_follows_late_installs_through_a_stop_and_new_spend(
         [event("earlier", "u", "install", "04-19 12:00", "2")],
     ]
     table = LiveReport(spark, str(tmp_path), models_of(spark, []))
-    table.take(sources_of(spark, batches[0]), 0)
+    table.take(sources_of(spark, batches[0]))
     assert table.read().isEmpty()
-    table.take(sources_of(spark, batches[1]), 1)
+    table.take(sources_of(spark, batches[1]))
     assert rows_of(table.read(), "campaign_id", "net_revenue") == [("1", 0), ("1", 9)]
 
-    with stopped_at(ChangeLog, "commit", when=of_table(REPORT)):
-        table.take(sources_of(spark, batches[2]), 2)
+    with stopped_at(Table, "recompute", when=of_table(REPORT)):
+        table.take(sources_of(spark, batches[2]))
     spend = [google("04-01", "g", "3", "n", 1_000_000)]
     restarted = LiveReport(spark, str(tmp_path), models_of(spark, spend))
-    restarted.take(sources_of(spark, batches[2]), 2)
+    restarted.take(sources_of(spark, batches[2]))
     assert_same_rows(restarted.read(), models_of(spark, sum(batches, spend))[REPORT])
 
 
 def test_a_restated_transaction_takes_back_its_whole_day(spark, tmp_path):
     table = LiveRevenue(spark, str(tmp_path), models_of(spark, [event("1", "u", "install", None)]))
-    table.take(sources_of(spark, [transaction("t", "u", "charge", 9, "04-20 12:00")]), 0)
-    table.take(sources_of(spark, [transaction("t", "u", "charge", 0, "04-21 12:00", load=2)]), 1)
+    table.take(sources_of(spark, [transaction("t", "u", "charge", 9, "04-20 12:00")]))
+    table.take(sources_of(spark, [transaction("t", "u", "charge", 0, "04-21 12:00", load=2)]))
     assert rows_of(table.read()) == [(day("04-21"), None, 0, 0, 0)]
-    table.take(sources_of(spark, [transaction("t", "u", "charge", None, "04-21 12:00", load=3)]), 2)
+    table.take(sources_of(spark, [transaction("t", "u", "charge", None, "04-21 12:00", load=3)]))
     assert rows_of(table.read()) == [(day("04-21"), None, None, 0, None)]
 
 
@@ -94,19 +98,54 @@ def test_an_alert_opens_is_updated_and_closes(spark, tmp_path):
         (google("04-20", "g", "1", "n", 4_000_000), [(-6,)]),
         (google("04-20", "g", "1", "n", 10_000_000, load=2), []),
     ]
-    for batch_id, (row, open_differences) in enumerate(arrivals):
-        table.take(sources_of(spark, [row]), batch_id)
+    for row, open_differences in arrivals:
+        table.take(sources_of(spark, [row]))
         assert rows_of(table.read(), "diff") == open_differences
 
 
-def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path):
-    table = LiveEvents(spark, str(tmp_path))
-    history = [event(str(number), "u", "install", "04-20 12:00") for number in range(50)]
-    table.take(sources_of(spark, history), 0)
-    table.take(sources_of(spark, [*history, event("7", "u", "purchase", "04-21 12:00")]), 1)
-    (folder,) = tmp_path.glob("events_clean/changes/1-*")
-    written = spark.read.parquet(str(folder))
-    assert rows_of(written, "sign", "event_type") == [(-1, "install"), (1, "purchase")]
+def test_revenue_follows_a_first_touch_that_changed_between_runs(spark, tmp_path):
+    def run(install: tuple, *charges: tuple) -> list[tuple]:
+        table = LiveRevenue(spark, str(tmp_path), models_of(spark, [install]))
+        table.take(sources_of(spark, list(charges)))
+        return rows_of(table.read(), "campaign_id", "net_revenue")
+
+    charges = [transaction(name, "u", "charge", 9, f"04-2{name} 12:00") for name in "12"]
+    assert run(event("1", "u", "install", "04-20 12:00", "A"), *charges) == [("A", 9), ("A", 9)]
+    restated = transaction("1", "u", "charge", 5, "04-21 12:00", load=2)
+    assert run(event("0", "u", "install", "04-19 12:00", "B"), restated) == [("B", 5), ("B", 9)]
+
+
+def test_pacing_corrects_later_hours_starts_anew_each_day_and_follows_new_rates(spark, tmp_path):
+    def hour(time: str, amount, currency: str = "EUR", load: int = 1) -> tuple:
+        return tiktok(time, "t", "1", "n", currency, amount, load=load)
+
+    first = [hour("04-21 02:00", 1), hour("04-21 03:00", 10), hour("04-21 04:00", 7), hour(None, 5)]
+    LivePacing(spark, str(tmp_path), models_of(spark, [])).take(sources_of(spark, first))
+    table = LivePacing(spark, str(tmp_path), models_of(spark, [rate("04-21", "EUR", 2)]))
+    table.take(sources_of(spark, [hour("04-21 02:00", 3, "USD", load=2)]))
+    assert rows_of(table.read()) == [
+        ("1", at("04-21 02:00"), day("04-20"), 3, 3),
+        ("1", at("04-21 03:00"), day("04-20"), None, 3),
+        ("1", at("04-21 04:00"), day("04-21"), 14, 14),
+    ]
+
+
+def test_a_batch_opens_only_the_days_on_which_its_ids_have_been(spark, tmp_path):
+    table, state = LiveFirstTouch(spark, str(tmp_path / "state")), tmp_path / "state"
+
+    def stream(name: str, rows: list) -> None:
+        (tmp_path / name).mkdir()
+        write_tables(tmp_path / name, rows)
+        table.start({EVENTS.name: f"{tmp_path}/load*/{EVENTS.name}.parquet"}).awaitTermination()
+
+    stream("load1", [event(n, f"u{n}", "install", f"04-1{n} 12:00") for n in "123"])
+    for file in state.glob("*/*/*=2026-04-11/*.parquet"):
+        file.write_text("corrupted for the test")
+    with rewritten_folders(str(state / "prep/events_clean")) as touched:
+        stream("load2", [event("3", "u3", "install", "04-19 12:00", load=2)])
+    assert touched == {"event_date=2026-04-13", "event_date=2026-04-19"}
+    moved = table.state.model("first_touch").read([day("04-13"), day("04-19")])
+    assert rows_of(moved, "user_id", "first_install_at_utc") == [("u3", at("04-19 12:00"))]
 
 
 def test_landed_files_are_picked_up_as_they_appear(warehouse, messy_dir, tmp_path):
