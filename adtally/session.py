@@ -1,5 +1,10 @@
 """A Spark session that suits these jobs. The library gives the same results in any other."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -20,8 +25,30 @@ RECOMMENDED = {
     "spark.ui.enabled": "false",
 }
 
+_blocks_preferring: Counter[tuple[SparkSession, str]] = Counter()
+_preference_lock = Lock()
+
 
 def open_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``settings`` over the recommended ones."""
     conf = SparkConf().setAppName("adtally").setAll((RECOMMENDED | (settings or {})).items())
     return SparkSession.getActiveSession() or SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, name: str, value) -> Iterator[None]:
+    """Give a setting this value while any such block runs, unless the session has its own."""
+    key = spark, name
+    with _preference_lock:
+        if is_ours := key in _blocks_preferring or spark.conf.get(name, None) is None:
+            _blocks_preferring[key] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _preference_lock:
+            _blocks_preferring[key] -= is_ours
+            if not _blocks_preferring[key]:
+                del _blocks_preferring[key]
+                if is_ours:
+                    spark.conf.unset(name)

@@ -1,32 +1,31 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
 import json
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from adtally.session import preferring
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = Lock()
+_LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-@contextmanager
-def listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark lists folders with one task per core instead of one per folder.
 
-    Starting a task costs more than listing a day's folder. A session that sets the limit keeps it.
+    Starting a task costs more than listing a day's folder.
     """
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+    return preferring(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
+def writing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark spreads even a few rows over its cores.
+
+    Creating a day's folder and file can cost more than filling them.
+    """
+    return preferring(spark, _LEAST_TASK_BYTES, "2k")
 
 
 class Folder:
@@ -34,13 +33,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """Whether anything lies at the path."""
-        return self._files.exists(self._root)
+    def exists(self, entry: str | None = None) -> bool:
+        """Whether anything lies at the path, or at a path within it."""
+        return self._files.exists(self._path_type(self._root, entry) if entry else self._root)
 
     def create(self) -> None:
         """Make the folder and its parents."""
@@ -52,10 +51,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
-    def first_name(self) -> str | None:
-        """The name of any one entry; None if the folder is empty."""
-        entries = self._files.listStatusIterator(self._root)
-        return entries.next().getPath().getName() if entries.hasNext() else None
+    def any_entry_of(self, subfolder: str) -> str | None:
+        """The relative path of one of a subfolder's entries; None if it is empty."""
+        entries = self._files.listStatus(self._path_type(self._root, subfolder))
+        return f"{subfolder}/{entries[0].getPath().getName()}" if entries else None
 
     def is_on_local_files(self) -> bool:
         """Whether the path names each machine's own file system."""

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -17,7 +17,7 @@ from adtally.concurrency import side_by_side
 from adtally.operators.changes import with_changes
 from adtally.operators.joins import with_keys
 from adtally.operators.stacking import no_rows
-from adtally.storage.folders import Folder, OwnFolder, listing_in_one_wave
+from adtally.storage.folders import Folder, OwnFolder, listing_in_one_wave, writing_on_all_cores
 
 # Dates, or their ISO text; None stands for the rows without a day.
 Days = Collection[date | str | None]
@@ -64,6 +64,7 @@ class Table:
         self.path = path
         self.layout = layout
         self._recover = recover
+        self._folder = Folder(spark, path)
         self._meta = Folder(spark, f"{path}.meta")
         self._staged = f"{self._meta.path}/{_STAGED}"
 
@@ -83,7 +84,8 @@ class Table:
         schema = StructType.fromJson(self._meta.read_note(_SCHEMA_NOTE))
         if self.layout.day_of:
             schema.add(self.layout.partition_by, DateType())
-        paths = [self.path] if days is None else self._day_folders(days)
+        folders = [""] if days is None else self._day_folders(days)
+        paths = [f"{self.path}/{name}" for name in folders]
         if not paths:
             return no_rows(self.spark, schema)
         with listing_in_one_wave(self.spark):
@@ -93,7 +95,7 @@ class Table:
     def days(self) -> list[str | None]:
         """The days that have a folder."""
         prefix = f"{self.layout.partition_by}="
-        names = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
+        names = [name for name in self._folder.names() if name.startswith(prefix)]
         return [None if _NULL_PARTITION in name else name.removeprefix(prefix) for name in names]
 
     def days_with(self, column: str, values: DataFrame) -> Days:
@@ -115,7 +117,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting any. After a stop, some of them may have been added."""
         if self.exists():
-            self._writer(rows).mode("append").parquet(self.path)
+            self._write(rows, "append")
         else:
             self._create(rows)
 
@@ -158,11 +160,11 @@ class Table:
     def has_leftovers(self) -> bool:
         """Whether a stopped write left files that are no part of the table, until an overwrite."""
         work_folders = "{_temporary,.spark-staging-*}"
-        return self._meta.holds(_STAGED) or Folder(self.spark, self.path).holds(work_folders)
+        return self._meta.holds(_STAGED) or self._folder.holds(work_folders)
 
     def _create(self, rows: DataFrame) -> None:
         if not self._meta.exists():
-            if Folder(self.spark, self.path).exists():
+            if self._folder.exists():
                 raise FileExistsError(f"{self.path} exists and is not a table of this library")
             self._meta.create()
         self._write_whole(rows)
@@ -190,8 +192,7 @@ class Table:
         self._meta.write_note(_PENDING_NOTE, None)
 
     def _write_whole(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._note_schema(rows)
 
     def _note_schema(self, rows: DataFrame) -> None:
@@ -199,26 +200,27 @@ class Table:
             self._meta.write_note(_SCHEMA_NOTE, rows.schema.jsonValue())
 
     def _write_partitions(self, rows: DataFrame, days: Days) -> None:
-        old_files = {path: Folder(self.spark, path).first_name() for path in self._day_folders(days)}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        old_files = {name: self._folder.any_entry_of(name) for name in self._day_folders(days)}
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
         # Spark leaves a partition alone when it gets no rows, so those are overwritten one by one.
-        def write_empty(path: str) -> None:
-            rows.limit(0).drop(self.layout.partition_by).write.mode("overwrite").parquet(path)
+        def write_empty(name: str) -> None:
+            nothing = no_rows(self.spark, rows.drop(self.layout.partition_by).schema)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-        left = [path for path, old in old_files.items() if Folder(self.spark, f"{path}/{old}").exists()]
+        left = [name for name, old in old_files.items() if old and self._folder.exists(old)]
         side_by_side(self.spark, write_empty, left)
 
     def _day_folders(self, days: Days) -> list[str]:
         stored = set(map(_partition_value, days)).intersection(map(_partition_value, self.days()))
-        return [f"{self.path}/{self.layout.partition_by}={value}" for value in sorted(stored)]
+        return [f"{self.layout.partition_by}={value}" for value in sorted(stored)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Arrange the rows as the layout says."""
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        """Write the rows, arranged as the layout says."""
         day, cluster = self.layout.partition_by, self.layout.cluster_by
         if day is None:
-            return rows.write
+            rows.write.options(**options).parquet(self.path, mode)
+            return
         if self.layout.day_of:
             rows = rows.withColumn(day, F.expr(self.layout.day))
         if cluster:
@@ -226,7 +228,9 @@ class Table:
             rows = rows.repartitionByRange(day, *cluster, F.hash(*rows.columns))
         else:
             rows = rows.hint("rebalance", day)
-        return rows.sortWithinPartitions(day, *cluster).write.partitionBy(day)
+        writer = rows.sortWithinPartitions(day, *cluster).write.options(**options)
+        with writing_on_all_cores(self.spark):
+            writer.parquet(self.path, mode, partitionBy=day)
 
 
 def _distinct_days(rows: DataFrame, day: str) -> Days:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from adtally.session import preferring
 from adtally.storage.folders import Folder
 from adtally.storage.scratch import Scratch, shared_root
 from adtally.storage.table import Layout, Table
@@ -103,6 +104,15 @@ def test_recomputing_keeps_the_old_rows_until_the_new_ones_are_complete(spark, t
     assert rows_of(table.read()) == rows_of(fresh)
 
 
+def test_a_preferred_setting_lasts_for_its_blocks_and_yields_to_the_sessions_own(spark):
+    with preferring(spark, "made.up", 1), preferring(spark, "spark.sql.shuffle.partitions", 1):
+        with preferring(spark, "made.up", 1):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("made.up") == "1"
+    assert spark.conf.get("made.up", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_cleans_up_after_itself(spark):
     with Scratch(spark, "test") as scratch:
         assert scratch.materialize(spark.range(3)).count() == 3
