@@ -1,13 +1,14 @@
 """What the operators share on the Spark side: reading, identifying, sampling and storing rows."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.batches import Batches
+from adtally.session import preferring
 from adtally.storage.scratch import Scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -111,15 +112,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     return found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark frees a job's shuffle files as soon as the job has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return preferring(spark, _SHUFFLE_CLEANUP, "true")
 
 
 class Workspace(Scratch):

@@ -110,7 +110,7 @@ def find_exact_duplicates(batches: Sequence[DataFrame]) -> DataFrame:
 
 
 def duplicate_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Every row of the snapshots: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal when their bytes are, and null is empty. Of equal texts exactly one row is kept,
     even among repeated rows: one with the largest id, where null is the smallest.

@@ -177,7 +177,8 @@ class _SetJoin:
     def links_at_home(self) -> DataFrame:
         """The first round: each block of a home, together with the home's leader."""
         tile = F.xxhash64("home", "block").alias("tile")
-        seats = self._homes.select(tile, F.explode(F.array("node", "home")).alias("node")).distinct()
+        with_leader = F.explode(F.array("node", "home")).alias("node")
+        seats = self._homes.select(tile, with_leader).distinct()
         everything = F.sequence(F.lit(0), F.size("prefix") - 1)
         seated = seats.join(self.sets, "node").withColumns(
             {

@@ -22,7 +22,7 @@ _LETTER = r"\p{L}"
 _LEVEL = 6
 # A longer block would compress against its own beginning more than against the dictionary.
 _BLOCK_BYTES = 2048
-# A block that gains little is stored raw, whatever the dictionary. With these bytes every one gains.
+# A block that gains little is stored raw, whatever the dictionary. With these bytes, all gain.
 _PADDING = bytes(32)
 
 
@@ -85,7 +85,7 @@ def identify_language(
     """Add ``lang_pred``, ``score`` and ``rejected``, from the text alone and without a shuffle.
 
     ``lang_pred`` is the language that compresses best, the first by name among equals. ``score`` is
-    its margin: the share of bytes that it saves over the runner-up, and 1 if there is none. A margin
+    its margin: the share of bytes that it saves over the runner-up, or 1 without one. A margin
     below ``min_margin`` is rejected. A text that is null or has no letter is ``und``, with score 0,
     and is rejected too; so is every text if the model knows no language.
     """

@@ -27,7 +27,7 @@ def remove_repeated_chunks(
 
     The first occurrence, by id and then position, stays unless ``keep_first`` is off; null ids come
     last. A chunk with fewer than two non-blank lines always stays. Adds ``n_lines``, as it was
-    before, and ``n_lines_removed``. A text that loses every line becomes empty, and a null one stays
+    before, and ``n_lines_removed``. A text that loses every line becomes empty; a null one stays
     null with no lines. Rows with the same id and text are one document and get the same result.
     """
     chunks = docs.select(

@@ -107,8 +107,9 @@ class PieceEncoder:
             by_byte[places] = self._byte_ids[data[places]]
         stretches = Runs.where(np.repeat(ending == TOO_LONG, widths), Packed(data, offsets))
         for start, size in zip(stretches.starts, stretches.sizes):
-            ids = self._model.library_for_words.encode(data[start : start + size].tobytes().decode())
-            by_byte[start : start + size] = np.pad(ids, (0, size - len(ids)), constant_values=NO_PIECE)
+            stretch = slice(start, start + size)
+            ids = self._model.library_for_words.encode(data[stretch].tobytes().decode())
+            by_byte[stretch] = np.pad(ids, (0, size - len(ids)), constant_values=NO_PIECE)
         used = np.flatnonzero(by_byte != NO_PIECE)
         firsts = np.searchsorted(used, offsets).astype(np.int32)
         return pa.ListArray.from_arrays(firsts, by_byte[used])

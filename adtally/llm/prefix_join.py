@@ -97,7 +97,8 @@ class TileJoin:
     def _connect(self, x: np.ndarray, y: np.ndarray) -> None:
         labels = self._labels
         while (labels[x] != labels[y]).any():
-            np.minimum.at(labels, np.maximum(labels[x], labels[y]), np.minimum(labels[x], labels[y]))
+            ends = labels[x], labels[y]
+            np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
             while (labels[labels] != labels).any():
                 labels[:] = labels[labels]
 
@@ -137,7 +138,7 @@ class TileJoin:
         return alike & (left >= self._needed(x, y))
 
     def _overlaps(self, a: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The overlaps of rows that share the token at ``a``; 0 for pairs that need no verifying."""
+        """The overlaps of rows that share the token at ``a``; 0 where none is needed here."""
         sizes = a + 1 - self._offsets[x]
         earlier = ranges(self._offsets[x], sizes)
         common = np.flatnonzero(self._holds(np.repeat(y, sizes), earlier))

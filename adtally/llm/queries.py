@@ -26,7 +26,8 @@ def sentencepiece_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    coded = encode(read_documents(spark, data_dir), recipe.tokenizer_path(tokenizer_dir), verify=True)
+    docs = read_documents(spark, data_dir)
+    coded = encode(docs, recipe.tokenizer_path(tokenizer_dir), verify=True)
     return coded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
@@ -66,7 +67,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the learned rules keep it."""
     docs = read_documents(spark, data_dir)
     rules = fit_quality_rules(docs, read_labels(spark, data_dir, "quality"))
-    return apply_quality_rules(docs, rules).select("doc_id", *REPORTED, "base_failed", "kept", "rule")
+    verdicts = apply_quality_rules(docs, rules)
+    return verdicts.select("doc_id", *REPORTED, "base_failed", "kept", "rule")
 
 
 def source_mixture(

@@ -1,4 +1,4 @@
-"""Each distinct text's set of word shingles, ordered from the rarest in the corpus to the commonest.
+"""Each distinct text's set of word shingles, from the rarest in the corpus to the commonest.
 
 Texts are dealt into blocks and shingles into buckets, both by hash. A block sends each bucket its
 counts as one packed row, and hears back only about the shingles that some other text has too. So

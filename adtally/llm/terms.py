@@ -1,4 +1,4 @@
-"""Terms, that is, lower-case words and their stems as hashes, and finding those that mark a label."""
+"""Terms, which are hashes of lower-case words and stems, and finding those that mark a label."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
@@ -94,7 +94,7 @@ def marking_terms(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The terms that best mark a ``label`` from 0 to 1 in the sample's texts, and their kinds.
 
-    A term's precision is the share of its occurrences that have the label, and its surprise is their
+    A term's precision is the share of its occurrences with the label, and its surprise is their
     number times the log of its lift. That keeps out terms which, among so many, fit by chance.
     """
     base_rate = sample.agg(F.avg("label")).first()[0] or 1.0

@@ -89,7 +89,7 @@ class _JsonCounter:
             spec["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
-            and not any(added["rstrip"] or " " in added["content"] for added in spec["added_tokens"])
+            and not any(own["rstrip"] or " " in own["content"] for own in spec["added_tokens"])
         )
 
     @cached_property

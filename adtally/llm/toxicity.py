@@ -116,7 +116,7 @@ def fit_toxicity(
     sample_size: int = 10_000,
     max_terms: int = 4096,
 ) -> ToxicityModel:
-    """Learn from the texts of ``docs``, and from ``labels`` with ``doc_id`` and ``label`` (1: toxic).
+    """Learn from the texts of ``docs`` and from ``labels``: ``doc_id`` and ``label`` (1: toxic).
 
     The label model covers all documents. Lexicons are mined from at most ``sample_size`` labelled
     ones, and the classifier is fitted on as many of any kind; each keeps at most ``max_terms``
@@ -143,7 +143,9 @@ def fit_toxicity(
     return ToxicityModel(voters, label_model, classifier)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if it reaches the threshold, else 0.
 
     Only the whole text counts, and nothing is shuffled. A null or empty text has the lowest score.

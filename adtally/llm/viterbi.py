@@ -32,7 +32,7 @@ def _pair_hashes(letters: np.ndarray) -> np.ndarray:
 
 
 class Lattice:
-    """Finds best paths through a unigram vocabulary. ``pieces`` maps each piece's text to its id."""
+    """Finds best paths through a unigram vocabulary. ``pieces`` maps each text to its id."""
 
     def __init__(self, pieces: Mapping[str, int], scores: np.ndarray, unknown: int):
         self._unknown = unknown

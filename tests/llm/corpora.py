@@ -13,11 +13,12 @@ SYLLABLES = {
     "fr": ["eau", "é", "oi", "que", "ç", "ment", "elle", "è", "ai"],
 }
 # Names that operators use for their own columns, and one that needs quoting.
-CLASHING = ["key", "_key", "_spans", "_kept", "_leaf", "_plan", "_place", "_fields", "_counts", "a.b"]
+CLASHING = "key _key _spans _kept _leaf _plan _place _fields _counts a.b".split()
 
 
 def prose(dice: Random, words: int, lang: str = "en") -> str:
-    return " ".join("".join(dice.choices(SYLLABLES[lang], k=dice.randint(1, 4))) for _ in range(words))
+    spelt = (dice.choices(SYLLABLES[lang], k=dice.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def odd_rows() -> list[tuple]:

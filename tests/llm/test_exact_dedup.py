@@ -40,9 +40,11 @@ def test_a_stored_snapshot_screens_later_batches_and_is_never_shuffled(
     spark, tmp_path, configure, capsys
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    old, new = (spark.range(a, a + 5000).selectExpr("id AS doc_id", "string(id) AS text") for a in (0, 4990))
+    docs = spark.range(9990).selectExpr("id AS doc_id", "string(id) AS text")
+    old, new = docs.where("doc_id < 5000"), docs.where("doc_id >= 4990")
     Snapshot.write(old, str(tmp_path / "it's old"))
-    stored, batch = Snapshot(spark, str(tmp_path / "it's old")), Snapshot.write(new, str(tmp_path / "new"))
+    stored = Snapshot(spark, str(tmp_path / "it's old"))
+    batch = Snapshot.write(new, str(tmp_path / "new"))
     assert 10 <= stored.screen(batch.texts()).count() < 60
     assert batch.shared_with(stored).count() == 10
     batch.shared_with(stored).explain("formatted")

@@ -37,7 +37,8 @@ def test_repeated_chunks_go_and_single_lines_stay(spark, keep_first):
     dice = Random(2)
     passages = [lines(dice, size) for size in (1, 2, 15, 30)] + [["", " ", ""], ["spam"] * 70]
     texts = [
-        "\n".join(lines(dice, n % 4) + dice.choice(passages) + lines(dice, n % 3)) for n in range(90)
+        "\n".join(lines(dice, n % 4) + dice.choice(passages) + lines(dice, n % 3))
+        for n in range(90)
     ]
     chunked = chunks_of(spark, texts)
     counts, seen, expected = Counter(sum(chunked, [])), set(), []

@@ -57,7 +57,8 @@ def test_a_query_returns_what_its_sql_states(spark, request, query, folder):
         database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
         expected = database.sql(sql_definitions.statement(query.__name__)).to_arrow_table()
     actual = query(spark, folder).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -69,13 +70,14 @@ def test_repeated_strings_of_the_sample(spark, sample_dir):
     ]
 
 
-def test_held_out_languages_are_found_and_never_learned_from(spark, corpus_dir, tmp_path, no_labels):
+def test_held_out_languages_are_found_but_not_learned(spark, corpus_dir, tmp_path, no_labels):
     docs = read_documents(spark, corpus_dir)
     misled = docs.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 5 = 0, 'xx', lang)"))
     found = queries.language_id(spark, write_folder(tmp_path, misled, no_labels))
     rows = found.join(docs, "doc_id").collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    outcomes = Counter(row.lang == row.lang_pred and not row.rejected for row in rows if row.held_out)
+    unseen = [row for row in rows if row.held_out]
+    outcomes = Counter(row.lang == row.lang_pred and not row.rejected for row in unseen)
     assert outcomes[True] > 0.97 * outcomes.total()
 
 
@@ -129,6 +131,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, odd_dir, scratch, tokeni
     assert ids["line_dedup"] - ids["near_dedup"] == {5: 1, 9: 1}
     assert 8 in ids["near_dedup"] and 8 not in ids["mix_sources"]
     rows = docs.collect()
-    assert sorted(row.token_ids for row in rows) == sorted(PieceModel.load(tokenizer).library.encode(texts))
+    encoded = PieceModel.load(tokenizer).library.encode(texts)
+    assert sorted(row.token_ids for row in rows) == sorted(encoded)
     assert_clashing_columns_survive(rows)
-    assert {(row.lang, row.score, row.epoch, row["_extras"]) for row in rows} == {("en", *["mine"] * 3)}
+    assert {row.lang for row in rows} == {"en"}
+    assert {row[name] for row in rows for name in ("score", "epoch", "_extras")} == {"mine"}

@@ -56,8 +56,8 @@ def checked_rows(docs, length: int, shard_bytes: int = SHARD_BYTES) -> list:
 
 
 def test_a_repeat_counts_from_exactly_its_length_and_never_across_documents(spark):
-    texts = ["<abcdef>", "[abcdef]", "(uvwxy)", "{uvwxy}", "123", "456", "123456", "zzzzzzz", "éaébé"]
-    rows = sorted(checked_rows(documents(spark, enumerate([*texts, "éaébè"])), length=6))
+    texts = ["<abcdef>", "[abcdef]", "(uvwxy)", "{uvwxy}", "123", "456", "123456", "zzzzzzz"]
+    rows = sorted(checked_rows(documents(spark, enumerate([*texts, "éaébé", "éaébè"])), length=6))
     assert [row.n_removed for row in rows] == [6, 6, 0, 0, 0, 0, 0, 7, 7, 7]
     assert [row.kept_bytes for row in (rows[0], rows[8])] == [b"<>", b"\xa9"]
 

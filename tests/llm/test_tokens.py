@@ -14,7 +14,8 @@ from adtally.llm.token_counts import count_tokens, token_count
 from tests.builders import frame
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows
 
-AWKWARD = [" ", "   ", "\n", "\r", "\t", "\0", "▁", "😀", "𒀀", "=", "aaa", "'s", "<s>", "<|endoftext|>"]
+AWKWARD = [" ", "   ", "\n", "\r", "\t", "\0", "▁", "😀", "𒀀", "=", "aaa", "'s"]
+SPECIAL = ["<s>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def jumbles(model) -> list[str]:
     """Made-up texts of random pieces and awkward characters, and runs in which merges tie."""
     dice = Random(1)
     pieces = [entry.piece.replace("▁", " ") for entry in model.spec.pieces[259:]]
-    pools = [pieces, pieces[:300], AWKWARD]
+    pools = [pieces, pieces[:300], AWKWARD + SPECIAL]
     mixed = ["".join(dice.choice(dice.choice(pools)) for _ in range(n % 25)) for n in range(2000)]
     runs = [letter * size for letter in " a=" for size in range(50)]
     return [*mixed, *runs, f"x {'a' * 100_000}😀{'ée' * 200}{' ' * 300}y"]
