@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mixture, in five stages.
 
-Each stage takes the session, the documents that the stage before kept, and the input folder. All but
-the last return the columns that they were given. No stage fails on nulls, repeated rows or an empty
-table.
+Each stage takes the session, the documents that the stage before kept, and the input folder. All
+but the last return the columns that they were given. Each treats nulls and repeated rows as its
+operator does, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from adtally.llm.token_counts import token_count
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a clear language, null texts included, and fill in missing ``lang``."""
+    """Drop documents without a clear language, null texts too, and fill in missing ``lang``."""
     model = LanguageModel.fit(docs)
 
     def identified(rows: DataFrame) -> DataFrame:
