@@ -1,7 +1,7 @@
 """The command line: one command per job, for a person or an orchestrator to call.
 
-A check that finds something counts its findings, shows the first, writes all to ``--output`` if that
-is given, and exits with status 1.
+A check that finds something counts its findings, shows the first, writes all to ``--output`` if
+that is given, and exits with status 1.
 """
 
 import argparse
@@ -40,6 +40,7 @@ LIVE_TABLES = {
     "alerts": spend.LiveAlerts,
 }
 ROWS_SHOWN = 50
+RUN_OPTIONS = ("--zone", "--currency", "--as-of")
 
 ARGUMENTS = {
     "landing": {"help": "root folder of the landing zone"},
@@ -54,7 +55,7 @@ ARGUMENTS = {
     "feeds": {"nargs": "+", "choices": FEEDS_BY_NAME},
     "--output": {"help": "new folder to write the whole result, or all findings, to"},
     "--zone": {"help": "time zone of the reporting days (default: as last built, or New York)"},
-    "--currency": {"help": "currency in which the rates are quoted (default: as last built, or USD)"},
+    "--currency": {"help": "currency of the rates (default: as last built, or USD)"},
     "--multi-line": {
         "nargs": "+",
         "default": (),
@@ -87,16 +88,15 @@ def command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@command(
-    "build", "landing", "account_map", "warehouse", "--zone", "--currency", "--as-of", "--multi-line"
-)
+@command("build", "landing", "account_map", "warehouse", *RUN_OPTIONS, "--multi-line")
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build the raw history, all models and their checks from a clean landing zone."""
-    warehouse = _with_settings(spark, args)
-    build.build_from_landing(warehouse, args.landing, args.account_map, _as_of(args), args.multi_line)
+    build.build_from_landing(
+        _with_settings(spark, args), args.landing, args.account_map, _as_of(args), args.multi_line
+    )
 
 
-@command("daily-run", "landing", "warehouse", "--zone", "--currency", "--as-of", "--output")
+@command("daily-run", "landing", "warehouse", *RUN_OPTIONS, "--output")
 def _daily_run(spark: SparkSession, args: Namespace) -> None:
     """Take in the newly landed files, update the models, and then fail if there was a problem."""
     warehouse = _with_settings(spark, args)

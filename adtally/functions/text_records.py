@@ -40,7 +40,7 @@ def json_members(line: Column, structs: Column | None = None) -> Column:
 
     Returns an array of ``key`` (the dotted path) and ``value`` (the text, null for JSON null). It
     is null unless the line is exactly one object that names no member twice. Given an array of the
-    paths that are ``structs``, only those are opened, and any other object is a value like an array.
+    paths that are ``structs``, only those are opened; any other object is a value, as arrays are.
     """
     # Quoting the numbers keeps their digits. The marker exposes text after the object, which the
     # parser would otherwise ignore.

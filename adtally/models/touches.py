@@ -21,7 +21,7 @@ def first_touch_changes(
     """The signed changes to stored first touches when clean events change.
 
     A ``standing`` one, of a user with a new install, only has to be compared with that. One whose
-    own install has changed is ``undecided``, and its user's installs are sought in ``other_events``.
+    own install has changed is ``undecided``, and its successor is sought in ``other_events``.
     """
     earlier_rivals = with_keys(_installs(other_events), undecided, ["user_id"])
     winners = _earliest(stack([standing, _installs(new_events), earlier_rivals]))

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.concurrency import side_by_side
+from adtally.concurrency import job_pool
 from adtally.models.graph import ModelLookup
 from adtally.operators.assertions import require_empty
 from adtally.operators.stacking import stack, stack_labelled
@@ -57,9 +57,9 @@ def finish_run(warehouse: Warehouse, tables: ModelLookup) -> list[str]:
         "data_tests": run_data_tests(tables),
         "model_contracts": model_violations(tables),
     }
-    side_by_side(
-        warehouse.spark, lambda name: warehouse.table(CHECKS, name).overwrite(findings[name]), findings
-    )
+    with job_pool(warehouse.spark) as start:
+        for name, rows in findings.items():
+            start(warehouse.table(CHECKS, name).overwrite, rows)
     alerts(warehouse).overwrite(_problems(warehouse))
     mark_files_modelled(warehouse)
     # Feeds, models, tests and their rules bound this list.
@@ -112,9 +112,10 @@ def _problems(warehouse: Warehouse) -> DataFrame:
         "test": stored("data_tests").select("test_name", "status", "failures"),
     }
     if warehouse.feed_violations().exists():
-        broken = stack(map(of_latest_files, [warehouse.feed_violations(), warehouse.ignored_files()]))
+        tables = [warehouse.feed_violations(), warehouse.ignored_files()]
+        broken = stack(map(of_latest_files, tables)).where(F.col("rule") != MALFORMED)
         feed = feed_of(F.col("data_source"), FEEDS)
-        found["feed_contract"] = broken.where(F.col("rule") != MALFORMED).select(feed, "rule", "violations")
+        found["feed_contract"] = broken.select(feed, "rule", "violations")
     named = {kind: rows.toDF("subject", "problem", "count") for kind, rows in found.items()}
     return (
         stack_labelled("kind", named)

@@ -51,9 +51,9 @@ def import_history(
     """Make whole feed tables, less any erased users, the raw history, and return it as stored."""
     if barred := BarredUsers.of(warehouse):
         sources = barred.removed_from(sources)
-    side_by_side(
-        warehouse.spark, lambda feed: warehouse.source(feed.name).overwrite(sources[feed.name]), feeds
-    )
+    with job_pool(warehouse.spark) as start:
+        for feed in feeds:
+            start(warehouse.source(feed.name).overwrite, sources[feed.name])
     stored = warehouse.sources()
     warehouse.ingested_files().overwrite(_files_of({feed: stored[feed.name] for feed in feeds}))
     return stored

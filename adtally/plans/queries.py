@@ -180,7 +180,7 @@ def erase_users(
 
 
 def lasting_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Erase users, then take in landed files that have them again; return each file's row counts."""
+    """Erase users, then take in landed files that have them again; count each file's rows."""
     warehouse, sources = Warehouse.temporary(spark), Sources.from_parquet(spark, data_dir)
     history = ingest.import_history(warehouse, sources, USER_FEEDS)
     build_models(warehouse, history, erasure.USER_LEVEL_MODELS)

@@ -19,7 +19,7 @@ _WITHDRAWING_NOTE = "withdrawing.json"
 def withdraw_loads(warehouse: Warehouse, feeds: Collection[str], start: date, end: date) -> None:
     """Take the feeds' loads of the dates from ``start`` through ``end`` out of history and models.
 
-    Only the keys that those loads won are ranked again, and only the days that change are rewritten.
+    Only the keys that those loads won are ranked again, and only changed days are rewritten.
     The files stay listed as ingested, so no later run takes them in again. Live tables lose the
     rows too, and show it from their next start.
     """

@@ -1,7 +1,7 @@
 """Recomputing just those days of the stored models that noted changes have reached.
 
 A derived model's day depends on the same day of its inputs, and on three undated tables: first
-touch, the account map and the campaign map. A change to one of those notes the days that it affects.
+touch, the account map and the campaign map. A change to those notes the days that it affects.
 """
 
 from collections.abc import Sequence
@@ -110,13 +110,13 @@ def _both_totals(
         return None
     days = _or_all(set().union(*due))
     events, billing = (_rows_on(warehouse, name, days) for name in CREDITED.values())
-    active = scratch.materialize(events.select("user_id").union(billing.select("user_id")).distinct())
-    touches = with_keys(warehouse["first_touch"], active, ["user_id"])
+    active = events.select("user_id").union(billing.select("user_id")).distinct()
+    touches = with_keys(warehouse["first_touch"], scratch.materialize(active), ["user_id"])
     return scratch.materialize(daily_totals(events, billing, touches))
 
 
 def _relabel(warehouse: Warehouse, scratch: Scratch) -> None:
-    """Store the campaign map anew, and note the report's days that show a campaign which changed."""
+    """Store the campaign map anew, and note the report's days that show a relabelled campaign."""
     table, report = warehouse.model(_CAMPAIGN_MAP), warehouse.model(REPORT)
     labels = scratch.materialize(_computed(warehouse, MODELS[_CAMPAIGN_MAP], days=None))
     changes = scratch.materialize(changes_between(table.read(), labels))

@@ -70,7 +70,8 @@ def note_moved_credit(
     movers = changes_between(retracted(cohorts), added(cohorts))
     for totals, activity in CREDITED.items():
         if warehouse.model(totals).exists():
-            warehouse.note_changed_days(totals, locate(warehouse.model(activity), "user_id", movers))
+            active_days = locate(warehouse.model(activity), "user_id", movers)
+            warehouse.note_changed_days(totals, active_days)
     install_days = warehouse.model("first_touch").days_of(touch_changes)
     warehouse.note_changed_days("events_daily", install_days)
 

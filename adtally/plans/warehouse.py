@@ -87,7 +87,8 @@ class Warehouse:
     def live_states(self) -> list[Self]:
         """The small warehouses in which this one's live tables keep their rows."""
         live = Folder(self.spark, f"{self.folder.path}/{LIVE}")
-        return [type(self)(self.spark, f"{live.path}/{name}", self.settings) for name in live.names()]
+        roots = [f"{live.path}/{name}" for name in live.names()]
+        return [type(self)(self.spark, root, self.settings) for root in roots]
 
     def table(self, layer: str, name: str, layout: Layout = ONE_FOLDER) -> Table:
         """Any table of the warehouse, whether or not it has been written."""

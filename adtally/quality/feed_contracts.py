@@ -70,7 +70,8 @@ def record_violations(records: DataFrame, contracts: Sequence[FeedContract]) ->
 def unknown_versions(lines: DataFrame, versions: Sequence[Feed]) -> DataFrame:
     """One violation for each file of a known feed that is in none of these versions."""
     path = F.col("file_path")
-    unknown = lines.where(feed_of(path, versions).isNotNull() & ~is_in_version_folder(path, versions))
+    of_known_feeds = lines.where(feed_of(path, versions).isNotNull())
+    unknown = of_known_feeds.where(~is_in_version_folder(path, versions))
     finding = ["string(NULL) AS column_name", "'unknown_version' AS rule", "1L AS violations"]
     return unknown.select(path).distinct().selectExpr("file_path", *finding)
 

@@ -69,8 +69,8 @@ def account_breaches(
 
     ``spend_ours`` is what the gate counts: the account's spend once for each of its map rows, under
     that row's platform. So the differences of all accounts add up to the gate's, and
-    ``in_gate_breach`` marks those behind a breach. Outside a breach, a difference must also exceed a
-    cent, since totals are rounded. ``spend_truth`` is null where the platform gave no total.
+    ``in_gate_breach`` marks those behind a breach. Outside a breach, a difference must also exceed
+    a cent, since totals are rounded. ``spend_truth`` is null where the platform gave no total.
     """
     fed = account_spend.groupBy("spend_date", "ad_feed", "account_id").agg(
         F.count("*").alias("fed_rows"),
@@ -97,7 +97,8 @@ def account_breaches(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
     )
     accounts = shared(accounts.withColumn("diff", minus("spend_ours", "spend_truth")))
-    days = accounts.groupBy(*PLATFORM_DAY).agg(*[total(n).alias(n) for n in ("spend_truth", "diff")])
+    sums = [total(name).alias(name) for name in ("spend_truth", "diff")]
+    days = accounts.groupBy(*PLATFORM_DAY).agg(*sums)
     verdicts = days.select(*PLATFORM_DAY, in_breach(tolerance).alias("in_gate_breach"))
 
     rounding = F.when(F.col("in_gate_breach"), 0).otherwise(CENT)

@@ -38,7 +38,7 @@ class ModelContract:
         drifted = {name for name, _ in types.symmetric_difference(rows.dtypes)}
         counts = [_finding(None, "schema", F.lit(len(drifted)))]
         for (name, rule), broken in self._rules(promised).items():
-            counts.append(_finding(name, rule, F.count_if(F.lit(False) if name in drifted else broken)))
+            counts.append(_finding(name, rule, F.lit(0) if name in drifted else F.count_if(broken)))
         return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
     def _rules(self, promised: StructType) -> dict[tuple[str, str], Column]:

@@ -1,7 +1,7 @@
 """Queries against rows that were worked out by hand, at their ties, nulls and window edges.
 
-Load 1 is that of 04-22 06:00 UTC, and each further load comes a day later. In April, a reporting day
-begins at 04:00 UTC.
+Load 1 is that of 04-22 06:00 UTC, and each further load comes a day later. In April, a reporting
+day begins at 04:00 UTC.
 """
 
 from datetime import datetime
@@ -102,7 +102,8 @@ def test_a_subscription_counts_for_a_charge_once_it_is_old_enough(ask):
     rows += [charge("a1", 9, "03-01 12:00"), charge("a2", 9, "05-02 12:00", "other", "a1")]
     rows += [transaction("a3", "u", "refund", -9, "05-02 13:00", "a2")]
     rows += [charge("31 days", 9, "04-01 12:00"), charge("30 days", 9, "04-02 12:00")]
-    rows += [charge("broken", 9, "03-01 12:00", original="x"), charge("o", 9, "03-01 12:00", "other")]
+    rows += [charge("broken", 9, "03-01 12:00", original="x")]
+    rows += [charge("o", 9, "03-01 12:00", "other")]
     assert rows_of(ask("subscription_retention", rows)) == [
         ("Social", 2, day("05-02"), 2, 1, 0.5),
         ("Social", 3, day("05-02"), 1, 0, 0),
@@ -290,7 +291,8 @@ def test_report_rows_take_the_name_of_their_day(ask):
 def test_spend_has_a_channel_only_while_its_account_is_listed(ask):
     rows = [snapshot("04-06", "m", "A"), snapshot("04-13", "m", "B"), snapshot("04-20", "x", "C")]
     rows += [meta(f"04-{on:02}", "m", "1", "n", on) for on in (5, 6, 12, 13, 20)]
-    assert rows_of(ask("spend_by_historical_channel", rows), "spend_usd", "channel", "spend_rows") == [
+    labelled = ask("spend_by_historical_channel", rows)
+    assert rows_of(labelled, "spend_usd", "channel", "spend_rows") == [
         (5, None, 1),
         (6, "A", 1),
         (12, "A", 1),
@@ -353,7 +355,8 @@ def test_the_repeated_autumn_hour_gives_two_rows_and_other_platforms_users_none(
 
 def test_the_last_touch_is_the_latest_install_up_to_the_payment(ask):
     rows = [*CAMPAIGNS, event("1", "u", "install", "04-10 12:00", "M")]
-    rows += [event("10", "u", "install", "04-20 12:00", "G"), event("9", "u", "install", "04-20 12:00")]
+    rows += [event("10", "u", "install", "04-20 12:00", "G")]
+    rows += [event("9", "u", "install", "04-20 12:00")]
     times = ["04-01 12:00", None, "04-20 11:59", "04-20 12:00"]
     rows += [charge(str(n), 2**n, time) for n, time in enumerate(times)]
     assert rows_of(ask("last_touch_comparison", rows)) == [
@@ -382,7 +385,8 @@ def test_an_upsert_tells_what_it_did_to_each_transaction(ask):
     stored = [version(name, 9, 2) for name in ("absent", "older", "re-pulled", "restated")]
     arrived = [version("new", 1, 3), version("older", 1, 1), version("re-pulled", 9, 3)]
     lines = small_case.as_landed([*arrived, version("restated", None, 3)])
-    assert rows_of(ask("billing_upsert", stored + lines), *BILLING.key, "amount_usd", "outcome") == [
+    merged = ask("billing_upsert", stored + lines)
+    assert rows_of(merged, *BILLING.key, "amount_usd", "outcome") == [
         ("absent", 9, "unchanged"),
         ("new", 1, "inserted"),
         ("older", 9, "unchanged"),

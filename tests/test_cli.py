@@ -69,10 +69,11 @@ def test_file_and_map_checks_signal_their_verdict(warehouse, tmp_path, capsys):
     assert main(["load-map", twice, warehouse.folder.path]) == 1
 
 
-def test_a_daily_run_takes_its_zone_and_fails_on_problems_after_publishing(spark, warehouse, tmp_path):
+def test_a_daily_run_takes_its_zone_and_publishes_before_it_fails(spark, warehouse, tmp_path):
     # Cut off on purpose.
     rows = small_case.as_landed(small_case.ROWS) + landed(file_of(EVENTS, 2), "event_id", '"1')
-    landing = write_files(tmp_path / "landing", rows + landed(file_of(FOREX).replace("v=1", "v=2"), "x"))
+    rows += landed(file_of(FOREX).replace("v=1", "v=2"), "x")
+    landing = write_files(tmp_path / "landing", rows)
     root, problems = warehouse.folder.path, str(tmp_path / "problems")
     main(["load-map", small_case.write_account_map(tmp_path / "map.csv", small_case.ROWS), root])
     assert main(["daily-run", landing, root, "--zone", "Asia/Tokyo", "--output", problems]) == 1

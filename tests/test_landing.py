@@ -56,7 +56,7 @@ def test_json_numbers_keep_every_digit(spark):
     ]
 
 
-def test_objects_and_arrays_are_no_amounts_and_a_null_struct_is_no_surprise(spark, scratch, tmp_path):
+def test_objects_and_arrays_are_no_amounts_but_structs_may_be_null(spark, scratch, tmp_path):
     sound = '"date": "2026-04-20", "account_id": "m", "campaign": {"id": "1", "name": "n"}'
     rests = [f'"metrics": {{"spend_usd": {amount}}}' for amount in ('{"value": 9}', "{}", "[9]")]
     rests += ['"metrics": null', '"metrics": {"spend_usd": 9}, "extra": {}']

@@ -81,7 +81,8 @@ def built_from(warehouse: Warehouse, rows: list) -> None:
 
 def test_new_loads_and_a_new_map_recompute_only_what_they_affect(spark, warehouse):
     built_from(warehouse, small_case.ROWS)
-    later = [rate("04-21", "EUR", 2, load=3), transaction("b6", "u2", "charge", 1, "04-23 12:00", load=3)]
+    later = [rate("04-21", "EUR", 2, load=3)]
+    later += [transaction("b6", "u2", "charge", 1, "04-23 12:00", load=3)]
     with rewritten_folders(f"{warehouse.folder.path}/intermediate", depth=2) as touched:
         for _ in range(2):
             ingest.append_history(warehouse, sources_of(spark, later), [FOREX, BILLING])
@@ -157,7 +158,8 @@ def test_an_object_for_an_amount_never_replaces_a_stored_charge(spark, warehouse
     stored = [transaction("t", "u", "charge", 9, "04-20 12:00")]
     build_models(warehouse, sources_of(spark, stored), ["billing_clean"])
     line = landed(file_of(BILLING, 2), '{"transaction_id": "t", "amount_usd": {"value": 9}}')
-    upserts.upsert_feed(warehouse, BILLING, read_feed_lines(lines_of(spark, line), BILLING), scratch)
+    arrived = read_feed_lines(lines_of(spark, line), BILLING)
+    upserts.upsert_feed(warehouse, BILLING, arrived, scratch)
     assert rows_of(warehouse["billing_clean"], "amount_usd") == [(9,)]
 
 
@@ -321,7 +323,8 @@ def test_erasure_also_clears_what_a_stopped_run_left_aside(spark, warehouse, eit
     with stopped_at(Table, "_write_partitions"):
         erasure.erase_from_feeds(warehouse, frame(spark, "user_id string", [("first",)]))
     both = frame(spark, "user_id string", [("first",), ("second",)])
-    assert rows_of(erasure.erase_from_feeds(warehouse, both)) == [(EVENTS.name, day("04-22"), 3, 2, 0, 1)]
+    audit = erasure.erase_from_feeds(warehouse, both)
+    assert rows_of(audit) == [(EVENTS.name, day("04-22"), 3, 2, 0, 1)]
     assert rows_of(warehouse[EVENTS.name], "user_id") == [("kept",)]
     assert files_naming(warehouse.folder.path, "second") == []
 

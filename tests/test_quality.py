@@ -125,4 +125,5 @@ def test_an_anomaly_needs_a_baseline_that_is_long_enough_and_varies(spark):
     )
     deviation = (14 / 13) ** 0.5
     figures = 50, 10, pytest.approx(deviation), pytest.approx(40 / deviation)
-    assert rows_of(monitors.metric_anomalies(report)) == [(day("04-15"), None, "spend_usd", *figures)]
+    flagged = rows_of(monitors.metric_anomalies(report))
+    assert flagged == [(day("04-15"), None, "spend_usd", *figures)]

@@ -87,7 +87,8 @@ def test_a_large_csv_file_is_read_by_several_tasks(spark, configure, tmp_path):
     assert scanned.count() == 4000 and largest_share(scanned, F.spark_partition_id()) < 0.2
 
 
-def test_only_tiktoks_users_are_joined_to_their_hourly_activity(spark, sample_dir, as_if_large, capsys):
+def test_only_tiktoks_users_meet_their_hourly_activity(spark, sample_dir, as_if_large, capsys):
     named_queries()["tiktok_hourly_performance"](spark, sample_dir).explain()
-    joins = re.findall(r"Join \[(user_id|first_touch_campaign_id|campaign_id)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    joins = re.findall(r"Join \[(user_id|first_touch_campaign_id|campaign_id)", plan)
     assert len(joins) == 2 and joins[0] == "user_id"
