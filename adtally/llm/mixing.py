@@ -14,8 +14,8 @@ from adtally.functions.columns import ColumnOrName, as_column, constant
 from adtally.llm.corpus import Workspace, unused_name
 from adtally.operators.joins import lookup_join
 
-# A leaf's seeded order is searched in this many stretches, and only one of them is ever sorted.
-_STRETCH_BITS = 12
+# A leaf's seeded order is narrowed down by these leading bits in turn; only what is left is sorted.
+_NARROWING_BITS = (8, 16, 24)
 
 
 @dataclass(frozen=True)
@@ -141,13 +141,13 @@ def _turn(seed: int, epoch: ColumnOrName, identity: ColumnOrName) -> Column:
 def _cutoffs(sizes: DataFrame, epochs: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """Per leaf, the first turn of its last epoch of which no more than half fits the ``rest``."""
     turn = _turn(seed, "whole_epochs", "hash")
-    turns = lookup_join(sizes, epochs, "leaf", "inner", spread_by=["hash"]).withColumns(
-        {"turn": turn, "stretch": F.shiftright(turn, 64 - _STRETCH_BITS)}
-    )
-    crossing = work.materialize(_first_overflow(turns, "stretch").drop("tokens"))
-    inside = turns.drop("rest").join(crossing, ["leaf", "stretch"])
+    turns = lookup_join(sizes, epochs, "leaf", "inner", spread_by=["hash"]).withColumn("turn", turn)
+    for bits in _NARROWING_BITS:
+        turns = work.materialize(turns.withColumn("stretch", F.shiftright("turn", 64 - bits)))
+        crossing = work.materialize(_first_overflow(turns, "stretch").drop("tokens"))
+        turns = turns.drop("rest").join(crossing, ["leaf", "stretch"])
     cutoff = "coalesce(try_add(turn, int(2 * rest > tokens)), turn) AS cutoff"
-    return _first_overflow(inside, "turn").selectExpr("leaf", cutoff)
+    return _first_overflow(turns, "turn").selectExpr("leaf", cutoff)
 
 
 def _first_overflow(turns: DataFrame, order: str) -> DataFrame:
