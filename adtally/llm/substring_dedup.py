@@ -32,6 +32,8 @@ from adtally.llm.suffix_arrays import common_prefixes, suffix_array
 SHARD_BYTES = 2**19
 
 _WINDOWS_PER_ROW = 2**12
+# A shard's windows are many times its bytes, so they are merged in many more places.
+_MEETINGS_PER_SHARD = 64
 _KEY = "struct<id: long, hash: long>"
 _SPAN = f"key {_KEY}, start int, end int"
 _FINDINGS = f"meeting long, windows binary, spans array<struct<{_SPAN}>>"
@@ -186,7 +188,8 @@ class _Shard:
         data = self._segments.data
         hashes = mix(rolling_hashes(data.astype(np.uint64), self._length)[windows[chosen]])
         anchors = self._rows["anchor"].to_numpy()[rows[chosen]].view(np.uint64)
-        meetings = mix(anchors + hashes % shards[chosen].astype(np.uint64)) >> 24
+        places = _MEETINGS_PER_SHARD * shards[chosen].astype(np.uint64)
+        meetings = mix(anchors + hashes % places) >> 24
         meetings, order = sort_with_order(meetings.view(np.int64))
         for at in range(0, len(order), _WINDOWS_PER_ROW):
             some, their_meetings = chosen[order[at:][:_WINDOWS_PER_ROW]], meetings[at:]
