@@ -129,7 +129,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 class _SetJoin:
-    """The stored sets of a corpus, and the two rounds in which they meet."""
+    """The stored sets of a corpus, and the two passes in which they meet."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, *, every_link: bool):
         self._percent, self._every_link = similarity.percent, every_link
@@ -175,7 +175,7 @@ class _SetJoin:
         return counted.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
     def links_at_home(self) -> DataFrame:
-        """The first round: each block of a home, together with the home's leader."""
+        """The first pass: each block of a home, together with the home's leader."""
         tile = F.xxhash64("home", "block").alias("tile")
         with_leader = F.explode(F.array("node", "home")).alias("node")
         seats = self._homes.select(tile, with_leader).distinct()
@@ -192,7 +192,7 @@ class _SetJoin:
         return self._meet(seated)
 
     def links_elsewhere(self, roots: DataFrame | None) -> DataFrame:
-        """The second round. Sets with the same ``root`` are known to be connected."""
+        """The second pass. Sets with the same ``root`` are known to be connected."""
         places = self._homes.select("node", "home", F.xxhash64("home", "block").alias("home_tile"))
         if roots is None:
             places = places.withColumn("root", F.col("node"))

@@ -25,7 +25,7 @@ def encode(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFra
     The ids are those of the ``sentencepiece`` library, save that a unigram model may break a tie
     between equally good paths differently. ``verify`` also decodes them and adds ``round_trip``:
     whether that gave the text back. It does not where the model's normalization loses something,
-    as all models do for U+2581, their mark for a space. The model file is read on the driver only.
+    as all models do for U+2581, their mark for a space. Executors need no copy of the model file.
     The rare stretch of hundreds of letters without a certain break is left to the library itself.
     """
     model = PieceModel.load(model_path)

@@ -66,8 +66,8 @@ class TileJoin:
     def links(self, skip_connected: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Similar rows and their overlaps. ``skip_connected`` omits links that connect nothing new.
 
-        In each round one posting of every token meets the others and retires. It is taken from the
-        smallest component, so that a token whose sets are all alike is done after one round.
+        In each turn one posting of every token meets the others and retires. It is taken from the
+        smallest component, so that a token whose sets are all alike is done after one turn.
         """
         postings, grams = self._postings, self._grams
         while len(postings):
