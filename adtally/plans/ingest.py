@@ -48,27 +48,37 @@ _APPENDING_NOTE = "appending.json"
 def import_history(
     warehouse: Warehouse, sources: Sources, feeds: Sequence[Feed] = FEEDS
 ) -> Sources:
-    """Make whole feed tables, less any erased users, the raw history, and return it as stored."""
+    """Make whole feed tables the raw history, and return it as stored.
+
+    Users that were erased and files that were withdrawn stay out.
+    """
     if barred := BarredUsers.of(warehouse):
         sources = barred.removed_from(sources)
+    table = warehouse.withdrawn_files()
+    withdrawn = [table.read().distinct()] if table.exists() else []
     with job_pool(warehouse.spark) as start:
         for feed in feeds:
-            start(warehouse.source(feed.name).overwrite, sources[feed.name])
+            start(warehouse.source(feed.name).overwrite, _unlisted(sources[feed.name], feed, table))
     stored = warehouse.sources()
-    warehouse.ingested_files().overwrite(_files_of({feed: stored[feed.name] for feed in feeds}))
+    files = _files_of({feed: stored[feed.name] for feed in feeds})
+    warehouse.ingested_files().overwrite(stack([files, *withdrawn]))
     return stored
 
 
 def append_history(warehouse: Warehouse, sources: Sources, feeds: Sequence[Feed] = FEEDS) -> None:
     """Add whole files that are already typed rows, skipping those that were taken in before."""
     _undo_stopped_run(warehouse)
-    records = {}
-    for feed in feeds:
-        rows = sources[feed.name].withColumn("file_path", F.col("data_source"))
-        records[feed] = _not_yet_ingested(warehouse, rows, spread_by=feed.key[-1]).drop("file_path")
+    ledger = warehouse.ingested_files()
+    records = {feed: _unlisted(sources[feed.name], feed, ledger) for feed in feeds}
     _append_files(warehouse, records, {}, _files_of(records))
 
 
+def _unlisted(records: DataFrame, feed: Feed, files: Table) -> DataFrame:
+    if not files.exists():
+        return records
+    return lookup_join(records, files.read(), "data_source", "left_anti", spread_by=feed.key)
+
+
 def _files_of(records: Mapping[Feed, DataFrame]) -> DataFrame:
     origins = {feed.name: rows.select(*LOAD_COLUMNS) for feed, rows in records.items()}
     return (

@@ -20,7 +20,7 @@ def withdraw_loads(warehouse: Warehouse, feeds: Collection[str], start: date, en
     """Take the feeds' loads of the dates from ``start`` through ``end`` out of history and models.
 
     Only the keys that those loads won are ranked again, and only changed days are rewritten.
-    The files stay listed as ingested, so no later run takes them in again. Live tables lose the
+    The files are remembered, so no later run or build takes them in again. Live tables lose the
     rows too, and show it from their next start.
     """
     if start is None or end is None or start > end:
@@ -39,6 +39,8 @@ def finish_withdrawal(warehouse: Warehouse) -> None:
         return
     start, end = order["start"], order["end"]
     is_withdrawn = F.col("load_date").between(date.fromisoformat(start), date.fromisoformat(end))
+    files = warehouse.ingested_files().read()
+    warehouse.withdrawn_files().append(files.where(is_withdrawn & files.feed.isin(order["feeds"])))
 
     def withdraw(feeds: list[Feed]) -> None:
         for feed in feeds:

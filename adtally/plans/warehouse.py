@@ -121,6 +121,10 @@ class Warehouse:
         """The files that the stored models and checks have taken in, with the number of the run."""
         return self.table(RAW, "modelled_files")
 
+    def withdrawn_files(self) -> Table:
+        """The ingested files whose loads were rolled back."""
+        return self.table(RAW, "withdrawn_files")
+
     def ignored_files(self) -> Table:
         """The landed files of a version that has no contract."""
         return self.table(CHECKS, "ignored_files")

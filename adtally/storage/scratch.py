@@ -32,7 +32,7 @@ def shared_root(spark: SparkSession) -> str:
 
 @cache
 def _require_shared(spark: SparkSession, root: str) -> None:
-    """Refuse a folder on the driver's own disk. A mount that executors can read is no such one."""
+    """Refuse a folder on this machine's own disk. A mount that executors can read is fine."""
     probe = OwnFolder(spark, f"{root}/adtally-probe-{uuid4().hex}")
     if not probe.is_on_local_files():
         return

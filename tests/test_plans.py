@@ -112,8 +112,9 @@ def test_withdrawn_loads_give_way_to_older_rows_and_never_come_back(spark, wareh
         rollback.finish_withdrawal(warehouse)
     assert not any("google" in table or "tiktok" in table for table in touched)
     assert rows_of(warehouse[REPORT]) == small_case.REPORT_ROWS
-    ingest.append_history(warehouse, sources_of(spark, LATE_ROWS), [EVENTS])
-    assert_same_rows(warehouse[EVENTS.name], sources_of(spark, small_case.ROWS)[EVENTS.name])
+    for take_in in (ingest.append_history, ingest.import_history, ingest.append_history):
+        take_in(warehouse, sources_of(spark, small_case.ROWS + LATE_ROWS), [EVENTS])
+        assert_same_rows(warehouse[EVENTS.name], sources_of(spark, small_case.ROWS)[EVENTS.name])
 
 
 def test_a_warehouse_remembers_its_settings_and_whether_its_build_ended(spark, tmp_path):

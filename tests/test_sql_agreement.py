@@ -19,3 +19,9 @@ def test_query_on_messy_tables(spark, messy_dir, name):
 @pytest.mark.parametrize("name", MODELS)
 def test_model_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+
+
+def test_anomalies_on_tables_that_have_some(spark, sample_dir):
+    anomalies = QUERIES["metric_anomalies"](spark, sample_dir)
+    assert not anomalies.isEmpty()
+    assert_matches_sql(anomalies, "metric_anomalies", sample_dir)
