@@ -50,6 +50,8 @@ def batch_function(
         for values in arrays:
             for part in balanced(lengths(values), limit):
                 yield compute(values[part])
+                # Workers are reused, and would each hold on to the most that any slice ever took.
+                pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer copies the call into any filter on its result, and it runs twice.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -15,15 +15,15 @@ from adtally.llm.batches import batch_function, lengths
 from adtally.llm.corpus import whole_text
 from adtally.llm.pieces import PieceModel, word_offsets
 
-BATCH_BYTES = 2**24
+BATCH_BYTES = 2**23
 _LIBRARY_CALL_BYTES = 2**18
 
 
 def token_count(text: Column | str, tokenizer_path: str, batch_bytes: int = BATCH_BYTES) -> Column:
     """The number of tokens in a whole text, without begin or end tokens; 0 for a null.
 
-    A ``.json`` file is run by ``tokenizers`` and any other by ``sentencepiece``; it is read on the
-    driver only. Texts are cut wherever the tokenizer is certain to cut them too. The parts form
+    A ``.json`` file is run by ``tokenizers`` and any other by ``sentencepiece``; executors need no
+    copy of it. Texts are cut wherever the tokenizer is certain to cut them too. The parts form
     batches of ``batch_bytes``, however long a text is, and a batch encodes each distinct part once.
     """
     if tokenizer_path.endswith(".json"):
