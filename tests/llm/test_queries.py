@@ -129,7 +129,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, odd_dir, scratch, tokeni
     assert not ids["language_id"].keys() & {0, 1, 2, 3}
     assert ids["language_id"] - ids["line_dedup"] == {10: 1, None: 1}
     assert ids["line_dedup"] - ids["near_dedup"] == {5: 1, 9: 1}
-    assert 8 in ids["near_dedup"] and 8 not in ids["mix_sources"]
+    # The long text alone passes the budget, yet comes closer to it than stopping short would.
+    assert Counter([8]) <= ids["mix_sources"] < ids["near_dedup"]
     rows = docs.collect()
     encoded = PieceModel.load(tokenizer).library.encode(texts)
     assert sorted(row.token_ids for row in rows) == sorted(encoded)
