@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Packed, offsets_of, owners, ranges, sums
 from adtally.llm.batches import batch_function, struct_of
-from adtally.llm.corpus import with_fields
+from adtally.llm.corpus import with_fields, without_local_repeats
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.03
@@ -52,9 +52,12 @@ class LanguageModel:
             labelled.where("lang IS NOT NULL")
             .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
             .where(F.col("excerpt").rlike(_LETTER))
-            .withColumn("place", F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")))
+            .withColumn("copy", F.xxhash64("lang", "draw"))
         )
-        chosen = candidates.where(F.col("place") <= excerpts).distinct()
+        # Each task passes on only its first places, but copies share a place and would all go.
+        place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
+        ranked = without_local_repeats(candidates, "copy").withColumn("place", place)
+        chosen = ranked.where(F.col("place") <= excerpts).distinct()
         samples = defaultdict(list)
         for row in sorted(chosen.limit(excerpts * max_languages + 1).collect()):
             samples[row.lang].append(row.excerpt)

@@ -41,6 +41,15 @@ def test_the_whole_text_decides_its_language_and_narrow_margins_are_rejected(spa
     ]
 
 
+def test_copies_do_not_change_a_language_model(spark):
+    dice = Random(8)
+    rows = [(n, prose(dice, 30), "en") for n in range(8)]
+    rows.append((8, rows[0][1], "fr"))
+    model = LanguageModel.fit(documents(spark, rows), excerpts=5)
+    assert [sample.count(b"\n") + 1 for sample in model.dictionaries.values()] == [5, 1]
+    assert LanguageModel.fit(documents(spark, rows * 300), excerpts=5) == model
+
+
 def test_languages_of_odd_and_empty_tables(odd_docs, no_docs, languages):
     rows = identify_language(odd_docs.withColumn("score", F.lit("old")), languages).collect()
     assert len(rows) == len(odd_rows())
