@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.skew import join_groups
 from adtally.storage.scratch import Scratch
 
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         parents = scratch.materialize(parents)
         own = parents.select(F.col("node").alias("high"), F.col("root").alias("parent"), "forked")
         onward = parents.select(F.col("node").alias("low"), F.col("root").alias("ahead"))
-        steps = edges.join(onward, "low", "left").join(own, "high")
+        steps = join_groups(edges, onward, ["low"], "left", spread_by=["high"]).join(own, "high")
         steps = steps.select(
             F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent")),
             F.coalesce("ahead", "low"),

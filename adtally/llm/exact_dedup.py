@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.corpus import Workspace, releasing_shuffles, whole_text, without_local_repeats
 from adtally.llm.fuse import FuseFilter
+from adtally.llm.skew import join_groups
 from adtally.operators.stacking import stack
 from adtally.storage.folders import Folder
 
@@ -124,8 +125,8 @@ def duplicate_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
                 snapshot.shared_with(earlier).withColumn("origin", F.lit(origin))
                 for origin, earlier in enumerate(snapshots[:number])
             )
-            origins = seen.groupBy("sha256").agg(F.min("origin").alias("origin"))
-            members = members.join(work.materialize(origins), "sha256", "left")
+            origins = work.materialize(seen.groupBy("sha256").agg(F.min("origin").alias("origin")))
+            members = join_groups(members, origins, ["sha256"], "left", spread_by=["row"])
         else:
             members = members.withColumn("origin", F.lit(0))
         parts.append(members)
@@ -136,7 +137,8 @@ def duplicate_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     groups = rows.groupBy("sha256", "origin").agg(
         F.max(standing).alias("keeper"), F.count("*").alias("group_size")
     )
-    return rows.join(work.materialize(groups), ["sha256", "origin"]).select(
+    grouped = join_groups(rows, work.materialize(groups), ["sha256", "origin"], spread_by=["row"])
+    return grouped.select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",

@@ -26,6 +26,7 @@ from adtally.llm.components import connected_components
 from adtally.llm.corpus import Workspace, literally, unused_name, whole_text
 from adtally.llm.prefix_join import TileJoin
 from adtally.llm.shingle_sets import ordered_sets
+from adtally.llm.skew import join_groups
 from adtally.operators.dedup import place_within
 
 SETS_PER_BLOCK = 512
@@ -120,12 +121,13 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = join.sets.select("digest", "size", "node").join(roots, "node", "left")
     texts = texts.select("digest", "size", F.coalesce("root", "node").alias("root"))
-    rows = join.work.materialize(join.members.drop("bytes").join(texts, "digest"))
+    rows = join_groups(join.members.drop("bytes"), texts, ["digest"], spread_by=["doc_id"])
+    rows = join.work.materialize(rows)
     components = rows.groupBy("root").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first"),
         F.count("*").alias("rows"),
     )
-    return rows.join(join.work.materialize(components), "root")
+    return join_groups(rows, join.work.materialize(components), ["root"], spread_by=["doc_id"])
 
 
 class _SetJoin:
@@ -164,14 +166,15 @@ class _SetJoin:
         # The positional filter against the token's smallest set, which is the easiest to pass.
         left = F.expr(f"listed - place + ({self._percent} * size + 99) DIV 100 - 1")
         hopeful = left * (100 + self._percent) >= self._percent * (F.col("size") + F.col("least"))
-        led = postings.join(shared, "token").where(hopeful)
+        led = join_groups(postings, shared, ["token"], spread_by=["node"]).where(hopeful)
         return led.select("token", "leader", "node", "weight", "place")
 
     def _in_blocks(self, members: DataFrame, *group: str) -> DataFrame:
         """Deal each group's nodes into ``blocks`` of bounded weight, and add their ``block``."""
         members = self.work.materialize(members)
         blocks = F.ceil(F.sum("weight") / (SETS_PER_BLOCK * _LEAST_WEIGHT)).alias("blocks")
-        counted = members.join(self.work.materialize(members.groupBy(*group).agg(blocks)), [*group])
+        counts = self.work.materialize(members.groupBy(*group).agg(blocks))
+        counted = join_groups(members, counts, group, spread_by=["node"])
         return counted.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
     def links_at_home(self) -> DataFrame:
@@ -206,7 +209,7 @@ class _SetJoin:
         unsettled = self.work.materialize(tokens.where("open").drop("open"))
 
         members = (
-            self._postings.join(unsettled, "token")
+            join_groups(self._postings, unsettled, ["token"], spread_by=["node"])
             .groupBy("node", "weight", F.xxhash64("leader", "main").alias("meeting"), "main")
             .agg(F.collect_list("place").alias("listed"))
             .join(places, "node")
@@ -227,7 +230,8 @@ class _SetJoin:
         draw = F.xxhash64("node")
         block = F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-        seats = members.join(self.work.materialize(counts), "meeting").withColumn("block", block)
+        seats = join_groups(members, self.work.materialize(counts), ["meeting"], spread_by=["node"])
+        seats = seats.withColumn("block", block)
         low, high = F.least("block", "partner"), F.greatest("block", "partner")
         return seats.withColumn("partner", F.explode(partners)).withColumns(
             {

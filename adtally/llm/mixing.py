@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.columns import ColumnOrName, as_column, constant
 from adtally.llm.corpus import Workspace, unused_name
+from adtally.llm.skew import join_groups
 from adtally.operators.joins import lookup_join
 
 # A leaf's seeded order is narrowed down by these leading bits in turn; only what is left is sorted.
@@ -83,7 +84,8 @@ def mix(
     plans = epochs.join(_cutoffs(sizes, epochs, mixture.seed, work), "leaf").select(
         F.col("leaf").alias(leaf), F.struct("whole_epochs", "cutoff").alias(plan)
     )
-    planned = docs.withColumn(leaf, path).join(work.materialize(plans), leaf)
+    placed = docs.withColumn(leaf, path)
+    planned = join_groups(placed, work.materialize(plans), [leaf], spread_by=identity)
     whole_epochs, cutoff = F.col(plan)["whole_epochs"], F.col(plan)["cutoff"]
     in_prefix = _turn(mixture.seed, whole_epochs, F.xxhash64(*identity)) < cutoff
     last = whole_epochs - 1 + in_prefix.cast("int")

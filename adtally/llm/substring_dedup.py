@@ -27,6 +27,7 @@ from adtally.llm.arrays import Packed, offsets_of, owners, ranges, run_offsets,
 from adtally.llm.batches import Batches, in_slices, in_whole_groups, lengths, struct_of
 from adtally.llm.corpus import Workspace, document_key, unused_name, with_fields
 from adtally.llm.hashing import mix, rolling_hashes
+from adtally.llm.skew import join_groups
 from adtally.llm.suffix_arrays import common_prefixes, suffix_array
 
 SHARD_BYTES = 2**19
@@ -103,7 +104,7 @@ def _runs_that_may_repeat(texts: DataFrame, length: int, shard_bytes: int) -> Da
             ((F.count("*") > 1) | F.bool_or("recurs")).alias("again"),
         )
         shared = work.materialize(load.where("again").drop("again"))
-        suspects = runs.join(shared, "anchor").groupBy("key")
+        suspects = join_groups(runs, shared, ["anchor"], spread_by=["key", "start"]).groupBy("key")
         listed = F.collect_set(F.struct("start", "windows", "anchor", "shards")).alias("runs")
         return Workspace(texts.sparkSession, "suspects").materialize(suspects.agg(listed))
 

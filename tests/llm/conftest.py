@@ -2,7 +2,7 @@
 
 import pytest
 
-from adtally.llm import recipe
+from adtally.llm import recipe, skew
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 
@@ -19,3 +19,11 @@ def odd_docs(spark):
 @pytest.fixture
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture
+def split_joins(configure, monkeypatch):
+    """Join small tables as large ones are: nothing fits a broadcast, and a few rows are hot."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 6)
+    monkeypatch.setattr(skew, "COUNTED_ONE_IN", 2)

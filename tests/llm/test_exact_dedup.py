@@ -24,7 +24,7 @@ def test_a_filter_knows_its_digests_and_few_others(size):
     assert len(built.cells) < 1.2 * size + 600
 
 
-def test_batches_are_grouped_by_bytes_even_if_digests_collide(spark, monkeypatch):
+def test_batches_are_grouped_by_bytes_even_if_digests_collide(spark, monkeypatch, split_joins):
     monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.length(text).cast("long"))
     dice = Random(1)
     texts = [dice.choice(["hot", "Hot", "hot ", str(dice.randrange(150))]) for _ in range(600)]

@@ -51,8 +51,7 @@ def test_every_link_is_found_exactly_once(spark, small_blocks, similarity):
     assert rows_of(members) == list(enumerate(ids * 2))
 
 
-def test_components_are_those_of_all_links(spark, small_blocks, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_components_are_those_of_all_links(spark, small_blocks, split_joins):
     texts = drifting_families(seed=2)
     at_the_threshold = ["a b c d e f g", "A B\tC d e f g h", "a b c d e f g h i j"]
     texts += [texts[0]] * 200 + at_the_threshold
