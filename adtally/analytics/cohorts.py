@@ -189,3 +189,37 @@ def cohort_funnel(events: DataFrame, first_touches: DataFrame, campaigns: DataFr
         .withColumn("trial_rate", ratio("trial_users", "installs"))
         .withColumn("trial_to_paid", ratio("trial_buyers", "trial_users"))
     )
+
+
+def time_to_purchase(
+    events: DataFrame, first_touches: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    """Each channel's Kaplan-Meier curve of the days from the first install to the first purchase.
+
+    There is a row for every ``age_days`` at which some ``buyers`` bought. ``prospects`` are the
+    users who reached that age, by the latest event's day, without having bought. So recent users
+    count for as long as they were seen, and don't drag ``converted_share`` down at later ages.
+    """
+    day = F.to_date("event_at_local")
+    purchases = events.where(F.col("event_type") == PURCHASE).select("user_id", day.alias("day"))
+    users = acquisitions(first_touches).dropna(subset=["install_date"])
+    last_seen = F.coalesce("bought", events.agg(F.max(day)).scalar())
+    per_campaign = (
+        users.join(purchases.distinct(), "user_id", "left")
+        .groupBy(*users.columns)
+        .agg(F.min(F.when(F.col("day") >= F.col("install_date"), F.col("day"))).alias("bought"))
+        .withColumn("age_days", F.datediff(last_seen, "install_date"))
+        .groupBy("campaign_id", "age_days")
+        .agg(F.count("*").alias("leavers"), F.count("bought").alias("buyers"))
+    )
+    curve = Window.partitionBy("channel")
+    still_waiting = F.product(1 - ratio("buyers", "prospects")).over(curve.orderBy("age_days"))
+    return (
+        with_channel(per_campaign, campaigns, "campaign_id", "channel")
+        .groupBy("channel", "age_days")
+        .agg(*[F.sum(name).alias(name) for name in ("leavers", "buyers")])
+        .withColumn("prospects", F.sum("leavers").over(curve.orderBy(F.desc("age_days"))))
+        .where("buyers > 0")
+        .select("channel", "age_days", "prospects", "buyers")
+        .withColumn("converted_share", 1 - still_waiting)
+    )

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.analytics import billing, cohorts, grains, labels, response, sketches
+from adtally.analytics import (
+    billing,
+    bridges,
+    cohorts,
+    grains,
+    labels,
+    response,
+    shared_credit,
+    sketches,
+)
 from adtally.models.attribution import installs_daily
 from adtally.models.graph import PLATFORM_SPEND, REPORT, Models
 from adtally.models.spend import account_spend
@@ -36,6 +45,13 @@ def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each channel's users who have bought by each age, recent users included."""
+    models = Models.from_parquet(spark, data_dir)
+    inputs = models.pick("events_clean", "first_touch", "campaign_channel_map")
+    return cohorts.time_to_purchase(*inputs)
+
+
 def attribution_window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each channel's revenue that falls within 1, 7, 30 and 90 days of the install."""
     models = Models.from_parquet(spark, data_dir)
@@ -112,6 +128,25 @@ def last_touch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's revenue if all of a user's installs so far shared the credit equally."""
+    models = Models.from_parquet(spark, data_dir)
+    inputs = models.pick("events_clean", "billing_clean", "campaign_channel_map")
+    return shared_credit.linear_attribution(*inputs)
+
+
+def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's monthly change in charges, by new, returning, changed and lost payers."""
+    models = Models.from_parquet(spark, data_dir)
+    inputs = models.pick("billing_clean", "first_touch", "campaign_channel_map")
+    return bridges.revenue_movements(*inputs)
+
+
+def install_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's weekly change in cost per install, by price, mix and campaign turnover."""
+    return bridges.install_cost_bridge(Models.from_parquet(spark, data_dir)[REPORT])
+
+
 def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each campaign's installs respond to its daily spend."""
     models = Models.from_parquet(spark, data_dir)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from adtally.cli import named_queries
+from adtally.functions.campaign_ids import ORGANIC_CHANNEL
 from adtally.quality.model_contracts import MODEL_CONTRACTS
 from adtally.sources.feeds import BILLING, EVENTS, GOOGLE
 from tests import small_case
@@ -406,3 +407,80 @@ def test_a_model_that_drifts_breaks_its_contract_instead_of_the_check(ask):
         ("spend_date", "not_null", 1),
         ("spend_usd", "not_null", 0),
     ]
+
+
+def test_linear_attribution_shares_among_the_installs_up_to_the_day(ask):
+    rows = [
+        *CAMPAIGNS,
+        event("1", "u", "install", "04-01 12:00", "M"),
+        event("2", "u", "install", "04-04 03:59", "G"),
+        event("3", "u", "install", "04-04 04:00", "G"),
+        event("4", "u", "install", None, "M"),
+        event("5", "free", "install", "04-01 12:00"),
+        charge("too early", 100, "03-31 12:00"),
+        charge("one install", 5, "04-02 12:00"),
+        charge("two installs", 8, "04-03 12:00"),
+        transaction("three installs", "u", "refund", -3, "04-09 12:00"),
+        charge("undated", 100, None),
+        charge("no install", 100, "04-09 12:00", user="stranger"),
+    ]
+    assert rows_of(ask("linear_attribution", rows)) == [
+        (ORGANIC_CHANNEL, 1, 0, 0),
+        ("Search", 2, 2, 1),
+        ("Social", 1, 8, 8),
+    ]
+
+
+def test_time_to_purchase_counts_recent_users_only_as_long_as_they_were_seen(ask):
+    installed = {"fast": "04-01", "slow": "04-01", "never": "04-01", "recent": "04-09"}
+    rows = [event(user, user, "install", f"{on} 12:00", "M") for user, on in installed.items()]
+    rows += [
+        event("1", "fast", "purchase", "04-02 03:59"),
+        event("2", "fast", "purchase", "04-10 12:00"),
+        event("3", "slow", "purchase", "04-03 04:00"),
+        event("4", "never", "purchase", "03-31 12:00"),
+        event("5", "undated", "install", None, "M"),
+    ]
+    assert rows_of(ask("time_to_purchase", CAMPAIGNS + rows)) == [
+        ("Social", 0, 4, 1, 0.25),
+        ("Social", 2, 2, 1, 0.625),
+    ]
+
+
+def test_revenue_movements_follow_a_payer_through_closed_months(ask):
+    paid = {"01-15": 10, "02-15": 10, "03-15": 12, "04-15": 7, "05-15": 0, "06-15": 4}
+    rows = [charge(on, amount, f"{on} 12:00") for on, amount in paid.items()]
+    rows += [
+        event("1", "u", "install", "01-10 12:00", "M"),
+        charge("still March", 3, "04-01 03:59"),
+        transaction("no charge", "u", "refund", -10, "02-20 12:00"),
+        charge("July is open", 1, "07-02 12:00", user="stranger"),
+    ]
+    assert rows_of(ask("revenue_movements", CAMPAIGNS + rows)) == [
+        (day("01-01"), "Social", "new", 1, 10),
+        (day("02-01"), "Social", "steady", 1, 0),
+        (day("03-01"), "Social", "expanded", 1, 5),
+        (day("04-01"), "Social", "contracted", 1, -8),
+        (day("05-01"), "Social", "churned", 1, -7),
+        (day("06-01"), "Social", "reactivated", 1, 4),
+    ]
+
+
+def test_the_install_cost_bridge_tells_price_mix_and_turnover_apart(ask):
+    weeks = {
+        "03-23": {"A": (2, 2), "B": (6, 2)},
+        "03-30": {"A": (6, 2), "B": (10, 2)},
+        "04-06": {"A": (9, 3), "B": (5, 1)},
+        "04-13": {"A": (9, 3), "B": (5, 1), "C": (6, 0)},
+    }
+    rows = [event("organic", "organic", "install", "03-30 12:00")]
+    for on, campaigns in weeks.items():
+        for name, (spend, installs) in campaigns.items():
+            users = [f"{on} {name} {number}" for number in range(installs)]
+            rows += [event(user, user, "install", f"{on} 12:00", name) for user in users]
+            rows.append(meta(on, "m", name, "n", spend))
+    assert rows_of(ask("install_cost_bridge", MAP + rows)) == [
+        (day("03-30"), "Social", 2, 4, 2, 0, 0),
+        (day("04-06"), "Social", 4, 3.5, 0, -0.5, 0),
+        (day("04-13"), "Social", 3.5, 5, 0, 0, 1.5),
+    ]
