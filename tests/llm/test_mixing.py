@@ -50,7 +50,7 @@ def test_each_leaf_gives_whole_epochs_and_a_prefix_of_the_next(spark, either_joi
     assert rows_of(drawn, "doc_id", "epoch") == sorted(expected)
 
 
-def test_odd_and_empty_tables(odd_docs, no_docs):
+def test_odd_and_empty_tables(odd_docs, no_docs, either_join):
     twice = Mixture(LEVELS, share=2.0, max_epochs=2)
     rows = mix(odd_docs.withColumn("epoch", F.lit("old")), twice, F.length("text")).collect()
     assert_clashing_columns_survive(rows)

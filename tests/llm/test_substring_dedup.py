@@ -63,7 +63,7 @@ def test_a_repeat_counts_from_exactly_its_length_and_never_across_documents(spar
 
 
 @pytest.mark.parametrize(("length", "shard_bytes"), [(200, SHARD_BYTES), (200, 3000), (12, 400)])
-def test_passages_are_found_within_and_across_shards(spark, length, shard_bytes):
+def test_passages_are_found_within_and_across_shards(spark, split_joins, length, shard_bytes):
     dice = Random(length)
     passage = prose(dice, length // 2)
 
