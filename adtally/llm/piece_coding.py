@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adtally.llm.arrays import Packed, offsets_of, ranges
 from adtally.llm.batches import batch_function, lengths, struct_of
 from adtally.llm.corpus import with_fields
-from adtally.llm.pieces import SPACE_MARK, PieceModel, word_offsets
+from adtally.llm.pieces import SPACE_MARK, PieceModel
 from adtally.llm.viterbi import NO_PIECE, TOO_LONG, Lattice, MergeLattice, letter_hashes
 from adtally.llm.words import Runs
 
@@ -84,7 +84,7 @@ class PieceEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         spelled = self._model.spell(texts)
-        offsets = word_offsets(spelled)
+        offsets = self._model.word_offsets(spelled)
         words = Packed(spelled.data, offsets).to_arrow(pa.large_string()).dictionary_encode()
         by_word = self._encode_words(words.dictionary).take(words.indices)
         ids = by_word.values.to_numpy()

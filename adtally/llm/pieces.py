@@ -16,24 +16,14 @@ from adtally.llm.arrays import Packed
 
 SPACE_MARK = "▁"
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, or else in the one named by TOKENIZER_DIR."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def word_offsets(texts: Packed) -> np.ndarray:
-    """Where the words of spelled texts begin, and where the last ends. No piece crosses these.
-
-    A word is a run of spaces with all that follows up to the next space.
-    """
-    space = texts.data == 0x20
-    begins = np.zeros(len(space) + 1, bool)
-    begins[1:-1] = space[1:] & ~space[:-1]
-    begins[texts.offsets] = True
-    return np.flatnonzero(begins)
-
-
 class PieceModel:
     """A unigram or byte-pair model. Only its file's bytes travel to the executors."""
 
@@ -83,3 +73,33 @@ class PieceModel:
             prefixes = pc.if_else(pc.equal(texts, ""), "", " ")
             texts = pc.binary_join_element_wise(prefixes, texts, "")
         return Packed.of(pc.replace_substring(texts, SPACE_MARK, " "))
+
+    def word_offsets(self, texts: Packed) -> np.ndarray:
+        """Where the words of spelled texts begin, and where the last ends. No piece crosses these.
+
+        A word ends between two characters that no piece has side by side. That is before every run
+        of spaces, but also within scripts that are written without any.
+        """
+        begins = np.ones(len(texts.data) + 1, bool)
+        begins[1:-1] = self._always_apart[texts.data[:-1], texts.data[1:]]
+        begins[texts.offsets] = True
+        return np.flatnonzero(begins)
+
+    @cached_property
+    def _always_apart(self) -> np.ndarray:
+        """For every two bytes, whether no token can hold the one followed by the other."""
+        spelled = [
+            entry.piece.replace(SPACE_MARK, " ")
+            for entry in self.spec.pieces
+            if entry.type != entry.BYTE
+        ]
+        data, offsets = pieces = Packed.of(pa.array(spelled))
+        inner = np.delete(np.arange(len(data)), offsets[:-1])
+        apart = np.ones((256, 256), bool)
+        apart[data[inner - 1], data[inner]] = False
+        apart[:, _CONTINUATION_BYTES] = False
+        if not self.spec.trainer_spec.byte_fallback:
+            # A whole run of unknown characters is one token.
+            unknown = np.setdiff1d(np.arange(256), data[offsets[:-1][pieces.sizes == 1]])
+            apart[np.ix_(unknown, unknown)] = False
+        return apart

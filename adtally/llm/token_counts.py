@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtally.llm.arrays import Packed, balanced, sums
 from adtally.llm.batches import batch_function, lengths
 from adtally.llm.corpus import whole_text
-from adtally.llm.pieces import PieceModel, word_offsets
+from adtally.llm.pieces import PieceModel
 
 BATCH_BYTES = 2**23
 _LIBRARY_CALL_BYTES = 2**18
@@ -68,7 +68,7 @@ class _PieceCounter:
 
     def split(self, texts: pa.Array) -> tuple[Packed, np.ndarray]:
         spelled = self._model.spell(texts)
-        return spelled, word_offsets(spelled)
+        return spelled, self._model.word_offsets(spelled)
 
     def count(self, parts: list[str]) -> list[int]:
         return list(map(len, self._model.library_for_words.encode(parts, num_threads=1)))

@@ -3,6 +3,7 @@
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -122,3 +123,18 @@ def test_cutting_texts_into_small_batches_changes_no_count(spark, model, jumbles
         encoded = model.library.encode(texts)
     counts = documents(spark, enumerate(texts)).select("doc_id", token_count("text", path, 2000))
     assert sorted(map(tuple, counts.collect())) == list(enumerate(map(len, encoded)))
+
+
+def test_a_run_of_unknown_characters_is_never_cut(spark, model, jumbles, tmp_path):
+    model = variant(model, without_bytes_or_extra_spaces)
+    path = tmp_path / "without_bytes.model"
+    path.write_bytes(model.serialized)
+    counts = documents(spark, enumerate(jumbles)).select("doc_id", token_count("text", str(path)))
+    expected = map(len, model.library.encode(jumbles))
+    assert sorted(map(tuple, counts.collect())) == list(enumerate(expected))
+
+
+def test_a_text_without_spaces_is_cut_into_short_words_too(model):
+    text = "".join(Random(4).choices("日本語の文章は空白がない。0123\n", k=50_000))
+    assert np.diff(model.word_offsets(model.spell(pa.array([text])))).max() < 100
+    assert PieceEncoder(model)(pa.array([text])).to_pylist() == model.library.encode([text])
