@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.corpus import unused_name
-from adtally.operators.joins import fits_broadcast
+from adtally.operators.joins import fits_broadcast, with_keys
 
 ROWS_PER_PART = 2**16
 # The list of split keys is broadcast. A key left off it has fewer than one row in so many.
@@ -34,19 +34,46 @@ def join_groups(
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), key, how)
 
-    plain = rows.join(groups, key, how)
-    parts, part = unused_name(plain, "_parts"), unused_name(plain, "_part")
     draw = F.xxhash64(*spread_by)
-    hot = (
-        rows.where(F.pmod(F.hash(draw), F.lit(COUNTED_ONE_IN)) == 0)
-        .groupBy(*key)
-        .agg(F.ceil(F.count("*") * COUNTED_ONE_IN / ROWS_PER_PART).alias(parts))
+    counted = rows.where(F.pmod(F.hash(draw), F.lit(COUNTED_ONE_IN)) == 0)
+    return _join_in_parts(rows, groups, key, how, _hot_keys(counted, key, COUNTED_ONE_IN), draw)
+
+
+def join_documents(
+    docs: DataFrame, findings: DataFrame, key: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Like :func:`join_groups`, for a ``key`` column that is made of ``doc_id`` and the text.
+
+    Such a key is hot only where rows repeat, so its rows are dealt by the partition that they come
+    from. It is found from the ids: no text is read for that unless one of them, or null, is hot.
+    """
+    if fits_broadcast(findings):
+        return docs.join(F.broadcast(findings), key, how)
+
+    hot_ids = F.broadcast(_hot_keys(docs, ["doc_id"]))
+    hot = _hot_keys(with_keys(docs.select("doc_id", key), hot_ids, ["doc_id"]), [key])
+    return _join_in_parts(docs, findings, [key], how, hot, F.spark_partition_id())
+
+
+def _hot_keys(rows: DataFrame, key: list[str], one_in: int = 1) -> DataFrame:
+    """The keys that need several parts, and how many, if each row stands for ``one_in`` rows."""
+    parts = unused_name(rows, "_parts")
+    return (
+        rows.groupBy(*key)
+        .agg(F.ceil(F.count("*") * one_in / ROWS_PER_PART).alias(parts))
         .where(F.col(parts) > 1)
         .orderBy(F.desc(parts), *key)
         .limit(MOST_SPLIT_KEYS)
     )
-    count = F.coalesce(parts, F.lit(1))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn(part, F.pmod(draw, count))
-    copies = groups.join(F.broadcast(hot), key, "left")
+
+
+def _join_in_parts(
+    rows: DataFrame, groups: DataFrame, key: list[str], how: str, hot: DataFrame, draw: Column
+) -> DataFrame:
+    plain = rows.join(groups, key, how)
+    parts, part = unused_name(plain, "_parts"), unused_name(plain, "_part")
+    hot, count = F.broadcast(hot.toDF(*key, parts)), F.coalesce(parts, F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn(part, F.pmod(draw, count))
+    copies = groups.join(hot, key, "left")
     copies = copies.withColumn(part, F.explode(F.sequence(F.lit(0), count - 1)))
     return dealt.drop(parts).join(copies.drop(parts), [*key, part], how).drop(part)

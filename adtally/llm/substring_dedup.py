@@ -27,7 +27,7 @@ from adtally.llm.arrays import Packed, offsets_of, owners, ranges, run_offsets,
 from adtally.llm.batches import Batches, in_slices, in_whole_groups, lengths, struct_of
 from adtally.llm.corpus import Workspace, document_key, unused_name, with_fields
 from adtally.llm.hashing import mix, rolling_hashes
-from adtally.llm.skew import join_groups
+from adtally.llm.skew import join_documents, join_groups
 from adtally.llm.suffix_arrays import common_prefixes, suffix_array
 
 SHARD_BYTES = 2**19
@@ -56,16 +56,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     by_document = Workspace(docs.sparkSession, "repeats").materialize(by_document)
     returns = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
     cut = F.arrow_udf(_cut_out, f"{returns}, kept_bytes binary").asNondeterministic()
-    marked = docs.withColumn(key, document_key()).join(by_document, key, "left")
+    marked = join_documents(docs.withColumn(key, document_key()), by_document, key, "left")
     return with_fields(marked, cut("text", found)).drop(key, found)
 
 
 def repeated_spans(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Spans that together cover the repeated windows: a document's ``key``, ``start``, ``end``."""
-    texts = docs.where(F.octet_length("text") >= length).select(document_key().alias("key"), "text")
+    long_enough = docs.where(F.octet_length("text") >= length)
+    texts = long_enough.select("doc_id", document_key().alias("key"), "text")
     suspects = _runs_that_may_repeat(texts, length, shard_bytes)
     segments = (
-        texts.join(suspects, "key")
+        join_documents(texts, suspects, "key")
         .mapInArrow(
             partial(_segments, length=length),
             f"key {_KEY}, start int, anchor long, shards int, bytes binary",

@@ -128,8 +128,10 @@ def fit_toxicity(
         voters = _assemble_voters(known, word_lists, patterns, max_terms)
 
         ballot = batch_function(voters.ballots, "long")("text").alias("ballot")
-        cast = work.materialize(docs.select("doc_id", ballot).join(labels, "doc_id", "left"))
-        tally = cast.groupBy("ballot", "label").count().toArrow()
+        # Counting first keeps the rows of a much-repeated id, such as null, out of one task.
+        by_id = docs.select("doc_id", ballot).groupBy("doc_id", "ballot").count()
+        cast = work.materialize(by_id.join(labels, "doc_id", "left"))
+        tally = cast.groupBy("ballot", "label").sum("count").toArrow()
         tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
         ballots, given, counts = (column.to_numpy() for column in tally.columns)
         label_model = LabelModel.fit(voters.votes(ballots), counts, given.astype(float))

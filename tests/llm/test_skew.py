@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtally.llm import skew
-from adtally.llm.skew import join_groups
+from adtally.llm.corpus import document_key
+from adtally.llm.skew import join_documents, join_groups
 from tests.compare import rows_of
 
 
@@ -38,3 +39,15 @@ def test_no_task_gets_all_of_a_hot_key(rows, groups, split_joins, configure):
     joined = join_groups(rows, groups, ["key"], "left", spread_by=["id"])
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 3000 and max(loads) < 300
+
+
+def test_rows_that_repeat_both_id_and_text_are_spread_too(spark, split_joins, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 20)
+    columns = "if(id % 3 = 2, id, NULL) AS doc_id", "if(id % 3 = 0, NULL, string(id)) AS text"
+    docs = spark.range(0, 3000, 1, 60).selectExpr(*columns).withColumn("key", document_key())
+    findings = docs.groupBy("key").count()
+    joined = join_documents(docs, findings, "key", "left")
+    assert rows_of(joined.drop("key")) == rows_of(docs.join(findings, "key").drop("key"))
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()
+    assert max(load for _, load in loads) < 400

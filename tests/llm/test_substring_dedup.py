@@ -76,6 +76,12 @@ def test_passages_are_found_within_and_across_shards(spark, split_joins, length,
     assert len(checked_rows(documents(spark, enumerate(texts)), length, shard_bytes)) == len(texts)
 
 
+def test_a_much_repeated_row_is_a_repeat_of_itself(spark, split_joins):
+    rows = [(None, None), (None, "the same again")] * 20 + [(1, "quite different")]
+    found = checked_rows(documents(spark, rows), length=6)
+    assert sorted(row.n_removed for row in found) == [0] * 21 + [14] * 20
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     rows = checked_rows(odd_docs.union(odd_docs.where("doc_id = 9")), length=200)
     assert len(rows) == len(odd_rows()) + 3
