@@ -22,8 +22,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         parents = scratch.materialize(parents)
         own = parents.select(F.col("node").alias("high"), F.col("root").alias("parent"), "forked")
         onward = parents.select(F.col("node").alias("low"), F.col("root").alias("ahead"))
-        steps = join_groups(edges, onward, ["low"], "left", spread_by=["high"]).join(own, "high")
-        steps = steps.select(
+        steps = join_groups(edges, onward, ["low"], "left", spread_by=["high"])
+        steps = join_groups(steps, own, ["high"], spread_by=["low"]).select(
             F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent")),
             F.coalesce("ahead", "low"),
             F.col("forked") | F.col("ahead").isNotNull(),

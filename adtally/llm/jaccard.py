@@ -26,7 +26,7 @@ from adtally.llm.components import connected_components
 from adtally.llm.corpus import Workspace, literally, unused_name, whole_text
 from adtally.llm.prefix_join import TileJoin
 from adtally.llm.shingle_sets import ordered_sets
-from adtally.llm.skew import join_groups
+from adtally.llm.skew import join_documents, join_groups
 from adtally.operators.dedup import place_within
 
 SETS_PER_BLOCK = 512
@@ -34,6 +34,8 @@ SETS_PER_BLOCK = 512
 # A set counts towards its block as if it had at least this many tokens.
 _LEAST_WEIGHT = 512
 _TILE_BYTES = 2**22
+# A shuffle has at most 2^24 partitions. With a rank's 10 bits, these fill a positive long.
+_PARTITION_BITS, _ROW_BITS = 24, 29
 
 
 @dataclass(frozen=True)
@@ -69,19 +71,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Among rows with that id, a hash of the whole row decides.
     """
-    key, stays, draw, place = (unused_name(docs, n) for n in ("_key", "_stays", "_draw", "_place"))
+    key, draw, place = (unused_name(docs, name) for name in ("_key", "_draw", "_place"))
     identity = F.struct("doc_id", "digest")
     first = F.struct("first.doc_id", "first.digest")
-    keepers = _grouped(docs, similarity).where((F.col("size") == 0) | (identity == first))
-    keepers = keepers.select(identity.alias(key), (F.col("size") == 0).alias(stays)).distinct()
-    keepers = Workspace(docs.sparkSession, "keepers").materialize(keepers)
+    work = Workspace(docs.sparkSession, "keepers")
+    keepers = work.materialize(
+        _grouped(docs, similarity)
+        .where((F.col("size") == 0) | (identity == first))
+        .groupBy(identity.alias(key))
+        .agg((F.count_if(F.col("size") > 0) > 1).alias("tied"))
+    )
+    keyed = docs.withColumn(key, F.struct("doc_id", _digest().alias("digest")))
+    # Only rows that repeat both id and text need ranking, and mostly there are none.
+    tied = join_documents(keyed, work.materialize(keepers.where("tied").select(key)), key)
     others = [literally(name) for name in docs.columns if name != "text"]
-    marks = {
-        key: F.struct("doc_id", _digest().alias("digest")),
-        draw: F.xxhash64(F.to_json(F.struct(*others))),
-    }
-    kept = docs.withColumns(marks).join(keepers, key).withColumn(place, place_within([key], [draw]))
-    return kept.where(F.col(stays) | (F.col(place) == 1)).drop(key, stays, draw, place)
+    tied = tied.withColumn(draw, F.xxhash64(F.to_json(F.struct(*others))))
+    winners = tied.withColumn(place, place_within([key], [draw])).where(F.col(place) == 1)
+    untied = join_documents(keyed, keepers.where("NOT tied").select(key), key)
+    return untied.union(winners.drop(draw, place)).drop(key)
 
 
 def similar_pairs(
@@ -94,10 +101,11 @@ def similar_pairs(
     prefer :func:`similarity_components` where the groups are what is wanted.
     """
     join = _SetJoin(docs, similarity, every_link=True)
-    links = join.links_at_home().union(join.links_elsewhere(roots=None))
+    links = join.work.materialize(join.links_at_home().union(join.links_elsewhere(roots=None)))
     for end in ("one", "other"):
         named = join.sets.select(F.col("node").alias(end), F.struct("digest", "size").alias("set"))
-        links = links.join(named, end).withColumn(end, F.col("set")).drop("set")
+        links = join_groups(links, named, [end], spread_by=["one", "other"])
+        links = links.withColumn(end, F.col("set")).drop("set")
     union = F.col("one.size") + F.col("other.size") - F.col("overlap")
     pairs = links.select(
         F.lower(F.hex(F.least("one.digest", "other.digest"))).alias("left_text"),
@@ -112,6 +120,12 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def _row_number() -> Column:
+    """Like Spark's increasing id, whose partition bits would reach into the rank on large data."""
+    in_partition = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    return F.shiftleft(F.spark_partition_id().cast("long"), _ROW_BITS) + in_partition
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's id, digest and set ``size``, with its component's ``first`` row and ``rows``."""
     join = _SetJoin(docs, similarity, every_link=False)
@@ -143,7 +157,7 @@ class _SetJoin:
         total_bytes = self.members.agg(F.sum("bytes")).first()[0] or 0
         sets = ordered_sets(rows.drop("doc_id"), total_bytes, similarity.width, similarity.percent)
         # Stored as it is drawn, so that no retry can renumber the sets. Results don't depend on it.
-        node = F.shiftleft("rank", 53) + F.monotonically_increasing_id()
+        node = F.shiftleft("rank", _PARTITION_BITS + _ROW_BITS) + _row_number()
         weight = F.greatest(F.octet_length("tokens") / 8, F.lit(_LEAST_WEIGHT))
         self.sets = self.work.materialize(sets.withColumns({"node": node, "weight": weight}))
         self._postings = self.work.materialize(self._led_postings())
@@ -183,7 +197,7 @@ class _SetJoin:
         with_leader = F.explode(F.array("node", "home")).alias("node")
         seats = self._homes.select(tile, with_leader).distinct()
         everything = F.sequence(F.lit(0), F.size("prefix") - 1)
-        seated = seats.join(self.sets, "node").withColumns(
+        seated = self._with_sets(seats).withColumns(
             {
                 "listed": everything,
                 "side": F.lit(0),
@@ -216,8 +230,11 @@ class _SetJoin:
             .withColumn("inside", F.col("root") == F.col("main"))
         )
         members = self.work.materialize(members)
-        seats = self._seats(members)
-        return self._meet(seats.join(self.sets.drop("weight"), "node"))
+        return self._meet(self._with_sets(self._seats(members)))
+
+    def _with_sets(self, seats: DataFrame) -> DataFrame:
+        """Give each seat its node's set. One node may sit in every tile of a huge family."""
+        return join_groups(seats, self.sets.drop("weight"), ["node"], spread_by=["tile"])
 
     def _seats(self, members: DataFrame) -> DataFrame:
         """Seat each block of a meeting's outsiders with itself and with every other block."""

@@ -70,7 +70,14 @@ def test_one_row_of_each_component_stays_and_all_rows_without_words(odd_docs):
     assert_clashing_columns_survive(rows)
 
 
-def test_long_paths_stars_and_circles_are_connected(spark, scratch):
+def test_one_of_many_repeated_rows_stays(spark, split_joins):
+    rows = [(None, None), (None, "alone"), (1, "a b"), (2, "A B")] * 20 + [(3, "once")]
+    kept = jaccard.drop_near_duplicates(documents(spark, rows))
+    expected = [(None, None)] * 20 + [(None, "alone"), (1, "a b"), (3, "once")]
+    assert rows_of(kept, "doc_id", "text") == expected
+
+
+def test_long_paths_stars_and_circles_are_connected(spark, scratch, split_joins):
     dice = Random(3)
     path = dice.sample(range(60), 60)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 300)), (7, 7)]
