@@ -3,6 +3,9 @@
 Texts are cut into chunks wherever a rolling hash over their lines' hashes has a local minimum. A
 cut depends only on the few lines around it, so a passage is cut alike wherever it stands, and an
 inserted line disturbs only the chunks next to it. Chunks have three lines on average.
+
+Chunks first meet as digests. Only those whose digest repeats bring their bytes, and these decide.
+A chunk is named by its span: the numbers of its first and last line, as the halves of one integer.
 """
 
 from collections.abc import Callable
@@ -10,7 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.corpus import document_key, unused_name
+from adtally.llm.corpus import Workspace, document_key, unused_name
+from adtally.llm.skew import join_documents, join_groups
+from adtally.operators.stacking import shared
 
 WINDOW_LINES = 2
 MAX_CHUNK_LINES = 16
@@ -30,39 +35,31 @@ def remove_repeated_chunks(
     before, and ``n_lines_removed``. A text that loses every line becomes empty; a null one stays
     null with no lines. Rows with the same id and text are one document and get the same result.
     """
-    chunks = docs.select(
-        document_key().alias("key"),
-        F.posexplode(line_chunks("text", window, max_lines)).alias("position", "lines"),
-    )
-    place = F.struct(F.isnull("key.id").alias("unnamed"), "key", "position")
-    filled_lines = F.size(F.filter("lines", lambda line: F.btrim(line, F.lit(" \t\r")) != ""))
-    occurrences = chunks.select(
-        F.array_join("lines", "\n").alias("chunk"),
-        F.when(filled_lines < 2, place).alias("exempt"),
-        place.alias("place"),
-    )
-    # The hash makes the sort cheap, and the bytes decide. Each task first reduces its own repeats.
-    distinct = occurrences.groupBy(F.xxhash64("chunk"), "chunk", "exempt").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    staying = distinct if keep_first else distinct.where(F.col("first") == F.col("last"))
+    key, spans = unused_name(docs, "_key"), unused_name(docs, "_spans")
+    keyed = docs.withColumn(key, document_key())
 
-    key, kept = unused_name(docs, "_key"), unused_name(docs, "_kept")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "chunk")))
-    rebuilt = (
-        staying.select(F.col("first.key").alias(key), "first.position", "chunk")
-        .repartition(key)
-        .groupBy(key)
-        .agg(F.array_join(in_order["chunk"], "\n").alias(kept))
-    )
-    without_text = docs.withColumns(
-        {key: document_key(), "n_lines": _line_count("text"), "text": F.left("text", F.lit(0))}
+    def with_spans(listed: DataFrame) -> DataFrame:
+        # Both uses ask the same of the documents, so Spark shuffles them only once.
+        return shared(join_documents(keyed, listed.toDF(key, spans), key, "left"))
+
+    suspects = _chunks_that_may_repeat(docs, window, max_lines)
+    suspected = with_spans(suspects).select(key, "text", spans).toDF("key", "text", "spans")
+    removed = suspects.join(_spared_chunks(suspected, keep_first), "key", "left").select(
+        "key", F.coalesce(F.array_except("spans", "spared"), "spans")
     )
+    gone = F.flatten(F.transform(spans, _line_numbers))
+
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(_lines_at(lines, numbers), "\n")
+
+    shortened = F.when(F.array_size(spans) > 0, _let(F.split("text", "\n"), remaining))
     results = {
-        "text": F.coalesce(kept, "text"),
-        "n_lines_removed": F.col("n_lines") - _line_count(kept),
+        "text": F.coalesce(shortened, "text"),
+        "n_lines": _line_count("text"),
+        "n_lines_removed": F.coalesce(F.array_size(gone), F.lit(0)).cast("long"),
     }
-    return without_text.join(rebuilt, key, "left").withColumns(results).drop(key, kept)
+    return with_spans(removed).withColumns(results).drop(key, spans)
 
 
 def line_chunks(
@@ -72,14 +69,71 @@ def line_chunks(
 
     Where the hash gives no cut, as in a run of equal lines, there is one after ``max_lines``.
     """
+    return _all_chunks(text, window, max_lines)["lines"]
+
+
+def chunk_digest(lines: Column) -> Column:
+    """The 64 bits by which chunks first meet. Different chunks may share them."""
+    return F.xxhash64(lines)
+
+
+def _chunks_that_may_repeat(docs: DataFrame, window: int, max_lines: int) -> DataFrame:
+    """Per document ``key``, the ``spans`` of the multi-line chunks whose digest occurs again."""
+    # In one select with the generator, the key would hash the whole text again for every chunk.
+    texts = docs.select(document_key().alias("key"), "text")
+    chunks = texts.select("key", F.inline(_all_chunks("text", window, max_lines)))
+    filled_lines = F.size(F.filter("lines", lambda line: F.btrim(line, F.lit(" \t\r")) != ""))
+    digest = chunk_digest(F.col("lines")).alias("digest")
+    with Workspace(docs.sparkSession, "chunks") as work:
+        digests = work.materialize(chunks.where(filled_lines > 1).select("key", "span", digest))
+        again = digests.groupBy("digest").count().where("count > 1").drop("count")
+        suspects = join_groups(
+            digests, work.materialize(again), ["digest"], spread_by=["key", "span"]
+        )
+        listed = suspects.groupBy("key").agg(F.collect_set("span").alias("spans"))
+        return Workspace(docs.sparkSession, "suspects").materialize(listed)
+
+
+def _spared_chunks(suspected: DataFrame, keep_first: bool) -> DataFrame:
+    """Per document ``key``, those of its ``spans`` that stay once their bytes are compared."""
+    chunks = _let(F.split("text", "\n"), lambda lines: _chunks_at(lines, F.col("spans")))
+    occurrences = suspected.where("spans IS NOT NULL").select("key", F.inline(chunks))
+    place = F.struct(F.isnull("key.id").alias("unnamed"), "key", "span")
+    # The digest makes the sort cheap. Each task first reduces its own repeats.
+    distinct = occurrences.groupBy(chunk_digest(F.col("lines")), F.array_join("lines", "\n")).agg(
+        F.min(place).alias("first"), F.max(place).alias("last")
+    )
+    staying = distinct if keep_first else distinct.where(F.col("first") == F.col("last"))
+    return staying.select("first.*").groupBy("key").agg(F.collect_list("span").alias("spared"))
+
 
+def _all_chunks(text: Column | str, window: int, max_lines: int) -> Column:
     def cut(lines: Column) -> Column:
         rolled = _let(F.transform(lines, lambda line: F.xxhash64(line)), _rolling_hash(window))
-        return _let(_let(rolled, _bounds), lambda bounds: _slices(lines, bounds, max_lines))
+        spans = _let(_let(rolled, _bounds), lambda bounds: _spans_between(bounds, max_lines))
+        return _chunks_at(lines, spans)
 
     return _let(F.split(text, "\n"), cut)
 
 
+def _chunks_at(lines: Column, spans: Column) -> Column:
+    """Each ``span`` with its ``lines``."""
+
+    def chunk(span: Column) -> Column:
+        return F.struct(span.alias("span"), _lines_at(lines, _line_numbers(span)).alias("lines"))
+
+    return F.transform(spans, chunk)
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _lines_at(lines: Column, numbers: Column) -> Column:
+    # Spark's slice copies the whole array, which would take quadratic time on a long text.
+    return F.transform(numbers, lambda number: F.get(lines, number))
+
+
 def _line_count(text: str) -> Column:
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return F.coalesce(breaks + 1, F.lit(0)).cast("long")
@@ -119,14 +173,12 @@ def _bounds(rolled: Column) -> Column:
     return F.concat(F.array(F.lit(0)), cuts, F.array(F.size(rolled)))
 
 
-def _slices(lines: Column, bounds: Column, max_lines: int) -> Column:
-    # Spark's slice copies the whole array, which would take quadratic time on a long text.
-    def chunk(start: Column, end: Column) -> Column:
-        numbers = F.sequence(start, F.least(end, start + max_lines) - 1)
-        return F.transform(numbers, lambda number: F.get(lines, number))
+def _spans_between(bounds: Column, max_lines: int) -> Column:
+    def span(start: Column, end: Column) -> Column:
+        return F.shiftleft(start.cast("long"), 32) + F.least(end, start + max_lines) - 1
 
     def between(end: Column, index: Column) -> Column:
         starts = F.sequence(F.get(bounds, index), end - 1, F.lit(max_lines))
-        return F.transform(starts, lambda start: chunk(start, end))
+        return F.transform(starts, lambda start: span(start, end))
 
     return F.flatten(F.transform(F.slice(bounds, 2, F.size(bounds)), between))

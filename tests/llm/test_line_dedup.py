@@ -1,11 +1,14 @@
 """Content-defined chunks of lines, and the removal of repeated ones."""
 
+import re
 from collections import Counter
 from itertools import chain
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from adtally.llm import line_dedup
 from adtally.llm.line_dedup import MAX_CHUNK_LINES, line_chunks, remove_repeated_chunks
 from tests.compare import rows_of
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_rows, prose
@@ -32,8 +35,16 @@ def test_chunks_make_up_the_text_and_resist_shifts(spark):
     assert all(set(chunked[0][2:]) <= set(chunks) for chunks in chunked[1:5])
 
 
+@pytest.fixture(params=["distinct digests", "colliding digests"])
+def either_digest(request, monkeypatch):
+    """Run a test as usual, and with a few hot digests that most different chunks share."""
+    if request.param == "colliding digests":
+        request.getfixturevalue("split_joins")
+        monkeypatch.setattr(line_dedup, "chunk_digest", F.size)
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_chunks_go_and_single_lines_stay(spark, keep_first):
+def test_repeated_chunks_go_and_single_lines_stay(spark, either_digest, keep_first):
     dice = Random(2)
     passages = [lines(dice, size) for size in (1, 2, 15, 30)] + [["", " ", ""], ["spam"] * 70]
     texts = [
@@ -55,7 +66,7 @@ def test_repeated_chunks_go_and_single_lines_stay(spark, keep_first):
     assert sum(passages[3][15] in text for _, text, _, _ in expected) == keep_first
 
 
-def test_odd_and_empty_tables(odd_docs, no_docs):
+def test_odd_and_empty_tables(odd_docs, no_docs, either_digest):
     rows = remove_repeated_chunks(odd_docs).collect()
     assert_clashing_columns_survive(rows)
     copied = odd_rows()[9][1]
@@ -63,3 +74,13 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(expected)
     assert {(row.n_lines, row.n_lines_removed) for row in rows if row.text is None} == {(0, 0)}
     assert remove_repeated_chunks(no_docs).collect() == []
+
+
+def test_whole_texts_are_shuffled_only_once(odd_docs, scratch, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    cleaned = remove_repeated_chunks(scratch.materialize(odd_docs)).select("text")
+    cleaned.collect()
+    cleaned.explain()
+    as_run = capsys.readouterr().out.partition("\n+- == Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", as_run)) == 1
+    assert re.search(r"ReusedExchange \[[^]]*text#", as_run)
