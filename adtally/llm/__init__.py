@@ -2,6 +2,7 @@
 
 The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Ids may be null or
 repeated. Further columns may have any name; one that is named like a result column is replaced.
+Bytes that are no UTF-8 are compared as they are, but read as U+FFFD by tokenizers and classifiers.
 """
 
 import sys

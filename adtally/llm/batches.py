@@ -57,6 +57,14 @@ def batch_function(
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
+    """A :func:`batch_function` of characters. It reads bytes that are no UTF-8 as U+FFFD."""
+    function = batch_function(compute, returns, limit)
+    return lambda text: function(F.make_valid_utf8(text))
+
+
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

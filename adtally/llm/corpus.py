@@ -109,7 +109,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     )
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     found = texts.join(F.broadcast(chosen), "doc_id")
-    return found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return found.groupBy("doc_id", "label").agg(F.make_valid_utf8(F.min("text")).alias("text"))
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Packed, offsets_of, owners, ranges, sums
-from adtally.llm.batches import batch_function, struct_of
+from adtally.llm.batches import struct_of, text_function
 from adtally.llm.corpus import with_fields, without_local_repeats
 
 UNDETERMINED = "und"
@@ -47,7 +47,7 @@ class LanguageModel:
         """
         draw = F.xxhash64("text")
         start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
-        excerpt = F.substring("text", start.cast("int"), excerpt_chars)
+        excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
         candidates = (
             labelled.where("lang IS NOT NULL")
             .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
@@ -107,4 +107,4 @@ def identify_language(
         )
 
     returns = "lang_pred string, score double, rejected boolean"
-    return with_fields(docs, batch_function(classify, returns, 2**22)("text"))
+    return with_fields(docs, text_function(classify, returns, 2**22)("text"))

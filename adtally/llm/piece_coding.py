@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Packed, offsets_of, ranges
-from adtally.llm.batches import batch_function, lengths, struct_of
-from adtally.llm.corpus import with_fields
+from adtally.llm.batches import batch_function, lengths, struct_of, text_function
+from adtally.llm.corpus import whole_text, with_fields
 from adtally.llm.pieces import SPACE_MARK, PieceModel
 from adtally.llm.viterbi import NO_PIECE, TOO_LONG, Lattice, MergeLattice, letter_hashes
 from adtally.llm.words import Runs
@@ -37,9 +37,10 @@ def encode(docs: DataFrame, model_path: str, *, verify: bool = False) -> DataFra
 
     if verify:
         returns = "token_ids array<int>, round_trip boolean"
-        coded = with_fields(docs, batch_function(encode_and_check, returns, ENCODING_BYTES)("text"))
+        coded = with_fields(docs, text_function(encode_and_check, returns, ENCODING_BYTES)("text"))
+        coded = coded.withColumn("round_trip", F.col("round_trip") & F.is_valid_utf8(whole_text()))
     else:
-        to_ids = batch_function(encoder, "array<int>", ENCODING_BYTES)
+        to_ids = text_function(encoder, "array<int>", ENCODING_BYTES)
         coded = docs.withColumn("token_ids", to_ids("text"))
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.columns import aliased
 from adtally.llm.arrays import Packed, changes, offsets_of, owners, sort_each, sums
-from adtally.llm.batches import batch_function, struct_of
+from adtally.llm.batches import struct_of, text_function
 from adtally.llm.corpus import labelled_sample, unused_name
 from adtally.llm.decision_lists import Rule, first_match, learn_rules
 from adtally.llm.hashing import SortedKeys, mix, rolling_hashes
@@ -60,7 +60,7 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def text_counts(text: Column | str) -> Column:
     """A struct of counts of a text's words, lines and kinds of characters; zeros for a null."""
-    return batch_function(_count, ", ".join(f"{name} long" for name in _COUNTS))(text)
+    return text_function(_count, ", ".join(f"{name} long" for name in _COUNTS))(text)
 
 
 def _fails_base_rules(counts: Column) -> Column:

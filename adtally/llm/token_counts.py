@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Packed, balanced, sums
-from adtally.llm.batches import batch_function, lengths
+from adtally.llm.batches import lengths, text_function
 from adtally.llm.corpus import whole_text
 from adtally.llm.pieces import PieceModel
 
@@ -43,7 +43,7 @@ def token_count(text: Column | str, tokenizer_path: str, batch_bytes: int = BATC
             tokens[batch] = of_distinct[coded.indices.to_numpy()]
         return pa.array(sums(tokens, np.searchsorted(cuts, spelled.offsets)))
 
-    return batch_function(count, "long", batch_bytes)(text)
+    return text_function(count, "long", batch_bytes)(text)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 4096) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.batches import batch_function
+from adtally.llm.batches import text_function
 from adtally.llm.corpus import Workspace, labelled_sample
 from adtally.llm.hashing import SortedKeys
 from adtally.llm.label_model import LabelModel
@@ -127,7 +127,7 @@ def fit_toxicity(
         known = work.materialize(labelled_sample(docs, labels, sample_size))
         voters = _assemble_voters(known, word_lists, patterns, max_terms)
 
-        ballot = batch_function(voters.ballots, "long")("text").alias("ballot")
+        ballot = text_function(voters.ballots, "long")("text").alias("ballot")
         # Counting first keeps the rows of a much-repeated id, such as null, out of one task.
         by_id = docs.select("doc_id", ballot).groupBy("doc_id", "ballot").count()
         cast = work.materialize(by_id.join(labels, "doc_id", "left"))
@@ -152,7 +152,7 @@ def score_toxicity(
 
     Only the whole text counts, and nothing is shuffled. A null or empty text has the lowest score.
     """
-    scored = docs.withColumn("score", batch_function(model.classifier.scores, "double")("text"))
+    scored = docs.withColumn("score", text_function(model.classifier.scores, "double")("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

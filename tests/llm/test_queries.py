@@ -118,6 +118,27 @@ def test_empty_tables_give_no_rows(spark, tmp_path, no_docs, no_labels, query):
     assert query(spark, write_folder(tmp_path, no_docs, no_labels)).collect() == []
 
 
+def test_bytes_that_are_no_utf8_stop_no_tokenizer_or_classifier(spark, tmp_path):
+    # The first text is corrupted on purpose for this test, and the second is how it should be read.
+    texts = [b"caf\xe9 au lait \xff, half a dash \xe2", "caf� au lait �, half a dash �".encode()]
+    docs = frame(spark, "doc_id long, hex string", list(enumerate(map(bytes.hex, texts))))
+    docs = docs.selectExpr("doc_id", "string(unhex(hex)) AS text", "'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "1 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for query, column in [
+        (queries.token_counts, "n_tokens"),
+        (queries.language_id, "lang_pred"),
+        (queries.toxicity_scores, "score"),
+        (queries.quality_verdicts, "word_chars"),
+    ]:
+        one, other = rows_of(query(spark, str(tmp_path)), column)
+        assert one == other
+    broken, repaired = sorted(queries.sentencepiece_round_trip(spark, str(tmp_path)).collect())
+    assert broken.token_ids == repaired.token_ids
+    assert (broken.round_trip, repaired.round_trip) == (False, True)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, odd_dir, scratch, tokenizer):
     docs = read_documents(spark, odd_dir)
     columns, ids = docs.dtypes, {}
