@@ -3,7 +3,8 @@
 Words are the stretches between ASCII blanks, with A to Z in lower case. A document's set has its
 distinct shingles of ``width`` words; with fewer words it has the whole sequence, and without words
 it is empty and similar to nothing. Shingles are compared by 56-bit hashes. Equal texts are joined
-as one set, however many copies there are.
+as one set, however many copies there are. Texts with too many shingles of their own to be similar
+to any other are ruled out first, and are never shuffled.
 
 Two similar sets must share one of their rarest shingles, their prefix. Each prefix token has a
 leader: the lowest-ranked set among those that list it. Sets then meet in tiles of bounded size:
@@ -25,9 +26,11 @@ from adtally.llm.batches import Batches, in_whole_groups
 from adtally.llm.components import connected_components
 from adtally.llm.corpus import Workspace, literally, unused_name, whole_text
 from adtally.llm.prefix_join import TileJoin
+from adtally.llm.screening import screen_texts
 from adtally.llm.shingle_sets import ordered_sets
 from adtally.llm.skew import join_documents, join_groups
 from adtally.operators.dedup import place_within
+from adtally.operators.shortlist import Shortlist
 
 SETS_PER_BLOCK = 512
 
@@ -56,14 +59,15 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     A component is all that is reachable by links, and is named by its least non-null id. A row
     without words, as with a null text, is a component of its own.
     """
-    grouped = _grouped(docs, similarity)
+    candidates, loners = _screened(docs, similarity)
     linkable = F.col("size") > 0
-    return grouped.select(
+    joined = _grouped(_stored_texts(candidates.listed(docs)), similarity).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(linkable, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(linkable, F.col("rows")).otherwise(1).alias("component_size"),
     )
+    return joined.union(loners.select("doc_id", "size", "doc_id", F.lit(1)))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,12 +75,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Among rows with that id, a hash of the whole row decides.
     """
+    candidates, _ = _screened(docs, similarity)
+    return _first_of_components(candidates.listed(docs), similarity).union(
+        candidates.unlisted(docs)
+    )
+
+
+def _first_of_components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     key, draw, place = (unused_name(docs, name) for name in ("_key", "_draw", "_place"))
     identity = F.struct("doc_id", "digest")
     first = F.struct("first.doc_id", "first.digest")
     work = Workspace(docs.sparkSession, "keepers")
     keepers = work.materialize(
-        _grouped(docs, similarity)
+        _grouped(_stored_texts(docs), similarity)
         .where((F.col("size") == 0) | (identity == first))
         .groupBy(identity.alias(key))
         .agg((F.count_if(F.col("size") > 0) > 1).alias("tied"))
@@ -100,7 +111,8 @@ def similar_pairs(
     ``doc_id`` and ``text_id``, the text's SHA-256. A family of n near copies has n²/2 links, so
     prefer :func:`similarity_components` where the groups are what is wanted.
     """
-    join = _SetJoin(docs, similarity, every_link=True)
+    candidates, _ = _screened(docs, similarity)
+    join = _SetJoin(_stored_texts(candidates.listed(docs)), similarity, every_link=True)
     links = join.work.materialize(join.links_at_home().union(join.links_elsewhere(roots=None)))
     for end in ("one", "other"):
         named = join.sets.select(F.col("node").alias(end), F.struct("digest", "size").alias("set"))
@@ -113,7 +125,19 @@ def similar_pairs(
         "overlap",
         (F.col("overlap") / union).alias("jaccard"),
     )
-    return pairs, join.members.select("doc_id", F.lower(F.hex("digest")).alias("text_id"))
+    return pairs, docs.select("doc_id", F.lower(F.hex(_digest())).alias("text_id"))
+
+
+def _screened(docs: DataFrame, similarity: Similarity) -> tuple[Shortlist, DataFrame]:
+    """The texts that must be joined, and the ``doc_id`` and set ``size`` of all other rows."""
+    work = Workspace(docs.sparkSession, "screening")
+    verdicts = screen_texts(docs, similarity.width, similarity.percent, work)
+    candidates = Shortlist.of_hashes(verdicts.where("NOT alone").select("hash"), ["text"], work)
+    return candidates, verdicts.where(F.col("alone") & F.lit(candidates.hashes is not None))
+
+
+def _stored_texts(docs: DataFrame) -> DataFrame:
+    return Workspace(docs.sparkSession, "texts").materialize(docs.select("doc_id", "text"))
 
 
 def _digest() -> Column:

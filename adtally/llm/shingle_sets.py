@@ -66,7 +66,9 @@ def ordered_sets(texts: DataFrame, total_bytes: int, width: int, percent: int) -
     return paired.applyInArrow(lambda rows, replies: order(rows, replies), _SETS)
 
 
-def _sets(rows: pa.Table, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def distinct_shingles(
+    rows: pa.Table, width: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the rows, with each text's distinct shingle hashes and their offsets."""
     for batch in in_slices(rows.to_batches(), "text"):
         hashes, offsets = shingle_hashes(ascii_lower(Packed.of(batch["text"])), width)
@@ -76,22 +78,23 @@ def _sets(rows: pa.Table, width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarr
         yield batch, hashes[first[:-1]], offsets_of(first)[offsets]
 
 
-def _counter_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+def counter_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket and 32 bits within it. Shingles that share a counter just seem a little commoner."""
     return ((hashes >> 32) * buckets >> 32 << 32) | (hashes & 0xFFFFFFFF)
 
 
-def _blobs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def blobs_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return Packed(values.view(np.uint8), offsets * values.itemsize).to_arrow().cast(pa.binary())
 
 
-def _values(blobs: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def values_of(blobs: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = Packed.of(blobs.combine_chunks())
     return data.view(kind), offsets // np.dtype(kind).itemsize
 
 
 def _count_block(rows: pa.Table, width: int, buckets: int) -> pa.Table:
-    counters = np.concatenate([_counter_of(hashes, buckets) for _, hashes, _ in _sets(rows, width)])
+    sets = distinct_shingles(rows, width)
+    counters = np.concatenate([counter_of(hashes, buckets) for _, hashes, _ in sets])
     counters.sort()
     runs = run_offsets(counters)
     counters = counters[runs[:-1]]
@@ -100,17 +103,17 @@ def _count_block(rows: pa.Table, width: int, buckets: int) -> pa.Table:
         {
             "bucket": (counters[by_bucket[:-1]] >> 32).view(np.int64),
             "block": pa.repeat(rows["block"][0], len(by_bucket) - 1),
-            "residues": _blobs(counters.astype(np.uint32), by_bucket),
-            "counts": _blobs(np.diff(runs).astype(np.uint32), by_bucket),
+            "residues": blobs_of(counters.astype(np.uint32), by_bucket),
+            "counts": blobs_of(np.diff(runs).astype(np.uint32), by_bucket),
         }
     )
 
 
 def _total_bucket(rows: pa.Table) -> pa.Table:
-    residues, offsets = _values(rows["residues"], np.uint32)
+    residues, offsets = values_of(rows["residues"], np.uint32)
     ordered, order = sort_with_order(residues.astype(np.int64))
     runs = run_offsets(ordered)
-    totals = np.add.reduceat(_values(rows["counts"], np.uint32)[0][order], runs[:-1])
+    totals = np.add.reduceat(values_of(rows["counts"], np.uint32)[0][order], runs[:-1])
     steps = np.minimum(_COMMONNESS_PER_DOUBLING * np.log2(totals), _TOP_COMMONNESS)
     commonness = np.empty(len(residues), np.uint8)
     commonness[order] = np.repeat(steps.astype(np.uint8), np.diff(runs))
@@ -119,8 +122,8 @@ def _total_bucket(rows: pa.Table) -> pa.Table:
     replies = {
         "bucket": rows["bucket"],
         "block": rows["block"],
-        "residues": _blobs(residues[shared], offsets),
-        "commonness": _blobs(commonness[shared], offsets),
+        "residues": blobs_of(residues[shared], offsets),
+        "commonness": blobs_of(commonness[shared], offsets),
     }
     return pa.table(replies).filter(np.diff(offsets) > 0)
 
@@ -128,15 +131,15 @@ def _total_bucket(rows: pa.Table) -> pa.Table:
 def _order_block(
     rows: pa.Table, replies: pa.Table, width: int, buckets: int, percent: int
 ) -> pa.Table:
-    residues, offsets = _values(replies["residues"], np.uint32)
+    residues, offsets = values_of(replies["residues"], np.uint32)
     their_buckets = np.repeat(replies["bucket"].to_numpy(), np.diff(offsets)).view(np.uint64)
     known = SortedKeys(mix(their_buckets << 32 | residues))
-    commonness = _values(replies["commonness"], np.uint8)[0].astype(np.uint64)
+    commonness = values_of(replies["commonness"], np.uint8)[0].astype(np.uint64)
 
     results = []
-    for batch, hashes, offsets in _sets(rows, width):
+    for batch, hashes, offsets in distinct_shingles(rows, width):
         sizes = np.diff(offsets)
-        places = known.find(mix(_counter_of(hashes, buckets)))
+        places = known.find(mix(counter_of(hashes, buckets)))
         shared = np.flatnonzero(places >= 0)
         tokens = commonness[places[shared]] << _HASH_BITS | hashes[shared] >> 64 - _HASH_BITS
         tokens, offsets = tokens.view(np.int64), np.searchsorted(shared, offsets)
@@ -153,7 +156,7 @@ def _order_block(
             "digest": batch["digest"],
             "size": sizes,
             "rank": _ranks(prefix, sizes - least_overlap + 1),
-            "tokens": _blobs(tokens, offsets),
+            "tokens": blobs_of(tokens, offsets),
             "prefix": prefix,
         }
         results.append(pa.record_batch(columns))

@@ -70,6 +70,23 @@ def test_one_row_of_each_component_stays_and_all_rows_without_words(odd_docs):
     assert_clashing_columns_survive(rows)
 
 
+def test_texts_that_resemble_nothing_never_reach_the_join(spark, small_blocks, monkeypatch):
+    joined = []
+
+    def watched(texts, *arguments):
+        joined.extend(row.text for row in texts.collect())
+        return shingle_sets.ordered_sets(texts, *arguments)
+
+    monkeypatch.setattr(jaccard, "ordered_sets", watched)
+    dice = Random(4)
+    texts = [prose(dice, 304) for _ in range(60)]
+    # Three quarters of this one's shingles are the first text's: just enough.
+    texts.append(f"{texts[0]} {prose(dice, 100)}")
+    kept = jaccard.drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(texts[:-1]))
+    assert sorted(joined) == [texts[0], texts[-1]]
+
+
 def test_one_of_many_repeated_rows_stays(spark, split_joins):
     rows = [(None, None), (None, "alone"), (1, "a b"), (2, "A B")] * 20 + [(3, "once")]
     kept = jaccard.drop_near_duplicates(documents(spark, rows))
