@@ -9,13 +9,18 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from adtally.concurrency import job_pool
+from adtally.models.attribution import PART_OF_TOTALS, daily_totals
 from adtally.models.graph import MODELS, RANKING_COLUMNS, REPORT, Model, downstream_of
+from adtally.operators.shortlist import Shortlist
 from adtally.plans.checks import finish_run, record_freshness
 from adtally.plans.ingest import import_history
 from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import ACCOUNT_MAP, FEEDS_BY_NAME
 from adtally.sources.landing import scan_account_map, scan_feed
 from adtally.sources.tables import Sources
+from adtally.storage.scratch import Scratch
+
+_BOTH_TOTALS = "daily_totals"
 
 
 @dataclass(frozen=True)
@@ -53,13 +58,20 @@ def build_from_landing(
 
 
 def build_models(
-    warehouse: Warehouse, sources: Sources, names: Collection[str] = tuple(MODELS)
+    warehouse: Warehouse,
+    sources: Sources,
+    names: Collection[str] = tuple(MODELS),
+    *,
+    clustered: bool = False,
 ) -> dict[str, DataFrame]:
     """Store and publish the named models, and return them as stored.
 
     Each starts as soon as its inputs are stored and reads them from there, so the feeds are
     deduplicated once. An input that is not named is read as it was stored, or computed on the way
     if the warehouse doesn't keep it.
+
+    Of the large feeds and of installs, only rows that share their key are shuffled and ranked. A
+    day may then have several sorted files; ``clustered`` shuffles all rows to sort each day as one.
     """
     builds: dict[str, Future] = {}
 
@@ -76,16 +88,37 @@ def build_models(
     def compute(model: Model) -> DataFrame:
         return model.compute([resolve(name) for name in model.inputs], warehouse.settings)
 
+    def choose(model: Model) -> DataFrame:
+        rows, settings = resolve(*model.inputs), warehouse.settings
+        contested = Shortlist.repeated(model.versions(rows, settings), model.choice.key, scratch)
+        winners = model.compute([contested.listed(rows)], settings)
+        return model.layout.in_place(model.versions(contested.unlisted(rows), settings), winners)
+
+    def is_stored(name: str) -> bool:
+        return name in names or name not in MODELS or warehouse.model(name).exists()
+
+    def both_totals() -> DataFrame:
+        inputs = map(resolve, ("events_clean", "billing_clean", "first_touch"))
+        return scratch.materialize(daily_totals(*inputs))
+
     def build(model: Model) -> DataFrame:
         table = warehouse.model(model.name)
-        table.recompute(compute(model))
+        if model.choice and not clustered and is_stored(*model.inputs):
+            table.recompute(choose(model), arranged=True)
+        elif model.name in PART_OF_TOTALS and _BOTH_TOTALS in builds:
+            table.recompute(PART_OF_TOTALS[model.name](builds[_BOTH_TOTALS].result()))
+        else:
+            table.recompute(compute(model))
         return model.publish(table.read())
 
-    with job_pool(warehouse.spark) as start:
+    needs_both = all(name in names for name in PART_OF_TOTALS)
+    with Scratch(warehouse.spark, "build") as scratch, job_pool(warehouse.spark) as start:
         for model in MODELS.values():
+            if needs_both and model.name in PART_OF_TOTALS and _BOTH_TOTALS not in builds:
+                builds[_BOTH_TOTALS] = start(both_totals)
             if model.name in names:
                 builds[model.name] = start(build, model)
-    return {name: finished.result() for name, finished in builds.items()}
+    return {name: builds[name].result() for name in MODELS if name in names}
 
 
 def rebuild(

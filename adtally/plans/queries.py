@@ -128,7 +128,7 @@ def write_partitioned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the large models by day and clustered by key; return the rows and keys of each day."""
     clustered = {name: model.layout for name, model in MODELS.items() if model.layout.cluster_by}
     sources = Sources.from_parquet(spark, data_dir)
-    stored = build_models(Warehouse.temporary(spark), sources, clustered)
+    stored = build_models(Warehouse.temporary(spark), sources, clustered, clustered=True)
     keys = {
         name: stored[name].selectExpr(layout.day, *layout.cluster_by).toDF("partition_date", "key")
         for name, layout in clustered.items()

@@ -103,7 +103,7 @@ class Warehouse:
         """The raw history of a feed, by load date, or the account map."""
         if name == ACCOUNT_MAP:
             return self.table(DICTIONARY, name)
-        return self.table(RAW, FEEDS_BY_NAME[name].name, Layout("load_date"))
+        return self.table(RAW, FEEDS_BY_NAME[name].name, Layout("load_date", copied=True))
 
     def table_of(self, name: str) -> Table:
         """The table of a model or source."""

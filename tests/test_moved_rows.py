@@ -75,3 +75,16 @@ def test_a_stream_keeps_its_state_off_the_heap_in_any_session(spark, configure,
     table.start({EVENTS.name: f"{tmp_path}/load*/{EVENTS.name}.parquet"}).awaitTermination()
     assert "RocksDBStateStoreProvider" in (tmp_path / "state/checkpoint/offsets/0").read_text()
     assert_built_from(table.state, [*INSTALLS, REDELIVERY], "events_clean")
+
+
+def test_a_merge_ranks_only_repeated_ids_and_survives_a_stop_before_it_appends(
+    spark, warehouse, scratch, rows_given_to
+):
+    build_models(warehouse, sources_of(spark, INSTALLS), ["events_clean"])
+    arrived = sources_of(spark, [REDELIVERY, NEWCOMER])[EVENTS.name]
+    ranked = rows_given_to(Precedence, "winners", 1)
+    with stopped_at(Table, "_write", when=lambda _table, _rows, mode: mode == "append"):
+        upserts.upsert_feed(warehouse, EVENTS, arrived, scratch)
+    upserts.upsert_feed(warehouse, EVENTS, arrived, scratch)
+    assert ranked == [1, 1]
+    assert_built_from(warehouse, [*INSTALLS, REDELIVERY, NEWCOMER], "events_clean")
