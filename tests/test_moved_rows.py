@@ -88,3 +88,11 @@ def test_a_merge_ranks_only_repeated_ids_and_survives_a_stop_before_it_appends(
     upserts.upsert_feed(warehouse, EVENTS, arrived, scratch)
     assert ranked == [1, 1]
     assert_built_from(warehouse, [*INSTALLS, REDELIVERY, NEWCOMER], "events_clean")
+
+
+def test_a_live_table_ranks_only_users_with_several_installs(spark, tmp_path, rows_given_to):
+    rows = [*INSTALLS, *(event(name, None, "install", None) for name in ("x", None))]
+    table, ranked = LiveFirstTouch(spark, str(tmp_path)), rows_given_to(touches, "_earliest")
+    table.take(sources_of(spark, rows))
+    assert sum(ranked) == 2
+    assert_built_from(table.state, rows, "first_touch")
