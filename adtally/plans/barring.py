@@ -1,11 +1,13 @@
 """The users whose records must not be stored. Only digests of their ids are kept."""
 
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.joins import LookupKind, lookup_join
+from adtally.operators.joins import LookupKind, fits_broadcast, lookup_join
+from adtally.operators.shortlist import Shortlist
 from adtally.plans.warehouse import Warehouse
 from adtally.sources.feeds import USER_FEEDS, Feed
 from adtally.sources.tables import Sources
@@ -63,5 +65,16 @@ class BarredUsers:
         return lookup_join(lines, naming, "line_text", "left_anti", spread_by=["data_source"])
 
     def _filter(self, rows: DataFrame, how: LookupKind, spread_by: str) -> DataFrame:
-        found = lookup_join(with_digest(rows), self._digests, DIGEST, how, spread_by=[spread_by])
+        rows, suspects = with_digest(rows), self._shortlist
+        listed = suspects.listed(rows)
+        found = lookup_join(listed, self._digests, DIGEST, how, spread_by=[spread_by])
+        if how == "left_anti":
+            found = found.unionByName(suspects.unlisted(rows))
         return found.drop(DIGEST)
+
+    @cached_property
+    def _shortlist(self) -> Shortlist:
+        """Spares all other users' rows the shuffle, when the digests are too many to broadcast."""
+        if fits_broadcast(self._digests):
+            return Shortlist([DIGEST])
+        return Shortlist.of(self._digests, [DIGEST])

@@ -96,3 +96,12 @@ def test_a_live_table_ranks_only_users_with_several_installs(spark, tmp_path, ro
     table.take(sources_of(spark, rows))
     assert sum(ranked) == 2
     assert_built_from(table.state, rows, "first_touch")
+
+
+def test_only_barred_users_rows_meet_the_list_of_digests(spark, rows_given_to):
+    barred = BarredUsers.requested(frame(spark, "user_id string", [("u0",), (None,)]))
+    kept = [*INSTALLS[1:], event("x", None, "install", None)]
+    joined = rows_given_to(barring, "lookup_join")
+    left = barred.rows_outside(sources_of(spark, [INSTALLS[0], *kept])[EVENTS.name], EVENTS)
+    assert joined == [1]
+    assert_same_rows(left, sources_of(spark, kept)[EVENTS.name])
