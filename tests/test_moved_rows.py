@@ -105,3 +105,15 @@ def test_only_barred_users_rows_meet_the_list_of_digests(spark, rows_given_to):
     left = barred.rows_outside(sources_of(spark, [INSTALLS[0], *kept])[EVENTS.name], EVENTS)
     assert joined == [1]
     assert_same_rows(left, sources_of(spark, kept)[EVENTS.name])
+
+
+def test_new_events_are_appended_until_a_day_has_too_many_files(spark, tmp_path, monkeypatch):
+    table, folder = LiveEvents(spark, str(tmp_path)), str(tmp_path / "prep/events_clean")
+    table.take(sources_of(spark, INSTALLS[:10]))
+    first = data_files(folder)
+    table.take(sources_of(spark, INSTALLS[10:]))
+    assert first < data_files(folder)
+    monkeypatch.setattr(tables, "MOST_SMALL_FILES", 1)
+    table.take(sources_of(spark, [NEWCOMER]))
+    assert not first & data_files(folder)
+    assert_built_from(table.state, [*INSTALLS, NEWCOMER], "events_clean")
