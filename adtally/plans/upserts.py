@@ -67,6 +67,8 @@ def withdraw_winners(
     """Replace some stored clean rows by their keys' winners among the ``remaining`` raw rows."""
     model = CLEAN_MODEL_OF[feed.name]
     withdrawn = scratch.materialize(withdrawn)
+    if model.choice and not fits_broadcast(remaining):
+        remaining = Shortlist.of(withdrawn, model.choice.key, scratch).listed(remaining)
     winners = model.compute([remaining], warehouse.settings)
     changes = changes_between(withdrawn, with_keys(winners, withdrawn, model.precedence.key))
     _apply(warehouse, feed, scratch.materialize(changes), scratch, Table.days_with)

@@ -117,3 +117,13 @@ def test_new_events_are_appended_until_a_day_has_too_many_files(spark, tmp_path,
     table.take(sources_of(spark, [NEWCOMER]))
     assert not first & data_files(folder)
     assert_built_from(table.state, [*INSTALLS, NEWCOMER], "events_clean")
+
+
+def test_a_withdrawal_ranks_only_the_withdrawn_ids(spark, warehouse, scratch, rows_given_to):
+    build_models(warehouse, sources_of(spark, [*INSTALLS, REDELIVERY]), ["events_clean"])
+    withdrawn = warehouse.model("events_clean").read().where("event_id = '0'")
+    remaining = sources_of(spark, INSTALLS)[EVENTS.name]
+    ranked = rows_given_to(Precedence, "winners", 1)
+    upserts.withdraw_winners(warehouse, EVENTS, withdrawn, remaining, scratch)
+    assert ranked == [1]
+    assert_built_from(warehouse, INSTALLS, "events_clean")
