@@ -127,3 +127,13 @@ def test_a_withdrawal_ranks_only_the_withdrawn_ids(spark, warehouse, scratch, ro
     upserts.withdraw_winners(warehouse, EVENTS, withdrawn, remaining, scratch)
     assert ranked == [1]
     assert_built_from(warehouse, INSTALLS, "events_clean")
+
+
+def test_an_erasure_uncovers_an_older_row_without_ranking_all(spark, warehouse, rows_given_to):
+    sources = sources_of(spark, [*INSTALLS, REDELIVERY])
+    build_models(warehouse, sources, ["events_clean"])
+    barred = BarredUsers.requested(frame(spark, "user_id string", [("u1",)]))
+    ranked = rows_given_to(Precedence, "winners", 1)
+    erasure.erase_from_models(warehouse, barred.removed_from(sources))
+    assert ranked == [0]
+    assert_built_from(warehouse, [INSTALLS[0], *INSTALLS[2:]], "events_clean")
