@@ -137,3 +137,19 @@ def test_an_erasure_uncovers_an_older_row_without_ranking_all(spark, warehouse,
     erasure.erase_from_models(warehouse, barred.removed_from(sources))
     assert ranked == [0]
     assert_built_from(warehouse, [INSTALLS[0], *INSTALLS[2:]], "events_clean")
+
+
+def test_a_first_touch_merge_ranks_only_users_with_a_choice(
+    spark, warehouse, scratch, rows_given_to
+):
+    stored = [*INSTALLS, event("again", "u0", "install", "04-21 12:00", "d")]
+    build_models(warehouse, sources_of(spark, stored), upstream_of(["first_touch"]))
+    # What a killed append leaves behind: the output of a finished task, not yet committed.
+    events = warehouse.model("events_clean")
+    stray = Path(events.path, "_temporary/0/task_1_0001_m_000000/event_date=2026-04-20")
+    events.read().write.parquet(str(stray))
+    ranked = rows_given_to(touches, "_earliest")
+    arrived = sources_of(spark, [REDELIVERY, NEWCOMER])[EVENTS.name]
+    upserts.merge_first_touch(warehouse, arrived, scratch)
+    assert ranked == [3]
+    assert_built_from(warehouse, [*stored, REDELIVERY, NEWCOMER], "events_clean", "first_touch")
