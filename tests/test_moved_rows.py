@@ -153,3 +153,11 @@ def test_a_first_touch_merge_ranks_only_users_with_a_choice(
     upserts.merge_first_touch(warehouse, arrived, scratch)
     assert ranked == [3]
     assert_built_from(warehouse, [*stored, REDELIVERY, NEWCOMER], "events_clean", "first_touch")
+
+
+def test_a_build_ranks_only_rows_that_share_their_key(spark, warehouse, rows_given_to):
+    events, installs = rows_given_to(Precedence, "winners", 1), rows_given_to(touches, "_earliest")
+    rows = [*INSTALLS, REDELIVERY]
+    build_models(warehouse, sources_of(spark, rows), upstream_of(["first_touch"]))
+    assert (events, installs) == ([2], [2])
+    assert_built_from(warehouse, rows, "events_clean", "first_touch")
