@@ -161,3 +161,15 @@ def test_a_build_ranks_only_rows_that_share_their_key(spark, warehouse, rows_giv
     build_models(warehouse, sources_of(spark, rows), upstream_of(["first_touch"]))
     assert (events, installs) == ([2], [2])
     assert_built_from(warehouse, rows, "events_clean", "first_touch")
+
+
+@pytest.mark.parametrize(("days", "shuffles"), [("id DIV 40", []), ("id % 2", [80])])
+def test_raw_history_is_shuffled_only_if_out_of_order(
+    spark, warehouse, rows_given_to, days, shuffles
+):
+    day = f"date_add(DATE '2026-04-20', int({days})) AS load_date"
+    rows = spark.range(0, 80, 1, 8).selectExpr("id", day)
+    shuffled = rows_given_to(Layout, "by_day", 1)
+    warehouse.source(EVENTS.name).overwrite(rows)
+    assert shuffled == shuffles
+    assert_same_rows(warehouse[EVENTS.name], rows)
