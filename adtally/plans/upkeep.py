@@ -28,8 +28,10 @@ def adopt(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Store a model or the account map that is kept elsewhere, and note what its changes affect."""
     table = warehouse.table_of(name)
     with Scratch(warehouse.spark, "adopt") as scratch:
-        changes = changes_between(table.read(), rows) if table.exists() else signed(rows, ADDED)
-        changes = scratch.materialize(changes)
+        rows = scratch.materialize(rows)
+        changes = signed(rows, ADDED)
+        if table.exists():
+            changes = scratch.materialize(changes_between(table.read(), rows))
         if name == ACCOUNT_MAP:
             warehouse.note_changed_days("spend_daily", [] if changes.isEmpty() else [EVERY_DAY])
             table.overwrite(rows)

@@ -173,3 +173,17 @@ def test_raw_history_is_shuffled_only_if_out_of_order(
     warehouse.source(EVENTS.name).overwrite(rows)
     assert shuffled == shuffles
     assert_same_rows(warehouse[EVENTS.name], rows)
+
+
+def test_a_fixed_input_is_computed_once(spark, warehouse, monkeypatch):
+    rates, plans = models_of(spark, [rate("04-20", "EUR", 2)])["forex_rates_clean"], []
+    writer = type(rates).write
+
+    def write(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return writer.fget(rows)
+
+    monkeypatch.setattr(type(rates), "write", property(write))
+    adopt(warehouse, "forex_rates_clean", rates)
+    assert sum("row_number" in plan for plan in plans) == 1
+    assert_same_rows(warehouse["forex_rates_clean"], rates)
