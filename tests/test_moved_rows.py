@@ -187,3 +187,11 @@ def test_a_fixed_input_is_computed_once(spark, warehouse, monkeypatch):
     adopt(warehouse, "forex_rates_clean", rates)
     assert sum("row_number" in plan for plan in plans) == 1
     assert_same_rows(warehouse["forex_rates_clean"], rates)
+
+
+def test_a_build_joins_first_touch_once_for_both_totals(spark, warehouse, rows_given_to):
+    rows = [*INSTALLS, transaction("t", "u3", "charge", 5, "04-21 12:00")]
+    joined = rows_given_to(attribution, "credited_totals", 1)
+    build_models(warehouse, sources_of(spark, rows), ["events_daily", "revenue_daily"])
+    assert joined == [20]
+    assert_built_from(warehouse, rows, "events_daily", "revenue_daily")
