@@ -16,6 +16,7 @@ from adtally.plans.upkeep import adopt
 from adtally.session import STATE_ON_DISK
 from adtally.sources.feeds import EVENTS
 from adtally.storage import table as tables
+from adtally.storage.scratch import Scratch
 from adtally.storage.table import Layout, Table
 from adtally.streaming.attribution import LiveEvents, LiveFirstTouch
 from tests.builders import event, frame, models_of, rate, sources_of, transaction, write_tables
@@ -195,3 +196,11 @@ def test_a_build_joins_first_touch_once_for_both_totals(spark, warehouse, rows_g
     build_models(warehouse, sources_of(spark, rows), ["events_daily", "revenue_daily"])
     assert joined == [20]
     assert_built_from(warehouse, rows, "events_daily", "revenue_daily")
+
+
+def test_a_merge_sets_no_copy_of_new_events_aside(spark, tmp_path, rows_given_to):
+    rows, table = [*INSTALLS, REDELIVERY], LiveEvents(spark, str(tmp_path))
+    set_aside = rows_given_to(Scratch, "materialize", 1)
+    table.take(sources_of(spark, rows))
+    assert max(set_aside) == 1
+    assert_built_from(table.state, rows, "events_clean")
