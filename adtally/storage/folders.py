@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import preferring
 
@@ -16,6 +16,13 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _BYTES_PER_OPENING = "spark.sql.files.openCostInBytes"
+_INSTANT_TYPE = "spark.sql.parquet.outputTimestampType"
+
+
+def write_compact(rows: DataFrame, path: str, mode: str | None = None, **options: str) -> None:
+    """Write Parquet with instants of eight bytes. Spark's default has twelve, and shrinks less."""
+    with preferring(rows.sparkSession, _INSTANT_TYPE, "TIMESTAMP_MICROS"):
+        rows.write.save(path, "parquet", mode, **COMPACT_PARQUET, **options)
 
 
 def listing_in_one_wave(spark: SparkSession) -> AbstractContextManager:

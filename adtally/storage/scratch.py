@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.storage.folders import COMPACT_PARQUET, OwnFolder
+from adtally.storage.folders import OwnFolder, write_compact
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _NOT_SHARED = f"set {CHECKPOINT_SETTING} to a folder that all executors can reach"
@@ -74,7 +74,7 @@ class Scratch:
         They come back in this folder's session, free of the settings of a stream that made them.
         """
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.options(**COMPACT_PARQUET).parquet(path)
+        write_compact(rows, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

@@ -19,11 +19,11 @@ from adtally.operators.joins import estimated_bytes, fits_broadcast
 from adtally.operators.shortlist import Shortlist
 from adtally.operators.stacking import no_rows, stack
 from adtally.storage.folders import (
-    COMPACT_PARQUET,
     Folder,
     OwnFolder,
     listing_in_one_wave,
     reading_in_small_splits,
+    write_compact,
     writing_on_all_cores,
 )
 from adtally.storage.scratch import Scratch
@@ -277,7 +277,7 @@ class Table:
         self._write_whole(rows)
 
     def _replace(self, rows: DataFrame, days: Days | None, *, in_place: bool = False) -> None:
-        rows.write.options(**COMPACT_PARQUET).parquet(self._staged, "overwrite")
+        write_compact(rows, self._staged, "overwrite")
         partitions = None if days is None else [_partition_value(day) for day in days]
         pending = {"schema": rows.schema.jsonValue(), "partitions": partitions}
         self._meta.write_note(_PENDING_NOTE, pending | {"in_place": in_place})
@@ -324,13 +324,13 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         """Write rows that the layout has arranged."""
-        day, options = self.layout.partition_by, COMPACT_PARQUET | options
+        day = self.layout.partition_by
         if day is None:
-            rows.write.options(**options).parquet(self.path, mode)
+            write_compact(rows, self.path, mode, **options)
             return
         rows = self.layout.with_day(rows).sortWithinPartitions(day, *self.layout.cluster_by)
         with writing_on_all_cores(self.spark), reading_in_small_splits(self.spark):
-            rows.write.options(**options).parquet(self.path, mode, partitionBy=day)
+            write_compact(rows, self.path, mode, partitionBy=day, **options)
 
 
 def _distinct_days(rows: DataFrame, day: str) -> Days:

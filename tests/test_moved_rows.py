@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from adtally.models import attribution, touches
@@ -204,3 +205,19 @@ def test_a_merge_sets_no_copy_of_new_events_aside(spark, tmp_path, rows_given_to
     table.take(sources_of(spark, rows))
     assert max(set_aside) == 1
     assert_built_from(table.state, rows, "events_clean")
+
+
+def test_instants_take_eight_bytes_and_are_read_beside_older_files(spark, warehouse, request):
+    def instant_types() -> set[str]:
+        schemas = [pq.read_metadata(table.path / file).schema for file in data_files(table.path)]
+        return {c.physical_type for schema in schemas for c in schema if c.name.endswith("_utc")}
+
+    table, setting = warehouse.source(EVENTS.name), "spark.sql.parquet.outputTimestampType"
+    table.overwrite(sources_of(spark, INSTALLS)[EVENTS.name])
+    assert instant_types() == {"INT64"}
+    assert spark.conf.get(setting, None) is None
+    spark.conf.set(setting, "INT96")
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    table.append(sources_of(spark, [NEWCOMER])[EVENTS.name])
+    assert instant_types() == {"INT64", "INT96"}
+    assert_same_rows(table.read(), sources_of(spark, [*INSTALLS, NEWCOMER])[EVENTS.name])
