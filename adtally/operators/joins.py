@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.stacking import shared
 
 SALTS = 2**12
+# Rows are counted in so many groups of keys. So few rows never make a group crowded.
+_KEY_GROUPS, FEW_ROWS = 2**12, 2**10
 
 LookupKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -49,6 +51,20 @@ def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
 
 
+def crowded(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every hot key of the rows, and for a few others.
+
+    All rows are counted, in groups by the hash of their key. A group is crowded if it has more
+    than twice its even share, so no key outside those can overload a task.
+    """
+    group = f"pmod(xxhash64(`{key}`), {_KEY_GROUPS})"
+    # The number of groups bounds this list.
+    sizes = rows.groupBy(F.expr(group)).count().collect()
+    most = max(FEW_ROWS, 2 * sum(size for _, size in sizes) / _KEY_GROUPS)
+    numbers = ", ".join(str(number) for number, size in sizes if size > most)
+    return F.expr(f"{group} IN ({numbers})" if numbers else "false")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

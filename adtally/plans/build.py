@@ -98,8 +98,9 @@ def build_models(
         return name in names or name not in MODELS or warehouse.model(name).exists()
 
     def both_totals() -> DataFrame:
-        inputs = map(resolve, ("events_clean", "billing_clean", "first_touch"))
-        return scratch.materialize(daily_totals(*inputs))
+        activity = ("events_clean", "billing_clean")
+        inputs = map(resolve, (*activity, "first_touch"))
+        return scratch.materialize(daily_totals(*inputs, stored=all(map(is_stored, activity))))
 
     def build(model: Model) -> DataFrame:
         table = warehouse.model(model.name)

@@ -116,7 +116,7 @@ def _both_totals(
     if estimated_bytes(events) + estimated_bytes(billing) < estimated_bytes(touches) / 2:
         active = events.select("user_id").union(billing.select("user_id")).distinct()
         touches = with_keys(touches, scratch.materialize(active), ["user_id"])
-    return scratch.materialize(daily_totals(events, billing, touches))
+    return scratch.materialize(daily_totals(events, billing, touches, stored=True))
 
 
 def _relabel(warehouse: Warehouse, scratch: Scratch) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from adtally.models import attribution, touches
 from adtally.models.graph import upstream_of
-from adtally.operators import shortlist
+from adtally.operators import joins, shortlist
 from adtally.operators.dedup import Precedence
 from adtally.operators.shortlist import Shortlist
 from adtally.plans import barring, erasure, upserts
@@ -221,3 +221,25 @@ def test_instants_take_eight_bytes_and_are_read_beside_older_files(spark, wareho
     table.append(sources_of(spark, [NEWCOMER])[EVENTS.name])
     assert instant_types() == {"INT64", "INT96"}
     assert_same_rows(table.read(), sources_of(spark, [*INSTALLS, NEWCOMER])[EVENTS.name])
+
+
+def test_both_builds_of_an_erasure_sum_only_busy_users_before_the_join(
+    spark, warehouse, monkeypatch, rows_given_to
+):
+    monkeypatch.setattr(joins, "FEW_ROWS", 3)
+    kept = [
+        *INSTALLS[1:],
+        *(transaction(f"busy{n}", "u1", "charge", 5, "04-21 12:00") for n in range(4)),
+        *(transaction(f"pair{n}", "u2", "refund", -2, "04-21 12:00") for n in range(2)),
+        event("trial", "u2", "trial_start", "04-21 12:00"),
+        transaction("blank", "u3", "charge", None, "04-19 12:00"),
+        transaction("ownerless", None, "charge", 7, "04-21 12:00"),
+    ]
+    erased = [INSTALLS[0], transaction("erased", "u0", "charge", 9, "04-20 12:00")]
+    sources, summed = sources_of(spark, kept + erased), rows_given_to(attribution, "_per_user")
+    build_models(warehouse, sources, upstream_of(["events_daily", "revenue_daily"]))
+    barred = BarredUsers.requested(frame(spark, "user_id string", [("u0",)]))
+    lost = erasure.erase_from_models(warehouse, barred.removed_from(sources))
+    assert summed == [4, 4]
+    assert rows_of(lost, "campaign_id", "installs_lost", "net_revenue_lost") == [("a", 1, 9)]
+    assert_built_from(warehouse, kept, "events_daily", "revenue_daily")
