@@ -103,8 +103,11 @@ def _changes_from(
     if not model.choice or fits_broadcast(raw_rows):
         incoming = scratch.materialize(model.compute([raw_rows], settings))
         return scratch.materialize(upsert_changes(rivals_of(incoming), incoming, model.precedence))
-    stored = rivals_of(model.versions(raw_rows, settings))
-    contested = Shortlist.repeated(raw_rows, model.choice.key, scratch, stored)
+    if feed in USER_FEEDS:
+        stored, contested = _search(table, *feed.key, raw_rows, scratch, locate)
+    else:
+        stored = rivals_of(model.versions(raw_rows, settings))
+        contested = Shortlist.repeated(raw_rows, model.choice.key, scratch, stored)
     incoming = scratch.materialize(model.compute([contested.listed(raw_rows)], settings))
     changes = upsert_changes(contested.listed(stored), incoming, model.precedence)
     new = model.versions(contested.unlisted(raw_rows), settings)
@@ -112,6 +115,21 @@ def _changes_from(
     return stack([signed(new, ADDED), scratch.materialize(table.layout.by_day(changes))])
 
 
+def _search(
+    table: Table, column: str, values: DataFrame, scratch: Scratch, locate: Locator
+) -> tuple[DataFrame, Shortlist]:
+    """The rows of the stored days that have any of the values, and the values that repeat."""
+    if locate is not Table.days_with or fits_broadcast(values):
+        rows = table.read(locate(table, column, values))
+        return rows, Shortlist.repeated(values, [column], scratch, rows)
+    # Finding the days first would shuffle the same hashes twice. The repeated ones tell the days.
+    rows = table.read()
+    repeated = Shortlist.repeated(values, [column], scratch, rows)
+    if repeated.hashes is None:
+        return table.read(locate(table, column, values)), repeated
+    return table.read(table.days_of(repeated.listed(rows))), repeated
+
+
 def _apply(
     warehouse: Warehouse, feed: Feed, changes: DataFrame, scratch: Scratch, locate: Locator
 ) -> DataFrame | None:
@@ -137,8 +155,7 @@ def _follow_installs(
     new_installs = added(event_changes).where(F.col("event_type") == INSTALL)
 
     def stored_with(column: str, values: DataFrame) -> tuple[DataFrame, Shortlist]:
-        rows = touches.read(locate(touches, column, values))
-        repeated = Shortlist.repeated(values, [column], scratch, rows)
+        rows, repeated = _search(touches, column, values, scratch, locate)
         found = with_keys(repeated.listed(rows), repeated.listed(values), [column])
         return scratch.materialize(found), repeated
 

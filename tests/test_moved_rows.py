@@ -243,3 +243,16 @@ def test_both_builds_of_an_erasure_sum_only_busy_users_before_the_join(
     assert summed == [4, 4]
     assert rows_of(lost, "campaign_id", "installs_lost", "net_revenue_lost") == [("a", 1, 9)]
     assert_built_from(warehouse, kept, "events_daily", "revenue_daily")
+
+
+@pytest.mark.parametrize(("most_keys", "lookups"), [(2, 0), (0, 3)])
+def test_a_merge_takes_its_days_from_the_repeated_ids_unless_they_are_too_many(
+    spark, warehouse, scratch, monkeypatch, rows_given_to, most_keys, lookups
+):
+    build_models(warehouse, sources_of(spark, INSTALLS), upstream_of(["first_touch"]))
+    monkeypatch.setattr(shortlist, "MOST_KEYS", most_keys)
+    looked_up = rows_given_to(Table, "days_with", 2)
+    arrived = sources_of(spark, [REDELIVERY, NEWCOMER])[EVENTS.name]
+    upserts.merge_first_touch(warehouse, arrived, scratch)
+    assert len(looked_up) == lookups
+    assert_built_from(warehouse, [*INSTALLS, REDELIVERY, NEWCOMER], "events_clean", "first_touch")
