@@ -1,10 +1,10 @@
 """Setting aside the few rows that need a join or a ranking, so that the rest is never shuffled."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.operators.joins import fits_broadcast
@@ -14,11 +14,15 @@ from adtally.storage.scratch import Scratch
 # The most keys that are broadcast. Gathered into arrays, they take about 10 bytes each.
 MOST_KEYS = 2**24
 _ARRAYS = 2**18
+# The search for repeats shuffles only these bits, since hashes don't compress. Of a billion keys,
+# about one in a thousand is then listed needlessly.
+SEARCHED_BITS = 2**40 - 1
+_ALL_BITS = -1
 
 
 @dataclass(frozen=True)
 class Shortlist:
-    """Some values of a ``key``, null included, known by their 64-bit hashes.
+    """Some values of a ``key``, null included, known by these ``bits`` of their hashes.
 
     It never misses a row of these keys, but may take others too: where hashes collide, and all rows
     if there is no list of ``hashes``. So the exact comparison must still follow on the listed rows.
@@ -26,6 +30,7 @@ class Shortlist:
 
     key: Sequence[str]
     hashes: DataFrame | None = None
+    bits: int = _ALL_BITS
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], scratch: Scratch | None = None) -> Self:
@@ -42,9 +47,10 @@ class Shortlist:
         """
         if fits_broadcast(rows):
             return cls(key)
-        hashes = stack(part.select(F.xxhash64(*key).alias("hash")) for part in (rows, *others))
+        hashed = _hash(key, SEARCHED_BITS).alias("hash")
+        hashes = stack(part.select(hashed) for part in (rows, *others))
         found = hashes.groupBy("hash").count().where("count > 1")
-        return cls.of_hashes(found.select("hash"), key, scratch)
+        return replace(cls.of_hashes(found.select("hash"), key, scratch), bits=SEARCHED_BITS)
 
     @classmethod
     def of_hashes(cls, hashes: DataFrame, key: Sequence[str], scratch: Scratch | None) -> Self:
@@ -67,7 +73,11 @@ class Shortlist:
         return self._filter(rows, "left_anti")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        own = F.xxhash64(*self.key)
+        own = _hash(self.key, self.bits)
         in_slot = F.pmod(own, F.lit(_ARRAYS)) == self.hashes["_slot"]
         found = in_slot & F.array_contains(self.hashes["_hashes"], own)
         return rows.join(F.broadcast(self.hashes), found, how)
+
+
+def _hash(key: Sequence[str], bits: int) -> Column:
+    return F.xxhash64(*key).bitwiseAND(bits)

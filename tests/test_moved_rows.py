@@ -256,3 +256,15 @@ def test_a_merge_takes_its_days_from_the_repeated_ids_unless_they_are_too_many(
     upserts.merge_first_touch(warehouse, arrived, scratch)
     assert len(looked_up) == lookups
     assert_built_from(warehouse, [*INSTALLS, REDELIVERY, NEWCOMER], "events_clean", "first_touch")
+
+
+def test_keys_whose_short_hashes_collide_are_ranked_and_all_kept(
+    spark, warehouse, scratch, monkeypatch, rows_given_to
+):
+    monkeypatch.setattr(shortlist, "SEARCHED_BITS", 2**4 - 1)
+    ranked = rows_given_to(Precedence, "winners", 1)
+    build_models(warehouse, sources_of(spark, INSTALLS), upstream_of(["first_touch"]))
+    assert 0 < ranked[0] < len(INSTALLS)
+    arrived = sources_of(spark, [REDELIVERY, NEWCOMER])[EVENTS.name]
+    upserts.merge_first_touch(warehouse, arrived, scratch)
+    assert_built_from(warehouse, [*INSTALLS, REDELIVERY, NEWCOMER], "events_clean", "first_touch")
