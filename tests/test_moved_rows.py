@@ -13,9 +13,9 @@ from adtally.operators.shortlist import Shortlist
 from adtally.plans import barring, erasure, upserts
 from adtally.plans.barring import BarredUsers
 from adtally.plans.build import build_models
-from adtally.plans.upkeep import adopt
+from adtally.plans.upkeep import adopt, recompute_changed_days
 from adtally.session import STATE_ON_DISK
-from adtally.sources.feeds import EVENTS
+from adtally.sources.feeds import BILLING, EVENTS
 from adtally.storage import table as tables
 from adtally.storage.scratch import Scratch
 from adtally.storage.table import Layout, Table
@@ -268,3 +268,17 @@ def test_keys_whose_short_hashes_collide_are_ranked_and_all_kept(
     arrived = sources_of(spark, [REDELIVERY, NEWCOMER])[EVENTS.name]
     upserts.merge_first_touch(warehouse, arrived, scratch)
     assert_built_from(warehouse, [*INSTALLS, REDELIVERY, NEWCOMER], "events_clean", "first_touch")
+
+
+def test_totals_that_follow_a_merge_sum_no_ordinary_user_before_the_join(
+    spark, warehouse, scratch, rows_given_to
+):
+    totals = ["events_daily", "revenue_daily"]
+    build_models(warehouse, sources_of(spark, INSTALLS), upstream_of(totals))
+    arrived = [NEWCOMER, transaction("t", "newcomer", "charge", 5, "04-21 12:00", load=2)]
+    for feed in (EVENTS, BILLING):
+        upserts.upsert_feed(warehouse, feed, sources_of(spark, arrived)[feed.name], scratch)
+    summed = rows_given_to(attribution, "_per_user")
+    recompute_changed_days(warehouse)
+    assert summed == [0]
+    assert_built_from(warehouse, [*INSTALLS, *arrived], *totals)
