@@ -12,7 +12,7 @@ from adtally.operators.dedup import Precedence
 from adtally.operators.shortlist import Shortlist
 from adtally.plans import barring, erasure, upserts
 from adtally.plans.barring import BarredUsers
-from adtally.plans.build import build_models
+from adtally.plans.build import build_models, rebuild
 from adtally.plans.upkeep import adopt, recompute_changed_days
 from adtally.session import STATE_ON_DISK
 from adtally.sources.feeds import BILLING, EVENTS
@@ -282,3 +282,15 @@ def test_totals_that_follow_a_merge_sum_no_ordinary_user_before_the_join(
     recompute_changed_days(warehouse)
     assert summed == [0]
     assert_built_from(warehouse, [*INSTALLS, *arrived], *totals)
+
+
+def test_a_rebuild_of_the_totals_sums_no_ordinary_user_before_the_join(
+    spark, warehouse, rows_given_to
+):
+    rows = [*INSTALLS, *(transaction(name, "u3", "charge", 5, "04-21 12:00") for name in "st")]
+    totals = ["events_daily", "revenue_daily"]
+    build_models(warehouse, sources_of(spark, rows), upstream_of(totals))
+    summed = rows_given_to(attribution, "_per_user")
+    rebuild(warehouse, sources_of(spark, []), totals)
+    assert summed == [0]
+    assert_built_from(warehouse, rows, *totals)
