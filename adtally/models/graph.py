@@ -48,6 +48,7 @@ class Model:
         layout: How its stored rows are arranged; for most, by their day of spend.
         precedence: For a clean feed, which version of a record counts.
         choice: For a large model that keeps one row of its input per key, what it chooses from.
+        flatten: For a clean feed that is renamed before it is ranked, that first step alone.
     """
 
     transform: Callable[..., DataFrame]
@@ -57,6 +58,7 @@ class Model:
     layout: Layout = Layout("spend_date")
     precedence: Precedence | None = None
     choice: Choice | None = None
+    flatten: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -101,8 +103,20 @@ _IN_BUILD_ORDER = (
         precedence=prep.BILLING_VERSIONS,
         choice=Choice(prep.BILLING_VERSIONS.key, prep.billing_versions),
     ),
-    Model(prep.meta_spend_clean, PREP, (feeds.META.name,), precedence=prep.META_VERSIONS),
-    Model(prep.google_spend_clean, PREP, (feeds.GOOGLE.name,), precedence=prep.GOOGLE_VERSIONS),
+    Model(
+        prep.meta_spend_clean,
+        PREP,
+        (feeds.META.name,),
+        precedence=prep.META_VERSIONS,
+        flatten=prep.meta_versions,
+    ),
+    Model(
+        prep.google_spend_clean,
+        PREP,
+        (feeds.GOOGLE.name,),
+        precedence=prep.GOOGLE_VERSIONS,
+        flatten=prep.google_versions,
+    ),
     Model(
         prep.tiktok_spend_clean,
         PREP,
@@ -119,7 +133,13 @@ _IN_BUILD_ORDER = (
         layout=Layout("rate_date"),
         precedence=prep.RATE_VERSIONS,
     ),
-    Model(prep.platform_totals_clean, PREP, (feeds.TOTALS.name,), precedence=prep.TOTALS_VERSIONS),
+    Model(
+        prep.platform_totals_clean,
+        PREP,
+        (feeds.TOTALS.name,),
+        precedence=prep.TOTALS_VERSIONS,
+        flatten=prep.platform_total_versions,
+    ),
     Model(prep.tiktok_spend_daily, PREP, ("tiktok_spend_clean",)),
     Model(
         touches.first_touch,

@@ -105,9 +105,14 @@ def forex_rates_clean(raw: DataFrame) -> DataFrame:
     return RATE_VERSIONS.winners(raw.withColumnRenamed("date", "rate_date"))
 
 
+def platform_total_versions(raw: DataFrame) -> DataFrame:
+    """Every raw daily total, with its day under the shared name."""
+    return raw.withColumnRenamed("date", "spend_date")
+
+
 def platform_totals_clean(raw: DataFrame) -> DataFrame:
     """Keep the latest load of each daily total that a platform reports for an ad account."""
-    return TOTALS_VERSIONS.winners(raw.withColumnRenamed("date", "spend_date"))
+    return TOTALS_VERSIONS.winners(platform_total_versions(raw))
 
 
 def events_clean(raw: DataFrame, zone: str) -> DataFrame:

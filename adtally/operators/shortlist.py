@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.joins import fits_broadcast
 from adtally.operators.stacking import no_rows, stack
+from adtally.storage.folders import reading_in_small_splits
 from adtally.storage.scratch import Scratch
 
 # The most keys that are broadcast. Gathered into arrays, they take about 10 bytes each.
@@ -50,7 +51,8 @@ class Shortlist:
         hashed = _hash(key, SEARCHED_BITS).alias("hash")
         hashes = stack(part.select(hashed) for part in (rows, *others))
         found = hashes.groupBy("hash").count().where("count > 1")
-        return replace(cls.of_hashes(found.select("hash"), key, scratch), bits=SEARCHED_BITS)
+        with reading_in_small_splits(rows.sparkSession):
+            return replace(cls.of_hashes(found.select("hash"), key, scratch), bits=SEARCHED_BITS)
 
     @classmethod
     def of_hashes(cls, hashes: DataFrame, key: Sequence[str], scratch: Scratch | None) -> Self:

@@ -94,6 +94,12 @@ def build_models(
         winners = model.compute([contested.listed(rows)], settings)
         return model.layout.in_place(model.versions(contested.unlisted(rows), settings), winners)
 
+    def choose_flattened(model: Model) -> DataFrame:
+        versions = model.flatten(resolve(*model.inputs))
+        contested = Shortlist.repeated(versions, model.precedence.key, scratch)
+        winners = model.precedence.winners(contested.listed(versions))
+        return model.layout.in_place(contested.unlisted(versions), winners)
+
     def is_stored(name: str) -> bool:
         return name in names or name not in MODELS or warehouse.model(name).exists()
 
@@ -106,6 +112,8 @@ def build_models(
         table = warehouse.model(model.name)
         if model.choice and not clustered and is_stored(*model.inputs):
             table.recompute(choose(model), arranged=True)
+        elif model.flatten and not clustered:
+            table.recompute(choose_flattened(model), arranged=True)
         elif model.name in PART_OF_TOTALS and _BOTH_TOTALS in builds:
             table.recompute(PART_OF_TOTALS[model.name](builds[_BOTH_TOTALS].result()))
         else:

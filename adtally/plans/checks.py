@@ -18,6 +18,7 @@ from adtally.quality.model_contracts import model_violations
 from adtally.sources.feeds import FEEDS
 from adtally.sources.landing import feed_of
 from adtally.sources.records import MALFORMED, MISTYPED
+from adtally.storage.folders import reading_in_small_splits
 from adtally.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,8 @@ def finish_run(warehouse: Warehouse, tables: ModelLookup) -> list[str]:
         "data_tests": run_data_tests(tables),
         "model_contracts": model_violations(tables),
     }
-    with job_pool(warehouse.spark) as start:
+    # A task of the data tests holds counts for every user id that it reads.
+    with reading_in_small_splits(warehouse.spark), job_pool(warehouse.spark) as start:
         for name, rows in findings.items():
             start(warehouse.table(CHECKS, name).overwrite, rows)
     alerts(warehouse).overwrite(_problems(warehouse))

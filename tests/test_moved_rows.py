@@ -10,7 +10,7 @@ from adtally.models.graph import upstream_of
 from adtally.operators import joins, shortlist
 from adtally.operators.dedup import Precedence
 from adtally.operators.shortlist import Shortlist
-from adtally.plans import barring, erasure, upserts
+from adtally.plans import barring, checks, erasure, upserts
 from adtally.plans.barring import BarredUsers
 from adtally.plans.build import build_models, rebuild
 from adtally.plans.upkeep import adopt, recompute_changed_days
@@ -20,7 +20,18 @@ from adtally.storage import table as tables
 from adtally.storage.scratch import Scratch
 from adtally.storage.table import Layout, Table
 from adtally.streaming.attribution import LiveEvents, LiveFirstTouch
-from tests.builders import event, frame, models_of, rate, sources_of, transaction, write_tables
+from tests.builders import (
+    event,
+    frame,
+    google,
+    meta,
+    models_of,
+    platform_total,
+    rate,
+    sources_of,
+    transaction,
+    write_tables,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import data_files, stopped_at
 
@@ -294,3 +305,36 @@ def test_a_rebuild_of_the_totals_sums_no_ordinary_user_before_the_join(
     rebuild(warehouse, sources_of(spark, []), totals)
     assert summed == [0]
     assert_built_from(warehouse, rows, *totals)
+
+
+@pytest.mark.parametrize(
+    ("name", "spent"),
+    [
+        ("meta_spend_clean", lambda on, key, n, load: meta(on, "m", key, "x", n, load=load)),
+        ("google_spend_clean", lambda on, key, n, load: google(on, "g", key, "x", n, load=load)),
+        (
+            "platform_totals_clean",
+            lambda on, key, n, load: platform_total(on, "meta", n, key, load=load),
+        ),
+    ],
+)
+def test_a_build_ranks_only_restated_spend(spark, warehouse, rows_given_to, name, spent):
+    first = [spent("04-20", str(n), 5, 1) for n in range(20)]
+    rows = [*first, spent("04-20", "0", 3, 2), *[spent(None, None, 7, 1)] * 2]
+    ranked = rows_given_to(Precedence, "winners", 1)
+    build_models(warehouse, sources_of(spark, rows), [name])
+    assert ranked == [4]
+    assert_built_from(warehouse, rows, name)
+
+
+def test_ids_are_counted_in_splits_that_fit_in_memory(spark, warehouse, scratch):
+    def note_split(place, _rows) -> bool:
+        splits[place.path] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return True
+
+    models, splits = models_of(spark, INSTALLS), {}
+    with stopped_at(Scratch, "materialize", when=note_split):
+        Shortlist.repeated(models[EVENTS.name], ["event_id"], scratch)
+    with stopped_at(Table, "overwrite", when=note_split):
+        checks.finish_run(warehouse, models)
+    assert splits[scratch.path] == splits[warehouse.table("checks", "data_tests").path] == "16m"
