@@ -105,8 +105,12 @@ def build_models(
 
     def both_totals() -> DataFrame:
         activity = ("events_clean", "billing_clean")
-        inputs = map(resolve, (*activity, "first_touch"))
-        return scratch.materialize(daily_totals(*inputs, stored=all(map(is_stored, activity))))
+        totals = daily_totals(
+            *map(resolve, (*activity, "first_touch")),
+            stored=all(map(is_stored, activity)),
+            stored_touches=is_stored("first_touch"),
+        )
+        return scratch.materialize(totals)
 
     def build(model: Model) -> DataFrame:
         table = warehouse.model(model.name)

@@ -338,3 +338,19 @@ def test_ids_are_counted_in_splits_that_fit_in_memory(spark, warehouse, scratch)
     with stopped_at(Table, "overwrite", when=note_split):
         checks.finish_run(warehouse, models)
     assert splits[scratch.path] == splits[warehouse.table("checks", "data_tests").path] == "16m"
+
+
+def test_stored_installs_are_counted_without_passing_the_join(spark, warehouse, rows_given_to):
+    rows = [
+        *INSTALLS,
+        event("nameless", None, "install", "04-20 12:00", "a"),
+        event("timeless", "organic", "install", None),
+        event("trial", "u2", "trial_start", "04-20 13:00"),
+        *(transaction(f"t{user}", user, "charge", 5, None) for user in ("organic", "x", None)),
+        transaction("blank", "u3", "charge", None, "04-20 12:00"),
+    ]
+    totals = ["events_daily", "revenue_daily"]
+    carried = rows_given_to(attribution, "_with_installs")
+    build_models(warehouse, sources_of(spark, rows), upstream_of(totals))
+    assert carried == []
+    assert_built_from(warehouse, rows, *totals)
